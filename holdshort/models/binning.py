@@ -1,0 +1,137 @@
+"""Examples prepared for tree models: binned, and merged into weighted rows.
+
+Growing a tree takes one pass per level, so an ensemble reads its input hundreds of times. But a
+tree only ever compares a number with a few thresholds, and cannot tell apart two examples that
+fall in the same bins. Such examples are merged beforehand. What the trees then read is bounded
+by the grid of bins and stops growing with the data.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdshort.errors import TrainingDataError
+from holdshort.models.encoding import Features, indicator_name
+from holdshort.models.examples import LABEL
+from holdshort.sources.scratch import checkpoint, materialize
+
+BINS = 32
+
+# No leaf holds less than this share of the training weight. A category rarer than that can
+# therefore never be split on and needs no indicator, which leaves at most 1 / share of them.
+MIN_LEAF_SHARE = 0.005
+
+MAX_TASKS = 2_000
+
+
+@dataclass(frozen=True)
+class Binning:
+    """The quantile edges of each number, and the categories that get an indicator."""
+
+    edges: Mapping[str, Sequence[float]]
+    categories: Mapping[str, Sequence[str]]
+
+    @property
+    def bin_columns(self) -> list[str]:
+        """The columns that `with_bins` adds."""
+        return [f"{name}_bin" for name in (*self.edges, *self.categories)]
+
+    @property
+    def feature_names(self) -> list[str]:
+        """What each position of the vector stands for."""
+        indicators = (
+            indicator_name(name, category)
+            for name, categories in self.categories.items()
+            for category in categories
+        )
+        return [*self.edges, *indicators]
+
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add each feature's bin. For a text it is the category's number from 1, or else 0."""
+        if self.edges:
+            rows = Bucketizer(
+                splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
+                inputCols=list(self.edges),
+                outputCols=[f"{name}_bin" for name in self.edges],
+            ).transform(rows)
+        for name, categories in self.categories.items():
+            place = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col(name))
+            rows = rows.withColumn(f"{name}_bin", F.zeroifnull(place))
+        return rows
+
+    def vector(self) -> Column:
+        """The feature vector of binned rows: the numbers' bins, then the indicators."""
+        indicators = (
+            f"double(`{name}_bin` = {number})"
+            for name, categories in self.categories.items()
+            for number in range(1, len(categories) + 1)
+        )
+        entries = [*(f"`{name}_bin`" for name in self.edges), *indicators]
+        return array_to_vector(F.expr(f"array({', '.join(entries)})"))
+
+
+@dataclass(frozen=True)
+class BinnedExamples:
+    """Rows of ``features``, ``label`` and ``weight`` for MLlib, and how they were made."""
+
+    binning: Binning
+    rows: DataFrame
+    min_leaf_share: float
+
+
+def _fit_binning(
+    weighted: DataFrame, features: Features, least_weight: float
+) -> Binning:
+    shares = [index / BINS for index in range(1, BINS)]
+    quantiles = [F.percentile_approx(F.col(name).cast("double"), shares) for name in features.numbers]
+    found = weighted.agg(*quantiles).first() if quantiles else ()
+    categories = {}
+    for name in features.texts:
+        totals = weighted.groupBy(name).agg(F.sum("weight").alias("weight"))
+        frequent = totals.where(F.col("weight") >= least_weight).collect()
+        categories[name] = sorted(row[name] for row in frequent)
+    return Binning({name: sorted(set(it)) for name, it in zip(features.numbers, found)}, categories)
+
+
+def bin_examples(
+    examples: DataFrame,
+    columns: Sequence[str],
+    target: str,
+    *,
+    balanced: bool,
+    rows_per_task: int,
+    min_leaf_share: float = MIN_LEAF_SHARE,
+) -> BinnedExamples:
+    """Learn the bins from complete examples and merge those that fall together.
+
+    For the label, each class is merged on its own. For a numeric target, the merged row carries
+    the mean, which leaves the gain of every split unchanged. With ``balanced``, both classes
+    weigh the same in total.
+    """
+    features = Features.of(examples, columns)
+    total, delayed = examples.agg(F.count("*"), F.count_if(F.col(target) == 1)).first()
+    if not total:
+        raise TrainingDataError("there are no examples to train on")
+    if target == LABEL and delayed in (0, total):
+        raise TrainingDataError("the examples must include both classes")
+    weight = F.lit(1.0)
+    if balanced:
+        weight = total / (2.0 * F.when(F.col(target) == 1, delayed).otherwise(total - delayed))
+    weighted = examples.withColumn("weight", weight)
+
+    binning = _fit_binning(weighted, features, min_leaf_share * total)
+    alike = [*binning.bin_columns, *([target] if target == LABEL else [])]
+    merged = binning.with_bins(weighted).groupBy(*alike).agg(
+        F.avg(target).alias("label"), (F.count("*") * F.max("weight")).alias("weight")
+    )
+    merged = materialize(merged, "binned-examples")
+    # MLlib draws its random numbers row by row, so a fixed layout makes a seed repeatable.
+    tasks = min(math.ceil(merged.count() / rows_per_task), MAX_TASKS)
+    laid_out = merged.repartition(tasks, *alike).sortWithinPartitions(*alike)
+    rows = laid_out.select(binning.vector().alias("features"), "label", "weight")
+    return BinnedExamples(binning, checkpoint(rows), min_leaf_share)
