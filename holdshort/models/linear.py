@@ -58,6 +58,10 @@ class LinearModel:
         """Store the model with its scaling and categories."""
         Table(self.weights.sparkSession, path).overwrite(self.weights.coalesce(1))
 
+    def coefficients(self) -> DataFrame:
+        """Each ``feature`` with its ``coefficient``, which applies to the standardized value."""
+        return self.weights.select("feature", F.col("weight").alias("coefficient"))
+
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add the sum of all terms as ``margin``, and ``known_<column>`` for each text column.
 

@@ -42,7 +42,7 @@ def _mean_squared_error(cells: Cells, encoding: Encoding, coefficients: np.ndarr
     return max(float(squares), 0.0) / cells.size.sum()
 
 
-def fit_ridge(
+def ridge_path(
     examples: DataFrame, alphas: Sequence[float] = ALPHAS, features: Sequence[str] = ALL_FEATURES
 ) -> dict[float, LinearRegressor]:
     """One model per alpha, each fitted on all the examples."""
@@ -54,6 +54,13 @@ def fit_ridge(
     }
 
 
+def fit_ridge(
+    examples: DataFrame, alpha: float = 1.0, features: Sequence[str] = ALL_FEATURES
+) -> LinearRegressor:
+    """Fit one model on all the examples."""
+    return ridge_path(examples, [alpha], features)[alpha]
+
+
 def tune_ridge(
     examples: DataFrame,
     folds: int,

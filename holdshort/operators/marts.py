@@ -1,6 +1,7 @@
 """What the gold tables hold, and the check that the layers agree."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +44,20 @@ def feature_rows(
     return silver.select(*keep, *FEATURE_MART_COLUMNS, label)
 
 
+def stack(parts: Mapping[object, DataFrame], name: str) -> DataFrame:
+    """All the parts' rows, each with its part's key in column ``name``; missing columns are null."""
+    named = (rows.select(F.lit(key).alias(name), "*") for key, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def reconcile(export: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per ``flightdate`` text, valid or not, its rows in each layer and its delay in silver."""
-    layer = F.col("layer")
-    stacked = (
-        silver.select("flightdate", F.lit("silver").alias("layer"), "arrdelayminutes")
-        .unionByName(bronze.select("flightdate", F.lit("bronze").alias("layer")), True)
-        .unionByName(export.select("flightdate", F.lit("raw").alias("layer")), True)
-    )
-    return stacked.groupBy("flightdate").agg(
-        *(F.count_if(layer == name).alias(f"{name}_rows") for name in ("raw", "bronze", "silver")),
+    layers = {
+        "raw": export.select("flightdate"),
+        "bronze": bronze.select("flightdate"),
+        "silver": silver.select("flightdate", "arrdelayminutes"),
+    }
+    return stack(layers, "layer").groupBy("flightdate").agg(
+        *(F.count_if(F.col("layer") == name).alias(f"{name}_rows") for name in layers),
         F.sum("arrdelayminutes").alias("silver_arr_delay"),
     )

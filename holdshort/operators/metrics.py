@@ -67,6 +67,11 @@ def confusion_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumns(confusion_ratios())
 
 
+def pair_count() -> Column:
+    """The number of pairs behind a row of confusion counts."""
+    return sum(map(F.col, CONFUSION_COUNTS))
+
+
 def mean_log_loss(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``pair_count`` and the unweighted mean ``log_loss``."""
     return pairs.groupBy(*by).agg(

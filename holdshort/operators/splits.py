@@ -176,6 +176,16 @@ def with_fixed_split(rows: DataFrame, key: str, every: int = 5) -> DataFrame:
     return rows.withColumn("split", F.when(F.col(key) % every == 0, "test").otherwise("train"))
 
 
+def training_rows(split: DataFrame) -> DataFrame:
+    """The side of a split that a model may learn from."""
+    return split.where(F.col("split") == "train")
+
+
+def held_out_rows(split: DataFrame) -> DataFrame:
+    """The side of a split that a model is measured on."""
+    return split.where(F.col("split") == "test")
+
+
 def with_fixed_folds(rows: DataFrame, folds: int, key: str) -> DataFrame:
     """Add ``fold``, the integer key's remainder, which no other row can change."""
     return rows.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))

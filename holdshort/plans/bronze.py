@@ -7,6 +7,7 @@ the number of the batch within the load that brought the row.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from holdshort.errors import StrictLoadError
 from holdshort.functions.flights import flight_day
-from holdshort.operators.batches import DAYS_PER_BATCH, day_batches
+from holdshort.operators.batches import DAYS_PER_BATCH, day_batches, deliveries
 from holdshort.operators.cleaning import require_readable
 from holdshort.sources import csv
 from holdshort.sources.csv_types import infer_schema
@@ -122,6 +123,16 @@ def append(
     return report
 
 
+def append_deliveries(
+    feed: DataFrame, bronze: Table, *, new_days_only: bool = False
+) -> dict[date, LoadReport]:
+    """`append` a feed one delivery at a time, oldest first."""
+    return {
+        day: append(flights.drop("delivered_on"), bronze, new_days_only=new_days_only)
+        for day, flights in deliveries(feed)
+    }
+
+
 def _count_rejects(parsed: DataFrame, counts: Observation) -> DataFrame:
     reason = F.col(csv.REASON)
     return parsed.observe(counts, *(F.count_if(reason == why).alias(why) for why in REJECT_REASONS))

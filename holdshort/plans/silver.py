@@ -90,6 +90,8 @@ def build_silver(
     rows with a null in their key are not inserted again.
     """
     bronze, silver = Table(spark, bronze_path), Table(spark, silver_path)
+    if not bronze.exists() and not incremental:
+        return merge(spark.read.parquet(bronze_path), silver, key=key, partition_by=partition_by)
     source = bronze.version()
     step = Step(f"versions of {bronze.folder.url}", source.number) if incremental else None
     if step and silver.exists():

@@ -15,7 +15,7 @@ from holdshort.models.ridge import tune_ridge
 from holdshort.models.search import Search
 from holdshort.models.tracking import Experiment, Run
 from holdshort.operators.metrics import classification_metrics, regression_metrics
-from holdshort.operators.splits import SEED, TEST_SHARE, with_split
+from holdshort.operators.splits import SEED, TEST_SHARE, held_out_rows, training_rows, with_split
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def evaluate(scored: DataFrame, target: str, by: Sequence[str] = ()) -> DataFram
 
 def report_test_metrics(name: str, scored: DataFrame, target: str) -> dict[str, float | None]:
     """Measure a model on the rows whose ``split`` is 'test', and write the outcome to the log."""
-    metrics = evaluate(scored.where(F.col("split") == "test"), target).first().asDict()
+    metrics = evaluate(held_out_rows(scored), target).first().asDict()
     log.info("%s on the test rows: %s", name, metrics)
     return metrics
 
@@ -85,7 +85,7 @@ def train(
     """
     stratify_by = LABEL if recipe.target == LABEL else None
     split = with_split(examples, key, test_share, seed, stratify_by, recipe.folds)
-    search = recipe.tune(split.where(F.col("split") == "train"), recipe.folds, features)
+    search = recipe.tune(training_rows(split), recipe.folds, features)
     scored = search.model.predict(split)
     metrics = report_test_metrics(recipe.name, scored, recipe.target)
 

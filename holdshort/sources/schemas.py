@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 
 CARRIER = "marketing_airline_network"
 FLIGHT_NUMBER = "flight_number_marketing_airline"
+RECORD_ID = "record_id"
 
 
 def _schema(**types: DataType) -> StructType:
@@ -50,7 +51,7 @@ WEIGHT_SCHEMA = _schema(
 )
 
 DATASET_SCHEMAS = {
-    "flights": StructType([StructField("record_id", LongType()), *FLIGHT_SCHEMA]),
+    "flights": StructType([StructField(RECORD_ID, LongType()), *FLIGHT_SCHEMA]),
     "flight_updates": StructType([StructField("delivered_on", DateType()), *FLIGHT_SCHEMA]),
     "flight_csv_lines": _schema(file_name=StringType(), line_no=LongType(), line=StringType()),
     "model_scores": _schema(

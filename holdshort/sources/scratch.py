@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.errors import HoldshortError
+from holdshort.sources.table import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +38,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_table(spark: SparkSession, label: str) -> Table:
+    """A table in the shared folder that nothing has been written to yet."""
+    return Table(spark, scratch_folder(spark, label))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into Parquet in the shared folder, and read them from there."""
     spark = rows.sparkSession

@@ -5,6 +5,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from holdshort.sources.csv import as_lines
+from holdshort.sources.datasets import dataset_path
+from holdshort.sources.schemas import DATASET_SCHEMAS
 
 # A backlog is worked off in pieces of this size, so that a failure repeats only one of them.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -23,6 +25,12 @@ def watch_parquet(
     return _reader(spark, bytes_per_batch).schema(schema).parquet(path)
 
 
+def watch_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of a dataset as its files arrive."""
+    # A dataset may be a single file, which a stream accepts only as the match of a pattern.
+    return watch_parquet(spark, dataset_path(data_dir, f"{{{name}}}"), DATASET_SCHEMAS[name])
+
+
 def watch_lines(
     spark: SparkSession, path: str, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
