@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.errors import TrainingDataError
-from holdshort.models.encoding import Features, indicator_name
+from holdshort.models.encoding import Features
 from holdshort.models.examples import LABEL
 from holdshort.sources.scratch import checkpoint, materialize
 
@@ -26,8 +26,6 @@ BINS = 32
 # therefore never be split on and needs no indicator, which leaves at most 1 / share of them.
 MIN_LEAF_SHARE = 0.005
 
-MAX_TASKS = 2_000
-
 
 @dataclass(frozen=True)
 class Binning:
@@ -41,16 +39,6 @@ class Binning:
         """The columns that `with_bins` adds."""
         return [f"{name}_bin" for name in (*self.edges, *self.categories)]
 
-    @property
-    def feature_names(self) -> list[str]:
-        """What each position of the vector stands for."""
-        indicators = (
-            indicator_name(name, category)
-            for name, categories in self.categories.items()
-            for category in categories
-        )
-        return [*self.edges, *indicators]
-
     def with_bins(self, rows: DataFrame) -> DataFrame:
         """Add each feature's bin. For a text it is the category's number from 1, or else 0."""
         if self.edges:
@@ -61,8 +49,8 @@ class Binning:
             ).transform(rows)
         for name, categories in self.categories.items():
             place = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col(name))
-            rows = rows.withColumn(f"{name}_bin", F.zeroifnull(place))
-        return rows
+            rows = rows.withColumn(f"{name}_bin", F.zeroifnull(place).cast("int"))
+        return rows.withColumns({f"{it}_bin": F.col(f"{it}_bin").cast("byte") for it in self.edges})
 
     def vector(self) -> Column:
         """The feature vector of binned rows: the numbers' bins, then the indicators."""
@@ -71,7 +59,7 @@ class Binning:
             for name, categories in self.categories.items()
             for number in range(1, len(categories) + 1)
         )
-        entries = [*(f"`{name}_bin`" for name in self.edges), *indicators]
+        entries = [*(f"double(`{name}_bin`)" for name in self.edges), *indicators]
         return array_to_vector(F.expr(f"array({', '.join(entries)})"))
 
 
@@ -81,21 +69,11 @@ class BinnedExamples:
 
     binning: Binning
     rows: DataFrame
-    min_leaf_share: float
 
 
-def _fit_binning(
-    weighted: DataFrame, features: Features, least_weight: float
-) -> Binning:
-    shares = [index / BINS for index in range(1, BINS)]
-    quantiles = [F.percentile_approx(F.col(name).cast("double"), shares) for name in features.numbers]
-    found = weighted.agg(*quantiles).first() if quantiles else ()
-    categories = {}
-    for name in features.texts:
-        totals = weighted.groupBy(name).agg(F.sum("weight").alias("weight"))
-        frequent = totals.where(F.col("weight") >= least_weight).collect()
-        categories[name] = sorted(row[name] for row in frequent)
-    return Binning({name: sorted(set(it)) for name, it in zip(features.numbers, found)}, categories)
+def _frequent(examples: DataFrame, name: str, weight: Column, least_weight: float) -> list[str]:
+    totals = examples.groupBy(name).agg(weight.alias("weight"))
+    return sorted(row[name] for row in totals.where(F.col("weight") >= least_weight).collect())
 
 
 def bin_examples(
@@ -104,34 +82,46 @@ def bin_examples(
     target: str,
     *,
     balanced: bool,
-    rows_per_task: int,
+    by_class: bool,
+    task_cost_in_rows: int,
     min_leaf_share: float = MIN_LEAF_SHARE,
 ) -> BinnedExamples:
     """Learn the bins from complete examples and merge those that fall together.
 
-    For the label, each class is merged on its own. For a numeric target, the merged row carries
-    the mean, which leaves the gain of every split unchanged. With ``balanced``, both classes
-    weigh the same in total.
+    A merged row carries the total weight and the mean target, which leaves the gain of every
+    split unchanged. ``by_class`` merges each class on its own, for learners that need labels of
+    0 and 1. With ``balanced``, both classes weigh the same in total.
     """
+    if not 0 < min_leaf_share < 0.5:
+        raise ValueError(f"a leaf's least share must lie between 0 and 0.5, not {min_leaf_share}")
     features = Features.of(examples, columns)
-    total, delayed = examples.agg(F.count("*"), F.count_if(F.col(target) == 1)).first()
+    shares = F.lit([index / BINS for index in range(1, BINS)])
+    edges = (F.percentile_approx(F.col(name).cast("double"), shares) for name in features.numbers)
+    size, target_sum = F.count("*"), F.sum(target)
+    total, delayed, *edges = examples.agg(size, target_sum, *edges).first()
     if not total:
         raise TrainingDataError("there are no examples to train on")
     if target == LABEL and delayed in (0, total):
         raise TrainingDataError("the examples must include both classes")
-    weight = F.lit(1.0)
+    weight = size.cast("double")
     if balanced:
-        weight = total / (2.0 * F.when(F.col(target) == 1, delayed).otherwise(total - delayed))
-    weighted = examples.withColumn("weight", weight)
-
-    binning = _fit_binning(weighted, features, min_leaf_share * total)
-    alike = [*binning.bin_columns, *([target] if target == LABEL else [])]
-    merged = binning.with_bins(weighted).groupBy(*alike).agg(
-        F.avg(target).alias("label"), (F.count("*") * F.max("weight")).alias("weight")
+        undelayed_weight = (size - target_sum) * (total / (2 * (total - delayed)))
+        target_sum *= total / (2 * delayed)
+        weight = undelayed_weight + target_sum
+
+    least_weight = min_leaf_share * total
+    binning = Binning(
+        {name: sorted(set(found)) for name, found in zip(features.numbers, edges)},
+        {name: _frequent(examples, name, weight, least_weight) for name in features.texts},
+    )
+    alike = [*binning.bin_columns, *([target] if by_class else [])]
+    merged = binning.with_bins(examples).groupBy(*alike).agg(
+        (target_sum / weight).alias("label"), weight.alias("weight")
     )
     merged = materialize(merged, "binned-examples")
-    # MLlib draws its random numbers row by row, so a fixed layout makes a seed repeatable.
-    tasks = min(math.ceil(merged.count() / rows_per_task), MAX_TASKS)
+    # More tasks share the rows but each sends its own histograms; the root balances the two.
+    # MLlib draws its random numbers row by row, so the fixed layout also makes a seed repeatable.
+    tasks = math.ceil(math.sqrt(merged.count() / task_cost_in_rows))
     laid_out = merged.repartition(tasks, *alike).sortWithinPartitions(*alike)
     rows = laid_out.select(binning.vector().alias("features"), "label", "weight")
-    return BinnedExamples(binning, checkpoint(rows), min_leaf_share)
+    return BinnedExamples(binning, checkpoint(rows))

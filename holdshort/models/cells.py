@@ -95,6 +95,13 @@ class Cells:
             raise TrainingDataError(f"fold {fold} is empty, or all the other folds are")
         return training, held_out
 
+    def stand_ins(self) -> np.ndarray:
+        """Per cell, a few points that together have the mean and covariances of its examples."""
+        variances, axes = np.linalg.eigh(self.covariance)
+        lengths = np.sqrt((self.mean.shape[1] + 0.5) * variances.clip(0))
+        mean, reach = self.mean[:, None, :], lengths[:, :, None] * axes.swapaxes(1, 2)
+        return np.concatenate([mean, mean + reach, mean - reach], axis=1)
+
     def encoding(self) -> Encoding:
         """What `Encoding.fit` would learn from the examples in these cells."""
         if not len(self):
@@ -120,13 +127,9 @@ class Design:
         self._cells = len(keys)
         self._shared = 1 + len(encoding.scales)
         # An unknown category points one past the last coefficient, where there is always a 0.
+        names = (indicator_name(column, "") + keys[column] for column in encoding.categories)
         self._indicators = [
-            np.array(
-                [encoding.positions.get(indicator_name(name, it), self.size - 1) for it in keys[name]],
-                dtype=int,
-            )
-            + 1
-            for name in encoding.categories
+            (1 + name.map(encoding.positions)).fillna(self.size).to_numpy(int) for name in names
         ]
 
     def per_cell(self, coefficients: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES
-from holdshort.operators.cleaning import clean, with_derived_columns
+from holdshort.operators.cleaning import clean, is_readable, with_derived_columns
 from holdshort.operators.marts import feature_rows
 from holdshort.sources.schemas import FLIGHT_NUMBER
 
@@ -30,4 +30,5 @@ def examples_of(
 
 def scorable(flights: DataFrame) -> DataFrame:
     """The raw flights whose numeric features are all known, whatever became of the flight."""
-    return with_derived_columns(flights.dropna(subset=["distance", FLIGHT_NUMBER]))
+    known = flights.dropna(subset=["distance", FLIGHT_NUMBER]).where(is_readable())
+    return with_derived_columns(known)

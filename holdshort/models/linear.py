@@ -71,7 +71,8 @@ class LinearModel:
         features = Features.of(rows, sorted(self.columns))
         feature = F.col("feature")
         margin = F.lit(0.0)
-        for term in sorted(self.weights.where(feature.isin(INTERCEPT, *features.numbers)).collect()):
+        numeric_terms = self.weights.where(feature.isin(INTERCEPT, *features.numbers))
+        for term in sorted(numeric_terms.collect()):
             if term.feature == INTERCEPT:
                 margin += term.weight
             else:
@@ -121,7 +122,9 @@ def importances(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return weights.where(F.col("feature") != INTERCEPT).withColumn("importance", share)
 
 
-def top_features(weights: DataFrame, by: Sequence[str] = (), count: int = TOP_FEATURES) -> DataFrame:
+def top_features(
+    weights: DataFrame, by: Sequence[str] = (), count: int = TOP_FEATURES
+) -> DataFrame:
     """Each model's most important features with their ``place``; ties go by name."""
     ranking = Window.partitionBy(*by).orderBy(F.abs("weight").desc(), "feature")
     return (

@@ -4,9 +4,10 @@ The model minimizes c times the summed log loss, each example weighted n / (2 *
 size), plus half the squared coefficients, with a free intercept.
 
 A step is one query: join the examples to the current coefficients of their cell, then add up
-loss, gradient and curvature per cell. Newton's method needs fewer than ten of them where a
-gradient method needs hundreds, and all the fits of a search (every fold and c, and the final
-ones) take their steps in the same query. Only the sums are shuffled.
+loss, gradient and curvature per cell. Only the sums are shuffled, and all the fits of a search
+(every fold and c, and the final ones) take their steps in the same query. Starting from a guess
+made from the cells' moments, a whole search takes about three such passes, where a gradient
+method takes a hundred per fit.
 """
 
 import logging
@@ -27,13 +28,13 @@ from holdshort.models.encoding import Features
 from holdshort.models.examples import ALL_FEATURES, LABEL
 from holdshort.models.linear import LinearClassifier
 from holdshort.models.search import Search, Trial, best_trial
-from holdshort.sources.scratch import cached
 from holdshort.sources.small import fetch_summary
 
 log = logging.getLogger(__name__)
 
 C_VALUES = (1.0, 10.0, 100.0)
 MAX_ITERATIONS = 300
+WARM_UP_ITERATIONS = 20
 
 # A fit has converged when the next step promises less than this share of the objective.
 TOLERANCE = 1e-8
@@ -86,6 +87,23 @@ class _Descent:
         """Where a fit with this iteration limit ends."""
         return self._path[min(iterations, self.iterations)]
 
+    def warm_up(self, stand_ins: np.ndarray) -> None:
+        """Move the starting point to the optimum for a few points that stand in for each cell."""
+        center, spread = np.reshape(list(self.encoding.scales.values()), (-1, 2)).T
+        inputs = np.insert((stand_ins - center) / spread, 0, 1.0, axis=2)
+        label = self._cells.keys[[LABEL]].to_numpy(float)
+        share = self._cells.size[:, None] / inputs.shape[1]
+        while not self.converged and self.iterations < WARM_UP_ITERATIONS:
+            margin = np.einsum("cpi,ci->cp", inputs, self._design.per_cell(self._proposal))
+            probability = (1 + np.tanh(margin / 2)) / 2
+            bend = share * probability * (1 - probability)
+            self.advance(
+                (share * (np.logaddexp(0, margin) - label * margin)).sum(axis=1),
+                np.einsum("cp,cpi->ci", share * (probability - label), inputs),
+                inputs.swapaxes(1, 2) @ (bend[:, :, None] * inputs),
+            )
+        self._path, self.converged = [], False
+
     def terms(self) -> pd.DataFrame:
         """Per cell, what Spark needs to evaluate the proposed coefficients."""
         local = self._design.per_cell(self._proposal)
@@ -147,7 +165,9 @@ def _descend(
     examples: DataFrame, cells: Cells, descents: Sequence[_Descent], max_iterations: int
 ) -> None:
     """Advance all the fits together until each has converged or the limit is reached."""
-    width = 1 + len(cells.features.numbers)
+    width, stand_ins = 1 + len(cells.features.numbers), cells.stand_ins()
+    for descent in descents:
+        descent.warm_up(stand_ins)
     for _ in range(max_iterations + 1):
         moving = [descent for descent in descents if not descent.converged]
         if not moving:
@@ -190,10 +210,9 @@ def fit_logistic(
     max_iterations: int = MAX_ITERATIONS,
 ) -> LogisticFit:
     """Fit one model on all the examples."""
-    with cached(examples.select(LABEL, *features)) as rows:
-        cells = Cells.of(rows, features, by=[LABEL])
-        descent = _Descent(cells, c)
-        _descend(rows, cells, [descent], max_iterations)
+    cells = Cells.of(examples, features, by=[LABEL])
+    descent = _Descent(cells, c)
+    _descend(examples, cells, [descent], max_iterations)
     return _finish(examples, descent, max_iterations)
 
 
@@ -210,12 +229,10 @@ def tune_logistic(
     lower iteration limit costs nothing extra: it is an earlier point of the same descent.
     """
     c_values = sorted(map(float, c_values))
-    with cached(examples.select("fold", LABEL, *features)) as rows:
-        cells = Cells.of(rows, features, by=["fold", LABEL])
-        descents = {
-            (c, fold): _Descent(cells, c, fold) for c in c_values for fold in (*range(folds), None)
-        }
-        _descend(rows, cells, list(descents.values()), max(iteration_limits))
+    cells = Cells.of(examples, features, by=["fold", LABEL])
+    held_out = (*range(folds), None)
+    descents = {(c, fold): _Descent(cells, c, fold) for c in c_values for fold in held_out}
+    _descend(examples, cells, list(descents.values()), max(iteration_limits))
     trials = [
         Trial(
             {"c": c, "max_iterations": limit},

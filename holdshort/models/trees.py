@@ -12,7 +12,7 @@ from itertools import pairwise, product
 from statistics import fmean
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,7 @@ from holdshort.models.examples import ALL_FEATURES, LABEL, MINUTES
 from holdshort.models.search import Search, Trial, best_trial
 from holdshort.operators.splits import SEED
 from holdshort.session import concurrently
-from holdshort.sources.scratch import cached
+from holdshort.sources.scratch import materialize
 
 LEARNING_RATE = 0.1
 
@@ -48,14 +48,24 @@ class TreeModel:
 
     binning: Binning
     ensemble: Model
+    target: str
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``; for a classifier it is 1 or 0, beside the delay's ``probability``."""
-        vectors = _with_vectors(rows, self.binning)
-        if not self.ensemble.hasParam("probabilityCol"):
-            return _with_score(vectors, self.ensemble, "prediction").drop("features")
-        scored = _with_score(vectors, self.ensemble, "probability").drop("features")
-        return scored.withColumn("prediction", predicts_delay(F.col("probability")).cast("int"))
+        """Add ``prediction``; for a classifier it is 1 or 0, beside the delay's ``probability``.
+
+        Walking all the trees costs far more than a lookup, so each combination of bins that
+        occurs is scored once. The scores are stored, which tells Spark their size for the join.
+        """
+        name = "prediction" if self.target == MINUTES else "probability"
+        binned, bins = self.binning.with_bins(rows), self.binning.bin_columns
+        occurring = binned.select(*bins).distinct()
+        spread = occurring.repartition(rows.sparkSession.sparkContext.defaultParallelism, *bins)
+        vectors = spread.withColumn("features", self.binning.vector())
+        scores = materialize(_with_score(vectors, self.ensemble, name).drop("features"), "scores")
+        scored = binned.join(scores, bins, "left").select(*rows.columns, name)
+        if self.target == MINUTES:
+            return scored
+        return scored.withColumn("prediction", predicts_delay(F.col(name)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -67,8 +77,11 @@ class TreeLearner(ABC):
 
     target = LABEL
     balanced = False
+    by_class = False
     loss_name = "log_loss"
-    rows_per_task = 2_000
+
+    # What one more task costs in a pass over the examples, in rows read.
+    task_cost_in_rows = 1_000
 
     @abstractmethod
     def _estimator(self, trees: int, **shared):
@@ -86,7 +99,8 @@ class TreeLearner(ABC):
             features,
             self.target,
             balanced=self.balanced,
-            rows_per_task=self.rows_per_task,
+            by_class=self.by_class,
+            task_cost_in_rows=self.task_cost_in_rows,
             min_leaf_share=self.min_leaf_share,
         )
 
@@ -96,7 +110,7 @@ class TreeLearner(ABC):
             maxDepth=depth,
             maxBins=BINS,
             weightCol="weight",
-            minWeightFractionPerNode=training.min_leaf_share,
+            minWeightFractionPerNode=self.min_leaf_share,
             seed=self.seed + block,
         )
         return estimator.fit(training.rows)
@@ -105,9 +119,8 @@ class TreeLearner(ABC):
         self, examples: DataFrame, trees: int, depth: int, features: Sequence[str] = ALL_FEATURES
     ) -> TreeModel:
         """Fit one ensemble on all the examples."""
-        with cached(examples.select(self.target, *features)) as rows:
-            training = self._bin(rows, features)
-        return TreeModel(training.binning, self._grow(training, trees, depth))
+        training = self._bin(examples, features)
+        return TreeModel(training.binning, self._grow(training, trees, depth), self.target)
 
     def _prepare_fold(
         self, examples: DataFrame, features: Sequence[str], fold: int
@@ -134,13 +147,12 @@ class TreeLearner(ABC):
         Bins and class weights are learned anew from each fold's training rows.
         """
         spark, sizes, depths = examples.sparkSession, sorted(set(sizes)), sorted(set(depths))
-        with cached(examples.select("fold", self.target, *features)) as rows:
-            prepared = concurrently(
-                spark, [partial(self._prepare_fold, rows, features, fold) for fold in range(folds)]
-            )
-            runs = list(product(reversed(depths), range(folds)))
-            jobs = [partial(self._losses, *prepared[fold], sizes, depth) for depth, fold in runs]
-            losses = dict(zip(runs, concurrently(spark, jobs)))
+        prepared = concurrently(
+            spark, [partial(self._prepare_fold, examples, features, fold) for fold in range(folds)]
+        )
+        runs = list(product(reversed(depths), range(folds)))
+        jobs = [partial(self._losses, *prepared[fold], sizes, depth) for depth, fold in runs]
+        losses = dict(zip(runs, concurrently(spark, jobs)))
         trials = [
             Trial(
                 {"trees": trees, "depth": depth},
@@ -171,12 +183,16 @@ class _Forest(TreeLearner):
 
 
 class ForestClassifier(_Forest):
-    """A class-balanced random forest for whether a flight is delayed."""
+    """A class-balanced random forest for whether a flight is delayed.
+
+    It is grown as a regression on the 0/1 label, whose variance is half the Gini impurity and
+    whose mean is the probability. That way both classes of a bin can share one merged row.
+    """
 
     balanced = True
 
     def _estimator(self, trees, **shared):
-        return RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt", **shared)
+        return RandomForestRegressor(numTrees=trees, featureSubsetStrategy="sqrt", **shared)
 
     def _loss(self, score):
         return F.avg(log_loss(F.col("label"), score))
@@ -198,11 +214,13 @@ class ForestRegressor(_Forest):
 class BoostedClassifier(TreeLearner):
     """Gradient boosting on log loss, without class weights, for whether a flight is delayed."""
 
-    # A boosting pass feeds one tree where a forest's pass feeds all, so a task needs more rows.
-    rows_per_task = 25_000
+    by_class = True
+
+    # A boosting pass feeds one tree where a forest's pass feeds all, so a row costs far less.
+    task_cost_in_rows = 15_000
 
     def _estimator(self, trees, **shared):
-        return GBTClassifier(maxIter=trees, stepSize=LEARNING_RATE, **shared)
+        return GBTClassifier(maxIter=trees, stepSize=LEARNING_RATE, checkpointInterval=5, **shared)
 
     def _losses(self, training, held_out, sizes, depth):
         after_each_tree = self._grow(training, sizes[-1], depth).evaluateEachIteration(held_out)

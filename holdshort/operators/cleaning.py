@@ -58,9 +58,9 @@ def is_readable() -> Column:
     return flight_day().isNotNull() & has_departure_hour()
 
 
-def with_derived_columns(flights: DataFrame) -> DataFrame:
-    """Keep flights with a readable day and hour; add ``dep_hour``, ``day_of_week``, ``route``."""
-    return flights.where(is_readable()).withColumns({
+def with_derived_columns(readable: DataFrame) -> DataFrame:
+    """Add ``dep_hour``, ``day_of_week`` and ``route`` to flights that pass `is_readable`."""
+    return readable.withColumns({
         "dep_hour": departure_hour(),
         "day_of_week": iso_weekday(F.col("flightdate").try_cast("date")),
         "route": route(),
@@ -74,15 +74,17 @@ def clean(flights: DataFrame, counts: Observation | None = None) -> DataFrame:
     that are left out: ``unreadable_dates`` and, among the rest, ``unreadable_hours``.
     """
     completed = flights.where(is_completed())
-    if counts is not None:
-        dated, readable = F.count(flight_day()), F.count_if(is_readable())
-        completed = completed.observe(
-            counts,
-            readable.alias("clean_rows"),
-            (F.count("*") - dated).alias("unreadable_dates"),
-            (dated - readable).alias("unreadable_hours"),
-        )
-    return with_derived_columns(completed)
+    if counts is None:
+        return with_derived_columns(completed.where(is_readable()))
+    flags = {"has_day": flight_day().isNotNull(), "has_hour": has_departure_hour()}
+    has_day, has_hour = map(F.col, flags)
+    counted = completed.withColumns(flags).observe(
+        counts,
+        F.count_if(has_day & has_hour).alias("clean_rows"),
+        F.count_if(~has_day).alias("unreadable_dates"),
+        F.count_if(has_day & ~has_hour).alias("unreadable_hours"),
+    )
+    return with_derived_columns(counted.where(has_day & has_hour).drop(*flags))
 
 
 def to_silver(flights: DataFrame, counts: Observation | None = None) -> DataFrame:

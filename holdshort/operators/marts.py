@@ -45,7 +45,7 @@ def feature_rows(
 
 
 def stack(parts: Mapping[object, DataFrame], name: str) -> DataFrame:
-    """All the parts' rows, each with its part's key in column ``name``; missing columns are null."""
+    """The parts' rows, each with its part's key in column ``name``; missing columns are null."""
     named = (rows.select(F.lit(key).alias(name), "*") for key, rows in parts.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 

@@ -12,6 +12,19 @@ from holdshort.sources.schemas import CARRIER, FLIGHT_NUMBER
 MERGE_KEY = ("flightdate", FLIGHT_NUMBER)
 FLIGHT_KEY = ("flightdate", CARRIER, FLIGHT_NUMBER, "origin")
 
+# The columns in which a delivered row may equal a stored one, from loosest to closest.
+LIKENESS = {
+    "same_key": MERGE_KEY,
+    "same_flight": (*MERGE_KEY, CARRIER, "origin", "dest"),
+    "same_row": (*MERGE_KEY, CARRIER, "origin", "dest", "depdelayminutes", "arrdelayminutes"),
+}
+
+# A source with more values of a partition column than this is matched against all partitions.
+MAX_PRUNING_VALUES = 20_000
+
+# Keys are broadcast only for a source that has been counted and has at most this many rows.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # Sketches of 2 ** 14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -26,11 +39,42 @@ def _one_row_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -
     return grouped.select("key.*", *grouped.columns[2:])
 
 
-def unmatched(source: DataFrame, stored: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
-    """The source rows whose key no stored row has. A key with a null never matches."""
+def _within_reach(
+    source: DataFrame, stored: DataFrame, key: Sequence[str], prune_by: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """Narrow the stored rows, before any shuffle, without losing one whose key the source has.
+
+    Only the source's values of the columns in ``prune_by`` are read. If the source is small, as
+    a day's delivery is next to the table, the rows whose key has none of its hashes go as well.
+    The second result says whether it was.
+    """
+    counts = source.groupBy(*prune_by).count().limit(MAX_PRUNING_VALUES + 1).toArrow()
+    if counts.num_rows > MAX_PRUNING_VALUES:
+        return stored, False
+    for name in prune_by:
+        stored = stored.where(F.col(name).isin(counts[name].unique().to_pylist()))
+    if sum(counts["count"].to_pylist()) > MAX_BROADCAST_KEYS:
+        return stored, False
+    hashes = F.broadcast(source.select(F.xxhash64(*key).alias("key_hash")))
+    return stored.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi"), True
+
+
+def unmatched(
+    source: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str] = MERGE_KEY,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """The source rows whose key no stored row has. A key with a null never matches.
+
+    A small source can match no more keys than it has rows, so those are broadcast and neither
+    side is shuffled. A large one is joined by sorting, and adaptive execution splits hot keys.
+    """
     if not key:
         raise ValueError("a merge needs at least one key column")
-    known = _one_row_per_key(stored, key)
+    prune_by = [name for name in partition_by if name in key]
+    stored, is_small = _within_reach(source, stored, key, prune_by)
+    known = _one_row_per_key(stored, key).hint("broadcast" if is_small else "merge")
     return source.join(known, list(key), "left_anti").select(*source.columns)
 
 
@@ -59,15 +103,19 @@ def key_collisions(silver: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFra
     )
 
 
-def _count_matches(
-    counted: DataFrame, stored: DataFrame, columns: Sequence[str], name: str
-) -> DataFrame:
-    """Add column ``name``: ``delivered`` if a stored row is equal in ``columns``, else 0."""
-    known = stored.select(*columns).distinct().withColumn("known", F.lit(True))
-    equal = [F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}")) for column in columns]
-    matches = F.when(F.col("known"), F.col("delivered")).otherwise(0)
-    joined = counted.alias("new").join(known.alias("old"), equal, "left")
-    return joined.select("new.*", matches.alias(name))
+def _signatures(rows: DataFrame, *keep: str) -> DataFrame:
+    """Each row once per ``level`` of `LIKENESS`, with null in the columns that level ignores."""
+    columns = LIKENESS["same_row"]
+    levels = (
+        F.struct(
+            F.lit(level).alias("level"),
+            *(name if name in compared else F.lit(None).alias(name) for name in columns),
+        )
+        for level, compared in LIKENESS.items()
+    )
+    exploded = rows.select(*keep, F.explode(F.array(*levels)).alias("signature"))
+    # Structs take nulls for equal, as wanted here. The hash gives a join a cheap sort key.
+    return exploded.withColumn("hash", F.xxhash64("signature"))
 
 
 def skipped_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -76,27 +124,26 @@ def skipped_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
     A skipped row is 'resent' if the same flight is stored with the same delays, 'corrected' if
     it is stored with other delays, and 'other_flight' if only its day and number are taken.
 
-    The comparisons go from finest to coarsest, and the counts are rolled up in between. Every
-    join thus meets at most one row per delivery and key, however hot a flight number is.
+    No row is paired with another. Each level of likeness is a lookup of counted, distinct
+    signatures, however hot a flight number is, and the kinds are the levels' differences.
     """
-    flight = (*MERGE_KEY, CARRIER, "origin", "dest")
-    comparisons = {
-        "same_row": (*flight, "depdelayminutes", "arrdelayminutes"),
-        "same_flight": flight,
-        "same_key": MERGE_KEY,
-    }
-    counted = feed.dropna(subset=list(MERGE_KEY)).withColumn("delivered", F.lit(1))
-    totals = [F.sum("delivered").alias("delivered")]
-    for name, columns in comparisons.items():
-        rolled_up = counted.groupBy("delivered_on", *columns).agg(*totals)
-        counted = _count_matches(rolled_up, stored, columns, name)
-        totals.append(F.sum(name).alias(name))
+    stored, _ = _within_reach(feed, stored, MERGE_KEY, ["flightdate"])
+    delivered = _signatures(feed.dropna(subset=list(MERGE_KEY)), "delivered_on")
+    matched = (
+        delivered.groupBy("hash", "signature", "delivered_on")
+        .count()
+        .join(_signatures(stored).distinct().hint("merge"), ["hash", "signature"], "left_semi")
+    )
+    same_key, same_flight, same_row = (
+        F.sum(F.when(F.col("signature.level") == level, F.col("count")).otherwise(0))
+        for level in LIKENESS
+    )
     return (
-        counted.groupBy("delivered_on")
+        matched.groupBy("delivered_on")
         .agg(
-            F.sum("same_row").alias("resent"),
-            (F.sum("same_flight") - F.sum("same_row")).alias("corrected"),
-            (F.sum("same_key") - F.sum("same_flight")).alias("other_flight"),
+            same_row.alias("resent"),
+            (same_flight - same_row).alias("corrected"),
+            (same_key - same_flight).alias("other_flight"),
         )
         .unpivot("delivered_on", None, "kind", "row_count")
         .where(F.col("row_count") > 0)

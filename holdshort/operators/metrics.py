@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,7 +21,7 @@ from holdshort.functions.scores import confusion_ratios, log_loss, predicts_dela
 from holdshort.sources.scratch import materialize
 
 RANGES_PER_CORE = 4
-MIN_RANGES, MAX_RANGES = 256, 8_192
+MIN_RANGES, MAX_RANGES = 64, 8_192
 
 # A class's scores are stood in for by this many quantiles, each off by at most 1 / accuracy in
 # rank. That moves the AUC by at most 1 / quantiles + 2 / accuracy, here 0.0014.
@@ -37,7 +37,8 @@ def _logged_pairs(
     logged = scores.where((F.col("task") == task) & F.col("score").isNotNull())
     known = flights.where(F.col("arrdelayminutes").isNotNull())
     outcomes = known.select("record_id", label.alias("label"), *keep)
-    return logged.join(outcomes, "record_id").select("model", *keep, "label", "score")
+    # Spark underrates a few columns of a wide table and would broadcast millions of outcomes.
+    return logged.join(outcomes.hint("merge"), "record_id").select("model", *keep, "label", "score")
 
 
 def classifier_pairs(
@@ -56,7 +57,7 @@ def regressor_pairs(scores: DataFrame, flights: DataFrame, keep: Sequence[str] =
 
 
 def confusion_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall and F1. It works on streams too."""
+    """Confusion counts, accuracy, precision, recall and F1."""
     delayed, predicted = F.col("label") == 1, predicts_delay(F.col("score"))
     counts = pairs.groupBy(*by).agg(
         F.count_if(delayed & predicted).alias("tp"),
@@ -67,6 +68,12 @@ def confusion_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumns(confusion_ratios())
 
 
+def combined_confusion(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From several rows of `confusion_metrics` per group, those of all their pairs together."""
+    counts = metrics.groupBy(*by).agg(*(F.sum(name).alias(name) for name in CONFUSION_COUNTS))
+    return counts.withColumns(confusion_ratios())
+
+
 def pair_count() -> Column:
     """The number of pairs behind a row of confusion counts."""
     return sum(map(F.col, CONFUSION_COUNTS))
@@ -119,11 +126,10 @@ def _ranged_tally(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The tally with a ``score_range`` that rises with the score; ranges are equally full."""
     cores = pairs.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(RANGES_PER_CORE * cores, MIN_RANGES), MAX_RANGES)
-    shares = F.expr(f"array({', '.join(f'{index / ranges}D' for index in range(1, ranges))})")
-    quantiles = Observation()
-    edges = F.percentile_approx("score", shares, 4 * ranges).alias("edges")
-    tally = materialize(_tally(pairs, by).observe(quantiles, edges), "score-tally")
-    splits = [-math.inf, *sorted(set(quantiles.get["edges"] or [0.0])), math.inf]
+    tally = materialize(_tally(pairs, by), "score-tally")
+    shares = [index / ranges for index in range(1, ranges)]
+    edges = tally.approxQuantile("score", shares, relativeError=0.25 / ranges)
+    splits = [-math.inf, *sorted(set(edges or [0.0])), math.inf]
     return Bucketizer(splits=splits, inputCol="score", outputCol="score_range").transform(tally)
 
 
@@ -224,4 +230,5 @@ def approximate_roc_auc(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         {name: size.over(Window.partitionBy(*by)) for name, size in sizes.items()}
     ).withColumn("score", F.explode("quantiles"))
     group = [*by, *sizes]
-    return _tally(stand_ins, group).withColumn("wins", _wins_within(by)).groupBy(*group).agg(_area())
+    tally = _tally(stand_ins, group).withColumn("wins", _wins_within(by))
+    return tally.groupBy(*group).agg(_area())

@@ -6,7 +6,7 @@ one bucket of the last that holds it; two passes do for a quarter of a billion r
 a trillion. After that, a row's part is a comparison with a few constants. The rows are never
 shuffled, and order, file layout and retried tasks cannot change the outcome.
 
-Sizes are exact as long as the key is unique; `with_row_key` gives rows such a key.
+Sizes are exact as long as the key is unique. Rows that share a key stay together.
 """
 
 import math
@@ -26,7 +26,6 @@ TEST_SHARE = 0.2
 
 BITS_PER_PASS = 12
 MAX_LISTED_DRAWS = 65_536
-COPIES_PER_TASK = 100_000
 
 # From the number of rows in each stratum to the sizes of that stratum's parts.
 PartSizes = Callable[[Mapping[Hashable, int]], Mapping[Hashable, Sequence[int]]]
@@ -191,27 +190,6 @@ def with_fixed_folds(rows: DataFrame, folds: int, key: str) -> DataFrame:
     return rows.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
 
 
-def with_row_key(rows: DataFrame, key: str) -> DataFrame:
-    """Add a key to rows that have none: a hash of the row's values and of which copy it is.
-
-    The keys depend only on the rows, not on their order or files. Copies are counted before the
-    shuffle, and a very frequent row is written out again by many tasks.
-    """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    last_copy, first = F.col("copies") - 1, F.col("first_copy")
-    starts = F.explode(F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_TASK)))
-    runs = counted.withColumn("first_copy", starts)
-    runs = runs.where(first == 0).union(runs.where(first > 0).repartition(_cores(rows), first))
-    copy = F.explode(F.sequence(first, F.least(last_copy, first + COPIES_PER_TASK - 1)))
-    # Hashing JSON rather than the columns keeps (null, 1) and (1, null) apart.
-    values = F.to_json(F.struct(*rows.columns))
-    return runs.withColumn("copy", copy).select(F.xxhash64(values, "copy").alias(key), *rows.columns)
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def balanced_weights(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per class, its ``row_count`` and the ``weight`` that makes all classes count the same."""
     classes = Window.partitionBy(*by)

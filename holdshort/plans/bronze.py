@@ -5,9 +5,10 @@ the number of the batch within the load that brought the row.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from holdshort.sources import csv
 from holdshort.sources.csv_types import infer_schema
 from holdshort.sources.schemas import FLIGHT_SCHEMA
 from holdshort.sources.scratch import materialize
+from holdshort.sources.small import fetch_summary
 from holdshort.sources.table import Step, Table
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ class LoadReport:
 
     loaded_rows: int = 0
     left_out: Mapping[str, int] = field(default_factory=dict)
+    days: Collection[date] = field(default=(), repr=False, compare=False)
 
 
 def _bronze_rows(flights: DataFrame, batch_id: Column) -> DataFrame:
@@ -94,43 +97,55 @@ def load_in_batches(
 
 
 def append(
-    flights: DataFrame, bronze: Table, *, new_days_only: bool = False, step: Step | None = None
+    flights: DataFrame, bronze: Table, *, skip_days: Collection[date] = (), step: Step | None = None
 ) -> LoadReport:
     """Add flights to bronze as a single batch, in one pass; create the table if it is missing.
 
-    Nothing is matched or deduplicated. With ``new_days_only``, the rows of days that bronze
-    holds already are skipped, so loading the same flights again adds nothing. Flights whose
+    Nothing is matched or deduplicated, but the rows of ``skip_days`` are left out. Flights whose
     columns differ from the table's are refused.
     """
-    offered, stored = Observation(), Observation()
-    counted = flights.observe(
-        offered, F.count("*").alias("rows"), F.count(flight_day()).alias("dated")
+    counts, day = Observation(), F.col("date")
+    is_taken = day.isNotNull() & ~day.isin(list(skip_days))
+    counted = flights.withColumn("date", flight_day()).observe(
+        counts,
+        F.count("*").alias("offered"),
+        F.count(day).alias("dated"),
+        F.count_if(is_taken).alias("taken"),
+        F.collect_set(F.when(is_taken, day)).alias("days"),
     )
-    rows = _bronze_rows(counted, F.lit(0))
+    rows = counted.where(is_taken).withColumn("batch_id", F.lit(0))
     base = bronze.base_for(rows, PARTITION_BY)
     if base.includes(step):
         return LoadReport()
-    if new_days_only and base.segments:
-        # Four-digit years allow fewer than 3.7 million dates, which bounds the broadcast.
-        loaded_days = bronze.read(base).select("date").distinct()
-        rows = rows.join(F.broadcast(loaded_days), "date", "left_anti").select(*rows.columns)
-    segments = bronze.stage(rows.observe(stored, F.count("*").alias("rows")), base)
-    bronze.publish(base.changed(add=segments, step=step))
-
-    total, dated, loaded = offered.get["rows"], offered.get["dated"], stored.get["rows"]
-    report = LoadReport(loaded, {"undated": total - dated, "day_loaded_before": dated - loaded})
+    bronze.publish(base.changed(add=bronze.stage(rows, base), step=step))
+
+    offered, dated, taken, days = itemgetter("offered", "dated", "taken", "days")(counts.get)
+    report = LoadReport(taken, {"undated": offered - dated, "skipped_day": dated - taken}, days)
     log.info("%s: %s", bronze.path, report)
     return report
 
 
+def stored_days(bronze: Table) -> set[date]:
+    """The flight days that bronze holds."""
+    if not bronze.exists():
+        return set()
+    return set(fetch_summary(bronze.read().select("date").distinct(), "days")["date"].to_pylist())
+
+
 def append_deliveries(
     feed: DataFrame, bronze: Table, *, new_days_only: bool = False
 ) -> dict[date, LoadReport]:
-    """`append` a feed one delivery at a time, oldest first."""
-    return {
-        day: append(flights.drop("delivered_on"), bronze, new_days_only=new_days_only)
-        for day, flights in deliveries(feed)
-    }
+    """`append` a feed one delivery at a time, oldest first.
+
+    With ``new_days_only``, a delivery adds only the days that bronze does not hold yet, so
+    loading it again adds nothing. Bronze is scanned for its days once, not per delivery.
+    """
+    skip_days, reports = stored_days(bronze) if new_days_only else set(), {}
+    for day, flights in deliveries(feed):
+        reports[day] = append(flights.drop("delivered_on"), bronze, skip_days=skip_days)
+        if new_days_only:
+            skip_days.update(reports[day].days)
+    return reports
 
 
 def _count_rejects(parsed: DataFrame, counts: Observation) -> DataFrame:
@@ -142,7 +157,7 @@ def append_csv(
     lines: DataFrame, bronze: Table, schema: StructType = FLIGHT_SCHEMA, step: Step | None = None
 ) -> LoadReport:
     """Parse CSV lines and `append` the loadable ones, counting the others in the same pass."""
-    if bronze.exists() and bronze.version().includes(step):
+    if bronze.has_taken(step):
         return LoadReport()
     rejects = Observation()
     parsed = _count_rejects(csv.parse_lines(lines, schema), rejects)
@@ -151,9 +166,9 @@ def append_csv(
     return replace(report, left_out=rejects.get)
 
 
-def quarantine(parsed: DataFrame, rejects: Table) -> None:
+def quarantine(parsed: DataFrame, rejects: Table, step: Step | None = None) -> None:
     """Add the parsed lines that cannot be loaded, with file and reason, to a table of rejects."""
-    rejects.append(csv.rejected(parsed))
+    rejects.append(csv.rejected(parsed), step=step)
 
 
 def ingest_parquet(
@@ -178,23 +193,24 @@ def ingest_csv(
     *,
     load: str | None = None,
     strict: bool = False,
-    schema: StructType | None = None,
     quarantine_path: str | None = None,
 ) -> LoadReport:
-    """Load a CSV export by `load_in_batches`; without a ``schema``, infer one from the files.
+    """Load a CSV export, with all the columns that its header names, by `load_in_batches`.
 
-    Batching reads the export more than once, so the text is parsed once into Parquet first.
-    ``strict`` also refuses an export with a malformed line.
+    The flight columns and those that bronze has already keep their types; any others are
+    inferred. Batching reads the export more than once, so the text is parsed once into Parquet
+    first. ``strict`` also refuses an export with a malformed line.
     """
+    bronze = Table(spark, bronze_path)
     lines, rejects = csv.read_lines(spark, source_path), Observation()
-    parsed = csv.parse_lines(lines, schema or infer_schema(lines))
+    declared = bronze.version().schema if bronze.exists() else FLIGHT_SCHEMA
+    parsed = csv.parse_lines(lines, infer_schema(lines, declared))
     rejected_text = F.when(F.col(csv.REASON).isNotNull(), F.col("line"))
     parsed = materialize(_count_rejects(parsed, rejects).withColumn("line", rejected_text), "csv")
     if strict and any(count for why, count in rejects.get.items() if why != "missing_date"):
         raise StrictLoadError(f"{source_path} has lines that cannot be read: {rejects.get}")
 
-    bronze = Table(spark, bronze_path)
     report = load_in_batches(csv.loadable(parsed), bronze, days_per_batch, load=load, strict=strict)
     if quarantine_path:
-        quarantine(parsed, Table(spark, quarantine_path))
+        quarantine(parsed, Table(spark, quarantine_path), Step(load) if load else None)
     return replace(report, left_out=rejects.get)

@@ -5,23 +5,21 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES
 from holdshort.models.examples import complete
 from holdshort.operators.batches import DAYS_PER_BATCH
-from holdshort.operators.marts import BY_AIRLINE, BY_ROUTE
-from holdshort.operators.splits import with_row_key
-from holdshort.plans.bronze import ingest_csv, ingest_parquet
+from holdshort.operators.marts import BY_AIRLINE, BY_ROUTE, FEATURE_MART_COLUMNS
+from holdshort.plans.bronze import LoadReport, ingest_csv, ingest_parquet
 from holdshort.plans.gold import DelayMart, FeatureMart, Mart, build_gold
-from holdshort.plans.silver import build_silver
+from holdshort.plans.silver import update_silver
 from holdshort.plans.training import CLASSIFIER, REGRESSOR, Training, train
 from holdshort.plans.upkeep import maintain
 from holdshort.session import concurrently
-from holdshort.sources.scratch import materialize
 from holdshort.sources.table import Table
 
-INGESTS = {"parquet": ingest_parquet, "csv": ingest_csv}
-
+SOURCE_FORMATS = ("csv", "parquet")
 ROUTE_MART, AIRLINE_MART, FEATURE_MART = "agg_route_mart", "agg_airline_mart", "ml_mart"
 ROW_KEY = "row_key"
 
@@ -65,6 +63,18 @@ class Storage:
         }
 
 
+def ingest(
+    spark: SparkSession, source_path: str, storage: Storage, source_format: str, **options
+) -> LoadReport:
+    """Load an export into bronze, with the options of `load_in_batches`."""
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"an export is one of {SOURCE_FORMATS}, not {source_format!r}")
+    if source_format == "parquet":
+        return ingest_parquet(spark, source_path, storage.bronze, **options)
+    rejects = storage.quarantine
+    return ingest_csv(spark, source_path, storage.bronze, quarantine_path=rejects, **options)
+
+
 def refresh_gold(
     spark: SparkSession, storage: Storage, threshold_minutes: float = DELAY_THRESHOLD_MINUTES
 ) -> dict[str, Table]:
@@ -85,9 +95,14 @@ def table_sizes(spark: SparkSession, storage: Storage) -> dict[str, int]:
 
 
 def stored_examples(spark: SparkSession, storage: Storage) -> DataFrame:
-    """The feature mart's complete rows, told apart by column `ROW_KEY`."""
-    mart = Table(spark, storage.gold(FEATURE_MART)).read()
-    return materialize(with_row_key(complete(mart), ROW_KEY), "examples")
+    """The feature mart's complete rows, told apart by column `ROW_KEY`.
+
+    The mart has no id. A hash of a row's values and its position in its file serves as one: it
+    needs no shuffle, separates copies, and is the same whenever the row is read again.
+    """
+    mart = Table(spark, storage.gold(FEATURE_MART)).read(positions=True)
+    keyed = complete(mart).withColumn(ROW_KEY, F.xxhash64(*FEATURE_MART_COLUMNS, "file_position"))
+    return keyed.drop("file_name", "file_position")
 
 
 def train_models(spark: SparkSession, storage: Storage, **options) -> Mapping[str, Training]:
@@ -109,12 +124,12 @@ def run_all(
 ) -> Mapping[str, Training]:
     """Take an export through bronze, silver, upkeep and gold, then train both delay models.
 
-    Naming the ``load`` makes the run safe to repeat: finished batches are skipped, and silver
-    takes only what bronze has gained. Without a name, bronze gets the export again.
+    Silver is offered only what bronze has gained. Naming the ``load`` makes the run safe to
+    repeat, as finished batches are then skipped; without a name, bronze gets the export again.
     """
     storage = Storage(storage_path)
-    INGESTS[source_format](spark, source_path, storage.bronze, days_per_batch, load=load)
-    build_silver(spark, storage.bronze, storage.silver, incremental=load is not None)
+    ingest(spark, source_path, storage, source_format, days_per_batch=days_per_batch, load=load)
+    update_silver(spark, storage.bronze, storage.silver)
     maintain(spark, storage.silver)
     refresh_gold(spark, storage, threshold_minutes)
     return train_models(spark, storage)

@@ -2,12 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.models.examples import MINUTES, examples_of, scorable
 from holdshort.models.linear import LinearClassifier, LinearRegressor
 from holdshort.operators.metrics import regression_metrics
+from holdshort.plans.training import CLASSIFIER, REGRESSOR
+
+
+def latest_models(
+    spark: SparkSession, models_path: str
+) -> tuple[LinearClassifier, LinearRegressor]:
+    """The classifier and the regressor of the last finished training runs."""
+    classifier = CLASSIFIER.experiment(spark, models_path).latest_run()
+    regressor = REGRESSOR.experiment(spark, models_path).latest_run()
+    return (
+        LinearClassifier.load(spark, classifier.model_path),
+        LinearRegressor.load(spark, regressor.model_path),
+    )
 
 
 def score(

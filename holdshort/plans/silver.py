@@ -11,15 +11,12 @@ from holdshort.operators.batches import deliveries
 from holdshort.operators.cleaning import delivery_sizes, to_silver
 from holdshort.operators.merge import MERGE_KEY, unmatched
 from holdshort.sources.small import local_frame
-from holdshort.sources.table import Step, Table, Version
+from holdshort.sources.table import Step, Table
 
 log = logging.getLogger(__name__)
 
 PARTITION_BY = ("flightdate",)
 
-# A merge whose source spans more values of a partition column than this scans all partitions.
-MAX_PRUNING_VALUES = 20_000
-
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -31,45 +28,47 @@ class MergeReport:
     unreadable_hours: int = 0
 
 
-def _possible_matches(
-    silver: Table, base: Version, source: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """The stored rows in the partitions that the source's keys point to."""
-    stored = silver.read(base)
-    for name in set(key) & set(base.partition_by):
-        values = source.select(name).distinct().limit(MAX_PRUNING_VALUES + 1).toArrow()[name]
-        if len(values) <= MAX_PRUNING_VALUES:
-            stored = stored.where(F.col(name).isin(values.to_pylist()))
-    return stored
-
-
-def merge(
-    flights: DataFrame,
+def insert_unmatched(
+    rows: DataFrame,
     silver: Table,
     *,
     key: Sequence[str] = MERGE_KEY,
     partition_by: Sequence[str] = PARTITION_BY,
     step: Step | None = None,
-) -> MergeReport:
-    """Clean raw flights and insert those whose key silver lacks; create it if it is missing.
+) -> int:
+    """Insert the silver rows whose key the table lacks, and return their number.
 
-    Stored rows never change, and unmatched rows that share a key are all inserted. A merge that
-    fails raises its error and leaves the table as it was. Rows with a null in their key never
-    match, so a finished merge is only safe to repeat under the same ``step``.
+    A missing table is created. Stored rows never change, and unmatched rows that share a key are
+    all inserted. A merge that fails raises its error and leaves the table as it was. Rows with a
+    null in their key never match, so a finished merge is only safe to repeat under its ``step``.
     """
-    cleaning, inserted = Observation(), Observation()
-    rows = to_silver(flights, cleaning)
     base = silver.base_for(rows, partition_by)
     if base.includes(step):
-        return MergeReport()
+        return 0
     if base.segments:
-        rows = unmatched(rows, _possible_matches(silver, base, to_silver(flights), key), key)
+        rows = unmatched(rows, silver.read(base), key, base.partition_by)
     # Rebalancing gives a small day one file and spreads a large day over many tasks.
-    rows = rows.hint("rebalance", *base.partition_by)
-    segments = silver.stage(rows.observe(inserted, F.count("*").alias("inserted_rows")), base)
-    silver.publish(base.changed(add=segments, step=step))
+    inserted = Observation()
+    rows = rows.hint("rebalance", *base.partition_by).observe(inserted, F.count("*").alias("rows"))
+    silver.publish(base.changed(add=silver.stage(rows, base), step=step))
+    return inserted.get["rows"]
+
 
-    report = MergeReport(**inserted.get, **cleaning.get)
+def merge(
+    flights: DataFrame,
+    silver: Table,
+    *,
+    key: Sequence[str] = MERGE_KEY,
+    partition_by: Sequence[str] = PARTITION_BY,
+    step: Step | None = None,
+) -> MergeReport:
+    """Clean raw flights and `insert_unmatched` the result."""
+    if silver.has_taken(step):
+        return MergeReport()
+    cleaning = Observation()
+    rows = to_silver(flights, cleaning)
+    inserted = insert_unmatched(rows, silver, key=key, partition_by=partition_by, step=step)
+    report = MergeReport(inserted, **cleaning.get)
     log.info("%s: %s", silver.path, report)
     return report
 
@@ -81,23 +80,32 @@ def build_silver(
     *,
     key: Sequence[str] = MERGE_KEY,
     partition_by: Sequence[str] = PARTITION_BY,
-    incremental: bool = False,
 ) -> MergeReport:
-    """`merge` the bronze table into the silver table.
+    """`merge` all of bronze, a table or plain Parquet, into the silver table."""
+    bronze = Table(spark, bronze_path)
+    flights = bronze.read() if bronze.exists() else spark.read.parquet(bronze_path)
+    return merge(flights, Table(spark, silver_path), key=key, partition_by=partition_by)
+
+
+def update_silver(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    *,
+    key: Sequence[str] = MERGE_KEY,
+    partition_by: Sequence[str] = PARTITION_BY,
+) -> MergeReport:
+    """`merge` only what the bronze table has gained since the last update.
 
-    By default all of bronze is offered every time. ``incremental`` offers only what bronze has
-    gained since the last incremental build: the work then follows the size of the new data, and
-    rows with a null in their key are not inserted again.
+    The work follows the size of the new data, and rows with a null in their key are not offered
+    a second time. This relies on bronze being appended to and never rewritten.
     """
     bronze, silver = Table(spark, bronze_path), Table(spark, silver_path)
-    if not bronze.exists() and not incremental:
-        return merge(spark.read.parquet(bronze_path), silver, key=key, partition_by=partition_by)
     source = bronze.version()
-    step = Step(f"versions of {bronze.folder.url}", source.number) if incremental else None
-    if step and silver.exists():
-        seen = silver.version().progress.get(step.load)
-        if seen is not None:
-            source = source.changed(drop=bronze.version(seen).segments)
+    step = Step(f"versions of {bronze.folder.url}", source.number)
+    seen = silver.version().progress.get(step.load) if silver.exists() else None
+    if seen is not None:
+        source = source.changed(drop=bronze.version(seen).segments)
     return merge(bronze.read(source), silver, key=key, partition_by=partition_by, step=step)
 
 

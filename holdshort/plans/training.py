@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.models.examples import ALL_FEATURES, LABEL, MINUTES
@@ -31,10 +31,9 @@ class Recipe:
     tune: Callable[[DataFrame, int, Sequence[str]], Search]
     folds: int = FOLDS
 
-    @property
-    def experiment(self) -> str:
+    def experiment(self, spark: SparkSession, models_path: str) -> Experiment:
         """The experiment under which its runs are logged."""
-        return f"flight_delay_{self.name}"
+        return Experiment(spark, models_path, f"flight_delay_{self.name}")
 
 
 CLASSIFIER = Recipe("logreg", LABEL, partial(tune_logistic, iteration_limits=(100, 300)))
@@ -53,10 +52,10 @@ class Training:
 
 def evaluate(scored: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
     """The metrics of scored examples: a classifier's for the label, else a regressor's."""
+    score = "probability" if target == LABEL else "prediction"
+    pairs = scored.select(*by, F.col(target).alias("label"), F.col(score).alias("score"))
     if target == LABEL:
-        pairs = scored.select(*by, F.col(target).alias("label"), F.col("probability").alias("score"))
         return classification_metrics(pairs, by)
-    pairs = scored.select(*by, F.col(target).alias("label"), F.col("prediction").alias("score"))
     return regression_metrics(pairs, by, F.var_pop("label").alias("variance"))
 
 
@@ -89,7 +88,7 @@ def train(
     scored = search.model.predict(split)
     metrics = report_test_metrics(recipe.name, scored, recipe.target)
 
-    experiment = Experiment(examples.sparkSession, models_path, recipe.experiment)
+    experiment = recipe.experiment(examples.sparkSession, models_path)
     run = experiment.new_run()
     search.model.save(run.model_path)
     export_importances(importances(search.model.weights), run.importance_path)

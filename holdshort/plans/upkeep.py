@@ -34,6 +34,12 @@ def _size(segments: Sequence[Segment]) -> int:
     return sum(segment.size_bytes for segment in segments)
 
 
+def _files_after_rewrite(segments: Sequence[Segment], target_bytes: int) -> int:
+    """A large partition may get one file extra, as its ranges do not end where it does."""
+    full_files = math.ceil(_size(segments) / target_bytes)
+    return 1 if full_files <= 1 else full_files + 1
+
+
 def _one_file_each(table: Table, part: Version, target_bytes: int) -> DataFrame:
     """Bring the rows of each partition, none larger than one file, together in one task."""
     if not part.partition_by:
@@ -108,7 +114,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     base, work = table.version(), []
     for segments in base.partitions().values():
         small = [part for part in segments if 2 * part.size_bytes < part.file_count * target_bytes]
-        if sum(part.file_count for part in small) > 1:
+        if sum(part.file_count for part in small) > _files_after_rewrite(small, target_bytes):
             work.append((small, max((part.clustered_by for part in small), key=len)))
     _rewrite(table, base, work, target_bytes)
     log.info("%s: %d partitions compacted", table.path, len(work))

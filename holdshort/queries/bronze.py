@@ -146,7 +146,7 @@ SELECT *, {sql.DAY} AS date FROM offered WHERE {sql.DAY} IS NOT NULL
 
 
 def bronze_skip_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take only new days from each delivery; per stored day, who brought it and what was skipped."""
+    """Take only new days from each delivery; per day, who brought it and what was skipped."""
     table = scratch_table(spark, "bronze")
     export = read_dataset(spark, data_dir, "flights").drop("record_id")
     feed = read_dataset(spark, data_dir, "flight_updates")

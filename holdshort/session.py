@@ -1,8 +1,10 @@
 """Creating a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,12 +31,37 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """During a block, use these settings wherever the session has made no choice of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once and return their results in order.
 
-    One job's last stragglers then overlap with the next job's work. The threads inherit the
-    caller's job group and tags, so cancelling the caller cancels them too.
+    One job's last stragglers then overlap with the next job's work. If one fails or is
+    cancelled, the others are stopped and its error is raised.
     """
+    context, tag = spark.sparkContext, f"holdshort-{uuid4().hex}"
+
+    def tagged(job: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), job) for job in jobs]
+        finished, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running := [future for future in running if not future.cancel()]:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, timeout=0.1).not_done
+    for future in finished:
+        future.result()
+    return [future.result() for future in futures]

@@ -51,13 +51,13 @@ def column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame, declared: StructType = FLIGHT_SCHEMA) -> StructType:
-    """The schema of an export with any columns in any order, named by its header.
+    """The schema of an export, with the names and the order that its header gives.
 
     Columns in ``declared`` keep their type, so that dirt in them is rejected rather than turning
     them into text. The others get the type that their values need.
     """
-    known = {column.name: column.dataType for column in declared}
-    return StructType([
-        StructField(row.column_name, known.get(row.column_name, TYPES[row.inferred_type]))
-        for row in column_types(lines, header_names(lines)).collect()
-    ])
+    names, types = header_names(lines), {column.name: column.dataType for column in declared}
+    if not types.keys() >= set(names):
+        for row in column_types(lines, names).collect():
+            types.setdefault(row.column_name, TYPES[row.inferred_type])
+    return StructType([StructField(name, types[name]) for name in names])

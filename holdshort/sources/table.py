@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from holdshort.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
 from holdshort.sources.files import Folder
+from holdshort.sources.parquet import read_folders, write_folder
 
 WRITE_COLUMN = "write_id"
 
@@ -143,6 +144,10 @@ class Table:
             raise MissingTableError(f"there is no such table or version at {self.path}")
         return Version.from_json(self.folder.read_text(name))
 
+    def has_taken(self, step: Step | None) -> bool:
+        """Whether the step's rows are in the table already."""
+        return step is not None and self.exists() and self.version().includes(step)
+
     def history(self) -> Iterator[Version]:
         """All states, newest first."""
         return map(self.version, range(self.version().number, -1, -1))
@@ -154,15 +159,15 @@ class Table:
         """
         version = version or self.version()
         stored = StructType([*version.schema, StructField(WRITE_COLUMN, StringType())])
-        reader = self.spark.read.schema(stored)
-        if version.segments:
-            reader = reader.option("basePath", self.folder.url_of("data"))
-        rows = reader.parquet(*(self.folder.url_of(part.folder) for part in version.segments))
-        place = [
+        folders = [self.folder.url_of(segment.folder) for segment in version.segments]
+        rows = read_folders(self.spark, self.folder.url_of("data"), folders, stored)
+        if not positions:
+            return rows.select(*version.schema.names)
+        return rows.select(
+            *version.schema.names,
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.row_index").alias("file_position"),
-        ]
-        return rows.select(*version.schema.names, *(place if positions else ()))
+        )
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), step: Step | None = None
@@ -172,11 +177,12 @@ class Table:
         if not base.includes(step):
             self.publish(base.changed(add=self.stage(rows, base), step=step))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace the table's rows and columns. The old files stay until they are vacuumed."""
         base = self.version() if self.exists() else Version(rows.schema)
-        base = replace(base, schema=rows.schema)
-        self.publish(base.only(self.stage(rows, base)))
+        if not base.includes(step):
+            emptied = replace(base, schema=rows.schema, segments=())
+            self.publish(emptied.changed(add=self.stage(rows, emptied), step=step))
 
     def base_for(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """The state to which these rows would be added, after checking that they fit it.
@@ -199,11 +205,7 @@ class Table:
     ) -> list[Segment]:
         """Write rows to a new folder, which readers ignore until its segments are published."""
         write = f"data/{WRITE_COLUMN}={uuid4().hex}"
-        (
-            rows.write.partitionBy(*base.partition_by)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .parquet(self.folder.url_of(write))
-        )
+        write_folder(rows, self.folder.url_of(write), base.partition_by, bool(clustered_by))
         folders = self.folder.glob(write + "/*=*" * len(base.partition_by))
         _own_folders.setdefault(self.folder.url, set()).update(folders)
         return [Segment(name, *self.folder.usage(name), tuple(clustered_by)) for name in folders]

@@ -1,7 +1,7 @@
 """The streaming jobs. They apply the batch jobs' own operators, so both give the same tables.
 
-None sets a watermark, because no flight is ever too late to count. The two running aggregates
-keep one row of state per route and hour or per model, however many flights pass.
+None sets a watermark, because no flight is ever too late to count. Only the delay mart keeps
+state: one row per group, however many flights pass.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES
 from holdshort.models.examples import scorable
 from holdshort.models.linear import LinearClassifier
-from holdshort.operators.cleaning import clean
+from holdshort.operators.cleaning import SILVER_COLUMNS, clean
 from holdshort.operators.marts import BY_ROUTE, feature_rows, mean_delays
 from holdshort.operators.merge import MERGE_KEY, first_delivered
-from holdshort.operators.metrics import classifier_pairs, confusion_metrics
+from holdshort.operators.metrics import classifier_pairs, combined_confusion, confusion_metrics
 from holdshort.plans.bronze import append_csv
-from holdshort.plans.silver import merge
+from holdshort.plans.silver import insert_unmatched
 from holdshort.sources.schemas import FLIGHT_SCHEMA
+from holdshort.sources.scratch import cached
 from holdshort.sources.table import Step
 from holdshort.streaming.sinks import TableSink
 
@@ -41,10 +42,11 @@ def merge_deliveries(
     Several deliveries that arrive together cost one merge.
     """
 
-    def write(flights: DataFrame, step: Step) -> None:
-        merge(first_delivered(clean(flights), key), silver.table, key=key, step=step)
+    def write(delivered: DataFrame, step: Step) -> None:
+        with cached(first_delivered(delivered, key).drop("delivered_on")) as rows:
+            insert_unmatched(rows, silver.table, key=key, step=step)
 
-    return silver.start(feed, write)
+    return silver.start(clean(feed).select("delivered_on", *SILVER_COLUMNS), write)
 
 
 def maintain_delay_mart(
@@ -72,5 +74,17 @@ def append_scores(
 def maintain_classifier_metrics(
     scores: DataFrame, flights: DataFrame, metrics: TableSink
 ) -> StreamingQuery:
-    """Keep each classifier's confusion counts and ratios current; ``flights`` is not a stream."""
-    return metrics.mirror(confusion_metrics(classifier_pairs(scores, flights), ["model"]))
+    """Keep each classifier's confusion counts and ratios current; ``flights`` is not a stream.
+
+    Each micro-batch's counts are added to the stored ones. A streaming aggregate would turn off
+    adaptive execution, which the join needs when one flight has been scored very often.
+    """
+    table = metrics.table
+
+    def write(arrived: DataFrame, step: Step) -> None:
+        counted = confusion_metrics(classifier_pairs(arrived, flights), ["model"])
+        if table.exists():
+            counted = combined_confusion(counted.unionByName(table.read()), ["model"])
+        table.overwrite(counted, step)
+
+    return metrics.start(scores, write)

@@ -44,5 +44,8 @@ class TableSink:
         return self.start(stream, lambda rows, step: self.table.append(rows, step=step))
 
     def mirror(self, aggregate: DataFrame) -> StreamingQuery:
-        """Keep the table equal to a running aggregate. Replacing it twice does no harm."""
+        """Keep the table equal to a running aggregate.
+
+        A repeated micro-batch is written again, as Spark has to run it to save its state.
+        """
         return self.start(aggregate, lambda rows, step: self.table.overwrite(rows), "complete")

@@ -19,7 +19,10 @@ def _reader(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReade
 
 
 def watch_parquet(
-    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = BYTES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The rows of arriving Parquet files; with no size given, a batch takes all that wait."""
     return _reader(spark, bytes_per_batch).schema(schema).parquet(path)
