@@ -28,6 +28,7 @@ from holdshort.models.encoding import Features
 from holdshort.models.examples import ALL_FEATURES, LABEL
 from holdshort.models.linear import LinearClassifier
 from holdshort.models.search import Search, Trial, best_trial
+from holdshort.session import spread
 from holdshort.sources.small import fetch_summary
 
 log = logging.getLogger(__name__)
@@ -130,7 +131,9 @@ class _Descent:
         self._proposal = at - step
 
 
-def _sums_per_slot(examples: DataFrame, terms: DataFrame, keys: list[str], features: Features):
+def _sums_per_slot(
+    rows: DataFrame, terms: DataFrame, keys: list[str], features: Features
+) -> DataFrame:
     """Log loss, its gradient and its curvature, summed per ``slot``: one cell of one fit."""
     inputs = ["1D", *(f"z_{index}" for index in range(len(features.numbers)))]
     scaled = [
@@ -142,8 +145,7 @@ def _sums_per_slot(examples: DataFrame, terms: DataFrame, keys: list[str], featu
     curvature = (f"sum(bend * {y} * {z})" for y, z in combinations_with_replacement(inputs, 2))
     # Everything is written in terms of exp(-|margin|), which cannot overflow.
     return (
-        examples.select(*keys, *features.numbers)
-        .join(terms, keys)
+        rows.join(terms, keys)
         .selectExpr("*", *scaled)
         .selectExpr("*", f"{margin} AS margin", f"exp(-abs({margin})) AS odds")
         .selectExpr(
@@ -168,6 +170,7 @@ def _descend(
     width, stand_ins = 1 + len(cells.features.numbers), cells.stand_ins()
     for descent in descents:
         descent.warm_up(stand_ins)
+    rows = spread(examples.select(*cells.keys, *cells.features.numbers))
     for _ in range(max_iterations + 1):
         moving = [descent for descent in descents if not descent.converged]
         if not moving:
@@ -177,7 +180,7 @@ def _descend(
         terms = examples.sparkSession.createDataFrame(listed)
         if listed.nbytes <= MAX_BROADCAST_BYTES:
             terms = F.broadcast(terms)
-        sums = _sums_per_slot(examples, terms, list(cells.keys), cells.features)
+        sums = _sums_per_slot(rows, terms, list(cells.keys), cells.features)
         sums = fetch_summary(sums, "cells", listed.num_rows).sort_by("slot").to_pandas()
         if len(sums) < listed.num_rows:
             raise TrainingDataError("the examples have null features, or changed during the fit")

@@ -24,7 +24,7 @@ from holdshort.models.binning import BINS, MIN_LEAF_SHARE, BinnedExamples, Binni
 from holdshort.models.examples import ALL_FEATURES, LABEL, MINUTES
 from holdshort.models.search import Search, Trial, best_trial
 from holdshort.operators.splits import SEED
-from holdshort.session import concurrently
+from holdshort.session import concurrently, cores
 from holdshort.sources.scratch import materialize
 
 LEARNING_RATE = 0.1
@@ -58,9 +58,8 @@ class TreeModel:
         """
         name = "prediction" if self.target == MINUTES else "probability"
         binned, bins = self.binning.with_bins(rows), self.binning.bin_columns
-        occurring = binned.select(*bins).distinct()
-        spread = occurring.repartition(rows.sparkSession.sparkContext.defaultParallelism, *bins)
-        vectors = spread.withColumn("features", self.binning.vector())
+        occurring = binned.select(*bins).distinct().repartition(cores(rows.sparkSession), *bins)
+        vectors = occurring.withColumn("features", self.binning.vector())
         scores = materialize(_with_score(vectors, self.ensemble, name).drop("features"), "scores")
         scored = binned.join(scores, bins, "left").select(*rows.columns, name)
         if self.target == MINUTES:

@@ -1,8 +1,5 @@
 """The rules that turn raw flights into silver rows, and reports on what they leave out."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,26 +28,29 @@ SILVER_COLUMNS = (
     CARRIER,
 )
 
-FINDINGS_SHOWN = 5
-
-
-def _completion_rules() -> dict[str, Column]:
-    """What a completed flight satisfies, keyed by the outcome of a row that does not.
+# What a completed flight satisfies, keyed by the outcome of a row that does not. All are plain
+# comparisons, so they reach the Parquet scan as pushed filters.
+COMPLETION_RULES = {
+    "cancelled": "cancelled = 0",
+    "no_deptime": "deptime != ''",
+    "no_arrtime": "arrtime != ''",
+    "no_dep_delay": "depdelayminutes IS NOT NULL",
+    "no_arr_delay": "arrdelayminutes IS NOT NULL",
+}
+
+# What becomes of the completed flights.
+CLEANING_COUNTS = (
+    "count_if(has_day AND has_hour) AS clean_rows",
+    "count_if(NOT has_day) AS unreadable_dates",
+    "count_if(has_day AND NOT has_hour) AS unreadable_hours",
+)
 
-    All are plain comparisons, so they reach the Parquet scan as pushed filters.
-    """
-    return {
-        "cancelled": F.col("cancelled") == 0,
-        "no_deptime": F.col("deptime") != "",
-        "no_arrtime": F.col("arrtime") != "",
-        "no_dep_delay": F.col("depdelayminutes").isNotNull(),
-        "no_arr_delay": F.col("arrdelayminutes").isNotNull(),
-    }
+FINDINGS_SHOWN = 5
 
 
 def is_completed() -> Column:
     """Whether the flight took place and has both its times and both its delays."""
-    return reduce(and_, _completion_rules().values())
+    return F.expr(" AND ".join(COMPLETION_RULES.values()))
 
 
 def is_readable() -> Column:
@@ -67,24 +67,25 @@ def with_derived_columns(readable: DataFrame) -> DataFrame:
     })
 
 
+def _completed_with_flags(flights: DataFrame) -> DataFrame:
+    flags = {"has_day": flight_day().isNotNull(), "has_hour": has_departure_hour()}
+    return flights.where(is_completed()).withColumns(flags)
+
+
+def cleaning_counts(flights: DataFrame) -> DataFrame:
+    """One row of `CLEANING_COUNTS`."""
+    return _completed_with_flags(flights).selectExpr(*CLEANING_COUNTS)
+
+
 def clean(flights: DataFrame, counts: Observation | None = None) -> DataFrame:
     """The completed, readable flights with their derived columns. Repeats are kept.
 
-    ``counts`` receives, at no extra pass, ``clean_rows`` and the numbers of completed flights
-    that are left out: ``unreadable_dates`` and, among the rest, ``unreadable_hours``.
+    ``counts`` receives the `cleaning_counts` from the pass that first uses the rows.
     """
-    completed = flights.where(is_completed())
-    if counts is None:
-        return with_derived_columns(completed.where(is_readable()))
-    flags = {"has_day": flight_day().isNotNull(), "has_hour": has_departure_hour()}
-    has_day, has_hour = map(F.col, flags)
-    counted = completed.withColumns(flags).observe(
-        counts,
-        F.count_if(has_day & has_hour).alias("clean_rows"),
-        F.count_if(~has_day).alias("unreadable_dates"),
-        F.count_if(has_day & ~has_hour).alias("unreadable_hours"),
-    )
-    return with_derived_columns(counted.where(has_day & has_hour).drop(*flags))
+    completed = _completed_with_flags(flights)
+    if counts is not None:
+        completed = completed.observe(counts, *map(F.expr, CLEANING_COUNTS))
+    return with_derived_columns(completed.where("has_day AND has_hour").drop("has_day", "has_hour"))
 
 
 def to_silver(flights: DataFrame, counts: Observation | None = None) -> DataFrame:
@@ -107,7 +108,7 @@ def drop_reasons(flights: DataFrame, by: str = CARRIER) -> DataFrame:
     """
     rules = {
         "bad_date": flight_day().isNotNull(),
-        **_completion_rules(),
+        **{outcome: F.expr(rule) for outcome, rule in COMPLETION_RULES.items()},
         "bad_deptime": has_departure_hour(),
     }
     broken = [F.when(~rule.eqNullSafe(True), outcome) for outcome, rule in rules.items()]

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES, is_delayed
 from holdshort.functions.scores import confusion_ratios, log_loss, predicts_delay
+from holdshort.session import cores
 from holdshort.sources.scratch import materialize
 
 RANGES_PER_CORE = 4
@@ -124,8 +125,7 @@ def _tally(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _ranged_tally(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The tally with a ``score_range`` that rises with the score; ranges are equally full."""
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(RANGES_PER_CORE * cores, MIN_RANGES), MAX_RANGES)
+    ranges = min(max(RANGES_PER_CORE * cores(pairs.sparkSession), MIN_RANGES), MAX_RANGES)
     tally = materialize(_tally(pairs, by), "score-tally")
     shares = [index / ranges for index in range(1, ranges)]
     edges = tally.approxQuantile("score", shares, relativeError=0.25 / ranges)

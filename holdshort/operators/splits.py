@@ -10,7 +10,8 @@ Sizes are exact as long as the key is unique. Rows that share a key stay togethe
 """
 
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -61,7 +62,7 @@ def _locate(buckets: Sequence[_Bucket], rank: int) -> tuple[_Bucket, int]:
 
 
 def _draws_at(
-    draws: DataFrame, coarse: Sequence[_Bucket], wanted: Sequence[tuple[Hashable, int]]
+    draws: DataFrame, coarse: Sequence[_Bucket], wanted: Iterable[tuple[Hashable, int]]
 ) -> list[_Bucket]:
     """For each (stratum, rank), the finest bucket: its prefix is the draw of that rank."""
     found = [
@@ -78,25 +79,32 @@ def _draws_at(
     return [bucket for bucket, _ in found]
 
 
-def _part(rows: DataFrame, draw: Column, stratify_by: str | None, sizes: PartSizes) -> Column:
-    """Each row's part, from 0, when every stratum is cut by draw into parts of these sizes."""
+def _cuts(rows: DataFrame, draw: Column, stratify_by: str | None, sizes: PartSizes) -> list[Column]:
+    """Cut every stratum by draw into parts of these sizes; per cut, whether a row lies beyond it.
+
+    There is always at least one cut, even if no row lies beyond it.
+    """
     stratum = F.col(stratify_by) if stratify_by else F.lit("all")
     draws = rows.select(stratum.alias("stratum"), draw.alias("draw"))
     coarse = _histogram(draws, 64 - BITS_PER_PASS)
-    totals: dict[Hashable, int] = {}
+    totals = Counter()
     for bucket in coarse:
-        totals[bucket.stratum] = totals.get(bucket.stratum, 0) + bucket.size
-    starts = [
-        (name, rank)
+        totals[bucket.stratum] += bucket.size
+    starts = {
+        (cut, name): (name, rank)
         for name, parts in sizes(totals).items()
-        for rank in accumulate(parts)
+        for cut, rank in enumerate(accumulate(parts))
         if rank < totals[name]
-    ]
-    passed = (
-        (stratum.eqNullSafe(start.stratum) & (draw >= start.prefix)).cast("int")
-        for start in _draws_at(draws, coarse, starts)
-    )
-    return sum(passed, F.lit(0))
+    }
+    first_draws = defaultdict(list)
+    for (cut, name), start in zip(starts, _draws_at(draws, coarse, starts.values())):
+        first_draws[cut].append(F.when(stratum.eqNullSafe(name), start.prefix))
+    beyond = [(draw >= F.coalesce(*firsts)).eqNullSafe(True) for firsts in first_draws.values()]
+    return beyond or [F.lit(False)]
+
+
+def _number_passed(cuts: Sequence[Column]) -> Column:
+    return sum((beyond.cast("int") for beyond in cuts), F.lit(0))
 
 
 def _draw(purpose: str, key: str, seed: int) -> Column:
@@ -126,7 +134,8 @@ def sample(rows: DataFrame, size: int, key: str, seed: int = SEED) -> DataFrame:
     if size < 0:
         raise ValueError(f"a sample cannot have {size} rows")
     draw = _draw("sample", key, seed)
-    return rows.where(_part(rows, draw, None, lambda totals: dict.fromkeys(totals, [size])) == 0)
+    (left_out,) = _cuts(rows, draw, None, lambda totals: dict.fromkeys(totals, [size]))
+    return rows.where(~left_out)
 
 
 def with_folds(
@@ -137,7 +146,8 @@ def with_folds(
     def sizes(totals):
         return {name: _even_parts(total, folds) for name, total in totals.items()}
 
-    return rows.withColumn("fold", _part(rows, _draw("folds", key, seed), stratify_by, sizes))
+    cuts = _cuts(rows, _draw("folds", key, seed), stratify_by, sizes)
+    return rows.withColumn("fold", _number_passed(cuts))
 
 
 def with_split(
@@ -162,9 +172,11 @@ def with_split(
             for name, quota in _test_quotas(totals, test_share).items()
         }
 
-    part = _part(rows, _draw("split", key, seed), stratify_by, sizes)
-    split = rows.withColumn("split", F.when(part == 0, "test").otherwise("train"))
-    return split if folds is None else split.withColumn("fold", F.when(part > 0, part - 1))
+    trains, *fold_cuts = _cuts(rows, _draw("split", key, seed), stratify_by, sizes)
+    split = rows.withColumn("split", F.when(trains, "train").otherwise("test"))
+    if folds is None:
+        return split
+    return split.withColumn("fold", F.when(trains, _number_passed(fold_cuts)))
 
 
 def with_fixed_split(rows: DataFrame, key: str, every: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.operators.batches import deliveries
-from holdshort.operators.cleaning import delivery_sizes, to_silver
+from holdshort.operators.cleaning import cleaning_counts, delivery_sizes, to_silver
 from holdshort.operators.merge import MERGE_KEY, unmatched
 from holdshort.sources.small import local_frame
 from holdshort.sources.table import Step, Table
@@ -68,7 +68,9 @@ def merge(
     cleaning = Observation()
     rows = to_silver(flights, cleaning)
     inserted = insert_unmatched(rows, silver, key=key, partition_by=partition_by, step=step)
-    report = MergeReport(inserted, **cleaning.get)
+    # Adaptive execution discards a stage that yields no rows, along with what it observed.
+    counts = cleaning.get if inserted else cleaning_counts(flights).first().asDict()
+    report = MergeReport(inserted, **counts)
     log.info("%s: %s", silver.path, report)
     return report
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.operators.file_reports import RETENTION, TARGET_FILE_BYTES
+from holdshort.session import cores
 from holdshort.sources.table import Segment, Table, Version
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,8 @@ def _one_file_each(table: Table, part: Version, target_bytes: int) -> DataFrame:
     """Bring the rows of each partition, none larger than one file, together in one task."""
     if not part.partition_by:
         return table.read(part).repartition(1)
-    cores = min(table.spark.sparkContext.defaultParallelism, len(part.partitions()))
-    tasks = max(math.ceil(_size(part.segments) / target_bytes), cores)
+    usable_cores = min(cores(table.spark), len(part.partitions()))
+    tasks = max(math.ceil(_size(part.segments) / target_bytes), usable_cores)
     return table.read(part).repartition(tasks, *part.partition_by)
 
 

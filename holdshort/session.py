@@ -1,4 +1,4 @@
-"""Creating a Spark session, and running independent jobs on it side by side."""
+"""Creating a Spark session, and keeping all its cores at work."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
@@ -7,11 +7,12 @@ from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
+SMALL_INPUT_BYTES_PER_CORE = 512 * 1024
 
 # Joins and partitioned writes count on adaptive execution to split hot keys and hot days.
 SETTINGS = {
@@ -44,6 +45,23 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the rows' size: fit for sizing tasks, but no bound."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal an input too small to be scanned by all cores to them."""
+    tasks = cores(rows.sparkSession)
+    is_small = estimated_bytes(rows) < tasks * SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(tasks) if is_small else rows
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once and return their results in order.
 

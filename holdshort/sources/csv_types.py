@@ -14,18 +14,13 @@ WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]{0,17})"
 TYPES = {"BIGINT": LongType(), "DOUBLE": DoubleType(), "STRING": StringType()}
 
 
-def _value_counts(position: int, name: str) -> Column:
-    text = F.col(name)
-    integers = F.count_if(text.rlike(rf"\A{WHOLE_NUMBER}\z"))
-    decimals = F.count_if(text.contains(".") & text.rlike(rf"\A{WHOLE_NUMBER}\.[0-9]+\z"))
-    return F.struct(
-        F.lit(position).alias("position"),
-        F.lit(name).alias("column_name"),
-        (F.count("*") - F.count(text)).alias("empty_values"),
-        integers.alias("integer_values"),
-        decimals.alias("decimal_values"),
-        (F.count(text) - integers - decimals).alias("text_values"),
-    )
+def _value_counts(name: str) -> Column:
+    text = f"`{name}`"
+    return F.expr(rf"""struct(
+        count({text}) AS filled,
+        count_if({text} RLIKE r'\A{WHOLE_NUMBER}\z') AS integer_values,
+        count_if({text} LIKE '%.%' AND {text} RLIKE r'\A{WHOLE_NUMBER}\.[0-9]+\z') AS decimal_values
+    )""")
 
 
 def column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -34,20 +29,26 @@ def column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     Every line is looked at, since a single 'n/a' makes a column text. It takes one pass in which
     each task hands on one row of counters.
     """
-    counts = [_value_counts(position, name) for position, name in enumerate(names, start=1)]
+    counts = (
+        split_lines(lines, names)
+        .where("well_shaped")
+        .agg(F.count("*").alias("lines"), F.array(*map(_value_counts, names)).alias("columns"))
+        .select("lines", F.posexplode("columns"))
+    )
     inferred = (
         F.when(F.col("text_values") > 0, "STRING")
         .when(F.col("decimal_values") > 0, "DOUBLE")
         .when(F.col("integer_values") > 0, "BIGINT")
         .otherwise("STRING")
     )
-    return (
-        split_lines(lines, names)
-        .where("well_shaped")
-        .agg(F.array(*counts).alias("columns"))
-        .select(F.inline("columns"))
-        .withColumn("inferred_type", inferred)
-    )
+    return counts.select(
+        (F.col("pos") + 1).alias("position"),
+        F.get(F.lit(list(names)), "pos").alias("column_name"),
+        F.expr("lines - col.filled AS empty_values"),
+        "col.integer_values",
+        "col.decimal_values",
+        F.expr("col.filled - col.integer_values - col.decimal_values AS text_values"),
+    ).withColumn("inferred_type", inferred)
 
 
 def infer_schema(lines: DataFrame, declared: StructType = FLIGHT_SCHEMA) -> StructType:

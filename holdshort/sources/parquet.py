@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdshort.session import defaults
+from holdshort.session import cores, defaults, estimated_bytes
 
 # Listing a few hundred folders takes less time than starting a job to do it.
 READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
@@ -32,8 +32,7 @@ def read_folders(
 
 def _task_bytes(rows: DataFrame) -> int:
     """A core's share of the rows, going by Spark's estimate of their size."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    share = estimated_bytes(rows) // cores(rows.sparkSession)
     return min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
 
 

@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from functools import lru_cache
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -126,12 +127,14 @@ def _columns(schema: StructType) -> set[str]:
 
 
 class Table:
-    """The table stored at a path. It holds no state, so any process can pick it up."""
+    """The table stored at a path. All its state is there, so any process can pick it up."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.folder = Folder(spark, path)
+        # A manifest never changes once it has been published.
+        self._manifest = lru_cache(maxsize=2)(self.folder.read_text)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -142,7 +145,7 @@ class Table:
         name = self.folder.last("versions/*.json" if number is None else _manifest_name(number))
         if name is None:
             raise MissingTableError(f"there is no such table or version at {self.path}")
-        return Version.from_json(self.folder.read_text(name))
+        return Version.from_json(self._manifest(name))
 
     def has_taken(self, step: Step | None) -> bool:
         """Whether the step's rows are in the table already."""
