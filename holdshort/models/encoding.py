@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from holdshort.models.examples import LABEL, MINUTES
-from holdshort.sources.small import fetch_summary, local_frame
+from holdshort.sources.small import distinct_values, local_frame
 
 
 def indicator_name(column: str, category: str) -> str:
@@ -68,11 +68,7 @@ class Encoding:
             )
             found = training.agg(*(values.cast("array<double>") for values in statistics)).first()
             scales = {name: Scale.of(*values) for name, values in zip(features.numbers, found)}
-        categories = {}
-        for name in features.texts:
-            values = fetch_summary(training.select(name).dropna().distinct(), f"values of {name}")
-            categories[name] = sorted(values[name].to_pylist())
-        return cls(scales, categories)
+        return cls(scales, {name: distinct_values(training, name) for name in features.texts})
 
     @property
     def columns(self) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from holdshort.functions.flights import flight_day
-from holdshort.sources.small import fetch_summary
+from holdshort.sources.small import distinct_values
 
 DAYS_PER_BATCH = 7
 
@@ -76,6 +76,5 @@ def export_summary(flights: DataFrame, days_per_batch: int = DAYS_PER_BATCH) ->
 
 def deliveries(feed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Each ``delivered_on`` date of a feed with its rows, oldest first."""
-    days = fetch_summary(feed.select("delivered_on").distinct(), "deliveries")
-    for day in sorted(days["delivered_on"].to_pylist()):
+    for day in distinct_values(feed, "delivered_on"):
         yield day, feed.where(F.col("delivered_on") == day)

@@ -22,7 +22,7 @@ from holdshort.sources import csv
 from holdshort.sources.csv_types import infer_schema
 from holdshort.sources.schemas import FLIGHT_SCHEMA
 from holdshort.sources.scratch import materialize
-from holdshort.sources.small import fetch_summary
+from holdshort.sources.small import distinct_values
 from holdshort.sources.table import Step, Table
 
 log = logging.getLogger(__name__)
@@ -34,11 +34,11 @@ REJECT_REASONS = ("field_count", "bad_number", "missing_date", "bad_date")
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows that one call stored, and by reason those that it could not."""
+    """The rows that one call stored and, by reason, left out. `append` also names their days."""
 
     loaded_rows: int = 0
     left_out: Mapping[str, int] = field(default_factory=dict)
-    days: Collection[date] = field(default=(), repr=False, compare=False)
+    days: Collection[str] = field(default=(), repr=False, compare=False)
 
 
 def _bronze_rows(flights: DataFrame, batch_id: Column) -> DataFrame:
@@ -48,9 +48,9 @@ def _bronze_rows(flights: DataFrame, batch_id: Column) -> DataFrame:
 
 def _rows_of_batches(flights: DataFrame, batches: Sequence[Row]) -> DataFrame:
     """Batches are ranges of days, so a filter that the scan can use and a CASE replace a join."""
-    first, last = batches[0].first_day, batches[-1].last_day
-    in_range = flights.where(F.col("flightdate").between(first.isoformat(), last.isoformat()))
-    matches = (F.when(F.col("date") <= batch.last_day, batch.batch_id) for batch in batches)
+    day = F.col("flightdate")
+    in_range = flights.where(day.between(str(batches[0].first_day), str(batches[-1].last_day)))
+    matches = (F.when(day <= str(batch.last_day), batch.batch_id) for batch in batches)
     return _bronze_rows(in_range, F.coalesce(*matches))
 
 
@@ -97,19 +97,19 @@ def load_in_batches(
 
 
 def append(
-    flights: DataFrame, bronze: Table, *, skip_days: Collection[date] = (), step: Step | None = None
+    flights: DataFrame, bronze: Table, *, skip_days: Collection[str] = (), step: Step | None = None
 ) -> LoadReport:
     """Add flights to bronze as a single batch, in one pass; create the table if it is missing.
 
     Nothing is matched or deduplicated, but the rows of ``skip_days`` are left out. Flights whose
     columns differ from the table's are refused.
     """
-    counts, day = Observation(), F.col("date")
-    is_taken = day.isNotNull() & ~day.isin(list(skip_days))
+    counts, day = Observation(), F.col("flightdate")
+    is_taken = F.col("date").isNotNull() & ~day.isin(list(skip_days))
     counted = flights.withColumn("date", flight_day()).observe(
         counts,
         F.count("*").alias("offered"),
-        F.count(day).alias("dated"),
+        F.count("date").alias("dated"),
         F.count_if(is_taken).alias("taken"),
         F.collect_set(F.when(is_taken, day)).alias("days"),
     )
@@ -125,11 +125,11 @@ def append(
     return report
 
 
-def stored_days(bronze: Table) -> set[date]:
-    """The flight days that bronze holds."""
+def stored_days(bronze: Table) -> set[str]:
+    """The flight days that bronze holds, as yyyy-MM-dd."""
     if not bronze.exists():
         return set()
-    return set(fetch_summary(bronze.read().select("date").distinct(), "days")["date"].to_pylist())
+    return set(distinct_values(bronze.read(), "flightdate"))
 
 
 def append_deliveries(

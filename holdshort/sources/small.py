@@ -20,6 +20,12 @@ def fetch_summary(summary: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROW
     return fetched
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The non-null values, ascending, of a column that has few of them: days or categories."""
+    values = fetch_summary(rows.select(column).dropna().distinct(), f"values of {column}")
+    return sorted(values[column].to_pylist())
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
