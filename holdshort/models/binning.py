@@ -26,6 +26,10 @@ BINS = 32
 # therefore never be split on and needs no indicator, which leaves at most 1 / share of them.
 MIN_LEAF_SHARE = 0.005
 
+# No merged row holds more than this share. A forest leaves whole rows out of each tree, and would
+# be biased if one of them stood for a large group of copies.
+MAX_ROW_SHARE = 0.0005
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -76,6 +80,24 @@ def _frequent(examples: DataFrame, name: str, weight: Column, least_weight: floa
     return sorted(row[name] for row in totals.where(F.col("weight") >= least_weight).collect())
 
 
+def _laid_out(
+    merged: DataFrame, key: Sequence[str], total_weight: float, task_cost_in_rows: int
+) -> DataFrame:
+    """Cut heavy rows into pieces, and put all rows in places that depend on nothing but them.
+
+    MLlib draws its random numbers row by row, so that is what makes a seed repeatable.
+    """
+    # More tasks share the rows but each sends its own histograms; the root balances the two.
+    tasks = math.ceil(math.sqrt(merged.count() / task_cost_in_rows))
+    pieces = F.ceil(F.col("weight") / max(MAX_ROW_SHARE * total_weight, 1))
+    return (
+        merged.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .withColumn("weight", F.col("weight") / pieces)
+        .repartition(tasks, *key, "piece")
+        .sortWithinPartitions(*key, "piece")
+    )
+
+
 def bin_examples(
     examples: DataFrame,
     columns: Sequence[str],
@@ -118,10 +140,6 @@ def bin_examples(
     merged = binning.with_bins(examples).groupBy(*alike).agg(
         (target_sum / weight).alias("label"), weight.alias("weight")
     )
-    merged = materialize(merged, "binned-examples")
-    # More tasks share the rows but each sends its own histograms; the root balances the two.
-    # MLlib draws its random numbers row by row, so the fixed layout also makes a seed repeatable.
-    tasks = math.ceil(math.sqrt(merged.count() / task_cost_in_rows))
-    laid_out = merged.repartition(tasks, *alike).sortWithinPartitions(*alike)
+    laid_out = _laid_out(materialize(merged, "binned-examples"), alike, total, task_cost_in_rows)
     rows = laid_out.select(binning.vector().alias("features"), "label", "weight")
     return BinnedExamples(binning, checkpoint(rows))

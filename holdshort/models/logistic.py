@@ -28,7 +28,6 @@ from holdshort.models.encoding import Features
 from holdshort.models.examples import ALL_FEATURES, LABEL
 from holdshort.models.linear import LinearClassifier
 from holdshort.models.search import Search, Trial, best_trial
-from holdshort.session import spread
 from holdshort.sources.small import fetch_summary
 
 log = logging.getLogger(__name__)
@@ -170,7 +169,7 @@ def _descend(
     width, stand_ins = 1 + len(cells.features.numbers), cells.stand_ins()
     for descent in descents:
         descent.warm_up(stand_ins)
-    rows = spread(examples.select(*cells.keys, *cells.features.numbers))
+    rows = examples.select(*cells.keys, *cells.features.numbers)
     for _ in range(max_iterations + 1):
         moving = [descent for descent in descents if not descent.converged]
         if not moving:

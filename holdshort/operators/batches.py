@@ -1,6 +1,6 @@
 """Cutting an export into batches of flight days, and a feed into its deliveries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,15 +18,15 @@ def _require_positive(days_per_batch: int) -> None:
         raise ValueError(f"a batch needs at least one day, not {days_per_batch}")
 
 
-def rows_per_day(flights: DataFrame) -> DataFrame:
+def rows_per_day(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` per ``date``; rows without a valid day count under a null date.
 
     Rows are counted by their text first, so only the distinct texts have to be parsed.
     """
     return (
-        flights.groupBy("flightdate")
+        flights.groupBy(*by, "flightdate")
         .count()
-        .groupBy(flight_day().alias("date"))
+        .groupBy(*by, flight_day().alias("date"))
         .agg(F.sum("count").alias("row_count"))
     )
 
@@ -74,6 +74,24 @@ def export_summary(flights: DataFrame, days_per_batch: int = DAYS_PER_BATCH) ->
     )
 
 
+def delivery_batches(feed: DataFrame, loaded_days: DataFrame | None = None) -> DataFrame:
+    """Per ``delivered_on`` and ``date``: ``row_count``, the delivery's ``batch_id``, ``outcome``.
+
+    The outcome is 'loaded' or 'undated'. If ``loaded_days`` (a column ``date``) is given, a day
+    that is among them or that an earlier delivery brought is 'day_loaded_before' instead.
+    """
+    days = rows_per_day(feed, by=["delivered_on"])
+    outcome = F.when(F.col("date").isNull(), "undated")
+    if loaded_days is not None:
+        days = days.join(loaded_days.distinct().withColumn("held", F.lit(True)), "date", "left")
+        is_later = F.col("delivered_on") > F.min("delivered_on").over(Window.partitionBy("date"))
+        outcome = outcome.when(F.col("held") | is_later, "day_loaded_before")
+    # The windows hold one row per delivery and day, however many flights there are.
+    batch_id = F.dense_rank().over(Window.orderBy("delivered_on")) - 1
+    planned = days.withColumns({"batch_id": batch_id, "outcome": outcome.otherwise("loaded")})
+    return planned.drop("held")
+
+
 def deliveries(feed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Each ``delivered_on`` date of a feed with its rows, oldest first."""
     for day in distinct_values(feed, "delivered_on"):

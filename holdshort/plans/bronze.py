@@ -5,45 +5,44 @@ the number of the batch within the load that brought the row.
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdshort.errors import StrictLoadError
 from holdshort.functions.flights import flight_day
-from holdshort.operators.batches import DAYS_PER_BATCH, day_batches, deliveries
+from holdshort.operators.batches import DAYS_PER_BATCH, day_batches, delivery_batches
 from holdshort.operators.cleaning import require_readable
 from holdshort.sources import csv
 from holdshort.sources.csv_types import infer_schema
 from holdshort.sources.schemas import FLIGHT_SCHEMA
 from holdshort.sources.scratch import materialize
-from holdshort.sources.small import distinct_values
+from holdshort.sources.small import fetch_summary
 from holdshort.sources.table import Step, Table
 
 log = logging.getLogger(__name__)
 
 PARTITION_BY = ("batch_id",)
 BATCHES_PER_PASS = 16
-REJECT_REASONS = ("field_count", "bad_number", "missing_date", "bad_date")
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows that one call stored and, by reason, left out. `append` also names their days."""
+    """The rows that one call stored, and by reason those that it left out."""
 
     loaded_rows: int = 0
     left_out: Mapping[str, int] = field(default_factory=dict)
-    days: Collection[str] = field(default=(), repr=False, compare=False)
 
 
-def _bronze_rows(flights: DataFrame, batch_id: Column) -> DataFrame:
-    dated = flights.withColumn("date", flight_day()).where(F.col("date").isNotNull())
-    return dated.withColumn("batch_id", batch_id)
+def _dated(flights: DataFrame) -> DataFrame:
+    return flights.withColumn("date", flight_day()).where(F.col("date").isNotNull())
+
+
+def _as_one_batch(flights: DataFrame) -> DataFrame:
+    return _dated(flights).withColumn("batch_id", F.lit(0))
 
 
 def _rows_of_batches(flights: DataFrame, batches: Sequence[Row]) -> DataFrame:
@@ -51,7 +50,18 @@ def _rows_of_batches(flights: DataFrame, batches: Sequence[Row]) -> DataFrame:
     day = F.col("flightdate")
     in_range = flights.where(day.between(str(batches[0].first_day), str(batches[-1].last_day)))
     matches = (F.when(day <= str(batch.last_day), batch.batch_id) for batch in batches)
-    return _bronze_rows(in_range, F.coalesce(*matches))
+    return _dated(in_range).withColumn("batch_id", F.coalesce(*matches))
+
+
+def _write_batches(
+    rows: DataFrame, bronze: Table, batch_ids: Iterable[int], load: str | None = None
+) -> None:
+    """Write several batches in one pass, then publish each as a table version of its own."""
+    version = bronze.base_for(rows, PARTITION_BY)
+    written = version.only(bronze.stage(rows, version)).partitions()
+    for batch_id in batch_ids:
+        own, step = written.get(f"batch_id={batch_id}", ()), Step(load, batch_id) if load else None
+        version = bronze.publish(version.changed(add=own, step=step))
 
 
 def load_in_batches(
@@ -63,94 +73,74 @@ def load_in_batches(
     batches_per_pass: int = BATCHES_PER_PASS,
     strict: bool = False,
 ) -> LoadReport:
-    """Add an export to bronze in batches of flight days, each a table version of its own.
+    """Add an export to bronze in batches of flight days; the first creates a missing table.
 
-    Give the load a name in ``load`` to make it restartable: run again under that name, it skips
-    the batches it has finished. Without a name, a second run appends the export again.
+    Give the load a name in ``load`` to make it restartable: run again under that name, with the
+    same export and batch size, it skips the batches it has finished. Without a name, a second
+    run appends the export again.
 
     One pass over the export writes ``batches_per_pass`` batches. More of them means fewer
     passes, and more work to repeat after a failure. ``strict`` refuses an export with an
     unreadable date or departure time before anything is written.
     """
+    base = bronze.base_for(_as_one_batch(flights), PARTITION_BY)
     if strict:
         require_readable(flights)
     plan = day_batches(flights, days_per_batch).collect()
-    batches = sorted(batch for batch in plan if batch.batch_id is not None)
-    steps = [Step(load, batch.batch_id) if load else None for batch in batches]
-
-    version = bronze.base_for(_bronze_rows(flights, F.lit(0)), PARTITION_BY)
-    pending = [batch for batch in batches if not version.includes(steps[batch.batch_id])]
+    finished = base.progress.get(load, -1)
+    pending = sorted(batch for batch in plan if batch.batch_id is not None)[finished + 1 :]
     for start in range(0, len(pending), batches_per_pass):
         together = pending[start : start + batches_per_pass]
-        segments = bronze.stage(_rows_of_batches(flights, together), version)
-        written = version.only(segments).partitions()
-        for batch in together:
-            own = written[f"batch_id={batch.batch_id}"]
-            version = bronze.publish(version.changed(add=own, step=steps[batch.batch_id]))
+        batch_ids = [batch.batch_id for batch in together]
+        _write_batches(_rows_of_batches(flights, together), bronze, batch_ids, load)
     if not bronze.exists():
-        bronze.publish(version)
+        bronze.publish(base)
 
     undated = sum(batch.row_count for batch in plan if batch.batch_id is None)
     report = LoadReport(sum(batch.row_count for batch in pending), {"undated": undated})
-    log.info("%s: %d of %d batches written, %s", bronze.path, len(pending), len(batches), report)
+    log.info("%s: %d batches written, %s", bronze.path, len(pending), report)
     return report
 
 
-def append(
-    flights: DataFrame, bronze: Table, *, skip_days: Collection[str] = (), step: Step | None = None
-) -> LoadReport:
+def append(flights: DataFrame, bronze: Table, step: Step | None = None) -> LoadReport:
     """Add flights to bronze as a single batch, in one pass; create the table if it is missing.
 
-    Nothing is matched or deduplicated, but the rows of ``skip_days`` are left out. Flights whose
-    columns differ from the table's are refused.
+    Nothing is matched or deduplicated. Flights whose columns differ from the table's are refused.
     """
-    counts, day = Observation(), F.col("flightdate")
-    is_taken = F.col("date").isNotNull() & ~day.isin(list(skip_days))
-    counted = flights.withColumn("date", flight_day()).observe(
-        counts,
-        F.count("*").alias("offered"),
-        F.count("date").alias("dated"),
-        F.count_if(is_taken).alias("taken"),
-        F.collect_set(F.when(is_taken, day)).alias("days"),
-    )
-    rows = counted.where(is_taken).withColumn("batch_id", F.lit(0))
-    base = bronze.base_for(rows, PARTITION_BY)
-    if base.includes(step):
+    if bronze.has_taken(step):
         return LoadReport()
-    bronze.publish(base.changed(add=bronze.stage(rows, base), step=step))
+    offered, stored, rows = Observation(), Observation(), F.count("*").alias("rows")
+    batch = _as_one_batch(flights.observe(offered, rows)).observe(stored, rows)
+    bronze.append(batch, PARTITION_BY, step)
 
-    offered, dated, taken, days = itemgetter("offered", "dated", "taken", "days")(counts.get)
-    report = LoadReport(taken, {"undated": offered - dated, "skipped_day": dated - taken}, days)
+    report = LoadReport(stored.get["rows"], {"undated": offered.get["rows"] - stored.get["rows"]})
     log.info("%s: %s", bronze.path, report)
     return report
 
 
-def stored_days(bronze: Table) -> set[str]:
-    """The flight days that bronze holds, as yyyy-MM-dd."""
-    if not bronze.exists():
-        return set()
-    return set(distinct_values(bronze.read(), "flightdate"))
-
-
-def append_deliveries(
-    feed: DataFrame, bronze: Table, *, new_days_only: bool = False
-) -> dict[date, LoadReport]:
-    """`append` a feed one delivery at a time, oldest first.
+def append_deliveries(feed: DataFrame, bronze: Table, *, new_days_only: bool = False) -> LoadReport:
+    """Like `append` for each delivery of a feed, oldest first, but in one pass over them all.
 
     With ``new_days_only``, a delivery adds only the days that bronze does not hold yet, so
-    loading it again adds nothing. Bronze is scanned for its days once, not per delivery.
+    loading it again adds nothing.
     """
-    skip_days, reports = stored_days(bronze) if new_days_only else set(), {}
-    for day, flights in deliveries(feed):
-        reports[day] = append(flights.drop("delivered_on"), bronze, skip_days=skip_days)
-        if new_days_only:
-            skip_days.update(reports[day].days)
-    return reports
+    base = bronze.base_for(_as_one_batch(feed.drop("delivered_on")), PARTITION_BY)
+    loaded_days = bronze.read(base).select("date") if new_days_only else None
+    plan = fetch_summary(delivery_batches(feed, loaded_days), "days in the deliveries")
+    taken = bronze.spark.createDataFrame(plan).where(F.col("outcome") == "loaded")
+    rows = _dated(feed).join(taken, ["delivered_on", "date"]).select(*base.schema.names)
+    _write_batches(rows, bronze, sorted(plan["batch_id"].unique().to_pylist()))
+
+    outcomes = plan.to_pandas().groupby("outcome")["row_count"].sum().to_dict()
+    report = LoadReport(outcomes.pop("loaded", 0), outcomes)
+    log.info("%s: %s", bronze.path, report)
+    return report
 
 
 def _count_rejects(parsed: DataFrame, counts: Observation) -> DataFrame:
     reason = F.col(csv.REASON)
-    return parsed.observe(counts, *(F.count_if(reason == why).alias(why) for why in REJECT_REASONS))
+    rejects = (F.count_if(reason == why).alias(why) for why in csv.REJECT_REASONS)
+    return parsed.observe(counts, *rejects)
 
 
 def append_csv(

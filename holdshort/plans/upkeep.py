@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ log = logging.getLogger(__name__)
 
 CLUSTER_BY = ("route",)
 
+# Partitions are rewritten and published in waves of about this size. That bounds the shuffle, and
+# the work that a failure undoes.
+BYTES_PER_WAVE = 1024**4
+
+# A sorting task gets a core's share of the rows, within these bounds.
+MIN_SORT_ROWS, MAX_SORT_ROWS = 250_000, 10_000_000
+
 
 @dataclass(frozen=True)
 class VacuumReport:
@@ -31,20 +39,28 @@ class VacuumReport:
     left_to_remove: list[str]
 
 
-def _size(segments: Sequence[Segment]) -> int:
-    return sum(segment.size_bytes for segment in segments)
+class _Rewrite(NamedTuple):
+    """Segments of one partition that are to be replaced, and the order that their rows get."""
 
+    segments: Sequence[Segment]
+    order: tuple[str, ...]
 
-def _files_after_rewrite(segments: Sequence[Segment], target_bytes: int) -> int:
-    """A large partition may get one file extra, as its ranges do not end where it does."""
-    full_files = math.ceil(_size(segments) / target_bytes)
-    return 1 if full_files <= 1 else full_files + 1
+    def fits_one_task(self, target_bytes: int) -> bool:
+        """Whether the rows make one file and, if they are sorted, are few enough for one sort.
+
+        Copies compress to almost nothing, so bytes do not tell the latter. Having taken several
+        tasks to write does.
+        """
+        were_spread = any(segment.file_count > 1 for segment in self.segments)
+        return _size(self.segments) <= target_bytes and not (self.order and were_spread)
+
+
+def _size(segments: Sequence[Segment]) -> int:
+    return sum(segment.size_bytes for segment in segments)
 
 
 def _one_file_each(table: Table, part: Version, target_bytes: int) -> DataFrame:
     """Bring the rows of each partition, none larger than one file, together in one task."""
-    if not part.partition_by:
-        return table.read(part).repartition(1)
     usable_cores = min(cores(table.spark), len(part.partitions()))
     tasks = max(math.ceil(_size(part.segments) / target_bytes), usable_cores)
     return table.read(part).repartition(tasks, *part.partition_by)
@@ -53,38 +69,43 @@ def _one_file_each(table: Table, part: Version, target_bytes: int) -> DataFrame:
 def _file_sized_ranges(
     table: Table, part: Version, order: Sequence[str], target_bytes: int
 ) -> DataFrame:
-    """Cut large partitions into ranges of ``order`` that fill about one file each.
+    """Cut large partitions into ranges of ``order`` that fill at most about one file each.
 
     A hash of the row's present place breaks ties, so a hot value spreads over adjacent files.
     """
-    tasks = math.ceil(_size(part.segments) / target_bytes)
     place = F.xxhash64("file_name", "file_position").alias("place_hash")
     rows = table.read(part, positions=True).select(*part.schema.names, place)
+    tasks = math.ceil(_size(part.segments) / target_bytes)
+    if order:
+        count = rows.count()
+        rows_per_sort = min(max(count / cores(table.spark), MIN_SORT_ROWS), MAX_SORT_ROWS)
+        tasks = max(tasks, math.ceil(count / rows_per_sort))
     ranged = rows.repartitionByRange(tasks, *part.partition_by, *order, "place_hash")
     return ranged.drop("place_hash")
 
 
-def _rewrite(
-    table: Table,
-    base: Version,
-    work: Sequence[tuple[Sequence[Segment], tuple[str, ...]]],
-    target_bytes: int,
-) -> None:
-    """Rewrite segments; each item of ``work`` names those of one partition and their new order."""
-    alike = defaultdict(list)
-    for segments, order in work:
-        alike[order, _size(segments) <= target_bytes].extend(segments)
-    changed = base
-    for (order, fits_one_file), segments in alike.items():
-        if fits_one_file:
-            rows = _one_file_each(table, base.only(segments), target_bytes)
-        else:
-            rows = _file_sized_ranges(table, base.only(segments), order, target_bytes)
-        if order:
-            rows = rows.sortWithinPartitions(*base.partition_by, *order)
-        changed = changed.changed(add=table.stage(rows, base, order), drop=segments)
-    if work:
-        table.publish(changed)
+def _waves(work: Sequence[_Rewrite]) -> list[list[_Rewrite]]:
+    waves, planned_bytes = defaultdict(list), 0
+    for rewrite in work:
+        waves[planned_bytes // BYTES_PER_WAVE].append(rewrite)
+        planned_bytes += _size(rewrite.segments)
+    return list(waves.values())
+
+
+def _carry_out(table: Table, version: Version, work: Sequence[_Rewrite], target_bytes: int) -> None:
+    for wave in _waves(work):
+        alike = defaultdict(list)
+        for rewrite in wave:
+            alike[rewrite.order, rewrite.fits_one_task(target_bytes)].extend(rewrite.segments)
+        for (order, fits_one_task), segments in alike.items():
+            if fits_one_task:
+                rows = _one_file_each(table, version.only(segments), target_bytes)
+            else:
+                rows = _file_sized_ranges(table, version.only(segments), order, target_bytes)
+            if order:
+                rows = rows.sortWithinPartitions(*version.partition_by, *order)
+            version = version.changed(add=table.stage(rows, version, order), drop=segments)
+        version = table.publish(version)
 
 
 def cluster(
@@ -97,15 +118,25 @@ def cluster(
     """
     base, order = table.version(), tuple(by)
     work = [
-        (segments, order)
+        _Rewrite(segments, order)
         for segments in base.partitions().values()
         if len(segments) > 1 or segments[0].clustered_by != order
     ]
-    _rewrite(table, base, work, target_bytes)
+    _carry_out(table, base, work, target_bytes)
     log.info("%s: %d partitions clustered by %s", table.path, len(work), ", ".join(order))
     return len(work)
 
 
+def _would_shrink(segments: Sequence[Segment], target_bytes: int) -> bool:
+    """Whether rewriting these segments of one partition would leave fewer files."""
+    if len(segments) == 1 and segments[0].clustered_by:
+        return False
+    # A large partition may get one file extra, as its ranges do not end where it does.
+    full_files = math.ceil(_size(segments) / target_bytes)
+    files_after = 1 if full_files <= 1 else full_files + 1
+    return sum(segment.file_count for segment in segments) > files_after
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Merge small files within each partition, and return the number of partitions rewritten.
 
@@ -115,9 +146,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     base, work = table.version(), []
     for segments in base.partitions().values():
         small = [part for part in segments if 2 * part.size_bytes < part.file_count * target_bytes]
-        if sum(part.file_count for part in small) > _files_after_rewrite(small, target_bytes):
-            work.append((small, max((part.clustered_by for part in small), key=len)))
-    _rewrite(table, base, work, target_bytes)
+        if _would_shrink(small, target_bytes):
+            work.append(_Rewrite(small, max((part.clustered_by for part in small), key=len)))
+    _carry_out(table, base, work, target_bytes)
     log.info("%s: %d partitions compacted", table.path, len(work))
     return len(work)
 

@@ -7,6 +7,7 @@ from holdshort.operators import batches
 from holdshort.operators.cleaning import unreadable_values
 from holdshort.plans import bronze
 from holdshort.queries import sql
+from holdshort.session import spread
 from holdshort.sources import csv
 from holdshort.sources.csv_types import column_types
 from holdshort.sources.datasets import dataset_path, read_dataset
@@ -68,9 +69,13 @@ FROM findings GROUP BY column_name, bad_value
 """
 
 
+def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_dataset(spark, data_dir, "flight_csv_lines"))
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of the CSV export needs, judged from all its lines."""
-    return column_types(read_dataset(spark, data_dir, "flight_csv_lines"), FLIGHT_SCHEMA.names)
+    return column_types(_csv_lines(spark, data_dir), FLIGHT_SCHEMA.names)
 
 
 CSV_COLUMN_TYPES_SQL = f"""
@@ -107,7 +112,7 @@ GROUP BY names.position, column_name
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the CSV lines that cannot be loaded in quarantine, and list them with their reasons."""
     rejects = scratch_table(spark, "quarantine")
-    bronze.quarantine(csv.parse_lines(read_dataset(spark, data_dir, "flight_csv_lines")), rejects)
+    bronze.quarantine(csv.parse_lines(_csv_lines(spark, data_dir)), rejects)
     return rejects.read()
 
 

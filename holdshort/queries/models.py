@@ -16,11 +16,20 @@ from holdshort.models.trees import BoostedClassifier, ForestClassifier, ForestRe
 from holdshort.operators.marts import stack
 from holdshort.operators.splits import training_rows, with_fixed_folds, with_fixed_split
 from holdshort.plans import experiments, scoring
-from holdshort.plans.training import CLASSIFIER, FOLDS, REGRESSOR, report_test_metrics, train
+from holdshort.plans.training import (
+    CLASSIFIER,
+    FOLDS,
+    REGRESSOR,
+    Recipe,
+    Training,
+    report_test_metrics,
+    train,
+)
 from holdshort.queries import sql
+from holdshort.session import spread
 from holdshort.sources.datasets import read_dataset
 from holdshort.sources.schemas import RECORD_ID
-from holdshort.sources.scratch import scratch_folder
+from holdshort.sources.scratch import materialize, scratch_folder
 from holdshort.sources.small import local_frame
 
 FEATURE_SETS = {"five": ALL_FEATURES, "three": TIMELESS_FEATURES}
@@ -32,16 +41,26 @@ def _examples(
     return examples_of(read_dataset(spark, data_dir, "flights"), [RECORD_ID], threshold_minutes)
 
 
+def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples for a job that reads them many times, so that they are cleaned only once."""
+    return materialize(spread(_examples(spark, data_dir)), "examples")
+
+
+def _train(spark: SparkSession, data_dir: str, recipe: Recipe) -> Training:
+    examples = _stored_examples(spark, data_dir)
+    return train(recipe, examples, RECORD_ID, scratch_folder(spark, "models"))
+
+
 def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the classification job; every example with its side, the chosen c and its scores."""
-    done = train(CLASSIFIER, _examples(spark, data_dir), RECORD_ID, scratch_folder(spark, "models"))
+    done = _train(spark, data_dir, CLASSIFIER)
     chosen = F.lit(done.search.best.setting["c"]).alias("c")
     return done.scored.select(RECORD_ID, "split", LABEL, chosen, "probability", "prediction")
 
 
 def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the regression job; every example with its side, the chosen alpha and its minutes."""
-    done = train(REGRESSOR, _examples(spark, data_dir), RECORD_ID, scratch_folder(spark, "models"))
+    done = _train(spark, data_dir, REGRESSOR)
     chosen = F.lit(done.search.best.setting["alpha"]).alias("alpha")
     return done.scored.select(RECORD_ID, "split", MINUTES, chosen, "prediction")
 
@@ -49,7 +68,7 @@ def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of logistic regression on all examples; none without both classes."""
     try:
-        return fit_logistic(_examples(spark, data_dir)).model.coefficients()
+        return fit_logistic(_stored_examples(spark, data_dir)).model.coefficients()
     except TrainingDataError:
         return local_frame(spark, [], "feature STRING, coefficient DOUBLE")
 
@@ -65,7 +84,8 @@ def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-fold cross-validated log loss of each value of c."""
-    search = tune_logistic(with_fixed_folds(_examples(spark, data_dir), FOLDS, RECORD_ID), FOLDS)
+    folded = with_fixed_folds(_stored_examples(spark, data_dir), FOLDS, RECORD_ID)
+    search = tune_logistic(folded, FOLDS)
     rows = [(trial.setting["c"], trial.loss, trial is search.best) for trial in search.trials]
     return local_frame(spark, rows, "c DOUBLE, cv_log_loss DOUBLE, is_best BOOLEAN")
 
@@ -80,8 +100,10 @@ def ridge_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "alpha DOUBLE, cv_mse DOUBLE, cv_rmse DOUBLE, is_best BOOLEAN")
 
 
-def _tree_scores(examples: DataFrame, learner: TreeLearner, trees: int, depth: int) -> DataFrame:
-    split = with_fixed_split(examples, RECORD_ID)
+def _tree_scores(
+    spark: SparkSession, data_dir: str, learner: TreeLearner, trees: int, depth: int
+) -> DataFrame:
+    split = with_fixed_split(_stored_examples(spark, data_dir), RECORD_ID)
     scored = learner.fit(training_rows(split), trees, depth).predict(split)
     report_test_metrics(type(learner).__name__, scored, learner.target)
     return scored
@@ -89,19 +111,19 @@ def _tree_scores(examples: DataFrame, learner: TreeLearner, trees: int, depth: i
 
 def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's delay probability by a class-balanced forest grown on the training rows."""
-    scored = _tree_scores(_examples(spark, data_dir), ForestClassifier(), trees=100, depth=10)
+    scored = _tree_scores(spark, data_dir, ForestClassifier(), trees=100, depth=10)
     return scored.select(RECORD_ID, "split", LABEL, "probability", "prediction")
 
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's delay probability by boosted trees grown on the training rows."""
-    scored = _tree_scores(_examples(spark, data_dir), BoostedClassifier(), trees=100, depth=6)
+    scored = _tree_scores(spark, data_dir, BoostedClassifier(), trees=100, depth=6)
     return scored.select(RECORD_ID, "split", LABEL, "probability", "prediction")
 
 
 def forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's minutes of delay by a forest grown on the training rows."""
-    scored = _tree_scores(_examples(spark, data_dir), ForestRegressor(), trees=100, depth=6)
+    scored = _tree_scores(spark, data_dir, ForestRegressor(), trees=100, depth=6)
     return scored.select(RECORD_ID, "split", MINUTES, "prediction")
 
 

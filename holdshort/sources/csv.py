@@ -26,8 +26,9 @@ INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 PARSER_OPTIONS = {"quote": '"', "escape": '"'}
 
-# The column in which `parse_lines` says why a line cannot be loaded.
+# The column in which `parse_lines` says why a line cannot be loaded, and what it may say.
 REASON = "reason"
+REJECT_REASONS = ("field_count", "bad_number", "missing_date", "bad_date")
 
 
 def as_lines(text_rows: DataFrame) -> DataFrame:
@@ -80,10 +81,7 @@ def _is_bad_number(column: StructField) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
-    """Give each data line its typed fields, and the first reason, if any, to reject it.
-
-    The reasons are 'field_count', 'bad_number', 'missing_date' and 'bad_date'.
-    """
+    """Give each data line its typed fields, and the first reason, if any, to reject it."""
     numbers = [column for column in schema if isinstance(column.dataType, NumericType)]
     reason = (
         F.when(~F.col("well_shaped"), "field_count")

@@ -10,6 +10,10 @@ from holdshort.session import cores, defaults, estimated_bytes
 # Listing a few hundred folders takes less time than starting a job to do it.
 READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
+# At Spark's default cost of 4 MiB per file, the sizes of small files hardly count, and a hot
+# partition's files all end up in the same scanning task.
+WRITE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 # A row group cannot be split between tasks, and narrow rows would fill one only by the million.
 WRITE_OPTIONS = {
     "parquet.block.row.count.limit": "500000",
@@ -45,9 +49,9 @@ def write_folder(
     many small partitions are not squeezed into one task. A task keeps several files open rather
     than sort its rows by partition, unless they are ``presorted``.
     """
-    settings = {}
+    settings = dict(WRITE_SETTINGS)
     if partition_by and not presorted:
-        settings = {
+        settings |= {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(rows)),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),

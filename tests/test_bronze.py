@@ -64,7 +64,7 @@ def test_a_strict_load_accepts_what_never_reaches_silver(spark, table):
 
 
 def test_a_delivery_with_other_columns_is_refused(export, table):
-    assert bronze.append(export, table) == LoadReport(6, {"undated": 2, "skipped_day": 0})
+    assert bronze.append(export, table) == LoadReport(6, {"undated": 2})
     with pytest.raises(SchemaMismatchError):
         bronze.append(export.drop("remarks"), table)
 
@@ -73,10 +73,10 @@ def test_taking_only_new_days_makes_a_feed_safe_to_repeat(spark, table):
     sent = [(2, "2024-01-01"), (2, "2024-01-01"), (3, "2024-01-01"), (3, "2024-01-02")]
     rows = [flight(day, delivered_on=date(2024, 2, on)) for on, day in sent]
     feed = frame(spark, rows, DATASET_SCHEMAS["flight_updates"])
-    for expected in ([2, 1], [0, 0]):
-        reports = bronze.append_deliveries(feed, table, new_days_only=True)
-        assert [report.loaded_rows for report in reports.values()] == expected
-    assert table.read().count() == 3
+    for loaded in (3, 0):
+        report = bronze.append_deliveries(feed, table, new_days_only=True)
+        assert report == LoadReport(loaded, {"day_loaded_before": 4 - loaded})
+    assert [table.read(version).count() for version in table.history()] == [3, 3, 3, 2]
 
 
 @pytest.fixture

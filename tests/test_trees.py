@@ -45,6 +45,13 @@ def test_a_seed_gives_the_same_forest_whatever_the_layout(examples):
     assert scores(examples, 42) == scores(examples.repartition(3), 42) != scores(examples, 1)
 
 
+def test_a_large_group_of_copies_counts_in_every_tree(examples):
+    copy = {"dep_hour": 20, "distance": 9.0, "origin": "BBB", LABEL: 0, MINUTES: 0.0}
+    copies = examples.withColumns({name: F.lit(value) for name, value in copy.items()})
+    model = ForestRegressor().fit(examples.union(copies), trees=20, depth=5, features=FEATURES)
+    assert model.predict(copies).first().prediction < 1
+
+
 def test_a_search_measures_what_separate_fits_would(examples):
     learner = BoostedClassifier()
     search = learner.tune(examples, 2, FEATURES, sizes=(2, 4), depths=(1, 2))
