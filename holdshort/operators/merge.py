@@ -12,11 +12,13 @@ from holdshort.sources.schemas import CARRIER, FLIGHT_NUMBER
 MERGE_KEY = ("flightdate", FLIGHT_NUMBER)
 FLIGHT_KEY = ("flightdate", CARRIER, FLIGHT_NUMBER, "origin")
 
+DELAYS = ("depdelayminutes", "arrdelayminutes")
+
 # The columns in which a delivered row may equal a stored one, from loosest to closest.
 LIKENESS = {
     "same_key": MERGE_KEY,
     "same_flight": (*MERGE_KEY, CARRIER, "origin", "dest"),
-    "same_row": (*MERGE_KEY, CARRIER, "origin", "dest", "depdelayminutes", "arrdelayminutes"),
+    "same_row": (*MERGE_KEY, CARRIER, "origin", "dest", *DELAYS),
 }
 
 # A source with more values of a partition column than this is matched against all partitions.
@@ -113,7 +115,9 @@ def _signatures(rows: DataFrame, *keep: str) -> DataFrame:
         )
         for level, compared in LIKENESS.items()
     )
-    exploded = rows.select(*keep, F.explode(F.array(*levels)).alias("signature"))
+    # Spark shuffles again before joining on floating-point keys. Adding 0 turns -0.0 into 0.0.
+    as_text = rows.withColumns({name: (F.col(name) + 0.0).cast("string") for name in DELAYS})
+    exploded = as_text.select(*keep, F.explode(F.array(*levels)).alias("signature"))
     # Structs take nulls for equal, as wanted here. The hash gives a join a cheap sort key.
     return exploded.withColumn("hash", F.xxhash64("signature"))
 
@@ -129,11 +133,10 @@ def skipped_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """
     stored, _ = _within_reach(feed, stored, MERGE_KEY, ["flightdate"])
     delivered = _signatures(feed.dropna(subset=list(MERGE_KEY)), "delivered_on")
-    matched = (
-        delivered.groupBy("hash", "signature", "delivered_on")
-        .count()
-        .join(_signatures(stored).distinct().hint("merge"), ["hash", "signature"], "left_semi")
-    )
+    counted = delivered.groupBy("hash", "signature", "delivered_on").count()
+    known = _signatures(stored).select("hash", "signature").distinct()
+    # Not a semi-join: Spark would move that ahead of the counting, where copies are still many.
+    matched = counted.join(known.hint("merge"), ["hash", "signature"])
     same_key, same_flight, same_row = (
         F.sum(F.when(F.col("signature.level") == level, F.col("count")).otherwise(0))
         for level in LIKENESS

@@ -130,7 +130,8 @@ def _ranged_tally(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     shares = [index / ranges for index in range(1, ranges)]
     edges = tally.approxQuantile("score", shares, relativeError=0.25 / ranges)
     splits = [-math.inf, *sorted(set(edges or [0.0])), math.inf]
-    return Bucketizer(splits=splits, inputCol="score", outputCol="score_range").transform(tally)
+    ranged = Bucketizer(splits=splits, inputCol="score", outputCol="score_range").transform(tally)
+    return ranged.withColumn("score_range", F.col("score_range").cast("int"))
 
 
 def _sum_above(count: str, group: Sequence[str], order: str) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from holdshort.models.examples import LABEL
 from holdshort.operators.marts import reconcile
 from holdshort.plans import lakehouse
-from holdshort.plans.bronze import ingest_parquet
+from holdshort.plans.bronze import append, ingest_parquet
 from holdshort.plans.lakehouse import AIRLINE_MART, FEATURE_MART, ROUTE_MART, Storage
-from holdshort.plans.silver import build_silver
+from holdshort.plans.silver import build_silver, update_silver
 from holdshort.plans.training import CLASSIFIER, REGRESSOR
 from holdshort.queries import sql
 from holdshort.sources.datasets import dataset_path, read_dataset
+from holdshort.sources.schemas import FLIGHT_SCHEMA
 from holdshort.sources.scratch import scratch_folder
 from holdshort.sources.small import local_frame
 from holdshort.sources.table import Table
@@ -84,6 +85,19 @@ FROM (SELECT DISTINCT marketing_airline_network, flight_number_marketing_airline
 """
 
 
+def silver_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after two updates, each reading only what bronze had gained: export, deliveries."""
+    storage = Storage(scratch_folder(spark, "lakehouse"))
+    for dataset in ("flights", "flight_updates"):
+        flights = read_dataset(spark, data_dir, dataset).select(*FLIGHT_SCHEMA.names)
+        append(flights, Table(spark, storage.bronze))
+        update_silver(spark, storage.bronze, storage.silver)
+    return Table(spark, storage.silver).read()
+
+
+SILVER_INCREMENTAL_UPDATE_SQL = f"WITH {sql.MERGED} SELECT * FROM merged"
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze and silver; per flight day, its rows in the export and in each stored table."""
     storage = Storage(scratch_folder(spark, "lakehouse"))

@@ -65,6 +65,13 @@ def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.scored.select(RECORD_ID, "split", MINUTES, chosen, "prediction")
 
 
+def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the regression job; the parameters and metrics that it logged, as stored."""
+    models_path = scratch_folder(spark, "models")
+    train(REGRESSOR, _stored_examples(spark, data_dir), RECORD_ID, models_path)
+    return REGRESSOR.experiment(spark, models_path).runs().drop("run_id", "logged_at")
+
+
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of logistic regression on all examples; none without both classes."""
     try:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdshort.models.linear import LinearClassifier
 from holdshort.plans import silver
 from holdshort.queries import sql, streams
-from holdshort.sources.datasets import read_dataset
+from holdshort.sources.datasets import dataset_path, read_dataset
 from holdshort.sources.table import Table
 from holdshort.streaming import jobs
 from holdshort.streaming.sinks import TableSink
@@ -94,6 +94,13 @@ def test_feature_rows_are_appended_once(odd_dir, streamed):
     assert_matches_sql(stored, streams.STREAM_FEATURE_MART_SQL, odd_dir)
 
 
+def test_a_dataset_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
+    feed = read_dataset(spark, odd_dir, "flight_updates")
+    feed.repartition(3).write.parquet(dataset_path(str(tmp_path), "flight_updates"))
+    stored = streams.stream_feature_mart(spark, str(tmp_path))
+    assert_matches_sql(stored, streams.STREAM_FEATURE_MART_SQL, odd_dir)
+
+
 def test_flights_are_scored_once(spark, odd_dir, streamed):
     model = LinearClassifier.named(read_dataset(spark, odd_dir, "model_weights"), "logreg")
     stored = streamed(

@@ -63,6 +63,12 @@ def test_a_run_is_logged_with_its_model_and_importances(spark, examples, tmp_pat
     assert shares.is_monotonic_decreasing and shares.sum() == pytest.approx(1)
 
 
+def test_the_logged_alpha_is_the_one_with_the_lowest_logged_error(spark, odd_dir):
+    logged = dict(rows_of(models.training_run_log(spark, odd_dir), "key", "value"))
+    errors = {alpha: logged[f"cv_mse (alpha={alpha})"] for alpha in (1, 10, 50, 100)}
+    assert logged["cv_mse"] == errors[logged["alpha"]] == min(errors.values())
+
+
 def _with_few_trees(recipes):
     """The experiment's own recipes, with grids of trees that a test can afford."""
     linear, *ensembles = recipes
