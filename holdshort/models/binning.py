@@ -7,21 +7,27 @@ by the grid of bins and stops growing with the data.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.errors import TrainingDataError
+from holdshort.functions.scores import predicts_delay
 from holdshort.models.encoding import Features
-from holdshort.models.examples import LABEL
-from holdshort.sources.scratch import checkpoint, materialize
+from holdshort.models.examples import LABEL, MINUTES
+from holdshort.session import cores
+from holdshort.sources.scratch import materialize
+from holdshort.sources.small import fetch_summary
 
 BINS = 32
 
+# The edges between bins are placed to within this share of their value.
+EDGE_RESOLUTION = 0.0004
+
 # No leaf holds less than this share of the training weight. A category rarer than that can
 # therefore never be split on and needs no indicator, which leaves at most 1 / share of them.
 MIN_LEAF_SHARE = 0.005
@@ -30,6 +36,9 @@ MIN_LEAF_SHARE = 0.005
 # be biased if one of them stood for a large group of copies.
 MAX_ROW_SHARE = 0.0005
 
+# What the histograms of one more task cost a pass, in rows read.
+TASK_COST_IN_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -56,39 +65,75 @@ class Binning:
             rows = rows.withColumn(f"{name}_bin", F.zeroifnull(place).cast("int"))
         return rows.withColumns({f"{it}_bin": F.col(f"{it}_bin").cast("byte") for it in self.edges})
 
-    def vector(self) -> Column:
-        """The feature vector of binned rows: the numbers' bins, then the indicators."""
-        indicators = (
-            f"double(`{name}_bin` = {number})"
-            for name, categories in self.categories.items()
-            for number in range(1, len(categories) + 1)
-        )
-        entries = [*(f"double(`{name}_bin`)" for name in self.edges), *indicators]
-        return array_to_vector(F.expr(f"array({', '.join(entries)})"))
-
 
 @dataclass(frozen=True)
 class BinnedExamples:
-    """Rows of ``features``, ``label`` and ``weight`` for MLlib, and how they were made."""
+    """Merged rows of bins, ``label`` and ``weight``, and the binning that made them."""
 
     binning: Binning
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class BinnedModel(ABC):
+    """A model of the label or of the minutes that sees its features only as bins."""
+
+    binning: Binning
+    target: str
+
+    @abstractmethod
+    def score_bins(self, binned: DataFrame, name: str) -> DataFrame:
+        """Add the model's score of binned rows as column ``name``."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``; for a classifier it is 1 or 0, beside the delay's ``probability``.
+
+        Walking all the trees costs far more than a lookup, so each combination of bins that
+        occurs is scored once. The scores are stored, which tells Spark their size for the join.
+        """
+        name = "prediction" if self.target == MINUTES else "probability"
+        binned, bins = self.binning.with_bins(rows), self.binning.bin_columns
+        occurring = binned.select(*bins).distinct().repartition(cores(rows.sparkSession), *bins)
+        scores = materialize(self.score_bins(occurring, name), "scores")
+        scored = binned.join(scores, bins, "left").select(*rows.columns, name)
+        if self.target == MINUTES:
+            return scored
+        return scored.withColumn("prediction", predicts_delay(F.col(name)).cast("int"))
+
+
+def _edges(examples: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
+    """Per number, the values at which its about equally full bins begin.
+
+    They come from exact counts on a fine logarithmic scale. A quantile sketch would give other
+    edges, and so another model, whenever the same rows lay in other files.
+    """
+    values = F.posexplode(F.array(*numbers).cast("array<double>"))
+    steps = (
+        examples.select(values.alias("number", "value"))
+        .groupBy("number", F.floor(F.asinh("value") / EDGE_RESOLUTION))
+        .agg(F.min("value").alias("start"), F.count("*").alias("rows"))
+    )
+    found = fetch_summary(steps, "steps of the numeric features").to_pandas().sort_values("start")
+    edges = {}
+    for index, own in found.groupby("number"):
+        bins = (own["rows"].cumsum() - own["rows"]) * BINS // own["rows"].sum()
+        edges[numbers[index]] = own["start"][~bins.duplicated()].tolist()
+    return edges
+
+
 def _frequent(examples: DataFrame, name: str, weight: Column, least_weight: float) -> list[str]:
     totals = examples.groupBy(name).agg(weight.alias("weight"))
     return sorted(row[name] for row in totals.where(F.col("weight") >= least_weight).collect())
 
 
-def _laid_out(
-    merged: DataFrame, key: Sequence[str], total_weight: float, task_cost_in_rows: int
-) -> DataFrame:
+def _laid_out(merged: DataFrame, key: Sequence[str], total_weight: float) -> DataFrame:
     """Cut heavy rows into pieces, and put all rows in places that depend on nothing but them.
 
     MLlib draws its random numbers row by row, so that is what makes a seed repeatable.
     """
-    # More tasks share the rows but each sends its own histograms; the root balances the two.
-    tasks = math.ceil(math.sqrt(merged.count() / task_cost_in_rows))
+    # More tasks share the rows but each sends its own histograms. The square root balances the
+    # two, and the nearest power of two divides evenly among most numbers of cores.
+    tasks = 2 ** max(round(math.log2(merged.count() / TASK_COST_IN_ROWS) / 2), 0)
     pieces = F.ceil(F.col("weight") / max(MAX_ROW_SHARE * total_weight, 1))
     return (
         merged.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
@@ -102,25 +147,22 @@ def bin_examples(
     examples: DataFrame,
     columns: Sequence[str],
     target: str,
-    *,
-    balanced: bool,
-    by_class: bool,
-    task_cost_in_rows: int,
     min_leaf_share: float = MIN_LEAF_SHARE,
+    *,
+    by: Sequence[str] = (),
+    balanced: bool = False,
 ) -> BinnedExamples:
     """Learn the bins from complete examples and merge those that fall together.
 
     A merged row carries the total weight and the mean target, which leaves the gain of every
-    split unchanged. ``by_class`` merges each class on its own, for learners that need labels of
-    0 and 1. With ``balanced``, both classes weigh the same in total.
+    split unchanged. Examples that differ in ``by`` stay apart. With ``balanced``, both classes
+    weigh the same in total.
     """
     if not 0 < min_leaf_share < 0.5:
         raise ValueError(f"a leaf's least share must lie between 0 and 0.5, not {min_leaf_share}")
     features = Features.of(examples, columns)
-    shares = F.lit([index / BINS for index in range(1, BINS)])
-    edges = (F.percentile_approx(F.col(name).cast("double"), shares) for name in features.numbers)
     size, target_sum = F.count("*"), F.sum(target)
-    total, delayed, *edges = examples.agg(size, target_sum, *edges).first()
+    total, delayed = examples.agg(size, target_sum).first()
     if not total:
         raise TrainingDataError("there are no examples to train on")
     if target == LABEL and delayed in (0, total):
@@ -133,13 +175,11 @@ def bin_examples(
 
     least_weight = min_leaf_share * total
     binning = Binning(
-        {name: sorted(set(found)) for name, found in zip(features.numbers, edges)},
+        _edges(examples, features.numbers),
         {name: _frequent(examples, name, weight, least_weight) for name in features.texts},
     )
-    alike = [*binning.bin_columns, *([target] if by_class else [])]
+    alike = [*binning.bin_columns, *by]
     merged = binning.with_bins(examples).groupBy(*alike).agg(
         (target_sum / weight).alias("label"), weight.alias("weight")
     )
-    laid_out = _laid_out(materialize(merged, "binned-examples"), alike, total, task_cost_in_rows)
-    rows = laid_out.select(binning.vector().alias("features"), "label", "weight")
-    return BinnedExamples(binning, checkpoint(rows))
+    return BinnedExamples(binning, _laid_out(materialize(merged, "binned-examples"), alike, total))

@@ -1,0 +1,83 @@
+"""What a task does with a batch of binned rows during boosting: walk trees and fill histograms.
+
+This module is sent to the executors along with the tasks, so it imports nothing from the package.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+class Grid(NamedTuple):
+    """The bins of all features, numbered in one run, and the questions a tree can ask of them.
+
+    ``says_yes[b, q]`` tells whether bin b answers question q with yes. Question 0 stands for
+    not splitting: its answer is always no.
+    """
+
+    columns: Sequence[str]
+    first_bins: np.ndarray
+    says_yes: np.ndarray
+
+    def read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' bins, feature by feature, and each row's answers to all questions."""
+        bins = np.array([batch[name].to_numpy() for name in self.columns], dtype=int)
+        bins += self.first_bins[:, None]
+        return bins, self.says_yes[bins].any(axis=0)
+
+
+class Tree(NamedTuple):
+    """Per level, the question asked at each leaf so far; and the log odds that each leaf adds.
+
+    Rows that answer no keep their leaf's number. Those that answer yes get the next free one.
+    """
+
+    levels: tuple[np.ndarray, ...]
+    values: np.ndarray
+
+    def leaves(self, answers: np.ndarray) -> np.ndarray:
+        """The leaf that each row ends in."""
+        row_starts = np.arange(len(answers)) * answers.shape[1]
+        leaf = np.zeros(len(answers), dtype=int)
+        for asked in self.levels:
+            new_leaf = len(asked) - 1 + np.cumsum(asked > 0)
+            says_yes = answers.take(row_starts + asked.take(leaf))
+            leaf = np.maximum(leaf, says_yes * new_leaf.take(leaf))
+        return leaf
+
+
+def added_log_odds(trees: Sequence[Tree], answers: np.ndarray) -> np.ndarray:
+    """What the trees together add to each row's log odds."""
+    return sum((tree.values[tree.leaves(answers)] for tree in trees), np.zeros(len(answers)))
+
+
+class Request(NamedTuple):
+    """What one ensemble needs from a pass; its ``unstored`` trees are not yet in ``column``."""
+
+    column: str
+    held_out_fold: int | None
+    unstored: Sequence[Tree]
+    growing: Sequence[Tree]
+
+    def log_odds(self, batch: pa.RecordBatch, answers: np.ndarray) -> np.ndarray:
+        """Each row's log odds under all finished trees."""
+        return batch[self.column].to_numpy() + added_log_odds(self.unstored, answers)
+
+    def sums(
+        self, batch: pa.RecordBatch, bins: np.ndarray, answers: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The held-out log loss; then per growing tree, gradient and curvature by leaf and bin."""
+        label, weight, fold = (batch[name].to_numpy() for name in ("label", "weight", "fold"))
+        log_odds, is_held_out = self.log_odds(batch, answers), fold == self.held_out_fold
+        yield np.array([(weight * is_held_out) @ (np.logaddexp(0, log_odds) - label * log_odds)])
+
+        probability, weight = (1 + np.tanh(log_odds / 2)) / 2, weight * ~is_held_out
+        gradient = np.tile(weight * (probability - label), len(bins))
+        curvature = np.tile(weight * probability * (1 - probability), len(bins))
+        width = answers.shape[1]
+        for tree in self.growing:
+            slots = (tree.leaves(answers) * width + bins).ravel()
+            yield np.bincount(slots, gradient, len(tree.values) * width)
+            yield np.bincount(slots, curvature, len(tree.values) * width)

@@ -3,11 +3,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshort.errors import TrainingDataError
+from holdshort.models import binning
+from holdshort.models.binning import BINS, bin_examples
+from holdshort.models.boosting import BoostedClassifier
 from holdshort.models.examples import LABEL, MINUTES, examples_of
-from holdshort.models.trees import BoostedClassifier, ForestClassifier, ForestRegressor
+from holdshort.models.forests import ForestClassifier, ForestRegressor
 from holdshort.queries import models as queries
 from holdshort.sources.datasets import read_dataset
-from tests.support import pairwise_auc, rows_of
+from tests import dense_models as dense
+from tests.support import pairwise_auc, rows_of, settings
 
 FEATURES = ("dep_hour", "distance", "origin")
 LEARNERS = [ForestClassifier(), ForestRegressor(), BoostedClassifier()]
@@ -32,7 +36,7 @@ def test_trees_learn_an_interaction(examples, learner):
     model = learner.fit(examples.where("fold = 0"), trees=10, depth=5, features=FEATURES)
     scored = model.predict(examples.where("fold = 1")).toPandas()
     assert len(scored) == 2_000
-    assert np.isclose(scored["prediction"], scored[learner.target]).mean() > 0.97
+    assert np.isclose(scored["prediction"], scored[model.target]).mean() > 0.97
     unseen = model.predict(examples.withColumn("origin", F.lit("NEW")))
     assert unseen.where("prediction IS NOT NULL").count() == 4_000
 
@@ -52,6 +56,31 @@ def test_a_large_group_of_copies_counts_in_every_tree(examples):
     assert model.predict(copies).first().prediction < 1
 
 
+def test_bins_do_not_depend_on_the_layout(spark):
+    rows = spark.range(0, 200_000, 1, 3).selectExpr(
+        "exp(id / 1e4) - 9 AS skewed", "int(id = 0) AS rare", "7 AS constant", f"1D AS {MINUTES}"
+    )
+    first, second = (
+        bin_examples(it, ["skewed", "rare", "constant"], MINUTES).binning.edges
+        for it in (rows, rows.repartition(7))
+    )
+    assert first == second
+    assert (len(first["skewed"]), first["rare"], first["constant"]) == (BINS, [0, 1], [7])
+
+
+@pytest.mark.parametrize("depth", [1, 4])
+def test_boosting_equals_trying_every_split_on_all_rows(examples, monkeypatch, depth):
+    monkeypatch.setattr(binning, "TASK_COST_IN_ROWS", 100)
+    noisy = examples.withColumn(LABEL, F.expr(f"int({LABEL} != int(pmod(hash(id), 5) = 0))"))
+    with settings(examples.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        model = BoostedClassifier().fit(noisy, 12, depth, features=("dep_hour", "origin"))
+    rows = model.predict(noisy).toPandas()
+    questions = [rows["dep_hour"].to_numpy() >= hour for hour in range(24)]
+    questions += [rows["origin"].to_numpy() == origin for origin in sorted(set(rows["origin"]))]
+    expected = dense.boosted(rows[LABEL].to_numpy(), questions, 12, depth)
+    assert rows["probability"].to_numpy() == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_search_measures_what_separate_fits_would(examples):
     learner = BoostedClassifier()
     search = learner.tune(examples, 2, FEATURES, sizes=(2, 4), depths=(1, 2))
@@ -70,6 +99,12 @@ def test_trees_need_both_classes(examples, condition):
         ForestClassifier().fit(examples.where(condition), 2, 2, FEATURES)
 
 
+@pytest.mark.parametrize("learner", LEARNERS, ids=lambda it: type(it).__name__)
+def test_an_empty_fold_fails_clearly(examples, learner):
+    with pytest.raises(TrainingDataError, match="fold 2 is empty"):
+        learner.tune(examples, 3, FEATURES, sizes=(2,), depths=(2,))
+
+
 def _sides(spark, data_dir, query):
     examples = examples_of(read_dataset(spark, data_dir, "flights"), ["record_id"])
     scored = query(spark, data_dir).drop(LABEL, MINUTES).join(examples, "record_id").toPandas()
