@@ -20,7 +20,10 @@ from holdshort.models.encoding import Encoding, Features, Scale, indicator_name
 from holdshort.sources.small import fetch_summary
 
 MAX_CELLS = 500_000
+
+# With one text feature, the solver is exact after about a dozen steps.
 SOLVER_TOLERANCE = 1e-28
+MAX_SOLVER_STEPS = 1_000
 
 
 def as_matrix(lists: pd.Series, width: int) -> np.ndarray:
@@ -97,9 +100,12 @@ class Cells:
 
     def stand_ins(self) -> np.ndarray:
         """Per cell, a few points that together have the mean and covariances of its examples."""
-        variances, axes = np.linalg.eigh(self.covariance)
+        # Correlations are decomposed instead, or one huge feature's rounding would swamp the rest.
+        deviation = np.sqrt(np.diagonal(self.covariance, axis1=1, axis2=2))[:, None, :]
+        unit = np.where(deviation > 0, deviation, 1)
+        variances, axes = np.linalg.eigh(self.covariance / unit / unit.swapaxes(1, 2))
         lengths = np.sqrt((self.mean.shape[1] + 0.5) * variances.clip(0))
-        mean, reach = self.mean[:, None, :], lengths[:, :, None] * axes.swapaxes(1, 2)
+        mean, reach = self.mean[:, None, :], lengths[:, :, None] * axes.swapaxes(1, 2) * deviation
         return np.concatenate([mean, mean + reach, mean - reach], axis=1)
 
     def encoding(self) -> Encoding:
@@ -163,7 +169,7 @@ class Design:
         solution, residual = np.zeros(self.size), right_side.copy()
         direction = residual / diagonal
         error = first_error = residual @ direction
-        for _ in range(10 * self.size):
+        for _ in range(MAX_SOLVER_STEPS):
             if error <= SOLVER_TOLERANCE * first_error:
                 break
             bent = np.einsum("cij,cj->ci", curvature, self.per_cell(direction))

@@ -55,7 +55,10 @@ class Folder:
         target, draft = self._path(name), self._path(f"{name}.{uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        return not self._fs.exists(target) and self._fs.rename(draft, target)
+        if not self._fs.exists(target) and self._fs.rename(draft, target):
+            return True
+        self._fs.delete(draft, False)
+        return False
 
     def remove(self, name: str) -> None:
         """Delete an entry and everything below it."""

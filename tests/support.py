@@ -16,6 +16,15 @@ HEADER = (
     "ArrDelayMinutes,Cancelled,Remarks,Diverted,AirTime,Distance"
 )
 
+# Lets adaptive execution see skew in a few thousand rows, as it would in billions.
+SKEW_IN_MINIATURE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+}
+
 
 def flight(day="2024-01-01", number=1, carrier="J1", **changes):
     """A clean flight, made up for the tests, with any fields changed."""

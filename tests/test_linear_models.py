@@ -81,6 +81,15 @@ def test_a_fit_says_whether_it_converged(examples):
     assert fit_logistic(separable, c=100).converged
 
 
+def test_a_few_absurd_values_do_not_stall_the_fit(examples):
+    absurd = F.when(F.col("record_id") % 97 == 0, 9e18).otherwise(F.col("distance"))
+    rows = examples.withColumn("distance", absurd)
+    fit = fit_logistic(rows, max_iterations=8)
+    assert fit.converged
+    expected = dense.logistic(rows.toPandas(), c=1).to_dict()
+    assert dict(fit.model.coefficients().collect()) == pytest.approx(expected, abs=1e-3)
+
+
 def test_feature_sets_are_measured_on_the_test_rows(spark, folder, local):
     training, test = local[local["record_id"] % 5 != 0], local[local["record_id"] % 5 == 0]
     expected = []

@@ -5,7 +5,7 @@ import pytest
 from holdshort.operators import metrics
 from holdshort.queries import evaluation
 from holdshort.sources.small import local_frame
-from tests.support import pairwise_auc, rows_of, run_sql
+from tests.support import SKEW_IN_MINIATURE, final_plan, pairwise_auc, rows_of, run_sql, settings
 
 SCHEMA = "model STRING, label INT, score DOUBLE"
 
@@ -63,6 +63,16 @@ def test_the_first_name_wins_a_tie_and_nothing_wins_without_models(spark):
     assert rows_of(metrics.best_by_f1(scores.where("f1 > 1"))) == []
 
 
+def test_the_scores_of_a_hot_flight_are_joined_by_several_tasks(spark):
+    flights = spark.range(30_000).selectExpr("id AS record_id", "20D AS arrdelayminutes")
+    scores = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS record_id", "'a' AS model", "'cls' AS task", "sin(id) AS score"
+    )
+    with settings(spark, SKEW_IN_MINIATURE):
+        losses = metrics.mean_log_loss(metrics.classifier_pairs(scores, flights), ["model"])
+        assert "skew=true" in final_plan(losses)
+
+
 def test_the_logged_models_estimated_auc_is_near_the_exact_one(spark, data_dir):
     _, exact = run_sql(evaluation.CLASSIFICATION_METRICS_SQL, data_dir)
     assert rows_of(evaluation.approx_roc_auc(spark, data_dir)) == [

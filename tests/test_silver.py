@@ -17,6 +17,7 @@ from holdshort.sources.datasets import read_dataset
 from holdshort.sources.schemas import CARRIER, FLIGHT_NUMBER
 from holdshort.sources.table import Step, Table
 from tests.support import (
+    SKEW_IN_MINIATURE,
     assert_matches_sql,
     final_plan,
     flight,
@@ -116,18 +117,28 @@ def test_a_small_source_is_not_shuffled_by_key(spark):
 
 def test_a_large_source_has_its_hot_key_split(spark, monkeypatch):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 100)
-    in_miniature = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    }
-    with settings(spark, in_miniature):
+    with settings(spark, SKEW_IN_MINIATURE):
         rows = merge.unmatched(_keys(spark, 30_000, 3), _keys(spark, 3_000, 3), ["number"])
         assert "skew=true" in final_plan(rows)
         assert rows.count() == 18_000
 
 
+def test_finding_first_deliveries_splits_a_hot_key(spark):
+    feed = _keys(spark, 30_000, 3).withColumn("delivered_on", F.spark_partition_id())
+    with settings(spark, SKEW_IN_MINIATURE):
+        assert "skew=true" in final_plan(merge.first_delivered(feed, ["number"]))
+
+
+def test_a_hot_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, table):
+    columns = {name: F.lit(value) for name, value in flight().items()}
+    columns["flightdate"] = F.when(F.col("id") % 100 == 0, "2024-01-01").otherwise("2024-01-02")
+    columns[FLIGHT_NUMBER] = F.xxhash64("id")
+    with settings(spark, SKEW_IN_MINIATURE):
+        silver.merge(spark.range(0, 30_000, 1, 8).withColumns(columns), table)
+    small, hot = (segment.file_count for segment in table.version().segments)
+    assert small == 1 < hot
+
+
 @pytest.mark.usefixtures("any_source_size")
 def test_skipped_rows_do_not_depend_on_the_size_of_the_feed(spark, odd_dir):
     assert_matches_sql(merge_skipped_rows(spark, odd_dir), MERGE_SKIPPED_ROWS_SQL, odd_dir)
