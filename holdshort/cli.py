@@ -87,11 +87,14 @@ def _explain(spark: SparkSession, args: Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
-    """Cluster, compact and vacuum silver; print the expired folders that are left to delete."""
+    """Cluster and compact silver, and print its and the marts' folders that have expired."""
     path, retention = args.storage.silver, timedelta(hours=args.retention_hours)
-    report = upkeep.maintain(spark, path, cluster_by=args.cluster_by, retention=retention)
-    for folder in report.left_to_remove:
-        print(f"{path}/{folder}")
+    reports = {path: upkeep.maintain(spark, path, cluster_by=args.cluster_by, retention=retention)}
+    marts = (Table(spark, mart.path) for mart in args.storage.marts().values())
+    reports |= {mart.path: upkeep.vacuum(mart, retention) for mart in marts if mart.exists()}
+    for path, report in reports.items():
+        for folder in report.left_to_remove:
+            print(f"{path}/{folder}")
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:

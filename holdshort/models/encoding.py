@@ -46,7 +46,7 @@ class Scale(NamedTuple):
     @classmethod
     def of(cls, mean: float | None, deviation: float | None, low: float, high: float) -> "Scale":
         """From training statistics. A constant is told by its range, which rounding cannot blur."""
-        return cls(low, 1.0) if low == high else cls(mean, deviation)
+        return cls(low, 1.0) if low == high else cls(mean, deviation or 1.0)
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from holdshort.sources.schemas import FLIGHT_NUMBER
 LABEL = "is_delayed"
 MINUTES = "arrdelayminutes"
 
+# The feature mart's five features, and the preset that leaves out hour and weekday.
 ALL_FEATURES = ("distance", FLIGHT_NUMBER, "dep_hour", "day_of_week", "origin")
 TIMELESS_FEATURES = ("distance", FLIGHT_NUMBER, "origin")
 

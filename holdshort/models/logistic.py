@@ -32,12 +32,16 @@ from holdshort.sources.small import fetch_summary
 
 log = logging.getLogger(__name__)
 
+# The inverse penalty strengths that a search tries by default.
 C_VALUES = (1.0, 10.0, 100.0)
+
 MAX_ITERATIONS = 300
 WARM_UP_ITERATIONS = 20
 
 # A fit has converged when the next step promises less than this share of the objective.
 TOLERANCE = 1e-8
+
+# Coefficients per cell that take more room than this are joined by a shuffle instead.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
@@ -88,7 +92,11 @@ class _Descent:
         return self._path[min(iterations, self.iterations)]
 
     def warm_up(self, stand_ins: np.ndarray) -> None:
-        """Move the starting point to the optimum for a few points that stand in for each cell."""
+        """Propose as the first step the optimum for a few points that stand in for each cell.
+
+        At the starting point, zero, the stand-ins give the examples' own objective and slope. So
+        this step leads downhill, and is halved like any other if it goes too far.
+        """
         center, spread = np.reshape(list(self.encoding.scales.values()), (-1, 2)).T
         inputs = np.insert((stand_ins - center) / spread, 0, 1.0, axis=2)
         label = self._cells.keys[[LABEL]].to_numpy(float)
@@ -102,7 +110,7 @@ class _Descent:
                 np.einsum("cp,cpi->ci", share * (probability - label), inputs),
                 inputs.swapaxes(1, 2) @ (bend[:, :, None] * inputs),
             )
-        self._path, self.converged = [], False
+        self._path, self.converged = self._path[:1], False
 
     def terms(self) -> pd.DataFrame:
         """Per cell, what Spark needs to evaluate the proposed coefficients."""
@@ -118,7 +126,7 @@ class _Descent:
         at, design, weights = self._proposal, self._design, self._weights
         pull = design.penalties(self._strength) * at
         objective = weights @ loss + pull @ at / 2
-        if self._path and objective > self._path[-1].objective:
+        if self._path and objective > (1 + TOLERANCE) * self._path[-1].objective:
             # The step overshot: stay at the last point and try half of it.
             self._path.append(self._path[-1])
             self._proposal = (at + self._path[-1].coefficients) / 2
@@ -170,7 +178,7 @@ def _descend(
     for descent in descents:
         descent.warm_up(stand_ins)
     rows = examples.select(*cells.keys, *cells.features.numbers)
-    for _ in range(max_iterations + 1):
+    for _ in range(max_iterations):
         moving = [descent for descent in descents if not descent.converged]
         if not moving:
             return

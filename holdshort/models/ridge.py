@@ -16,6 +16,7 @@ from holdshort.models.examples import ALL_FEATURES, MINUTES
 from holdshort.models.linear import LinearRegressor
 from holdshort.models.search import Search, Trial, best_trial
 
+# The penalty strengths that a search tries by default.
 ALPHAS = (1.0, 10.0, 50.0, 100.0)
 
 

@@ -30,6 +30,8 @@ SKETCH_QUANTILES = 1_000
 SKETCH_ACCURACY = 5_000
 
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
+RATIOS = ("accuracy", "precision", "recall", "f1", "roc_auc")
+ERRORS = ("rmse", "mae", "r2")
 
 
 def _logged_pairs(

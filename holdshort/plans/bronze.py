@@ -146,7 +146,10 @@ def _count_rejects(parsed: DataFrame, counts: Observation) -> DataFrame:
 def append_csv(
     lines: DataFrame, bronze: Table, schema: StructType = FLIGHT_SCHEMA, step: Step | None = None
 ) -> LoadReport:
-    """Parse CSV lines and `append` the loadable ones, counting the others in the same pass."""
+    """Parse CSV lines and `append` the loadable ones, counting the others in the same pass.
+
+    Fields are taken in the schema's order. `ingest_csv` goes by the header instead.
+    """
     if bronze.has_taken(step):
         return LoadReport()
     rejects = Observation()

@@ -74,7 +74,7 @@ def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of the CSV export needs, judged from all its lines."""
+    """The type that each column of the CSV export needs, going by all its lines."""
     return column_types(_csv_lines(spark, data_dir), FLIGHT_SCHEMA.names)
 
 
@@ -118,7 +118,7 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_REJECTED_LINES_SQL = f"""
 WITH {sql.CSV_RECORDS}
-SELECT file_name, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdshort.models.examples import LABEL
 from holdshort.operators.marts import reconcile
+from holdshort.operators.metrics import ERRORS, RATIOS
 from holdshort.plans import lakehouse
 from holdshort.plans.bronze import append, ingest_parquet
 from holdshort.plans.lakehouse import AIRLINE_MART, FEATURE_MART, ROUTE_MART, Storage
@@ -17,10 +18,7 @@ from holdshort.sources.scratch import scratch_folder
 from holdshort.sources.small import local_frame
 from holdshort.sources.table import Table
 
-REPORTED_METRICS = {
-    CLASSIFIER.name: ("accuracy", "precision", "recall", "f1", "roc_auc"),
-    REGRESSOR.name: ("rmse", "mae", "r2"),
-}
+REPORTED_METRICS = {CLASSIFIER.name: RATIOS, REGRESSOR.name: ERRORS}
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:

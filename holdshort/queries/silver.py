@@ -99,7 +99,7 @@ def silver_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SILVER_DROP_REASONS_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT {CARRIER},
         CASE
             WHEN {sql.DAY} IS NULL THEN 'bad_date'
@@ -115,7 +115,7 @@ WITH judged AS (
 )
 SELECT {CARRIER}, outcome, count(*) AS row_count,
     count(*) / sum(count(*)) OVER (PARTITION BY {CARRIER}) AS share
-FROM judged GROUP BY {CARRIER}, outcome
+FROM checked GROUP BY {CARRIER}, outcome
 """
 
 

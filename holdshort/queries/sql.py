@@ -77,7 +77,7 @@ typed AS (
         try_cast(f[20] AS DOUBLE) AS distance
     FROM fields
 ),
-judged AS (
+checked AS (
     SELECT *, {DAY} AS date,
         CASE
             WHEN f IS NULL THEN 'field_count'
@@ -93,7 +93,7 @@ judged AS (
         END AS reason
     FROM typed
 ),
-records AS (SELECT * EXCLUDE (file_name, line, f, reason) FROM judged WHERE reason IS NULL)
+records AS (SELECT * EXCLUDE (file_name, line, f, reason) FROM checked WHERE reason IS NULL)
 """
 
 # Logged scores with the real outcome of their flight.

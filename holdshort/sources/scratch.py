@@ -12,13 +12,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.errors import HoldshortError
+from holdshort.sources.files import Folder
 from holdshort.sources.table import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the session's shared folder, and make sure that checkpoints have a place.
+    """The session's shared folder.
 
     Only a session on a single machine may do without the setting; it gets a temporary folder.
     """
@@ -28,7 +29,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise HoldshortError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="holdshort-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -53,7 +53,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage in the shared folder; unlike `materialize`, keep partitions and order."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).url
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

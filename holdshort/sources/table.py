@@ -224,7 +224,8 @@ class Table:
 
     def stored_folders(self) -> list[str]:
         """Every segment folder on storage: in use, replaced, or left by a failed write."""
-        return self.folder.glob("data" + "/*=*" * (1 + len(self.version().partition_by)))
+        finished = self.folder.glob("data" + "/*=*" * (1 + len(self.version().partition_by)))
+        return finished + self.folder.glob("data/*/_temporary")
 
     def remove_own(self, unused: Iterable[str]) -> list[str]:
         """Delete the folders that this process wrote and that are among ``unused``."""

@@ -8,6 +8,7 @@ from holdshort.models.examples import LABEL, MINUTES, examples_of
 from holdshort.models.linear import LinearRegressor
 from holdshort.models.logistic import fit_logistic, tune_logistic
 from holdshort.models.ridge import fit_ridge, tune_ridge
+from holdshort.plans.experiments import compare_feature_sets
 from holdshort.queries import models as queries
 from holdshort.sources.datasets import read_dataset
 from tests import dense_models as dense
@@ -102,6 +103,13 @@ def test_feature_sets_are_measured_on_the_test_rows(spark, folder, local):
     assert_same_rows(rows_of(queries.compare_feature_sets(spark, folder)), expected)
 
 
+@pytest.mark.parametrize(("side", "test_rows"), [("train", 0), ("test", 9)])
+def test_errors_are_null_when_a_side_of_the_split_is_empty(examples, side, test_rows):
+    split = examples.limit(9).withColumn("split", F.lit(side))
+    found = compare_feature_sets(split, {"one": ["distance"]})
+    assert rows_of(found) == [("one", test_rows, None, None, None)]
+
+
 def test_importances_are_shares_of_the_absolute_coefficients(spark, folder, local):
     sizes = dense.ridge(local, 1).drop("intercept").abs()
     found = dict(queries.feature_importance(spark, folder).collect())

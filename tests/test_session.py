@@ -1,11 +1,12 @@
 import time
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from holdshort.errors import HoldshortError, TooManyRowsError
 from holdshort.session import concurrently, defaults
-from holdshort.sources.scratch import shared_folder
+from holdshort.sources.scratch import checkpoint, materialize, shared_folder
 from holdshort.sources.small import fetch_summary
 
 
@@ -37,6 +38,13 @@ def test_a_summary_that_is_too_large_is_refused_not_cut(spark):
         fetch_summary(spark.range(6), "ids", max_rows=5)
 
 
+def test_checkpoints_and_stored_rows_go_to_the_shared_folder(spark):
+    folder = urlparse(shared_folder(spark)).path
+    assert all(folder in file for file in materialize(spark.range(3), "ids").inputFiles())
+    assert checkpoint(spark.range(3)).count() == 3
+    assert folder in spark.sparkContext.getCheckpointDir()
+
+
 def _cluster_session(settings):
     """Stands in for a session on a cluster."""
     context = SimpleNamespace(

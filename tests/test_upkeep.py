@@ -57,6 +57,12 @@ def test_a_hot_route_is_spread_over_files(loaded):
     assert hot.select("file_name").distinct().count() > 1
 
 
+def test_every_wave_of_a_rewrite_leaves_the_table_whole(loaded, monkeypatch):
+    monkeypatch.setattr(upkeep, "BYTES_PER_WAVE", 1)
+    upkeep.cluster(loaded)
+    assert [loaded.read(version).count() for version in loaded.history()] == [12_000] * 4
+
+
 def test_only_the_days_that_gained_rows_are_rewritten(loaded):
     upkeep.cluster(loaded)
     loaded.append(loaded.read().where("flightdate = '2024-01-02'").orderBy("filler"))
@@ -89,8 +95,9 @@ def test_vacuum_waits_for_the_retention_to_pass(loaded):
     assert loaded.read().count() == 12_000
 
 
-def test_vacuum_reports_but_keeps_what_another_process_wrote(loaded):
-    name = "data/write_id=earlier/flightdate=2024-01-01"
+@pytest.mark.parametrize("leftover", ["flightdate=2024-01-01", "_temporary"])
+def test_vacuum_reports_but_keeps_what_another_process_wrote(loaded, leftover):
+    name = f"data/write_id=earlier/{leftover}"
     Path(loaded.path, name).mkdir(parents=True)
     assert upkeep.vacuum(loaded, now=tomorrow()) == upkeep.VacuumReport([], [name])
     assert Path(loaded.path, name).exists()
