@@ -72,6 +72,7 @@ class BinnedExamples:
 
     binning: Binning
     rows: DataFrame
+    target_range: tuple[float, float]
 
 
 @dataclass(frozen=True)
@@ -162,7 +163,7 @@ def bin_examples(
         raise ValueError(f"a leaf's least share must lie between 0 and 0.5, not {min_leaf_share}")
     features = Features.of(examples, columns)
     size, target_sum = F.count("*"), F.sum(target)
-    total, delayed = examples.agg(size, target_sum).first()
+    total, delayed, low, high = examples.agg(size, target_sum, F.min(target), F.max(target)).first()
     if not total:
         raise TrainingDataError("there are no examples to train on")
     if target == LABEL and delayed in (0, total):
@@ -182,4 +183,5 @@ def bin_examples(
     merged = binning.with_bins(examples).groupBy(*alike).agg(
         (target_sum / weight).alias("label"), weight.alias("weight")
     )
-    return BinnedExamples(binning, _laid_out(materialize(merged, "binned-examples"), alike, total))
+    rows = _laid_out(materialize(merged, "binned-examples"), alike, total)
+    return BinnedExamples(binning, rows, (low, high))

@@ -50,11 +50,15 @@ class Forest(BinnedModel):
     """A fitted forest."""
 
     trees: RandomForestRegressionModel
+    target_range: tuple[float, float]
 
     def score_bins(self, binned: DataFrame, name: str) -> DataFrame:
         """Add the mean of the trees' leaves as column ``name``."""
         scored = self.trees.transform(binned.withColumn("features", _vector(self.binning)))
-        return scored.select(*binned.columns, F.col("prediction").alias(name))
+        # Rounding can leave a pure leaf a hair beyond the targets, such as a probability above 1.
+        low, high = map(F.lit, self.target_range)
+        score = F.least(F.greatest("prediction", low), high)
+        return scored.select(*binned.columns, score.alias(name))
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,8 @@ class ForestLearner(ABC):
             minWeightFractionPerNode=self.min_leaf_share,
             seed=self.seed + block,
         )
-        return Forest(training.binning, self.target, estimator.fit(training.rows))
+        grown = estimator.fit(training.rows)
+        return Forest(training.binning, self.target, grown, training.target_range)
 
     def fit(
         self, examples: DataFrame, trees: int, depth: int, features: Sequence[str] = ALL_FEATURES
