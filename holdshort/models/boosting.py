@@ -108,7 +108,11 @@ def _with_next_level(tree: Tree, sums: np.ndarray, grid: Grid, min_leaf_share: f
 
 
 class _Ensemble:
-    """Trees of one depth, growing with one fold (or none) held out. Tree 0 is the base rate."""
+    """Trees of one depth, growing with one fold (or none) held out.
+
+    ``finished`` starts with the base rate, and the first ``stored`` of them are summed up in the
+    rows' ``column``. ``held_out_loss`` is the summed log loss by number of trees.
+    """
 
     def __init__(self, depth: int, fold: int | None, delayed: float, total: float):
         if depth < 1:
@@ -164,6 +168,7 @@ class BoostedClassifier:
     min_leaf_share: float = MIN_LEAF_SHARE
 
     def _grow(self, rows: DataFrame, grid: Grid, ensembles: Sequence[_Ensemble], size: int) -> None:
+        """Make passes until every ensemble has ``size`` trees and has been measured with them."""
         rows = rows.coalesce(min(cores(rows.sparkSession), MAX_TASKS))
         rows = rows.withColumns({ensemble.column: F.lit(0.0) for ensemble in ensembles})
         passes = 0
@@ -175,8 +180,8 @@ class BoostedClassifier:
             if passes < size:
                 for ensemble in ensembles:
                     ensemble.start_tree()
-            answers = _sum_up(rows, grid, [it.request() for it in ensembles])
-            for ensemble, sums in zip(ensembles, answers):
+            requests = [ensemble.request() for ensemble in ensembles]
+            for ensemble, sums in zip(ensembles, _sum_up(rows, grid, requests)):
                 ensemble.advance(sums, grid, self.min_leaf_share)
             passes += 1
 

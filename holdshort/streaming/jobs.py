@@ -39,7 +39,8 @@ def merge_deliveries(
     """Merge whole deliveries, arriving oldest first, into silver; a key's first delivery wins.
 
     The stored table is the memory of which keys are taken, so the stream itself has no state.
-    Several deliveries that arrive together cost one merge.
+    Several deliveries that arrive together cost one merge. A delivery must not be cut between
+    micro-batches: let its files appear at once, and watch them without a limit on batch size.
     """
 
     def write(delivered: DataFrame, step: Step) -> None:

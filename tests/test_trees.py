@@ -9,7 +9,7 @@ from holdshort.models.boosting import BoostedClassifier
 from holdshort.models.examples import LABEL, MINUTES, examples_of
 from holdshort.models.forests import ForestClassifier, ForestRegressor
 from holdshort.queries import models as queries
-from holdshort.sources.datasets import read_dataset
+from holdshort.sources.datasets import dataset_path, read_dataset
 from tests import dense_models as dense
 from tests.support import pairwise_auc, rows_of, settings
 
@@ -105,6 +105,17 @@ def test_an_empty_fold_fails_clearly(examples, learner):
         learner.tune(examples, 3, FEATURES, sizes=(2,), depths=(2,))
 
 
+def test_labels_of_test_rows_change_no_score(spark, odd_dir, tmp_path):
+    changed = F.when(F.col("record_id") % 5 == 0, 1200 - F.col(MINUTES)).otherwise(F.col(MINUTES))
+    flights = read_dataset(spark, odd_dir, "flights").withColumn(MINUTES, changed)
+    flights.write.parquet(dataset_path(str(tmp_path), "flights"))
+    before, after = (
+        rows_of(queries.forest_classifier(spark, folder), "record_id", "probability")
+        for folder in (odd_dir, str(tmp_path))
+    )
+    assert before == after and len(after) == examples_of(flights).count()
+
+
 def _sides(spark, data_dir, query):
     examples = examples_of(read_dataset(spark, data_dir, "flights"), ["record_id"])
     scored = query(spark, data_dir).drop(LABEL, MINUTES).join(examples, "record_id").toPandas()
