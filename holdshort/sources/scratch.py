@@ -1,22 +1,30 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is kept there outlives any executor. The library never deletes from it: returned
-DataFrames may still read it, so give the folder an expiry rule of its own.
+What is kept there outlives any executor. A job removes the `workspace` that it made, but not
+its results: returned DataFrames still read those, so give the folder an expiry rule of its own.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.errors import HoldshortError
+from holdshort.session import defaults
 from holdshort.sources.files import Folder
 from holdshort.sources.table import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A written step never needs its shuffle files again, and small batches keep Python workers small.
+WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder.
@@ -43,12 +51,36 @@ def scratch_table(spark: SparkSession, label: str) -> Table:
     return Table(spark, scratch_folder(spark, label))
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into Parquet in the shared folder, and read them from there."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for the intermediate tables of one job."""
+
+    url: str
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the rows can be read only until the workspace closes."""
+        return _written(rows, f"{self.url}/{uuid4().hex}")
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """Make a new folder in the shared one for the length of a block, and remove it afterwards."""
+    shared, name = Folder(spark, shared_folder(spark)), f"{label}-{uuid4().hex}"
+    try:
+        with defaults(spark, WORKSPACE_SETTINGS):
+            yield Workspace(shared.url_of(name))
+    finally:
+        shared.remove(name)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
