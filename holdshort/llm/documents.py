@@ -1,0 +1,63 @@
+"""Drawing training excerpts from documents, and joining results back to their rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdshort.session import estimated_bytes
+
+
+def sample_excerpts(labelled: DataFrame, label: str, per_label: int, chars: int) -> DataFrame:
+    """At most ``per_label`` rows of (label, slot, excerpt) for each label, of ``chars`` at most.
+
+    A text's hash picks its slot, its excerpt and the winner of the slot. So the sample does not
+    depend on ids or file layout, copies count once, and each task sends one row per slot however
+    common a label is. Rows without text or label are left out.
+    """
+    draw = F.xxhash64("text")
+    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - chars + 1, F.lit(1)))
+    entrants = labelled.where(F.col(label).isNotNull() & (F.col("text") != "")).select(
+        F.col(label).cast("string").alias("label"),
+        F.pmod(draw, F.lit(per_label)).alias("slot"),
+        F.struct(draw.alias("draw"), F.substring("text", start, chars).alias("excerpt")).alias("it"),
+    )
+    return entrants.groupBy("label", "slot").agg(F.min("it")["excerpt"].alias("excerpt"))
+
+
+def splittable(totals: DataFrame) -> DataFrame:
+    """Let adaptive execution split hot keys when an aggregate is joined back to its rows.
+
+    It does so only if both sides come straight from a shuffle, not if the join reuses the
+    aggregate's partitions. Dealing the aggregate's rows out again makes sure of that.
+    """
+    return totals.hint("rebalance")
+
+
+def join_decisions(
+    documents: DataFrame, decisions: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join wide rows, aliased ``document``, to narrow ones, aliased ``decision``; nulls match.
+
+    Decisions that Spark does not find small enough to broadcast are hashed per partition, so the
+    texts are shuffled once and never sorted.
+    """
+    settings = documents.sparkSession._jsparkSession.sessionState().conf()
+    if estimated_bytes(decisions) > settings.autoBroadcastJoinThreshold():
+        decisions = decisions.hint("shuffle_hash")
+    same = [F.col(f"document.{key}").eqNullSafe(F.col(f"decision.{key}")) for key in keys]
+    return documents.alias("document").join(decisions.alias("decision"), same, how)
+
+
+def keep_one_row_per_id(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each doc_id that is ``kept``, and all rows that have no id.
+
+    ``verdicts`` has a row for each row of ``documents``. Which row of a repeated id stays is
+    arbitrary; the texts are grouped to choose it only if some id does repeat.
+    """
+    kept_ids = verdicts.where(F.col("kept") | F.col("doc_id").isNull()).select("doc_id")
+    kept = join_decisions(documents, kept_ids, ["doc_id"], "left_semi")
+    if verdicts.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    has_id = F.col("doc_id").isNotNull()
+    return kept.where(has_id).dropDuplicates(["doc_id"]).union(kept.where(~has_id))
