@@ -1,237 +1,33 @@
-"""Gradient-boosted trees on log loss, with Newton steps for leaves, from histograms of the rows.
+"""Gradient-boosted trees on log loss, grown by MLlib."""
 
-The rows stay spread over the cluster. In each pass, every task sums up gradient and curvature per
-leaf and bin; the sums are added, and each leaf is split where that gains most.
-
-Boosting is slow on a cluster because of its many passes, not their size. MLlib's takes one per
-level of each tree of each ensemble: 27,000 for the classifier experiment. Here it takes about one
-per tree of the largest ensemble, 309, for two reasons:
-
-- All the ensembles of a search grow in the same passes.
-- Trees overlap. Each pass starts a new tree, adds a level to every unfinished one and finishes
-  the oldest. A tree's upper splits are thus chosen a few trees early, but its last splits and its
-  leaf values always answer to all the trees before it.
-"""
-
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import fmean
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from holdshort.errors import TrainingDataError
-from holdshort.functions.scores import sigmoid
-from holdshort.models import histograms
-from holdshort.models.binning import MIN_LEAF_SHARE, BinnedModel, Binning, bin_examples
-from holdshort.models.examples import ALL_FEATURES, LABEL
-from holdshort.models.histograms import Grid, Request, Tree
-from holdshort.models.search import Search, Trial, best_trial
-from holdshort.session import cores
-from holdshort.sources.scratch import checkpoint
-
-cloudpickle.register_pickle_by_value(histograms)
+from holdshort.models.examples import LABEL
+from holdshort.models.trees import TrainingSet, TreeLearner
 
 LEARNING_RATE = 0.1
-LEAF_PENALTY = 1.0
-
-# The rows' log odds are stored this often, so that a pass walks only the latest trees.
-PASSES_PER_CHECKPOINT = 10
-
-# Each task sends its histograms, a few megabytes in a search, so this bounds what a pass fetches.
-MAX_TASKS = 64
-
-CLASS_TOTALS = ("sum(label * weight) AS delayed", "sum(weight) AS total")
-
-
-def _grid(binning: Binning) -> Grid:
-    """One question per bin but a feature's first: 'this bin or higher?' or 'this category?'."""
-    blocks = [np.tri(len(edges) + 1) for edges in binning.edges.values()]
-    blocks += [np.eye(len(categories) + 1) for categories in binning.categories.values()]
-    starts = np.cumsum([0, *map(len, blocks)])
-    says_yes = np.zeros((starts[-1], starts[-1]), dtype=bool)
-    for block, start, end in zip(blocks, starts, starts[1:]):
-        says_yes[start:end, start + 1 : end] = block[:, 1:]
-    return Grid(binning.bin_columns, starts[:-1], says_yes)
-
-
-def _with_log_odds(rows: DataFrame, grid: Grid, requests: Sequence[Request]) -> DataFrame:
-    """Add the requests' unstored trees to their columns."""
-
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, answers = grid.read(batch)
-            updated = {request.column: request.log_odds(batch, answers) for request in requests}
-            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | updated)
-
-    return rows.mapInArrow(update, rows.schema)
-
-
-def _sum_up(rows: DataFrame, grid: Grid, requests: Sequence[Request]) -> list[np.ndarray]:
-    """One pass: per request, its `Request.sums` over all the rows, end to end."""
-
-    def sum_up_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [0.0] * len(requests)
-        for batch in batches:
-            bins, answers = grid.read(batch)
-            for index, request in enumerate(requests):
-                totals[index] += np.concatenate(list(request.sums(batch, bins, answers)))
-        yield pa.record_batch({"sums": [[np.float32(total).tobytes() for total in totals]]})
-
-    tasks = rows.mapInArrow(sum_up_task, "sums ARRAY<BINARY>").toArrow()["sums"].to_pylist()
-    return [
-        sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
-        for parts in zip(*tasks)
-    ]
-
-
-def _worth(sums: np.ndarray) -> np.ndarray:
-    """Twice the loss that a Newton step saves on leaves with this gradient and curvature."""
-    gradient, curvature = sums
-    return gradient**2 / (curvature + LEAF_PENALTY)
-
-
-def _with_next_level(tree: Tree, sums: np.ndarray, grid: Grid, min_leaf_share: float) -> Tree:
-    """Split each leaf by its best question; ``sums`` is gradient and curvature by leaf and bin."""
-    whole = sums.sum(axis=2, keepdims=True) / len(grid.columns)
-    yes = sums @ grid.says_yes
-    no = whole - yes
-    is_allowed = np.minimum(yes[1], no[1]) > min_leaf_share * whole[1].sum()
-    asked = np.argmax(is_allowed * (_worth(yes) + _worth(no) - _worth(whole)), axis=1)
-    leaf = np.arange(len(asked))
-    gradient, curvature = np.hstack([no[:, leaf, asked], yes[:, leaf, asked][:, asked > 0]])
-    return Tree((*tree.levels, asked), -LEARNING_RATE * gradient / (curvature + LEAF_PENALTY))
-
-
-class _Ensemble:
-    """Trees of one depth, growing with one fold (or none) held out.
-
-    ``finished`` starts with the base rate, and the first ``stored`` of them are summed up in the
-    rows' ``column``. ``held_out_loss`` is the summed log loss by number of trees.
-    """
-
-    def __init__(self, depth: int, fold: int | None, delayed: float, total: float):
-        if depth < 1:
-            raise ValueError(f"a tree needs at least one level, not {depth}")
-        if not 0 < round(delayed) < round(total):
-            raise TrainingDataError(f"the examples outside fold {fold} must include both classes")
-        self.column = f"log_odds_{depth}_{fold}"
-        self.finished = [Tree((), np.array([math.log(delayed / (total - delayed))]))]
-        self.stored = 0
-        self.held_out_loss: dict[int, float] = {}
-        self._depth, self._fold = depth, fold
-        self._growing: list[Tree] = []
-
-    def start_tree(self) -> None:
-        self._growing.append(Tree((), np.zeros(1)))
-
-    def request(self) -> Request:
-        return Request(self.column, self._fold, self.finished[self.stored :], self._growing)
-
-    def advance(self, sums: np.ndarray, grid: Grid, min_leaf_share: float) -> None:
-        """Take the answer to `request`, and give every growing tree another level."""
-        self.held_out_loss[len(self.finished) - 1] = float(sums[0])
-        width = len(grid.says_yes)
-        ends = np.cumsum([2 * len(tree.values) * width for tree in self._growing], dtype=int)
-        self._growing = [
-            _with_next_level(tree, own.reshape(2, -1, width), grid, min_leaf_share)
-            for tree, own in zip(self._growing, np.split(sums[1:], ends))
-        ]
-        if self._growing and len(self._growing[0].levels) == self._depth:
-            self.finished.append(self._growing.pop(0))
 
 
 @dataclass(frozen=True)
-class BoostedTrees(BinnedModel):
-    """A fitted ensemble: the base rate, followed by the trees."""
-
-    trees: Sequence[Tree]
-
-    def score_bins(self, binned: DataFrame, name: str) -> DataFrame:
-        """Add the probability of a delay as column ``name``."""
-        request = Request(name, None, unstored=self.trees, growing=())
-        scored = _with_log_odds(binned.withColumn(name, F.lit(0.0)), _grid(self.binning), [request])
-        return scored.withColumn(name, sigmoid(F.col(name)))
-
-
-@dataclass(frozen=True)
-class BoostedClassifier:
-    """Boosting, without class weights, for whether a flight is delayed.
-
-    It draws no random numbers. A leaf's share is measured in curvature.
-    """
-
-    min_leaf_share: float = MIN_LEAF_SHARE
-
-    def _grow(self, rows: DataFrame, grid: Grid, ensembles: Sequence[_Ensemble], size: int) -> None:
-        """Make passes until every ensemble has ``size`` trees and has been measured with them."""
-        rows = rows.coalesce(min(cores(rows.sparkSession), MAX_TASKS))
-        rows = rows.withColumns({ensemble.column: F.lit(0.0) for ensemble in ensembles})
-        passes = 0
-        while ensembles := [it for it in ensembles if size not in it.held_out_loss]:
-            if passes % PASSES_PER_CHECKPOINT == 0:
-                rows = checkpoint(_with_log_odds(rows, grid, [it.request() for it in ensembles]))
-                for ensemble in ensembles:
-                    ensemble.stored = len(ensemble.finished)
-            if passes < size:
-                for ensemble in ensembles:
-                    ensemble.start_tree()
-            requests = [ensemble.request() for ensemble in ensembles]
-            for ensemble, sums in zip(ensembles, _sum_up(rows, grid, requests)):
-                ensemble.advance(sums, grid, self.min_leaf_share)
-            passes += 1
-
-    def fit(
-        self, examples: DataFrame, trees: int, depth: int, features: Sequence[str] = ALL_FEATURES
-    ) -> BoostedTrees:
-        """Fit one ensemble on all the examples."""
-        binned = bin_examples(examples, features, LABEL, self.min_leaf_share)
-        ensemble = _Ensemble(depth, None, *binned.rows.selectExpr(*CLASS_TOTALS).first())
-        rows = binned.rows.withColumn("fold", F.lit(0))
-        self._grow(rows, _grid(binned.binning), [ensemble], trees)
-        return BoostedTrees(binned.binning, LABEL, ensemble.finished)
+class BoostedClassifier(TreeLearner):
+    """Boosted trees for whether a flight is delayed. A smaller ensemble is a larger one's start."""
 
-    def tune(
-        self,
-        examples: DataFrame,
-        folds: int,
-        features: Sequence[str] = ALL_FEATURES,
-        *,
-        sizes: Sequence[int],
-        depths: Sequence[int],
-    ) -> Search[BoostedTrees]:
-        """Choose the number of trees and their depth by the log loss on each ``fold`` in turn.
+    learning_rate: float = LEARNING_RATE
 
-        A smaller ensemble is the first trees of the largest, and the refits on all folds grow
-        alongside. The folds share their bins, which are learned without the labels.
-        """
-        binned = bin_examples(examples, features, LABEL, self.min_leaf_share, by=["fold"])
-        totals = binned.rows.groupBy("fold").agg(*map(F.expr, CLASS_TOTALS))
-        totals = totals.toPandas().set_index("fold")
-        if empty := set(range(folds)).difference(totals.index):
-            raise TrainingDataError(f"fold {min(empty)} is empty")
-        ensembles = {
-            (depth, fold): _Ensemble(depth, fold, *totals[totals.index != fold].sum())
-            for depth in depths
-            for fold in (*range(folds), None)
-        }
-        self._grow(binned.rows, _grid(binned.binning), list(ensembles.values()), max(sizes))
+    target = LABEL
+    loss_name = "log_loss"
 
-        def loss(trees: int, depth: int) -> float:
-            return fmean(
-                ensembles[depth, fold].held_out_loss[trees] / totals["total"][fold]
-                for fold in range(folds)
-            )
+    def _estimator(self, trees: int, **settings) -> Estimator:
+        return GBTClassifier(maxIter=trees, stepSize=self.learning_rate, **settings)
 
-        trials = [
-            Trial({"trees": trees, "depth": depth}, loss(trees, depth))
-            for depth in sorted(depths)
-            for trees in sorted(sizes)
-        ]
-        best = best_trial(trials).setting
-        chosen = ensembles[best["depth"], None].finished[: 1 + best["trees"]]
-        return Search(trials, "log_loss", BoostedTrees(binned.binning, LABEL, chosen))
+    def _losses(
+        self, training: TrainingSet, held_out: DataFrame, sizes: Sequence[int], depth: int
+    ) -> list[float]:
+        deviances = self._grow(training, sizes[-1], depth).trees.evaluateEachIteration(held_out)
+        # MLlib reports the deviance, which is twice the log loss.
+        return [deviances[size - 1] / 2 for size in sizes]

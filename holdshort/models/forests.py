@@ -1,181 +1,63 @@
-"""Random forests, grown by MLlib on binned examples.
+"""Random forests, grown by MLlib.
 
 A forest's trees are independent, so a search never grows the same trees twice: for each depth and
 fold, a larger forest is the next smaller one plus a new block of trees.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import pairwise, product
-from statistics import fmean
-from typing import ClassVar
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from itertools import pairwise
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.errors import TrainingDataError
 from holdshort.functions.scores import log_loss
-from holdshort.models.binning import (
-    BINS,
-    MIN_LEAF_SHARE,
-    BinnedExamples,
-    BinnedModel,
-    Binning,
-    bin_examples,
-)
-from holdshort.models.examples import ALL_FEATURES, LABEL, MINUTES
-from holdshort.models.search import Search, Trial, best_trial
-from holdshort.operators.splits import SEED
-from holdshort.session import concurrently
-from holdshort.sources.scratch import checkpoint
-
-
-def _vector(binning: Binning) -> Column:
-    """The feature vector of binned rows: the numbers' bins, then the indicators."""
-    numbers = (f"double(`{name}_bin`)" for name in binning.edges)
-    indicators = (
-        f"double(`{name}_bin` = {number})"
-        for name, categories in binning.categories.items()
-        for number in range(1, len(categories) + 1)
-    )
-    return array_to_vector(F.expr(f"array({', '.join([*numbers, *indicators])})"))
-
-
-@dataclass(frozen=True)
-class Forest(BinnedModel):
-    """A fitted forest."""
-
-    trees: RandomForestRegressionModel
-    target_range: tuple[float, float]
-
-    def score_bins(self, binned: DataFrame, name: str) -> DataFrame:
-        """Add the mean of the trees' leaves as column ``name``."""
-        scored = self.trees.transform(binned.withColumn("features", _vector(self.binning)))
-        # Rounding can leave a pure leaf a hair beyond the targets, such as a probability above 1.
-        low, high = map(F.lit, self.target_range)
-        score = F.least(F.greatest("prediction", low), high)
-        return scored.select(*binned.columns, score.alias(name))
-
-
-@dataclass(frozen=True)
-class ForestLearner(ABC):
-    """Fits or tunes one kind of forest."""
-
-    seed: int = SEED
-    min_leaf_share: float = MIN_LEAF_SHARE
-
-    target: ClassVar[str]
-    features_per_split: ClassVar[str]
-    loss_name: ClassVar[str]
+from holdshort.models.examples import LABEL, MINUTES
+from holdshort.models.trees import TrainingSet, TreeLearner
+
 
+class _ForestLearner(TreeLearner):
     @abstractmethod
     def _loss(self, score: Column) -> Column:
-        """The aggregate loss of a score against the target."""
-
-    def _bin(self, examples: DataFrame, features: Sequence[str]) -> BinnedExamples:
-        binned = bin_examples(
-            examples, features, self.target, self.min_leaf_share, balanced=self.target == LABEL
-        )
-        rows = binned.rows.select(_vector(binned.binning).alias("features"), "label", "weight")
-        return replace(binned, rows=checkpoint(rows))
-
-    def _grow(self, training: BinnedExamples, trees: int, depth: int, block: int = 0) -> Forest:
-        estimator = RandomForestRegressor(
-            numTrees=trees,
-            maxDepth=depth,
-            maxBins=BINS,
-            featureSubsetStrategy=self.features_per_split,
-            weightCol="weight",
-            minWeightFractionPerNode=self.min_leaf_share,
-            seed=self.seed + block,
-        )
-        grown = estimator.fit(training.rows)
-        return Forest(training.binning, self.target, grown, training.target_range)
-
-    def fit(
-        self, examples: DataFrame, trees: int, depth: int, features: Sequence[str] = ALL_FEATURES
-    ) -> Forest:
-        """Fit one forest on all the examples."""
-        return self._grow(self._bin(examples, features), trees, depth)
-
-    def _prepare_fold(
-        self, examples: DataFrame, features: Sequence[str], fold: int
-    ) -> tuple[BinnedExamples, DataFrame]:
-        held_out = examples.where(F.col("fold") == fold)
-        if held_out.isEmpty():
-            raise TrainingDataError(f"fold {fold} is empty")
-        training = self._bin(examples.where(F.col("fold") != fold), features)
-        return training, training.binning.with_bins(held_out)
+        """The aggregate loss of a score against ``label``."""
 
     def _losses(
-        self, training: BinnedExamples, held_out: DataFrame, sizes: Sequence[int], depth: int
+        self, training: TrainingSet, held_out: DataFrame, sizes: Sequence[int], depth: int
     ) -> list[float]:
-        """The loss on the held-out rows for each number of trees, ascending."""
         votes, losses = F.lit(0.0), []
         for block, (grown, size) in enumerate(pairwise([0, *sizes])):
             forest = self._grow(training, size - grown, depth, block)
-            held_out = forest.score_bins(held_out, f"block_{block}")
+            held_out = forest.score_vectors(held_out, f"block_{block}")
             votes += (size - grown) * F.col(f"block_{block}")
             losses.append(self._loss(votes / size))
         return list(held_out.agg(*losses).first())
 
-    def tune(
-        self,
-        examples: DataFrame,
-        folds: int,
-        features: Sequence[str] = ALL_FEATURES,
-        *,
-        sizes: Sequence[int],
-        depths: Sequence[int],
-    ) -> Search[Forest]:
-        """Choose the number of trees and their depth by the loss on each ``fold`` in turn.
-
-        Bins and class weights are learned anew from each fold's training rows.
-        """
-        spark, sizes, depths = examples.sparkSession, sorted(set(sizes)), sorted(set(depths))
-        prepared = concurrently(
-            spark, [partial(self._prepare_fold, examples, features, fold) for fold in range(folds)]
-        )
-        runs = list(product(reversed(depths), range(folds)))
-        jobs = [partial(self._losses, *prepared[fold], sizes, depth) for depth, fold in runs]
-        losses = dict(zip(runs, concurrently(spark, jobs)))
-        trials = [
-            Trial(
-                {"trees": trees, "depth": depth},
-                fmean(losses[depth, fold][index] for fold in range(folds)),
-            )
-            for depth in depths
-            for index, trees in enumerate(sizes)
-        ]
-        model = self.fit(examples, **best_trial(trials).setting, features=features)
-        return Search(trials, self.loss_name, model)
-
-
-class ForestClassifier(ForestLearner):
-    """A class-balanced random forest for whether a flight is delayed.
-
-    It is grown as a regression on the 0/1 label, whose variance is half the Gini impurity and
-    whose mean is the probability. That way both classes of a bin can share one merged row.
-    """
+
+class ForestClassifier(_ForestLearner):
+    """A class-balanced random forest for whether a flight is delayed."""
 
     target = LABEL
-    features_per_split = "sqrt"
     loss_name = "log_loss"
+    balances_classes = True
+
+    def _estimator(self, trees: int, **settings) -> Estimator:
+        return RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt", **settings)
 
     def _loss(self, score: Column) -> Column:
-        return F.avg(log_loss(F.col(LABEL), score))
+        return F.avg(log_loss(F.col("label"), score))
 
 
-class ForestRegressor(ForestLearner):
+class ForestRegressor(_ForestLearner):
     """A random forest for the minutes of delay; every feature is a candidate at every split."""
 
     target = MINUTES
-    features_per_split = "all"
     loss_name = "rmse"
 
+    def _estimator(self, trees: int, **settings) -> Estimator:
+        return RandomForestRegressor(numTrees=trees, featureSubsetStrategy="all", **settings)
+
     def _loss(self, score: Column) -> Column:
-        return F.sqrt(F.avg((score - F.col(MINUTES)) ** 2))
+        return F.sqrt(F.avg((score - F.col("label")) ** 2))

@@ -10,10 +10,11 @@ from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES
 from holdshort.models import linear
 from holdshort.models.boosting import BoostedClassifier
 from holdshort.models.examples import ALL_FEATURES, LABEL, MINUTES, TIMELESS_FEATURES, examples_of
-from holdshort.models.forests import ForestClassifier, ForestLearner, ForestRegressor
+from holdshort.models.forests import ForestClassifier, ForestRegressor
 from holdshort.models.linear import LinearClassifier, LinearRegressor
 from holdshort.models.logistic import fit_logistic, tune_logistic
 from holdshort.models.ridge import fit_ridge, ridge_path, tune_ridge
+from holdshort.models.trees import TreeLearner
 from holdshort.operators.marts import stack
 from holdshort.operators.splits import training_rows, with_fixed_folds, with_fixed_split
 from holdshort.plans import experiments, scoring
@@ -33,8 +34,6 @@ from holdshort.sources.schemas import RECORD_ID
 from holdshort.sources.scratch import materialize, scratch_folder
 from holdshort.sources.small import local_frame
 
-TreeLearner = ForestLearner | BoostedClassifier
-
 FEATURE_SETS = {"five": ALL_FEATURES, "three": TIMELESS_FEATURES}
 
 
@@ -127,10 +126,7 @@ def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every example's delay probability by boosted trees grown on the training rows.
-
-    Unlike the forests, boosting draws no random numbers, so it is repeatable without a seed.
-    """
+    """Every example's delay probability by boosted trees grown on the training rows."""
     scored = _tree_scores(spark, data_dir, BoostedClassifier(), trees=100, depth=6)
     return scored.select(RECORD_ID, "split", LABEL, "probability", "prediction")
 

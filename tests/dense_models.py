@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 
-from holdshort.models.binning import MIN_LEAF_SHARE
 from holdshort.models.examples import ALL_FEATURES, LABEL, MINUTES
 
 
@@ -39,31 +38,6 @@ def logistic(training, c, features=ALL_FEATURES):
     return pd.Series(coefficients, named.columns)
 
 
-def boosted(labels, questions, trees, depth):
-    """The training rows' probabilities; ``questions`` are masks, and so are a tree's leaves."""
-
-    def worth(leaf):
-        return gradient[leaf].sum() ** 2 / (curvature[leaf].sum() + 1)
-
-    def best_split(leaf):
-        halves = ([leaf & question, leaf & ~question] for question in questions)
-        allowed = (it for it in halves if min(curvature[half].sum() for half in it) > least)
-        return max([[leaf], *allowed], key=lambda leaves: sum(map(worth, leaves)))
-
-    margin, growing = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean()))), []
-    for step in range(trees + depth - 1):
-        chance = sigmoid(margin)
-        gradient, curvature = chance - labels, chance * (1 - chance)
-        least = MIN_LEAF_SHARE * curvature.sum()
-        if step < trees:
-            growing.append([np.ones(len(labels), bool)])
-        growing = [[half for leaf in tree for half in best_split(leaf)] for tree in growing]
-        if step >= depth - 1:
-            for leaf in growing.pop(0):
-                margin[leaf] -= 0.1 * gradient[leaf].sum() / (curvature[leaf].sum() + 1)
-    return sigmoid(margin)
-
-
 def sigmoid(margin):
     return 1 / (1 + np.exp(-margin))
 

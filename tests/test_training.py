@@ -1,6 +1,7 @@
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -69,6 +70,37 @@ def test_the_logged_alpha_is_the_one_with_the_lowest_logged_error(spark, odd_dir
     assert logged["cv_mse"] == errors[logged["alpha"]] == min(errors.values())
 
 
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (
+            models.compare_classifiers,
+            [
+                ("logistic", 5, {"iteration_limits": (100, 500, 700)}),
+                ("forest", 5, {"sizes": (50, 100, 150), "depths": (4, 6, 10)}),
+                ("boosted", 5, {"sizes": (100, 150, 200, 300), "depths": (3, 6, 9)}),
+            ],
+        ),
+        (
+            models.compare_regressors,
+            [
+                ("ridge", 2, {"alphas": (0.1, 1, 10, 50, 100)}),
+                ("forest", 3, {"sizes": (50, 100), "depths": (3, 6, 9)}),
+            ],
+        ),
+    ],
+)
+def test_the_comparisons_search_their_whole_grids(spark, small_dir, query, expected):
+    with patch.object(experiments, "_contest", side_effect=InterruptedError) as contest:
+        with pytest.raises(InterruptedError):
+            query(spark, small_dir)
+    recipes, examples, _, sample_size, seed = contest.call_args.args
+    assert [(it.name, it.folds, it.tune.keywords) for it in recipes] == expected
+    assert (sample_size, seed) == (100_000, 42)
+    if recipes[0].target == LABEL:
+        assert examples.where(f"{LABEL} != int(arrdelayminutes >= 1)").isEmpty()
+
+
 def _with_few_trees(recipes):
     """The experiment's own recipes, with grids of trees that a test can afford."""
     linear, *ensembles = recipes

@@ -3,15 +3,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshort.errors import TrainingDataError
-from holdshort.models import binning
-from holdshort.models.binning import BINS, bin_examples
 from holdshort.models.boosting import BoostedClassifier
 from holdshort.models.examples import LABEL, MINUTES, examples_of
 from holdshort.models.forests import ForestClassifier, ForestRegressor
 from holdshort.queries import models as queries
 from holdshort.sources.datasets import dataset_path, read_dataset
-from tests import dense_models as dense
-from tests.support import pairwise_auc, rows_of, settings
+from tests.support import final_plan, pairwise_auc, rows_of
 
 FEATURES = ("dep_hour", "distance", "origin")
 LEARNERS = [ForestClassifier(), ForestRegressor(), BoostedClassifier()]
@@ -56,29 +53,22 @@ def test_a_large_group_of_copies_counts_in_every_tree(examples):
     assert model.predict(copies).first().prediction < 1
 
 
-def test_bins_do_not_depend_on_the_layout(spark):
-    rows = spark.range(0, 200_000, 1, 3).selectExpr(
-        "exp(id / 1e4) - 9 AS skewed", "int(id = 0) AS rare", "7 AS constant", f"1D AS {MINUTES}"
-    )
-    first, second = (
-        bin_examples(it, ["skewed", "rare", "constant"], MINUTES).binning.edges
-        for it in (rows, rows.repartition(7))
+@pytest.mark.parametrize("learner", LEARNERS, ids=lambda it: type(it).__name__)
+def test_every_origin_has_an_indicator_however_rare(spark, learner):
+    flights = spark.range(6_000).selectExpr(
+        "id",
+        "concat('O', id % 300) AS origin",
+        f"int(id % 300 = 7) AS {LABEL}",
+        f"double(id % 300 = 7) AS {MINUTES}",
     )
-    assert first == second
-    assert (len(first["skewed"]), first["rare"], first["constant"]) == (BINS, [0, 1], [7])
-
-
-@pytest.mark.parametrize("depth", [1, 4])
-def test_boosting_equals_trying_every_split_on_all_rows(examples, monkeypatch, depth):
-    monkeypatch.setattr(binning, "TASK_COST_IN_ROWS", 100)
-    noisy = examples.withColumn(LABEL, F.expr(f"int({LABEL} != int(pmod(hash(id), 5) = 0))"))
-    with settings(examples.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
-        model = BoostedClassifier().fit(noisy, 12, depth, features=("dep_hour", "origin"))
-    rows = model.predict(noisy).toPandas()
-    questions = [rows["dep_hour"].to_numpy() >= hour for hour in range(24)]
-    questions += [rows["origin"].to_numpy() == origin for origin in sorted(set(rows["origin"]))]
-    expected = dense.boosted(rows[LABEL].to_numpy(), questions, 12, depth)
-    assert rows["probability"].to_numpy() == pytest.approx(expected, abs=1e-5)
+    trees = 200 if isinstance(learner, ForestClassifier) else 3
+    model = learner.fit(flights, trees, depth=2, features=["origin"])
+    assert model.trees.numFeatures == len(model.vectorizer.categories["origin"]) == 300
+    scored = model.predict(flights)
+    score = "probability" if learner.target == LABEL else "prediction"
+    (_, punctual), (_, late) = rows_of(scored.groupBy(LABEL).avg(score))
+    assert late > punctual + 0.02
+    assert "Exchange" not in final_plan(scored) and "Python" not in final_plan(scored)
 
 
 def test_a_search_measures_what_separate_fits_would(examples):
