@@ -1,8 +1,10 @@
 """Creating a Spark session, and keeping all its cores at work."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
 
@@ -23,6 +25,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many open blocks rely on each (session, setting) that `defaults` has set.
+_default_users: Counter[tuple[str, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,15 +40,27 @@ def build_session(
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """During a block, use these settings wherever the session has made no choice of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """During a block, use these settings wherever the session has made no choice of its own.
+
+    Where blocks overlap, also in different threads, the first one's value holds until the last
+    of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _defaults_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        used = [name for name in settings if name in unset or (session, name) in _default_users]
+        _default_users.update((session, name) for name in used)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in used:
+                _default_users[session, name] -= 1
+                if not _default_users[session, name]:
+                    del _default_users[session, name]
+                    spark.conf.unset(name)
 
 
 def cores(spark: SparkSession) -> int:

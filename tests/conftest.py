@@ -15,16 +15,22 @@ def spark():
     return session
 
 
+def _datasets(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The datasets with 20,000 flights."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _datasets("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The datasets with 2,000 flights."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _datasets("sf0.001")
 
 
 @pytest.fixture(scope="session")

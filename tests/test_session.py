@@ -1,4 +1,6 @@
 import time
+from contextlib import ExitStack
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -6,7 +8,7 @@ import pytest
 
 from holdshort.errors import HoldshortError, TooManyRowsError
 from holdshort.session import concurrently, defaults
-from holdshort.sources.scratch import checkpoint, materialize, shared_folder
+from holdshort.sources.scratch import checkpoint, materialize, shared_folder, workspace
 from holdshort.sources.small import fetch_summary
 
 
@@ -17,6 +19,23 @@ def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
 
 
+def test_a_default_outlasts_the_block_that_set_it_while_another_relies_on_it(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later:
+        with defaults(spark, {name: "3"}):
+            later.enter_context(defaults(spark, {name: "4"}))
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark, "test") as work:
+        steps = work.store(spark.range(3))
+        result = materialize(steps, "result")
+    assert not any(Path(urlparse(file).path).exists() for file in steps.inputFiles())
+    assert result.count() == 3
+
+
 def test_concurrent_results_keep_their_order(spark):
     assert concurrently(spark, [spark.range(size).count for size in range(20)]) == list(range(20))
 
