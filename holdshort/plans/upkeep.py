@@ -6,18 +6,21 @@ the files it replaces stay for readers that are still at work.
 
 import logging
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from itertools import chain
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.operators.file_reports import RETENTION, TARGET_FILE_BYTES
 from holdshort.session import cores
-from holdshort.sources.table import Segment, Table, Version
+from holdshort.sources.small import fetch_summary
+from holdshort.sources.table import WRITE_COLUMN, Segment, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +30,8 @@ CLUSTER_BY = ("route",)
 # the work that a failure undoes.
 BYTES_PER_WAVE = 1024**4
 
-# A sorting task gets a core's share of the rows, within these bounds.
-MIN_SORT_ROWS, MAX_SORT_ROWS = 250_000, 10_000_000
+# Copies compress to almost nothing, so bytes alone would let one task sort any number of rows.
+MAX_SORT_ROWS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -44,21 +47,39 @@ class _Rewrite(NamedTuple):
 
     segments: Sequence[Segment]
     order: tuple[str, ...]
+    rows_to_sort: int = 0
 
-    def fits_one_task(self, target_bytes: int) -> bool:
-        """Whether the rows make one file and, if they are sorted, are few enough for one sort.
+    def files(self, target_bytes: int) -> int:
+        """How many files the rows need. The number of cores has no say in it."""
+        by_rows = math.ceil(self.rows_to_sort / MAX_SORT_ROWS)
+        return max(math.ceil(_size(self.segments) / target_bytes), by_rows)
 
-        Copies compress to almost nothing, so bytes do not tell the latter. Having taken several
-        tasks to write does.
-        """
-        were_spread = any(segment.file_count > 1 for segment in self.segments)
-        return _size(self.segments) <= target_bytes and not (self.order and were_spread)
+    def would_shrink(self, target_bytes: int) -> bool:
+        """Whether it leaves fewer files. Ranges need not end where a large partition does."""
+        needed = self.files(target_bytes)
+        return _file_count(self.segments) > (needed + 1 if needed > 1 else 1)
+
+
+def _file_count(segments: Sequence[Segment]) -> int:
+    return sum(segment.file_count for segment in segments)
 
 
 def _size(segments: Sequence[Segment]) -> int:
     return sum(segment.size_bytes for segment in segments)
 
 
+def _with_row_counts(table: Table, version: Version, work: Sequence[_Rewrite]) -> list[_Rewrite]:
+    """Count the rows to sort, unless they lie in one file and so have fitted a task before."""
+    doubtful = [it.segments for it in work if it.order and _file_count(it.segments) > 1]
+    counts = Counter()
+    if doubtful:
+        placed = table.read(version.only(chain(*doubtful)), positions=True)
+        folder = F.regexp_extract("file_name", f".*(data/{WRITE_COLUMN}=.*)/", 1)
+        found = fetch_summary(placed.groupBy(folder).count(), "folders").to_pydict()
+        counts.update({unquote(name): rows for name, rows in zip(*found.values())})
+    return [it._replace(rows_to_sort=sum(counts[own.folder] for own in it.segments)) for it in work]
+
+
 def _one_file_each(table: Table, part: Version, target_bytes: int) -> DataFrame:
     """Bring the rows of each partition, none larger than one file, together in one task."""
     usable_cores = min(cores(table.spark), len(part.partitions()))
@@ -66,20 +87,13 @@ def _one_file_each(table: Table, part: Version, target_bytes: int) -> DataFrame:
     return table.read(part).repartition(tasks, *part.partition_by)
 
 
-def _file_sized_ranges(
-    table: Table, part: Version, order: Sequence[str], target_bytes: int
-) -> DataFrame:
+def _file_sized_ranges(table: Table, part: Version, order: Sequence[str], tasks: int) -> DataFrame:
     """Cut large partitions into ranges of ``order`` that fill at most about one file each.
 
     A hash of the row's present place breaks ties, so a hot value spreads over adjacent files.
     """
     place = F.xxhash64("file_name", "file_position").alias("place_hash")
     rows = table.read(part, positions=True).select(*part.schema.names, place)
-    tasks = math.ceil(_size(part.segments) / target_bytes)
-    if order:
-        count = rows.count()
-        rows_per_sort = min(max(count / cores(table.spark), MIN_SORT_ROWS), MAX_SORT_ROWS)
-        tasks = max(tasks, math.ceil(count / rows_per_sort))
     ranged = rows.repartitionByRange(tasks, *part.partition_by, *order, "place_hash")
     return ranged.drop("place_hash")
 
@@ -96,12 +110,14 @@ def _carry_out(table: Table, version: Version, work: Sequence[_Rewrite], target_
     for wave in _waves(work):
         alike = defaultdict(list)
         for rewrite in wave:
-            alike[rewrite.order, rewrite.fits_one_task(target_bytes)].extend(rewrite.segments)
-        for (order, fits_one_task), segments in alike.items():
-            if fits_one_task:
+            alike[rewrite.order, rewrite.files(target_bytes) <= 1].append(rewrite)
+        for (order, fit_one_file), rewrites in alike.items():
+            segments = [segment for rewrite in rewrites for segment in rewrite.segments]
+            if fit_one_file:
                 rows = _one_file_each(table, version.only(segments), target_bytes)
             else:
-                rows = _file_sized_ranges(table, version.only(segments), order, target_bytes)
+                files = sum(rewrite.files(target_bytes) for rewrite in rewrites)
+                rows = _file_sized_ranges(table, version.only(segments), order, files)
             if order:
                 rows = rows.sortWithinPartitions(*version.partition_by, *order)
             version = version.changed(add=table.stage(rows, version, order), drop=segments)
@@ -122,21 +138,11 @@ def cluster(
         for segments in base.partitions().values()
         if len(segments) > 1 or segments[0].clustered_by != order
     ]
-    _carry_out(table, base, work, target_bytes)
+    _carry_out(table, base, _with_row_counts(table, base, work), target_bytes)
     log.info("%s: %d partitions clustered by %s", table.path, len(work), ", ".join(order))
     return len(work)
 
 
-def _would_shrink(segments: Sequence[Segment], target_bytes: int) -> bool:
-    """Whether rewriting these segments of one partition would leave fewer files."""
-    if len(segments) == 1 and segments[0].clustered_by:
-        return False
-    # A large partition may get one file extra, as its ranges do not end where it does.
-    full_files = math.ceil(_size(segments) / target_bytes)
-    files_after = 1 if full_files <= 1 else full_files + 1
-    return sum(segment.file_count for segment in segments) > files_after
-
-
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Merge small files within each partition, and return the number of partitions rewritten.
 
@@ -146,8 +152,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     base, work = table.version(), []
     for segments in base.partitions().values():
         small = [part for part in segments if 2 * part.size_bytes < part.file_count * target_bytes]
-        if _would_shrink(small, target_bytes):
-            work.append(_Rewrite(small, max((part.clustered_by for part in small), key=len)))
+        order = max((part.clustered_by for part in small), key=len, default=())
+        if (rewrite := _Rewrite(small, order)).would_shrink(target_bytes):
+            work.append(rewrite)
+    work = [it for it in _with_row_counts(table, base, work) if it.would_shrink(target_bytes)]
     _carry_out(table, base, work, target_bytes)
     log.info("%s: %d partitions compacted", table.path, len(work))
     return len(work)

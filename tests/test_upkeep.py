@@ -57,6 +57,33 @@ def test_a_hot_route_is_spread_over_files(loaded):
     assert hot.select("file_name").distinct().count() > 1
 
 
+def test_a_day_that_fits_the_target_ends_as_one_sorted_file(spark, table):
+    ids = spark.range(0, 1_200_000, 1, 8)
+    day = ids.selectExpr("'2024-01-01' AS flightdate", "hex(id % 97) AS route")
+    table.append(day, partition_by=["flightdate"])
+    upkeep.maintain(spark, table.path)
+    assert upkeep.file_counts(table)[0] == 1
+    assert_clustered(table.read(positions=True))
+
+
+def test_too_many_rows_for_one_sort_are_spread_however_few_their_bytes(spark, table, monkeypatch):
+    copies = spark.range(0, 9_000, 1, 8).selectExpr("'a day: 1' AS flightdate", "'HOT' AS route")
+    table.append(copies, partition_by=["flightdate"])
+    monkeypatch.setattr(upkeep, "MAX_SORT_ROWS", 3_000)
+    upkeep.maintain(spark, table.path)
+    assert upkeep.file_counts(table)[0] == 3
+    monkeypatch.undo()
+    assert upkeep.compact(table) == upkeep.file_counts(table)[0] == 1
+
+
+def test_a_fresh_process_reports_the_same_expired_folders_and_deletes_none(loaded, monkeypatch):
+    replaced = [segment.folder for segment in loaded.version().segments]
+    upkeep.compact(loaded)
+    monkeypatch.setattr("holdshort.sources.table._own_folders", {})
+    assert upkeep.vacuum(loaded, now=tomorrow()) == upkeep.VacuumReport([], replaced)
+    assert all(Path(loaded.path, folder).exists() for folder in replaced)
+
+
 def test_every_wave_of_a_rewrite_leaves_the_table_whole(loaded, monkeypatch):
     monkeypatch.setattr(upkeep, "BYTES_PER_WAVE", 1)
     upkeep.cluster(loaded)
