@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from holdshort.session import cores
 from holdshort.sources.small import fetch_summary
 
 SEED = 42
@@ -27,6 +28,7 @@ TEST_SHARE = 0.2
 
 BITS_PER_PASS = 12
 MAX_LISTED_DRAWS = 65_536
+COPIES_PER_SLICE = 65_536
 
 # From the number of rows in each stratum to the sizes of that stratum's parts.
 PartSizes = Callable[[Mapping[Hashable, int]], Mapping[Hashable, Sequence[int]]]
@@ -211,3 +213,20 @@ def balanced_weights(rows: DataFrame, label: str, by: Sequence[str] = ()) -> Dat
         .agg(F.count("*").alias("row_count"))
         .withColumn("weight", F.sum(size).over(classes) / (F.count("*").over(classes) * size))
     )
+
+
+def with_row_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Add a ``key`` that tells rows apart and depends only on the table's content.
+
+    It hashes a row's values and its number among its copies. Copies are counted and then made
+    anew, a large group in slices that are dealt to all tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    is_large = F.col("copies") > COPIES_PER_SLICE
+    starts = F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_SLICE)))
+    large = counted.where(is_large).withColumn("first", starts)
+    small = counted.where(~is_large).withColumn("first", F.lit(1))
+    slices = large.repartition(cores(rows.sparkSession)).union(small)
+    last = F.least("copies", F.col("first") + COPIES_PER_SLICE - 1)
+    numbered = slices.withColumn("copy", F.explode(F.sequence("first", last)))
+    return numbered.select(*rows.columns, F.xxhash64(*rows.columns, "copy").alias(key))

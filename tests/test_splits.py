@@ -89,3 +89,12 @@ def test_a_table_smaller_than_the_sample_is_taken_whole(spark, odd_dir):
         FROM (SELECT record_id, {sql.FEATURE_COLUMNS} FROM clean)
     """
     assert_matches_sql(features.sample_feature_rows(spark, odd_dir), whole, odd_dir)
+
+
+def test_row_keys_tell_copies_apart_whatever_the_layout(rows, monkeypatch):
+    values = rows.selectExpr("if(label = 1, NULL, id % 3000) AS value")
+    keyed = rows_of(splits.with_row_keys(values, "key"))
+    assert [value for value, _ in keyed] == values_of(values, "value")
+    assert len({key for _, key in keyed}) == len(keyed)
+    monkeypatch.setattr(splits, "COPIES_PER_SLICE", 7)
+    assert rows_of(splits.with_row_keys(values.repartition(3), "key")) == keyed
