@@ -21,11 +21,11 @@ from holdshort.plans.gold import DelayMart, build_gold
 from holdshort.plans.training import CLASSIFIER, REGRESSOR
 from holdshort.session import build_session
 from holdshort.sources import csv
-from holdshort.sources.csv_types import infer_schema
+from holdshort.sources.csv_types import declared_or_text
 from holdshort.sources.table import Table
-from holdshort.streaming.jobs import ingest_lines
+from holdshort.streaming.jobs import ingest_files, maintain_lakehouse
 from holdshort.streaming.sinks import TableSink
-from holdshort.streaming.sources import watch_lines
+from holdshort.streaming.sources import watch_files
 
 log = logging.getLogger("holdshort")
 
@@ -40,13 +40,13 @@ def _show(rows: DataFrame) -> None:
 def _read_export(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "parquet":
         return spark.read.parquet(args.source)
-    lines = csv.read_lines(spark, args.source)
-    return csv.loadable(csv.parse_lines(lines, infer_schema(lines)))
+    export = csv.Export.at(spark, args.source)
+    return csv.loadable(csv.parse_fields(export.split(), declared_or_text(export)))
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Take an export through bronze, silver, upkeep and gold, and train both models."""
-    lakehouse.run_all(
+    """Take an export through all layers, train both models, and print the expired folders."""
+    report = lakehouse.run_all(
         spark,
         args.source,
         args.storage.root,
@@ -55,6 +55,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         threshold_minutes=args.threshold,
         load=args.load,
     )
+    for folder in report.expired:
+        print(folder)
 
 
 def _summary(spark: SparkSession, args: Namespace) -> None:
@@ -71,7 +73,14 @@ def _bronze(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV files that arrive in a folder into bronze, each exactly once."""
     bronze = TableSink(Table(spark, args.storage.bronze), interval=args.interval)
-    ingest_lines(watch_lines(spark, args.source), bronze).awaitTermination()
+    rejects = Table(spark, args.storage.quarantine)
+    ingest_files(watch_files(spark, args.source), bronze, rejects).awaitTermination()
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Take the CSV files that arrive in a folder through bronze, silver and gold, each once."""
+    files = watch_files(spark, args.source)
+    maintain_lakehouse(files, args.storage, args.threshold, args.interval).awaitTermination()
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -88,13 +97,9 @@ def _explain(spark: SparkSession, args: Namespace) -> None:
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Cluster and compact silver, and print its and the marts' folders that have expired."""
-    path, retention = args.storage.silver, timedelta(hours=args.retention_hours)
-    reports = {path: upkeep.maintain(spark, path, cluster_by=args.cluster_by, retention=retention)}
-    marts = (Table(spark, mart.path) for mart in args.storage.marts().values())
-    reports |= {mart.path: upkeep.vacuum(mart, retention) for mart in marts if mart.exists()}
-    for path, report in reports.items():
-        for folder in report.left_to_remove:
-            print(f"{path}/{folder}")
+    retention = timedelta(hours=args.retention_hours)
+    for folder in lakehouse.keep_up(spark, args.storage, args.cluster_by, retention):
+        print(folder)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +169,7 @@ COMMANDS = {
     "summary": (_summary, "source --format --days-per-batch"),
     "bronze": (_bronze, "source storage --format --days-per-batch --load --strict"),
     "watch": (_watch, "source storage --interval"),
+    "follow": (_follow, "source storage --interval --threshold"),
     "silver": (_silver, "storage --all --key --partition-by"),
     "explain": (_explain, "storage"),
     "maintain": (_maintain, "storage --cluster-by --retention-hours"),

@@ -17,6 +17,10 @@ class ConcurrentWriteError(HoldshortError):
     """Another writer changed the table first. Nothing was published; run the job again."""
 
 
+class ChangedLoadError(HoldshortError):
+    """A load was resumed with other rows than it had stored under its name. Nothing was written."""
+
+
 class StrictLoadError(HoldshortError):
     """A strict load met values that it cannot read. Nothing was written."""
 

@@ -36,6 +36,24 @@ def mean_delays(silver: DataFrame, group_by: Sequence[str], *more: Column) -> Da
     )
 
 
+def running_delays(
+    silver: DataFrame, group_by: Sequence[str], so_far: DataFrame | None
+) -> DataFrame:
+    """`mean_delays` of these rows and those in an earlier result, with their count and sums."""
+    terms = silver.select(
+        *group_by,
+        F.lit(1).alias("flight_count"),
+        F.col("arrdelayminutes").alias("arr_delay_sum"),
+        F.col("depdelayminutes").alias("dep_delay_sum"),
+    )
+    terms = terms if so_far is None else terms.union(so_far.select(*terms.columns))
+    return terms.groupBy(*group_by).agg(
+        (F.sum("arr_delay_sum") / F.sum("flight_count")).alias("avg_arr_delay"),
+        (F.sum("dep_delay_sum") / F.sum("flight_count")).alias("avg_dep_delay"),
+        *(F.sum(name).alias(name) for name in terms.columns[len(group_by) :]),
+    )
+
+
 def feature_rows(
     silver: DataFrame, threshold_minutes: float = DELAY_THRESHOLD_MINUTES, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The matching behind the insert-only merge, and reports on what its key costs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,53 +42,62 @@ def _one_row_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -
     return grouped.select("key.*", *grouped.columns[2:])
 
 
-def _within_reach(
-    source: DataFrame, stored: DataFrame, key: Sequence[str], prune_by: Sequence[str]
-) -> tuple[DataFrame, bool]:
-    """Narrow the stored rows, before any shuffle, without losing one whose key the source has.
-
-    Only the source's values of the columns in ``prune_by`` are read. If the source is small, as
-    a day's delivery is next to the table, the rows whose key has none of its hashes go as well.
-    The second result says whether it was.
-    """
-    counts = source.groupBy(*prune_by).count().limit(MAX_PRUNING_VALUES + 1).toArrow()
-    if counts.num_rows > MAX_PRUNING_VALUES:
-        return stored, False
-    for name in prune_by:
-        stored = stored.where(F.col(name).isin(counts[name].unique().to_pylist()))
-    if sum(counts["count"].to_pylist()) > MAX_BROADCAST_KEYS:
-        return stored, False
-    hashes = F.broadcast(source.select(F.xxhash64(*key).alias("key_hash")))
-    return stored.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi"), True
-
-
-def unmatched(
-    source: DataFrame,
-    stored: DataFrame,
-    key: Sequence[str] = MERGE_KEY,
-    partition_by: Sequence[str] = (),
+@dataclass(frozen=True)
+class Reach:
+    """Which stored rows a source can match: its values of some key columns, and its size."""
+
+    source: DataFrame
+    key: Sequence[str]
+    values: Mapping[str, list]
+    is_small: bool
+
+    @classmethod
+    def of(cls, source: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> "Reach":
+        """Count the source's rows by the partition columns that are part of the key."""
+        if not key:
+            raise ValueError("a merge needs at least one key column")
+        prune_by = [name for name in partition_by if name in key]
+        counts = source.groupBy(*prune_by).count().limit(MAX_PRUNING_VALUES + 1).toArrow()
+        if counts.num_rows > MAX_PRUNING_VALUES:
+            return cls(source, key, {}, is_small=False)
+        values = {name: counts[name].unique().to_pylist() for name in prune_by}
+        return cls(source, key, values, sum(counts["count"].to_pylist()) <= MAX_BROADCAST_KEYS)
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Thin out stored rows, before any shuffle, without losing one whose key the source has.
+
+        Only the source's partitions are read. If the source is small, as a day's delivery is
+        next to the table, the rows whose key has none of its hashes go as well.
+        """
+        for name, values in self.values.items():
+            stored = stored.where(F.col(name).isin(values))
+        if not self.is_small:
+            return stored
+        key_hash = F.xxhash64(*self.key)
+        hashes = F.broadcast(self.source.select(key_hash.alias("key_hash")))
+        return stored.join(hashes, key_hash == F.col("key_hash"), "left_semi")
+
+    def unmatched(self, stored: DataFrame) -> DataFrame:
+        """The source rows whose key no stored row has. A key with a null never matches.
+
+        A small source can match no more keys than it has rows, so those are broadcast and neither
+        side is shuffled. A large one is joined by sorting, and adaptive execution splits hot keys.
+        """
+        known = _one_row_per_key(self.narrow(stored), self.key)
+        known = known.hint("broadcast" if self.is_small else "merge")
+        return self.source.join(known, list(self.key), "left_anti").select(*self.source.columns)
+
+
+def first_delivered(
+    feed: DataFrame, key: Sequence[str] = MERGE_KEY, delivery: str = "delivered_on"
 ) -> DataFrame:
-    """The source rows whose key no stored row has. A key with a null never matches.
-
-    A small source can match no more keys than it has rows, so those are broadcast and neither
-    side is shuffled. A large one is joined by sorting, and adaptive execution splits hot keys.
-    """
-    if not key:
-        raise ValueError("a merge needs at least one key column")
-    prune_by = [name for name in partition_by if name in key]
-    stored, is_small = _within_reach(source, stored, key, prune_by)
-    known = _one_row_per_key(stored, key).hint("broadcast" if is_small else "merge")
-    return source.join(known, list(key), "left_anti").select(*source.columns)
-
-
-def first_delivered(feed: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
     """Per key, the rows of the earliest delivery that has it; and all rows with a null in theirs.
 
     Merging these at once gives the same table as merging the deliveries one after another.
     """
-    firsts = _one_row_per_key(feed, key, F.min("delivered_on").alias("first_delivered_on"))
+    firsts = _one_row_per_key(feed, key, F.min(delivery).alias("first_delivery"))
     same_key = [F.col(f"feed.{name}") == F.col(f"firsts.{name}") for name in key]
-    came_later = F.col("delivered_on") > F.col("first_delivered_on")
+    came_later = F.col(delivery) > F.col("first_delivery")
     return feed.alias("feed").join(firsts.alias("firsts"), [*same_key, came_later], "left_anti")
 
 
@@ -131,7 +141,7 @@ def skipped_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
     No row is paired with another. Each level of likeness is a lookup of counted, distinct
     signatures, however hot a flight number is, and the kinds are the levels' differences.
     """
-    stored, _ = _within_reach(feed, stored, MERGE_KEY, ["flightdate"])
+    stored = Reach.of(feed, MERGE_KEY, ["flightdate"]).narrow(stored)
     delivered = _signatures(feed.dropna(subset=list(MERGE_KEY)), "delivered_on")
     counted = delivered.groupBy("hash", "signature", "delivered_on").count()
     known = _signatures(stored).select("hash", "signature").distinct()

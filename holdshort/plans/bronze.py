@@ -5,7 +5,8 @@ the number of the batch within the load that brought the row.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -17,9 +18,9 @@ from holdshort.functions.flights import flight_day
 from holdshort.operators.batches import DAYS_PER_BATCH, day_batches, delivery_batches
 from holdshort.operators.cleaning import require_readable
 from holdshort.sources import csv
-from holdshort.sources.csv_types import infer_schema
+from holdshort.sources.csv_types import declared_or_text, infer_schema
 from holdshort.sources.schemas import FLIGHT_SCHEMA
-from holdshort.sources.scratch import materialize
+from holdshort.sources.scratch import workspace
 from holdshort.sources.small import fetch_summary
 from holdshort.sources.table import Step, Table
 
@@ -53,17 +54,21 @@ def _rows_of_batches(flights: DataFrame, batches: Sequence[Row]) -> DataFrame:
     return _dated(in_range).withColumn("batch_id", F.coalesce(*matches))
 
 
-def _write_batches(
-    rows: DataFrame, bronze: Table, batch_ids: Iterable[int], load: str | None = None
-) -> None:
+def _write_batches(rows: DataFrame, bronze: Table, steps: Mapping[int, Step | None]) -> None:
     """Write several batches in one pass, then publish each as a table version of its own."""
     version = bronze.base_for(rows, PARTITION_BY)
     written = version.only(bronze.stage(rows, version)).partitions()
-    for batch_id in batch_ids:
-        own, step = written.get(f"batch_id={batch_id}", ()), Step(load, batch_id) if load else None
+    for batch_id, step in steps.items():
+        own = written.get(f"batch_id={batch_id}", ())
         version = bronze.publish(version.changed(add=own, step=step))
 
 
+def _batch_step(load: str | None, batches: Sequence[Row], batch_id: int) -> Step | None:
+    """The step of a named load, which lists the days and rows of all batches up to this one."""
+    sizes = [f"{it.row_count} rows of {it.first_day}/{it.last_day}" for it in batches]
+    return Step(load, batch_id, ", ".join(sizes[: batch_id + 1]) or "no rows") if load else None
+
+
 def load_in_batches(
     flights: DataFrame,
     bronze: Table,
@@ -75,9 +80,9 @@ def load_in_batches(
 ) -> LoadReport:
     """Add an export to bronze in batches of flight days; the first creates a missing table.
 
-    Give the load a name in ``load`` to make it restartable: run again under that name, with the
-    same export and batch size, it skips the batches it has finished. Without a name, a second
-    run appends the export again.
+    Give the load a name in ``load`` to make it restartable: run again under that name, it skips
+    the batches it has finished, or fails if those would now have other days or sizes. Without a
+    name, a second run appends the export again.
 
     One pass over the export writes ``batches_per_pass`` batches. More of them means fewer
     passes, and more work to repeat after a failure. ``strict`` refuses an export with an
@@ -87,12 +92,14 @@ def load_in_batches(
     if strict:
         require_readable(flights)
     plan = day_batches(flights, days_per_batch).collect()
+    batches = sorted(batch for batch in plan if batch.batch_id is not None)
     finished = base.progress.get(load, -1)
-    pending = sorted(batch for batch in plan if batch.batch_id is not None)[finished + 1 :]
+    is_resumed = base.includes(_batch_step(load, batches, finished))
+    pending = batches[finished + 1 :] if is_resumed else batches
     for start in range(0, len(pending), batches_per_pass):
         together = pending[start : start + batches_per_pass]
-        batch_ids = [batch.batch_id for batch in together]
-        _write_batches(_rows_of_batches(flights, together), bronze, batch_ids, load)
+        steps = {it.batch_id: _batch_step(load, batches, it.batch_id) for it in together}
+        _write_batches(_rows_of_batches(flights, together), bronze, steps)
     if not bronze.exists():
         bronze.publish(base)
 
@@ -129,7 +136,7 @@ def append_deliveries(feed: DataFrame, bronze: Table, *, new_days_only: bool = F
     plan = fetch_summary(delivery_batches(feed, loaded_days), "days in the deliveries")
     taken = bronze.spark.createDataFrame(plan).where(F.col("outcome") == "loaded")
     rows = _dated(feed).join(taken, ["delivered_on", "date"]).select(*base.schema.names)
-    _write_batches(rows, bronze, sorted(plan["batch_id"].unique().to_pylist()))
+    _write_batches(rows, bronze, dict.fromkeys(sorted(plan["batch_id"].unique().to_pylist())))
 
     outcomes = plan.to_pandas().groupby("outcome")["row_count"].sum().to_dict()
     report = LoadReport(outcomes.pop("loaded", 0), outcomes)
@@ -143,20 +150,48 @@ def _count_rejects(parsed: DataFrame, counts: Observation) -> DataFrame:
     return parsed.observe(counts, *rejects)
 
 
+def _known_types(bronze: Table) -> StructType:
+    return bronze.version().schema if bronze.exists() else FLIGHT_SCHEMA
+
+
+@contextmanager
+def _parsed_once(export: csv.Export, schema: StructType) -> Iterator[tuple[DataFrame, dict]]:
+    """An export's parsed lines, kept as Parquet during a block, and the rejects by reason."""
+    rejects = Observation()
+    parsed = _count_rejects(csv.parse_fields(export.split(), schema), rejects)
+    rejected_text = F.when(F.col(csv.REASON).isNotNull(), F.col("line"))
+    with workspace(export.spark, "csv") as work:
+        yield work.store(parsed.withColumn("line", rejected_text)), rejects.get
+
+
 def append_csv(
-    lines: DataFrame, bronze: Table, schema: StructType = FLIGHT_SCHEMA, step: Step | None = None
+    export: csv.Export,
+    bronze: Table,
+    rejects: Table | None = None,
+    step: Step | None = None,
+    file_column: str | None = None,
 ) -> LoadReport:
-    """Parse CSV lines and `append` the loadable ones, counting the others in the same pass.
+    """`append` an export's loadable lines, and count the others or also keep them in ``rejects``.
 
-    Fields are taken in the schema's order. `ingest_csv` goes by the header instead.
+    Columns go by each file's header. Those that neither flights nor bronze declare stay text, as
+    files yet to come could refute any other type. ``file_column`` gets each row's file name.
     """
     if bronze.has_taken(step):
         return LoadReport()
-    rejects = Observation()
-    parsed = _count_rejects(csv.parse_lines(lines, schema), rejects)
-    report = append(csv.loadable(parsed), bronze, step=step)
-    log.info("%s: lines rejected: %s", bronze.path, rejects.get)
-    return replace(report, left_out=rejects.get)
+    schema = declared_or_text(export, _known_types(bronze))
+    if rejects is None:
+        counted = Observation()
+        parsed = _count_rejects(csv.parse_fields(export.split(), schema), counted)
+        report, left_out = append(csv.loadable(parsed, file_column), bronze, step), counted.get
+    else:
+        with _parsed_once(export, schema) as (parsed, left_out):
+            flights = csv.loadable(parsed, file_column)
+            bronze.base_for(_as_one_batch(flights))
+            # Bronze goes last, so that its step vouches for both tables.
+            quarantine(parsed, rejects, step)
+            report = append(flights, bronze, step)
+    log.info("%s: lines rejected: %s", bronze.path, left_out)
+    return replace(report, left_out=left_out)
 
 
 def quarantine(parsed: DataFrame, rejects: Table, step: Step | None = None) -> None:
@@ -188,23 +223,21 @@ def ingest_csv(
     strict: bool = False,
     quarantine_path: str | None = None,
 ) -> LoadReport:
-    """Load a CSV export, with all the columns that its header names, by `load_in_batches`.
+    """Load a CSV export, with all the columns that its headers name, by `load_in_batches`.
 
     The flight columns and those that bronze has already keep their types; any others are
     inferred. Batching reads the export more than once, so the text is parsed once into Parquet
     first. ``strict`` also refuses an export with a malformed line.
     """
-    bronze = Table(spark, bronze_path)
-    lines, rejects = csv.read_lines(spark, source_path), Observation()
-    declared = bronze.version().schema if bronze.exists() else FLIGHT_SCHEMA
-    parsed = csv.parse_lines(lines, infer_schema(lines, declared))
-    rejected_text = F.when(F.col(csv.REASON).isNotNull(), F.col("line"))
-    parsed = materialize(_count_rejects(parsed, rejects).withColumn("line", rejected_text), "csv")
-    if strict and any(count for why, count in rejects.get.items() if why != "missing_date"):
-        raise StrictLoadError(f"{source_path} has lines that cannot be read: {rejects.get}")
-
-    report = load_in_batches(csv.loadable(parsed), bronze, days_per_batch, load=load, strict=strict)
-    if quarantine_path:
-        quarantine(parsed, Table(spark, quarantine_path), Step(load) if load else None)
-    log.info("%s: lines rejected: %s", bronze.path, rejects.get)
-    return replace(report, left_out=rejects.get)
+    export, bronze = csv.Export.at(spark, source_path), Table(spark, bronze_path)
+    with _parsed_once(export, infer_schema(export, _known_types(bronze))) as (parsed, left_out):
+        if strict and any(count for why, count in left_out.items() if why != "missing_date"):
+            raise StrictLoadError(f"{source_path} has lines that cannot be read: {left_out}")
+        step = Step(load, extent=f"the rejects {left_out}") if load else None
+        has_new_rejects = quarantine_path and not Table(spark, quarantine_path).has_taken(step)
+        flights = csv.loadable(parsed)
+        report = load_in_batches(flights, bronze, days_per_batch, load=load, strict=strict)
+        if has_new_rejects:
+            quarantine(parsed, Table(spark, quarantine_path), step)
+    log.info("%s: lines rejected: %s", bronze.path, left_out)
+    return replace(report, left_out=left_out)

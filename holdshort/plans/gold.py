@@ -1,4 +1,4 @@
-"""Gold: marts of mean delays and the labelled feature table, each rebuilt from all of silver."""
+"""Gold: marts of mean delays and the labelled feature table, rebuilt or caught up with silver."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES
-from holdshort.operators.marts import feature_rows, mean_delays
+from holdshort.operators.marts import feature_rows, mean_delays, running_delays
 from holdshort.session import concurrently
-from holdshort.sources.table import Table
+from holdshort.sources.table import News, Table
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,11 @@ class DelayMart:
         """The mart's content."""
         return mean_delays(silver, self.group_by)
 
+    def take(self, silver: DataFrame, news: News, table: Table) -> None:
+        """Add new silver rows to each group's stored count and sums."""
+        so_far = table.read() if news.increment else None
+        table.overwrite(running_delays(silver, self.group_by, so_far), news.step)
+
 
 @dataclass(frozen=True)
 class FeatureMart:
@@ -35,6 +40,11 @@ class FeatureMart:
         """The mart's content."""
         return feature_rows(silver, self.threshold_minutes)
 
+    def take(self, silver: DataFrame, news: News, table: Table) -> None:
+        """Add the features of new silver rows."""
+        write = table.append if news.increment else table.overwrite
+        write(self.rows(silver), step=news.step)
+
 
 Mart = DelayMart | FeatureMart
 
@@ -53,3 +63,18 @@ def build_gold(spark: SparkSession, silver_path: str, marts: Sequence[Mart]) ->
     """
     silver = Table(spark, silver_path).read()
     return concurrently(spark, [partial(write_mart, silver, mart) for mart in marts])
+
+
+def update_gold(spark: SparkSession, silver_path: str, marts: Sequence[Mart]) -> None:
+    """Bring the marts up to date from only what silver has gained since each was last updated.
+
+    A mart is rebuilt instead if it is new, if `build_gold` has replaced it, or if upkeep has
+    rewritten silver's files. Delay marts also keep each group's ``flight_count`` and sums.
+    """
+
+    def update(mart: Mart) -> None:
+        silver, table = Table(spark, silver_path), Table(spark, mart.path)
+        news = silver.news_for(table)
+        mart.take(silver.read(news.version), news, table)
+
+    concurrently(spark, [partial(update, mart) for mart in marts])

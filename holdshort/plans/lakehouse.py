@@ -1,22 +1,25 @@
 """The whole run, from an export to trained models. Stages meet only in stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES
 from holdshort.models.examples import complete
 from holdshort.operators.batches import DAYS_PER_BATCH
-from holdshort.operators.marts import BY_AIRLINE, BY_ROUTE, FEATURE_MART_COLUMNS
+from holdshort.operators.file_reports import RETENTION
+from holdshort.operators.marts import BY_AIRLINE, BY_ROUTE
+from holdshort.operators.splits import with_row_keys
 from holdshort.plans.bronze import LoadReport, ingest_csv, ingest_parquet
 from holdshort.plans.gold import DelayMart, FeatureMart, Mart, build_gold
 from holdshort.plans.silver import update_silver
 from holdshort.plans.training import CLASSIFIER, REGRESSOR, Training, train
-from holdshort.plans.upkeep import maintain
-from holdshort.session import concurrently
+from holdshort.plans.upkeep import CLUSTER_BY, maintain, vacuum
+from holdshort.session import concurrently, spread
+from holdshort.sources.scratch import materialize
 from holdshort.sources.table import Table
 
 SOURCE_FORMATS = ("csv", "parquet")
@@ -63,6 +66,15 @@ class Storage:
         }
 
 
+@dataclass(frozen=True)
+class RunReport:
+    """What a whole run loaded and trained, and the expired folders that it left to be removed."""
+
+    loaded: LoadReport
+    expired: Sequence[str]
+    trained: Mapping[str, Training]
+
+
 def ingest(
     spark: SparkSession, source_path: str, storage: Storage, source_format: str, **options
 ) -> LoadReport:
@@ -75,6 +87,19 @@ def ingest(
     return ingest_csv(spark, source_path, storage.bronze, quarantine_path=rejects, **options)
 
 
+def keep_up(
+    spark: SparkSession,
+    storage: Storage,
+    cluster_by: Sequence[str] = CLUSTER_BY,
+    retention: timedelta = RETENTION,
+) -> list[str]:
+    """Maintain silver and vacuum the marts. Returns the expired folders that earlier runs wrote."""
+    silver, marts = storage.silver, (Table(spark, it.path) for it in storage.marts().values())
+    reports = {silver: maintain(spark, silver, cluster_by=cluster_by, retention=retention)}
+    reports |= {mart.path: vacuum(mart, retention) for mart in marts if mart.exists()}
+    return [f"{path}/{name}" for path, report in reports.items() for name in report.left_to_remove]
+
+
 def refresh_gold(
     spark: SparkSession, storage: Storage, threshold_minutes: float = DELAY_THRESHOLD_MINUTES
 ) -> dict[str, Table]:
@@ -97,12 +122,11 @@ def table_sizes(spark: SparkSession, storage: Storage) -> dict[str, int]:
 def stored_examples(spark: SparkSession, storage: Storage) -> DataFrame:
     """The feature mart's complete rows, told apart by column `ROW_KEY`.
 
-    The mart has no id. A hash of a row's values and its position in its file serves as one: it
-    needs no shuffle, separates copies, and is the same whenever the row is read again.
+    The mart has no id, and the key does not depend on its files, so a seed repeats a split for as
+    long as the mart holds the same rows.
     """
-    mart = Table(spark, storage.gold(FEATURE_MART)).read(positions=True)
-    keyed = complete(mart).withColumn(ROW_KEY, F.xxhash64(*FEATURE_MART_COLUMNS, "file_position"))
-    return keyed.drop("file_name", "file_position")
+    mart = Table(spark, storage.gold(FEATURE_MART)).read()
+    return materialize(spread(with_row_keys(complete(mart), ROW_KEY)), "examples")
 
 
 def train_models(spark: SparkSession, storage: Storage, **options) -> Mapping[str, Training]:
@@ -121,15 +145,15 @@ def run_all(
     days_per_batch: int = DAYS_PER_BATCH,
     threshold_minutes: float = DELAY_THRESHOLD_MINUTES,
     load: str | None = None,
-) -> Mapping[str, Training]:
+) -> RunReport:
     """Take an export through bronze, silver, upkeep and gold, then train both delay models.
 
     Silver is offered only what bronze has gained. Naming the ``load`` makes the run safe to
     repeat, as finished batches are then skipped; without a name, bronze gets the export again.
     """
-    storage = Storage(storage_path)
-    ingest(spark, source_path, storage, source_format, days_per_batch=days_per_batch, load=load)
+    storage, options = Storage(storage_path), {"days_per_batch": days_per_batch, "load": load}
+    loaded = ingest(spark, source_path, storage, source_format, **options)
     update_silver(spark, storage.bronze, storage.silver)
-    maintain(spark, storage.silver)
+    expired = keep_up(spark, storage)
     refresh_gold(spark, storage, threshold_minutes)
-    return train_models(spark, storage)
+    return RunReport(loaded, expired, train_models(spark, storage))

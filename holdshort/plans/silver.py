@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
-from holdshort.operators.batches import deliveries
 from holdshort.operators.cleaning import cleaning_counts, delivery_sizes, to_silver
-from holdshort.operators.merge import MERGE_KEY, unmatched
-from holdshort.sources.small import local_frame
-from holdshort.sources.table import Step, Table
+from holdshort.operators.merge import MERGE_KEY, Reach
+from holdshort.sources.scratch import cached
+from holdshort.sources.small import fetch_summary, local_frame
+from holdshort.sources.table import Step, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,22 @@ class MergeReport:
     unreadable_hours: int = 0
 
 
+def _partitions_in(reach: Reach, version: Version) -> Version:
+    """Rule out partitions from the manifest, for the types that Python spells as Spark does."""
+    for name, values in reach.values.items():
+        if isinstance(version.schema[name].dataType, (StringType, IntegralType, DateType)):
+            version = version.where(name, set(map(str, values)).__contains__)
+    return version
+
+
+def _insert(rows: DataFrame, silver: Table, base: Version, step: Step | None) -> int:
+    # Rebalancing gives a small day one file and spreads a large day over many tasks.
+    inserted = Observation()
+    rows = rows.hint("rebalance", *base.partition_by).observe(inserted, F.count("*").alias("rows"))
+    silver.publish(base.changed(add=silver.stage(rows, base), step=step))
+    return inserted.get["rows"]
+
+
 def insert_unmatched(
     rows: DataFrame,
     silver: Table,
@@ -45,13 +62,12 @@ def insert_unmatched(
     base = silver.base_for(rows, partition_by)
     if base.includes(step):
         return 0
-    if base.segments:
-        rows = unmatched(rows, silver.read(base), key, base.partition_by)
-    # Rebalancing gives a small day one file and spreads a large day over many tasks.
-    inserted = Observation()
-    rows = rows.hint("rebalance", *base.partition_by).observe(inserted, F.count("*").alias("rows"))
-    silver.publish(base.changed(add=silver.stage(rows, base), step=step))
-    return inserted.get["rows"]
+    if not base.segments:
+        return _insert(rows, silver, base, step)
+    with cached(rows):
+        reach = Reach.of(rows, key, base.partition_by)
+        stored = silver.read(_partitions_in(reach, base))
+        return _insert(reach.unmatched(stored), silver, base, step)
 
 
 def merge(
@@ -103,35 +119,29 @@ def update_silver(
     a second time. This relies on bronze being appended to and never rewritten.
     """
     bronze, silver = Table(spark, bronze_path), Table(spark, silver_path)
-    source = bronze.version()
-    step = Step(f"versions of {bronze.folder.url}", source.number)
-    seen = silver.version().progress.get(step.load) if silver.exists() else None
-    if seen is not None:
-        source = source.changed(drop=bronze.version(seen).segments)
-    return merge(bronze.read(source), silver, key=key, partition_by=partition_by, step=step)
+    news, _, step = bronze.news_for(silver)
+    return merge(bronze.read(news), silver, key=key, partition_by=partition_by, step=step)
 
 
 def merge_deliveries(feed: DataFrame, silver: Table, key: Sequence[str] = MERGE_KEY) -> DataFrame:
     """`merge` a feed one delivery at a time, oldest first, and report on each.
 
-    A delivery that an earlier call has merged inserts nothing.
+    A delivery that an earlier call has merged inserts nothing, and is refused if its size has
+    changed since.
     """
-    table_rows = silver.read().count() if silver.exists() else 0
-    outcomes = []
-    for day, flights in deliveries(feed):
-        report = merge(flights, silver, key=key, step=Step(f"delivery {day}"))
-        table_rows += report.inserted_rows
-        outcomes.append((day, report.inserted_rows, table_rows))
-    merged = local_frame(
-        silver.spark, outcomes, "delivered_on DATE, inserted_rows BIGINT, table_rows BIGINT"
-    )
-    return delivery_sizes(feed).join(merged, "delivered_on").select(
-        "delivered_on",
-        "delivered_rows",
-        "clean_rows",
-        "inserted_rows",
-        (F.col("clean_rows") - F.col("inserted_rows")).alias("skipped_rows"),
-        "table_rows",
+    table_rows, outcomes = silver.read().count() if silver.exists() else 0, []
+    sizes = fetch_summary(delivery_sizes(feed).dropna(), "deliveries").sort_by("delivered_on")
+    for day, delivered, clean in zip(*sizes.to_pydict().values()):
+        flights = feed.where(F.col("delivered_on") == day)
+        step = Step(f"delivery {day}", extent=f"{delivered} rows")
+        inserted = merge(flights, silver, key=key, step=step).inserted_rows
+        table_rows += inserted
+        outcomes.append((day, delivered, clean, inserted, clean - inserted, table_rows))
+    return local_frame(
+        silver.spark,
+        outcomes,
+        "delivered_on DATE, delivered_rows BIGINT, clean_rows BIGINT, inserted_rows BIGINT,"
+        " skipped_rows BIGINT, table_rows BIGINT",
     )
 
 
@@ -145,8 +155,9 @@ def busiest_route(silver: Table) -> str | None:
 def route_flights(silver: Table, route: str | None, first_day: str, last_day: str) -> DataFrame:
     """One route's flights between two days (yyyy-MM-dd), both included.
 
-    Only those days' partitions are read. In a clustered table, Parquet's statistics also rule
-    out the files and pages of other routes.
+    Only those days' partitions are listed and read. In a clustered table, Parquet's statistics
+    also rule out the files and pages of other routes.
     """
+    days = silver.version().where("flightdate", lambda day: first_day <= day <= last_day)
     in_range = F.col("flightdate").between(first_day, last_day)
-    return silver.read().where(in_range & (F.col("route") == route))
+    return silver.read(days).where(in_range & (F.col("route") == route))

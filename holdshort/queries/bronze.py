@@ -69,13 +69,13 @@ FROM findings GROUP BY column_name, bad_value
 """
 
 
-def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_dataset(spark, data_dir, "flight_csv_lines"))
+def _split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv.split_flight_lines(spread(read_dataset(spark, data_dir, "flight_csv_lines")))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of the CSV export needs, going by all its lines."""
-    return column_types(_csv_lines(spark, data_dir), FLIGHT_SCHEMA.names)
+    return column_types(_split_lines(spark, data_dir))
 
 
 CSV_COLUMN_TYPES_SQL = f"""
@@ -112,7 +112,7 @@ GROUP BY names.position, column_name
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the CSV lines that cannot be loaded in quarantine, and list them with their reasons."""
     rejects = scratch_table(spark, "quarantine")
-    bronze.quarantine(csv.parse_lines(_csv_lines(spark, data_dir)), rejects)
+    bronze.quarantine(csv.parse_fields(_split_lines(spark, data_dir)), rejects)
     return rejects.read()
 
 

@@ -24,7 +24,7 @@ REPORTED_METRICS = {CLASSIFIER.name: RATIOS, REGRESSOR.name: ERRORS}
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the export all the way to trained models; one row of table sizes and test metrics."""
     storage = Storage(scratch_folder(spark, "lakehouse"))
-    trained = lakehouse.run_all(spark, dataset_path(data_dir, "flights"), storage.root)
+    trained = lakehouse.run_all(spark, dataset_path(data_dir, "flights"), storage.root).trained
     sizes = lakehouse.table_sizes(spark, storage)
     features = Table(spark, storage.gold(FEATURE_MART)).read()
     counts = {

@@ -1,5 +1,7 @@
 """Common table expressions, in DuckDB's dialect, that the queries' SQL statements share."""
 
+from holdshort.sources.schemas import FLIGHT_SCHEMA
+
 _IS_REAL_DAY = """
     regexp_full_match(flightdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
     AND try_cast(flightdate AS DATE) >= DATE '0001-01-01'
@@ -63,8 +65,7 @@ fields AS (
 )
 """
 
-CSV_RECORDS = f"""
-{CSV_FIELDS},
+_RECORDS = f"""
 typed AS (
     SELECT *, try_cast(f[1] AS INT) AS year, f[2] AS flightdate,
         f[3] AS marketing_airline_network,
@@ -96,6 +97,29 @@ checked AS (
 records AS (SELECT * EXCLUDE (file_name, line, f, reason) FROM checked WHERE reason IS NULL)
 """
 
+CSV_RECORDS = f"{CSV_FIELDS}, {_RECORDS}"
+
+# The same for the wide export. Each line also has its file, its header's names and all its texts.
+WIDE_CSV_RECORDS = f"""
+lists AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(line || ',', '(?:{_FIELD},)*') THEN [
+            nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '')
+            FOR raw IN regexp_extract_all(line || ',', '{_FIELD},', 1)
+        ] END AS texts
+    FROM flight_wide_csv_lines
+),
+headers AS (SELECT file_name, [lower(it) FOR it IN texts] AS names FROM lists WHERE line_no = 1),
+fields AS (
+    SELECT file_name, line, file_name AS source_file, line_no, names, texts,
+        CASE WHEN len(texts) = len(names) THEN
+            [texts[list_position(names, name)] FOR name IN {FLIGHT_SCHEMA.names}]
+        END AS f
+    FROM lists JOIN headers USING (file_name) WHERE line_no > 1
+),
+{_RECORDS}
+"""
+
 # Logged scores with the real outcome of their flight.
 PAIRS = """
 pairs AS (

@@ -3,21 +3,24 @@
 Spark's CSV reader pads short lines, closes open quotes and takes '1e3' or 'NaN' for numbers
 without a word. So files are read as lines, which splits them over tasks just the same; a line
 is checked against the strict grammar below and only then handed to Spark's CSV parser.
+Every file is read by its own header, so its columns may come in any order.
 """
 
 import csv
-import re
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from holdshort.errors import SchemaMismatchError
 from holdshort.functions.flights import flight_day
-from holdshort.sources.schemas import FLIGHT_SCHEMA
+from holdshort.sources.files import exact_path, first_lines
+from holdshort.sources.schemas import FLIGHT_SCHEMA, quoted
+from holdshort.sources.small import local_frame
 
 # The export's grammar. Possessive quantifiers keep matching linear on very long remarks.
 HEADER_START = "Year,"
@@ -26,78 +29,132 @@ INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 PARSER_OPTIONS = {"quote": '"', "escape": '"'}
 
-# The column in which `parse_lines` says why a line cannot be loaded, and what it may say.
+# The column in which `parse_fields` says why a line cannot be loaded, and what it may say.
 REASON = "reason"
 REJECT_REASONS = ("field_count", "bad_number", "missing_date", "bad_date")
 
 
-def as_lines(text_rows: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's text source, batch or stream, into ``file_name`` and ``line``."""
-    return text_rows.select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, or of all files in a folder or matching a pattern."""
-    return as_lines(spark.read.text(path, recursiveFileLookup=True))
-
-
-def header_names(lines: DataFrame) -> list[str]:
-    """The column names in the files' header, in lower case with underscores between words."""
-    is_header = F.col("line").startswith(HEADER_START)
-    headers = lines.where(is_header).select("line").distinct().take(2)
-    if len(headers) != 1:
-        raise SchemaMismatchError("the CSV files must all start with the same header")
-    titles = next(csv.reader([headers[0].line]))
-    return [
-        re.sub(r"\W+", "_", title.strip().lower()) or f"column_{position}"
-        for position, title in enumerate(titles, start=1)
-    ]
-
-
-def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop headers and blank lines, and add each remaining line's fields as text columns.
-
-    Empty fields are null. ``well_shaped`` tells whether the line has closed quotes and one field
-    per name; if it does not, all its fields are null.
-    """
-    line = F.col("line")
-    shaped = lines.where(~line.startswith(HEADER_START) & (F.trim(line) != "")).withColumn(
-        "well_shaped", line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(names) - 1}}}+\z")
-    )
-    as_text = ", ".join(f"`{name}` STRING" for name in names)
-    fields = F.when(F.col("well_shaped"), F.from_csv(line, as_text, PARSER_OPTIONS))
+def _split(lines: DataFrame, names: Sequence[str], arranged: str = "it") -> DataFrame:
+    """Add ``fields``, the line's texts by name; ``arranged`` is SQL that may rearrange ``it``."""
+    is_complete = F.col("line").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(names) - 1}}}+\z")
+    as_text = ", ".join(f"{quoted(name)} STRING" for name in names)
+    parsed = F.when(is_complete, F.array(F.from_csv("line", as_text, PARSER_OPTIONS)))
+    filled = lines.where(F.trim("line") != "").withColumn("parsed", parsed)
     # A generator parses the line once; a projection would be repeated in every later filter.
-    return shaped.select("*", F.inline_outer(F.array(fields)))
+    fields = f"explode_outer(transform(parsed, it -> {arranged})) AS fields"
+    return filled.selectExpr("file_name", "line", fields)
+
+
+def split_flight_lines(lines: DataFrame) -> DataFrame:
+    """Like `Export.split`, for loose lines that hold the flight columns in their usual order."""
+    return _split(lines.where(~F.col("line").startswith(HEADER_START)), FLIGHT_SCHEMA.names)
+
+
+def _column_names(header: str, file: str) -> list[str]:
+    titles = enumerate(next(csv.reader([header])), start=1)
+    names = [title.lower() or f"column_{position}" for position, title in titles]
+    if missing := [name for name in FLIGHT_SCHEMA.names if name not in names]:
+        raise SchemaMismatchError(f"the header of {file} lacks {missing}")
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise SchemaMismatchError(f"the header of {file} repeats {repeated}")
+    return names
+
+
+@dataclass(frozen=True)
+class Export:
+    """CSV files, each with its first line, and the lower-case column names in each such line."""
+
+    spark: SparkSession
+    headers: Mapping[str, str]
+    names_in: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Export":
+        """A file, or all files in a folder or matching a pattern."""
+        return cls.of(spark, spark.read.text(path, recursiveFileLookup=True).inputFiles())
+
+    @classmethod
+    def of(cls, spark: SparkSession, urls: Sequence[str]) -> "Export":
+        """Read just the files' headers. Fails if one lacks a flight column or repeats a name."""
+        urls = sorted(urls)
+        found = zip(urls, first_lines(spark, urls))
+        headers = {url: header for url, header in found if header is not None}
+        examples = {header: url for url, header in headers.items()}
+        return cls(spark, headers, {it: _column_names(it, url) for it, url in examples.items()})
+
+    @cached_property
+    def names(self) -> list[str]:
+        """The flight columns, and then all others in the order in which they first appear."""
+        listed = (name for names in self.names_in.values() for name in names)
+        return list(dict.fromkeys([*FLIGHT_SCHEMA.names, *listed]))
+
+    def _lines(self, urls: Sequence[str]) -> DataFrame:
+        text = self.spark.read.text([exact_path(url) for url in urls])
+        lines = text.selectExpr("_metadata.file_path AS file_name", "value AS line")
+        return lines.where(~F.col("line").isin(list(self.names_in)))
+
+    def _split_files_of_width(self, width: int) -> DataFrame:
+        """Each line looks up its file's places, so one scan serves any number of orders."""
+        places = {
+            header: [own.index(name) if name in own else None for name in self.names]
+            for header, own in self.names_in.items()
+            if len(own) == width
+        }
+        urls = [url for url, header in self.headers.items() if header in places]
+        layouts = [(urlsplit(url).path, places[self.headers[url]]) for url in urls]
+        placed = self._lines(urls).join(
+            local_frame(self.spark, layouts, "path STRING, places ARRAY<INT>"),
+            F.regexp_replace("file_name", "^[^/]*(//[^/]*)?", "") == F.col("path"),
+            "left",
+        )
+        by_place = [f"field_{place}" for place in range(width)]
+        listed = ", ".join(f"it.{name}" for name in by_place)
+        named = (f"texts[places[{at}]] AS {quoted(name)}" for at, name in enumerate(self.names))
+        arranged = f"transform(array(array({listed})), texts -> struct({', '.join(named)}))[0]"
+        return _split(placed, by_place, arranged)
+
+    def split(self) -> DataFrame:
+        """``file_name``, ``line`` and ``fields`` of every line that is neither blank nor a header.
+
+        ``fields`` has a text for each of `names`, which is null if it is empty or not in the file.
+        It is itself null unless the line has closed quotes and as many fields as its header.
+        """
+        if all(own == self.names for own in self.names_in.values()):
+            return _split(self._lines(list(self.headers)), self.names)
+        widths = sorted({len(own) for own in self.names_in.values()})
+        return reduce(DataFrame.union, map(self._split_files_of_width, widths))
+
+
+def _is_bad_number(column: StructField) -> str:
+    text = f"fields.{quoted(column.name)}"
+    if isinstance(column.dataType, IntegralType):
+        return f"{text} NOT RLIKE r'{INTEGER}' OR {text} IS NOT NULL AND {_typed(column)} IS NULL"
+    return f"{text} NOT RLIKE r'{DECIMAL}'"
 
 
-def _is_bad_number(column: StructField) -> Column:
-    text = F.col(column.name)
-    if isinstance(column.dataType, IntegralType):
-        overflows = text.isNotNull() & text.try_cast(column.dataType).isNull()
-        return ~text.rlike(INTEGER) | overflows
-    return ~text.rlike(DECIMAL)
+def _typed(column: StructField) -> str:
+    return f"try_cast(fields.{quoted(column.name)} AS {column.dataType.simpleString()})"
 
 
-def parse_lines(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
-    """Give each data line its typed fields, and the first reason, if any, to reject it."""
-    numbers = [column for column in schema if isinstance(column.dataType, NumericType)]
+def parse_fields(split: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
+    """Give each split line its typed ``record``, and the first reason, if any, to reject it."""
+    numbers = (column for column in schema if isinstance(column.dataType, NumericType))
     reason = (
-        F.when(~F.col("well_shaped"), "field_count")
-        .when(reduce(or_, map(_is_bad_number, numbers), F.lit(False)), "bad_number")
+        F.when(F.col("fields").isNull(), "field_count")
+        .when(F.expr(" OR ".join(map(_is_bad_number, numbers))), "bad_number")
         .when(F.col("flightdate").isNull(), "missing_date")
         .when(flight_day().isNull(), "bad_date")
     )
-    typed = [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in schema]
-    return split_lines(lines, schema.names).select(
-        "file_name", "line", reason.alias(REASON), *typed
+    typed = ", ".join(f"{_typed(column)} AS {quoted(column.name)}" for column in schema)
+    return split.select("*", "fields.flightdate").select(
+        "file_name", "line", reason.alias(REASON), F.expr(f"struct({typed}) AS record")
     )
 
 
-def loadable(parsed: DataFrame) -> DataFrame:
-    """The flight records among parsed lines."""
-    return parsed.where(F.col(REASON).isNull()).drop("file_name", "line", REASON)
+def loadable(parsed: DataFrame, file_column: str | None = None) -> DataFrame:
+    """The flight records among parsed lines; ``file_column`` gets the name of each one's file."""
+    file = [F.col("file_name").alias(file_column)] if file_column else []
+    return parsed.where(F.col(REASON).isNull()).select("record.*", *file)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

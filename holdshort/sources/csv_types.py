@@ -1,21 +1,21 @@
 """Finding out the column types of a CSV export that comes without a schema."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from holdshort.sources.csv import header_names, split_lines
-from holdshort.sources.schemas import FLIGHT_SCHEMA
+from holdshort.sources.csv import Export
+from holdshort.sources.schemas import FLIGHT_SCHEMA, quoted
 
 # A leading zero marks a code such as '0705', not a number; 18 digits always fit a BIGINT.
 WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]{0,17})"
-TYPES = {"BIGINT": LongType(), "DOUBLE": DoubleType(), "STRING": StringType()}
+
+# Each of these types can hold the values of those before it.
+WIDENING_TYPES = (LongType(), DoubleType(), StringType())
 
 
 def _value_counts(name: str) -> Column:
-    text = f"`{name}`"
+    text = f"fields.{quoted(name)}"
     return F.expr(rf"""struct(
         count({text}) AS filled,
         count_if({text} RLIKE r'\A{WHOLE_NUMBER}\z') AS integer_values,
@@ -23,15 +23,15 @@ def _value_counts(name: str) -> Column:
     )""")
 
 
-def column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column, count the kinds of value in all well-shaped lines and name the type they need.
+def column_types(split: DataFrame) -> DataFrame:
+    """Per column, count the kinds of value in all complete lines and name the type they need.
 
     Every line is looked at, since a single 'n/a' makes a column text. It takes one pass in which
     each task hands on one row of counters.
     """
+    names = split.schema["fields"].dataType.names
     counts = (
-        split_lines(lines, names)
-        .where("well_shaped")
+        split.where("fields IS NOT NULL")
         .agg(F.count("*").alias("lines"), F.array(*map(_value_counts, names)).alias("columns"))
         .select("lines", F.posexplode("columns"))
     )
@@ -43,7 +43,7 @@ def column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     return counts.select(
         (F.col("pos") + 1).alias("position"),
-        F.get(F.lit(list(names)), "pos").alias("column_name"),
+        F.get(F.lit(names), "pos").alias("column_name"),
         F.expr("lines - col.filled AS empty_values"),
         "col.integer_values",
         "col.decimal_values",
@@ -51,14 +51,31 @@ def column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     ).withColumn("inferred_type", inferred)
 
 
-def infer_schema(lines: DataFrame, declared: StructType = FLIGHT_SCHEMA) -> StructType:
-    """The schema of an export, with the names and the order that its header gives.
+def _widest_type(name: str) -> str:
+    """SQL for the place in `WIDENING_TYPES` that a column's values need; null without any."""
+    text = f"fields.{quoted(name)}"
+    return rf"""max(CASE
+        WHEN {text} RLIKE r'\A{WHOLE_NUMBER}\z' THEN 0
+        WHEN {text} RLIKE r'\A{WHOLE_NUMBER}\.[0-9]+\z' THEN 1
+        WHEN {text} IS NOT NULL THEN 2
+    END)"""
+
+
+def declared_or_text(export: Export, declared: StructType = FLIGHT_SCHEMA) -> StructType:
+    """The export's columns with their declared types, and as text where they have none."""
+    types = {column.name: column.dataType for column in declared}
+    return StructType([StructField(name, types.get(name, StringType())) for name in export.names])
+
+
+def infer_schema(export: Export, declared: StructType = FLIGHT_SCHEMA) -> StructType:
+    """The export's columns with the types that their values in all complete lines need.
 
     Columns in ``declared`` keep their type, so that dirt in them is rejected rather than turning
-    them into text. The others get the type that their values need.
+    them into text. A column without values is text.
     """
-    names, types = header_names(lines), {column.name: column.dataType for column in declared}
-    if not types.keys() >= set(names):
-        for row in column_types(lines, names).collect():
-            types.setdefault(row.column_name, TYPES[row.inferred_type])
-    return StructType([StructField(name, types[name]) for name in names])
+    if unknown := [name for name in export.names if name not in declared.names]:
+        places = export.split().selectExpr(*map(_widest_type, unknown)).first()
+        found = ((name, place) for name, place in zip(unknown, places) if place is not None)
+        inferred = (StructField(name, WIDENING_TYPES[place]) for name, place in found)
+        declared = StructType([*declared, *inferred])
+    return declared_or_text(export, declared)

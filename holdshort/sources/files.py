@@ -1,11 +1,49 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import datetime, timezone
+from typing import TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Object stores answer slowly but many requests at once. Each thread keeps its link to the JVM.
+_requests = ThreadPoolExecutor(16, thread_name_prefix="holdshort-files")
+
+
+def for_each_file(request: Callable[[str], T], names: Iterable[str]) -> list[T]:
+    """Make a small request to storage for each name, several at a time."""
+    return list(_requests.map(request, names))
+
+
+def exact_path(url: str) -> str:
+    """The path by which Spark's readers take just the file at a URL that Spark has reported."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url))
+
+
+def first_lines(spark: SparkSession, urls: Iterable[str]) -> list[str | None]:
+    """The first line of each text file, compressed or not; None for an empty file."""
+    java, hadoop = spark._jvm.java.io, spark._jvm.org.apache.hadoop
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+    hadoop_path, buffered, decoded = hadoop.fs.Path, java.BufferedReader, java.InputStreamReader
+
+    def first_line(url: str) -> str | None:
+        path = hadoop_path(unquote(url))
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        content = codec.createInputStream(stream) if codec else stream
+        with closing(buffered(decoded(content, "UTF-8"))) as reader:
+            line = reader.readLine()
+        return line and line.removeprefix("\ufeff")
+
+    return for_each_file(first_line, urls)
+
 
 class Folder:
     """A folder, seen through Hadoop's file system client. All names are relative to it."""
@@ -30,10 +68,9 @@ class Folder:
         """The entries that match a pattern, in order of name."""
         return [self._name(status) for status in self._fs.globStatus(self._path(pattern)) or ()]
 
-    def last(self, pattern: str) -> str | None:
-        """The matching entry whose name sorts last, if any."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return self._name(matches[len(matches) - 1]) if matches else None
+    def has(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._fs.exists(self._path(name))
 
     def usage(self, name: str) -> tuple[int, int]:
         """The number of files below an entry and their total size in bytes."""

@@ -17,6 +17,11 @@ FLIGHT_NUMBER = "flight_number_marketing_airline"
 RECORD_ID = "record_id"
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL needs it if it holds a space or a point."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
@@ -50,10 +55,13 @@ WEIGHT_SCHEMA = _schema(
     feature=StringType(), center=DoubleType(), spread=DoubleType(), weight=DoubleType()
 )
 
+LINE_SCHEMA = _schema(file_name=StringType(), line_no=LongType(), line=StringType())
+
 DATASET_SCHEMAS = {
     "flights": StructType([StructField(RECORD_ID, LongType()), *FLIGHT_SCHEMA]),
     "flight_updates": StructType([StructField("delivered_on", DateType()), *FLIGHT_SCHEMA]),
-    "flight_csv_lines": _schema(file_name=StringType(), line_no=LongType(), line=StringType()),
+    "flight_csv_lines": LINE_SCHEMA,
+    "flight_wide_csv_lines": LINE_SCHEMA,
     "model_scores": _schema(
         record_id=LongType(), model=StringType(), task=StringType(), score=DoubleType()
     ),

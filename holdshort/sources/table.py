@@ -12,20 +12,28 @@ not with the volume of data. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import lru_cache
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from holdshort.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
-from holdshort.sources.files import Folder
+from holdshort.errors import (
+    ChangedLoadError,
+    ConcurrentWriteError,
+    MissingTableError,
+    SchemaMismatchError,
+)
+from holdshort.sources.files import Folder, for_each_file
 from holdshort.sources.parquet import read_folders, write_folder
+from holdshort.sources.schemas import quoted
 
 WRITE_COLUMN = "write_id"
 
@@ -34,10 +42,14 @@ _own_folders: dict[str, set[str]] = {}
 
 
 class Step(NamedTuple):
-    """A position in a named load. A table takes each step once, which makes retries safe."""
+    """A position in a named load. A table takes each step once, which makes retries safe.
+
+    ``extent`` describes the load's rows up to this step, so that a retry can prove to be one.
+    """
 
     load: str
     number: int = 0
+    extent: str = ""
 
 
 @dataclass(frozen=True)
@@ -54,6 +66,10 @@ class Segment:
         """The folder's partition, such as 'flightdate=2024-01-05'; empty without partitions."""
         return "/".join(self.folder.split("/")[2:])
 
+    def value_of(self, column: str) -> str:
+        """The text of a partition column's value."""
+        return unquote(dict(part.split("=") for part in self.partition.split("/"))[column])
+
 
 @dataclass(frozen=True)
 class Version:
@@ -63,12 +79,18 @@ class Version:
     partition_by: tuple[str, ...] = ()
     segments: tuple[Segment, ...] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
+    extents: Mapping[str, str] = field(default_factory=dict)
     number: int = -1
     published_at: datetime | None = None
 
     def includes(self, step: Step | None) -> bool:
-        """Whether the step's rows are in the table already."""
-        return step is not None and step.number <= self.progress.get(step.load, -1)
+        """Whether the step's rows are in the table already. Fails if it had other rows then."""
+        if step is None:
+            return False
+        reached, extent = self.progress.get(step.load, -1), self.extents.get(step.load, step.extent)
+        if step.number == reached and step.extent != extent:
+            raise ChangedLoadError(f"{step.load!r} has stored {extent}, but now has {step.extent}")
+        return step.number <= reached
 
     def changed(
         self, add: Iterable[Segment] = (), drop: Iterable[Segment] = (), step: Step | None = None
@@ -77,12 +99,19 @@ class Version:
         dropped = set(drop)
         kept = (segment for segment in self.segments if segment not in dropped)
         progress = {**self.progress, step.load: step.number} if step else self.progress
-        return replace(self, segments=(*kept, *add), progress=progress)
+        extents = {**self.extents, step.load: step.extent} if step and step.extent else self.extents
+        return replace(self, segments=(*kept, *add), progress=progress, extents=extents)
 
     def only(self, segments: Iterable[Segment]) -> "Version":
         """This state narrowed to some segments, for reading just those."""
         return replace(self, segments=tuple(segments))
 
+    def where(self, column: str, is_wanted: Callable[[str], bool]) -> "Version":
+        """This state without the partitions, if any, whose text in a column is not wanted."""
+        if column not in self.partition_by:
+            return self
+        return self.only(part for part in self.segments if is_wanted(part.value_of(column)))
+
     def partitions(self) -> dict[str, list[Segment]]:
         """The segments grouped by partition."""
         grouped: dict[str, list[Segment]] = {}
@@ -98,6 +127,7 @@ class Version:
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
             "progress": self.progress,
+            "extents": self.extents,
             "segments": [asdict(segment) for segment in self.segments],
         })
 
@@ -111,6 +141,7 @@ class Version:
             schema=StructType.fromJson(manifest["schema"]),
             partition_by=tuple(manifest["partition_by"]),
             progress=manifest["progress"],
+            extents=manifest.get("extents", {}),
             segments=tuple(
                 Segment(**{**entry, "clustered_by": tuple(entry["clustered_by"])})
                 for entry in manifest["segments"]
@@ -118,6 +149,17 @@ class Version:
         )
 
 
+class News(NamedTuple):
+    """The segments that a follower has to read, and the step under which to publish the outcome.
+
+    They are all of the table, and no ``increment``, at first and after rows have been rewritten.
+    """
+
+    version: Version
+    increment: bool
+    step: Step
+
+
 def _manifest_name(number: int) -> str:
     return f"versions/{number:010d}.json"
 
@@ -135,17 +177,41 @@ class Table:
         self.folder = Folder(spark, path)
         # A manifest never changes once it has been published.
         self._manifest = lru_cache(maxsize=2)(self.folder.read_text)
+        self._seen_number = -1
+
+    def _current_number(self) -> int:
+        """Versions count up without gaps, so a few probes replace a listing of them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.has(_manifest_name(number))
+
+        found, stride = self._seen_number, 1
+        while not is_missing(found + stride):
+            found, stride = found + stride, 2 * stride
+        found += bisect_left(range(found + 1, found + stride), True, key=is_missing)
+        self._seen_number = found
+        return found
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self.folder.last("versions/*.json") is not None
+        return self.folder.has(_manifest_name(0))
 
     def version(self, number: int | None = None) -> Version:
         """The state with the given number; by default the current one."""
-        name = self.folder.last("versions/*.json" if number is None else _manifest_name(number))
-        if name is None:
+        current = self._current_number()
+        number = current if number is None else number
+        if not 0 <= number <= current:
             raise MissingTableError(f"there is no such table or version at {self.path}")
-        return Version.from_json(self._manifest(name))
+        return Version.from_json(self._manifest(_manifest_name(number)))
+
+    def news_for(self, follower: "Table") -> "News":
+        """What has been added here since a table that is derived from this one last caught up."""
+        current = self.version()
+        step = Step(f"versions of {self.folder.url}", current.number)
+        seen = follower.version().progress.get(step.load) if follower.exists() else None
+        known = () if seen is None else self.version(seen).segments
+        only_added = seen is not None and set(known) <= set(current.segments)
+        return News(current.changed(drop=known) if only_added else current, only_added, step)
 
     def has_taken(self, step: Step | None) -> bool:
         """Whether the step's rows are in the table already."""
@@ -165,9 +231,9 @@ class Table:
         folders = [self.folder.url_of(segment.folder) for segment in version.segments]
         rows = read_folders(self.spark, self.folder.url_of("data"), folders, stored)
         if not positions:
-            return rows.select(*version.schema.names)
+            return rows.selectExpr(*map(quoted, version.schema.names))
         return rows.select(
-            *version.schema.names,
+            *map(quoted, version.schema.names),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.row_index").alias("file_position"),
         )
@@ -181,10 +247,10 @@ class Table:
             self.publish(base.changed(add=self.stage(rows, base), step=step))
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Replace the table's rows and columns. The old files stay until they are vacuumed."""
+        """Replace the table's rows, columns and steps. Old files stay until they are vacuumed."""
         base = self.version() if self.exists() else Version(rows.schema)
         if not base.includes(step):
-            emptied = replace(base, schema=rows.schema, segments=())
+            emptied = replace(base, schema=rows.schema, segments=(), progress={}, extents={})
             self.publish(emptied.changed(add=self.stage(rows, emptied), step=step))
 
     def base_for(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
@@ -211,7 +277,8 @@ class Table:
         write_folder(rows, self.folder.url_of(write), base.partition_by, bool(clustered_by))
         folders = self.folder.glob(write + "/*=*" * len(base.partition_by))
         _own_folders.setdefault(self.folder.url, set()).update(folders)
-        return [Segment(name, *self.folder.usage(name), tuple(clustered_by)) for name in folders]
+        usages = zip(folders, for_each_file(self.folder.usage, folders))
+        return [Segment(name, *usage, tuple(clustered_by)) for name, usage in usages]
 
     def publish(self, changed: Version) -> Version:
         """Make a changed state current, unless another writer moved on from it first."""

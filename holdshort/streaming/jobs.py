@@ -9,28 +9,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from holdshort.functions.flights import DELAY_THRESHOLD_MINUTES
 from holdshort.models.examples import scorable
 from holdshort.models.linear import LinearClassifier
 from holdshort.operators.cleaning import SILVER_COLUMNS, clean
 from holdshort.operators.marts import BY_ROUTE, feature_rows, mean_delays
-from holdshort.operators.merge import MERGE_KEY, first_delivered
+from holdshort.operators.merge import MERGE_KEY, Reach, first_delivered
 from holdshort.operators.metrics import classifier_pairs, combined_confusion, confusion_metrics
 from holdshort.plans.bronze import append_csv
+from holdshort.plans.gold import update_gold
+from holdshort.plans.lakehouse import Storage
 from holdshort.plans.silver import insert_unmatched
-from holdshort.sources.schemas import FLIGHT_SCHEMA
-from holdshort.sources.scratch import cached
-from holdshort.sources.table import Step
+from holdshort.sources.schemas import RECORD_ID
+from holdshort.sources.table import Step, Table
 from holdshort.streaming.sinks import TableSink
+from holdshort.streaming.sources import arrived_export
 
+SOURCE_FILE = "source_file"
 
-def ingest_lines(
-    lines: DataFrame, bronze: TableSink, schema: StructType = FLIGHT_SCHEMA
+
+def ingest_files(files: DataFrame, bronze: TableSink, rejects: Table) -> StreamingQuery:
+    """Append the loadable lines of arriving CSV files to bronze, and the others to ``rejects``.
+
+    The stream fails, before it stores anything of them, on files whose columns do not fit bronze.
+    """
+
+    def write(arrived: DataFrame, step: Step) -> None:
+        append_csv(arrived_export(arrived), bronze.table, rejects, step)
+
+    return bronze.start(files, write)
+
+
+def maintain_lakehouse(
+    files: DataFrame,
+    storage: Storage,
+    threshold_minutes: float = DELAY_THRESHOLD_MINUTES,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the loadable lines of arriving CSV files to bronze."""
-    return bronze.start(lines, lambda rows, step: append_csv(rows, bronze.table, schema, step))
+    """Take arriving CSV files through bronze or quarantine, silver and the marts, each once.
+
+    Every table notes how far it has followed the one before it, so the job may stop between any
+    two. Bronze keeps each row's `SOURCE_FILE`; of files that arrive together, the first by name
+    claims a flight, as if they had come one by one.
+    """
+    spark, marts = files.sparkSession, list(storage.marts(threshold_minutes).values())
+    bronze, silver = Table(spark, storage.bronze), Table(spark, storage.silver)
+    rejects = Table(spark, storage.quarantine)
+
+    def write(arrived: DataFrame, step: Step) -> None:
+        append_csv(arrived_export(arrived), bronze, rejects, step, SOURCE_FILE)
+        news = bronze.news_for(silver)
+        flights = clean(bronze.read(news.version)).select(SOURCE_FILE, *SILVER_COLUMNS)
+        firsts = first_delivered(flights, delivery=SOURCE_FILE).drop(SOURCE_FILE)
+        insert_unmatched(firsts, silver, step=news.step)
+        update_gold(spark, storage.silver, marts)
+
+    return TableSink(bronze, "lakehouse", interval).start(files, write)
 
 
 def merge_deliveries(
@@ -44,8 +79,8 @@ def merge_deliveries(
     """
 
     def write(delivered: DataFrame, step: Step) -> None:
-        with cached(first_delivered(delivered, key).drop("delivered_on")) as rows:
-            insert_unmatched(rows, silver.table, key=key, step=step)
+        rows = first_delivered(delivered, key).drop("delivered_on")
+        insert_unmatched(rows, silver.table, key=key, step=step)
 
     return silver.start(clean(feed).select("delivered_on", *SILVER_COLUMNS), write)
 
@@ -78,12 +113,14 @@ def maintain_classifier_metrics(
     """Keep each classifier's confusion counts and ratios current; ``flights`` is not a stream.
 
     Each micro-batch's counts are added to the stored ones. A streaming aggregate would turn off
-    adaptive execution, which the join needs when one flight has been scored very often.
+    adaptive execution, which the join needs when one flight has been scored very often. For a
+    small micro-batch, only the flights that it names are shuffled.
     """
     table = metrics.table
 
     def write(arrived: DataFrame, step: Step) -> None:
-        counted = confusion_metrics(classifier_pairs(arrived, flights), ["model"])
+        named = Reach.of(arrived, [RECORD_ID]).narrow(flights)
+        counted = confusion_metrics(classifier_pairs(arrived, named), ["model"])
         if table.exists():
             counted = combined_confusion(counted.unionByName(table.read()), ["model"])
         table.overwrite(counted, step)

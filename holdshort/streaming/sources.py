@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from holdshort.sources.csv import as_lines
+from holdshort.sources.csv import Export
 from holdshort.sources.datasets import dataset_path
 from holdshort.sources.schemas import DATASET_SCHEMAS
+from holdshort.sources.small import distinct_values
 
 # A backlog is worked off in pieces of this size, so that a failure repeats only one of them.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -34,8 +35,15 @@ def watch_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return watch_parquet(spark, dataset_path(data_dir, f"{{{name}}}"), DATASET_SCHEMAS[name])
 
 
-def watch_lines(
+def watch_files(
     spark: SparkSession, path: str, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The lines of CSV files arriving anywhere below a folder: ``file_name`` and ``line``."""
-    return as_lines(_reader(spark, bytes_per_batch).text(path, recursiveFileLookup=True))
+    """The ``path`` of each file that arrives anywhere below a folder. No content is read."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    reader = _reader(spark, bytes_per_batch).option("recursiveFileLookup", True)
+    return reader.load(path, "binaryFile", schema).selectExpr("_metadata.file_path AS path")
+
+
+def arrived_export(files: DataFrame) -> Export:
+    """A micro-batch of `watch_files` as CSV files, each to be read by its own header."""
+    return Export.of(files.sparkSession, distinct_values(files, "path"))

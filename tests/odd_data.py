@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdshort.sources.datasets import dataset_path
-from holdshort.sources.schemas import CARRIER, DATASET_SCHEMAS, FLIGHT_NUMBER
-from tests.support import HEADER, csv_line, flight
+from holdshort.sources.schemas import CARRIER, DATASET_SCHEMAS, FLIGHT_NUMBER, FLIGHT_SCHEMA
+from tests.support import HEADER, csv_fields, csv_line, flight
 
 DAYS = ["2023-12-31", *(f"2024-01-{day:02d}" for day in range(1, 16)), "2024-02-29"]
 BAD_DAYS = [None, "", "2024-1-5", "2024-02-30", "20240115", " 2024-01-05", "2024-01-05\n", "?"]
@@ -64,6 +64,31 @@ def _csv_lines(random):
     ]
 
 
+def _wide_csv_lines(random):
+    """Files with further columns, each in its own order and with its own style of header."""
+    extras = {
+        "Gate No": ["", "12", '"-3"'],
+        "Avg. Fare": ["1", "0.50"],
+        "Line": ["0705", "1200"],
+        "Reason": ["", '"a, ""b"""', " NULL "],
+        "Seal": ["1", "1" * 20],
+        "Spare`1": ["", '""'],
+    }
+    rows = []
+    for file, title in enumerate([str, str.upper, '"{}"'.format]):
+        names = random.sample([*FLIGHT_SCHEMA.names, *extras], 26)
+        lines = ["", "2024,x"]
+        for row in _flights(random, 60):
+            fields = csv_fields(row) | {name: random.choice(it) for name, it in extras.items()}
+            if random.random() < 0.1:
+                fields["distance"] = random.choice(BAD_NUMBERS)
+            lines.append(",".join(fields[name] for name in names).replace("\n", " "))
+        lines = [",".join(map(title, names)), *lines, lines[-1] + ",", '"' + lines[-1]]
+        numbered = enumerate(lines, start=1)
+        rows += [dict(file_name=f"wide {file}.csv", line_no=at, line=it) for at, it in numbered]
+    return random.sample(rows, len(rows))
+
+
 def _scores(random, flight_count):
     models = {
         ("fine", "cls"): random.random,
@@ -134,6 +159,7 @@ def write_odd_datasets(folder):
         "model_weights": _weights(),
         "silver_commits": commits,
         "silver_files": files,
+        "flight_wide_csv_lines": _wide_csv_lines(random),
     }
     for name, rows in datasets.items():
         content = pa.Table.from_pylist(rows, to_arrow_schema(DATASET_SCHEMAS[name]))

@@ -39,8 +39,8 @@ def frame(spark, rows, schema=FLIGHT_SCHEMA):
     return local_frame(spark, [[row[name] for name in schema.names] for row in rows], schema)
 
 
-def csv_line(row, **raw_fields):
-    """A flight as the export writes it; ``raw_fields`` are put in verbatim."""
+def csv_fields(row):
+    """A flight's fields as the export writes them."""
 
     def field(name, value):
         if value is None:
@@ -49,11 +49,18 @@ def csv_line(row, **raw_fields):
             return '"' + value.replace('"', '""') + '"'
         return f"{value:.2f}" if isinstance(value, float) else str(value)
 
-    return ",".join(raw_fields.get(name, field(name, row[name])) for name in FLIGHT_SCHEMA.names)
+    return {name: field(name, row[name]) for name in FLIGHT_SCHEMA.names}
+
+
+def csv_line(row, **raw_fields):
+    """A flight as the export writes it; ``raw_fields`` are put in verbatim."""
+    return ",".join((csv_fields(row) | raw_fields).values())
 
 
-def _order(row):
-    return [(it is None, round(it, 6) if isinstance(it, float) else it) for it in row]
+def _order(value):
+    if isinstance(value, (tuple, list)):
+        return [(it is None, _order(it)) for it in value]
+    return round(value, 6) if isinstance(value, float) else value
 
 
 def rows_of(rows, *columns):

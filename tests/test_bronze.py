@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from holdshort.errors import SchemaMismatchError, StrictLoadError
+from holdshort.errors import ChangedLoadError, SchemaMismatchError, StrictLoadError
 from holdshort.plans import bronze
 from holdshort.plans.bronze import LoadReport
 from holdshort.sources.schemas import DATASET_SCHEMAS
@@ -31,6 +31,18 @@ def test_only_a_named_load_is_safe_to_repeat(export, table):
     assert table.read().count() == 12
 
 
+def test_a_named_load_goes_on_only_if_its_finished_batches_are_unchanged(spark, table):
+    def load(days, days_per_batch=7):
+        flights = frame(spark, [flight(f"2024-01-{day:02d}") for day in days])
+        return bronze.load_in_batches(flights, table, days_per_batch, load="january").loaded_rows
+
+    assert (load(range(1, 8)), load(range(1, 11))) == (7, 3)
+    for changed in ([range(1, 21)], [range(1, 11), 5], [[1, *range(1, 11)]], [range(1, 8)], [[]]):
+        with pytest.raises(ChangedLoadError):
+            load(*changed)
+    assert table.read().count() == 10
+
+
 @pytest.mark.parametrize("batches_per_pass", [1, 16])
 def test_a_stopped_load_goes_on_where_it_was(export, table, monkeypatch, batches_per_pass):
     def publish_two(changed):

@@ -1,6 +1,7 @@
 """The corrupted lines in these tests are made up."""
 
 import csv as python_csv
+import gzip
 from random import Random
 
 import pytest
@@ -9,13 +10,21 @@ from holdshort.errors import SchemaMismatchError
 from holdshort.sources import csv
 from holdshort.sources.csv_types import infer_schema
 from holdshort.sources.small import local_frame
-from tests.support import HEADER, csv_line, flight, values_of
+from tests.support import HEADER, csv_fields, csv_line, flight, rows_of, values_of
 
 GOOD = csv_line(flight())
 
 
-def lines_of(spark, lines):
-    return local_frame(spark, [("a.csv", line) for line in lines], "file_name STRING, line STRING")
+def parse(spark, lines):
+    rows = local_frame(spark, [("a.csv", line) for line in lines], "file_name STRING, line STRING")
+    return csv.parse_fields(csv.split_flight_lines(rows))
+
+
+def export_of(spark, folder, files):
+    for name, lines in files.items():
+        content = "\r\n".join(lines).encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    return csv.Export.at(spark, str(folder))
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
@@ -33,7 +42,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         csv_line(flight("2023-02-29")): "bad_date",
         csv_line(flight("2024-1-05")): "bad_date",
     }
-    parsed = csv.parse_lines(lines_of(spark, [HEADER, "", *expected]))
+    parsed = parse(spark, [HEADER, "", *expected])
     assert dict(parsed.select("line", "reason").collect()) == expected
 
 
@@ -42,21 +51,39 @@ def test_text_is_read_as_pythons_csv_module_reads_it(spark):
     texts = ["".join(random.choices('a ,"\\\t#é遅\'', k=random.randint(1, 8))) for _ in range(3000)]
     lines = [csv_line(flight(remarks=text)) for text in (*texts, '","' * 20_000)]
     expected = sorted(fields[16] for fields in python_csv.reader(lines))
-    assert values_of(csv.loadable(csv.parse_lines(lines_of(spark, lines))), "remarks") == expected
+    assert values_of(csv.loadable(parse(spark, lines)), "remarks") == expected
 
 
 def test_a_loaded_line_gives_its_flight_back(spark):
-    (row,) = csv.loadable(csv.parse_lines(lines_of(spark, [GOOD]))).collect()
+    (row,) = csv.loadable(parse(spark, [GOOD])).collect()
     assert row.asDict() == flight()
 
 
-def test_unknown_columns_are_inferred_and_known_ones_keep_their_type(spark):
-    lines = ["Year,Gate No,Load,Wheels Off,", "n/a,12,1,0705,", "2024,-3,0.5,1200,"]
-    assert infer_schema(lines_of(spark, lines)).simpleString() == (
-        "struct<year:int,gate_no:bigint,load:double,wheels_off:string,column_5:string>"
-    )
+def test_unknown_columns_are_inferred_and_known_ones_keep_their_type(spark, tmp_path):
+    dirty = csv_line(flight(), year="n/a")
+    lines = [f"{HEADER},Gate No,Load,Wheels.Off,", f"{dirty},12,1,0705,", f"{GOOD},-3,0.5,1200,"]
+    schema = infer_schema(export_of(spark, tmp_path, {"a.csv": lines})).simpleString()
+    assert schema.startswith("struct<year:int,")
+    assert schema.endswith(",gate no:bigint,load:double,wheels.off:string,column_24:string>")
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    titles, fields = HEADER.split(","), list(csv_fields(flight()).values())
+    files = {
+        "plain [1] {a}+%41.csv": [f"\ufeff{HEADER}", GOOD],
+        "reversed.csv.gz": [",".join(titles[::-1]).upper(), ",".join(fields[::-1])],
+        "quoted.csv": [",".join(f'"{title}"' for title in titles), "", GOOD],
+        "wider.csv": [f"Line,{HEADER}", f"7,{GOOD}", GOOD],
+        "empty.csv": [],
+    }
+    export = export_of(spark, tmp_path, files)
+    parsed = csv.parse_fields(export.split(), infer_schema(export))
+    expected = [(*flight().values(), line) for line in (7, None, None, None)]
+    assert rows_of(csv.loadable(parsed)) == expected
+    assert rows_of(csv.rejected(parsed), "line", "reason") == [(GOOD, "field_count")]
 
 
-def test_files_with_different_headers_are_refused(spark):
-    with pytest.raises(SchemaMismatchError):
-        infer_schema(lines_of(spark, ["Year,A,B", "Year,B,A"]))
+@pytest.mark.parametrize("header", [HEADER.removeprefix("Year,"), f"{HEADER},YEAR", GOOD, ""])
+def test_a_header_that_lacks_or_repeats_a_column_is_refused(spark, tmp_path, header):
+    with pytest.raises(SchemaMismatchError, match="b.csv"):
+        export_of(spark, tmp_path, {"a.csv": [HEADER, GOOD], "b.csv": [header, GOOD]})

@@ -1,10 +1,14 @@
 import re
+from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdshort.errors import ChangedLoadError
 from holdshort.operators import merge
 from holdshort.operators.cleaning import to_silver
+from holdshort.operators.merge import Reach
 from holdshort.plans import bronze, silver
 from holdshort.plans.silver import MergeReport
 from holdshort.queries import sql
@@ -14,7 +18,8 @@ from holdshort.queries.silver import (
     merge_skipped_rows,
 )
 from holdshort.sources.datasets import read_dataset
-from holdshort.sources.schemas import CARRIER, FLIGHT_NUMBER
+from holdshort.sources.parquet import read_folders
+from holdshort.sources.schemas import CARRIER, DATASET_SCHEMAS, FLIGHT_NUMBER
 from holdshort.sources.table import Step, Table
 from tests.support import (
     SKEW_IN_MINIATURE,
@@ -97,6 +102,27 @@ def test_an_update_offers_only_what_bronze_has_gained(spark, table, tmp_path):
     assert silver.build_silver(spark, raw.path, table.path) == MergeReport(2, clean_rows=4)
 
 
+def test_a_delivery_that_has_grown_since_it_was_merged_is_refused(spark, table):
+    def feed(numbers):
+        rows = [flight(number=it, delivered_on=date(2024, 2, 2)) for it in numbers]
+        return frame(spark, rows, DATASET_SCHEMAS["flight_updates"])
+
+    reports = [silver.merge_deliveries(feed([1, None]), table).first() for _ in range(2)]
+    assert [report.inserted_rows for report in reports] == [2, 0]
+    with pytest.raises(ChangedLoadError, match="stored 2 rows, but now has 3 rows"):
+        silver.merge_deliveries(feed([1, None, 2]), table)
+
+
+def test_a_merge_and_a_lookup_list_only_their_own_days(spark, table):
+    silver.merge(frame(spark, [flight(f"2024-01-0{day}") for day in range(1, 10)]), table)
+    with patch("holdshort.sources.table.read_folders", wraps=read_folders) as reads:
+        late = frame(spark, [flight("2024-01-03"), flight("2024-01-03", 2)])
+        assert silver.merge(late, table).inserted_rows == 1
+        assert silver.route_flights(table, "AAABBB", "2024-01-07", "2024-01-08").count() == 2
+    listed = [[folder[-2:] for folder in call.args[2]] for call in reads.call_args_list]
+    assert listed == [["03"], ["07", "08"]]
+
+
 def test_cleaning_reads_only_its_columns_and_pushes_its_filters(spark, small_dir, capsys):
     to_silver(read_dataset(spark, small_dir, "flights")).explain("formatted")
     plan = capsys.readouterr().out
@@ -111,14 +137,14 @@ def _keys(spark, count, hot_every):
 
 
 def test_a_small_source_is_not_shuffled_by_key(spark):
-    plan = final_plan(merge.unmatched(_keys(spark, 900, 3), _keys(spark, 500, 3), ["number"]))
+    plan = final_plan(Reach.of(_keys(spark, 900, 3), ["number"]).unmatched(_keys(spark, 500, 3)))
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
 def test_a_large_source_has_its_hot_key_split(spark, monkeypatch):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 100)
     with settings(spark, SKEW_IN_MINIATURE):
-        rows = merge.unmatched(_keys(spark, 30_000, 3), _keys(spark, 3_000, 3), ["number"])
+        rows = Reach.of(_keys(spark, 30_000, 3), ["number"]).unmatched(_keys(spark, 3_000, 3))
         assert "skew=true" in final_plan(rows)
         assert rows.count() == 18_000
 

@@ -2,20 +2,31 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from holdshort.models.linear import LinearClassifier
-from holdshort.plans import silver
+from holdshort.plans import silver, upkeep
+from holdshort.plans.lakehouse import ROUTE_MART, Storage, refresh_gold, table_sizes
 from holdshort.queries import sql, streams
+from holdshort.queries.bronze import CSV_REJECTED_LINES_SQL
 from holdshort.sources.datasets import dataset_path, read_dataset
 from holdshort.sources.table import Table
 from holdshort.streaming import jobs
 from holdshort.streaming.sinks import TableSink
-from holdshort.streaming.sources import watch_lines, watch_parquet
-from tests.support import assert_matches_sql, rows_of
+from holdshort.streaming.sources import watch_files, watch_parquet
+from tests.support import (
+    HEADER,
+    assert_matches_sql,
+    csv_line,
+    final_plan,
+    flight,
+    rows_of,
+    values_of,
+)
 
 
 class FailsAfterPublishing(Table):
@@ -61,7 +72,7 @@ def first_delivery():
 def test_csv_files_are_loaded_once(spark, odd_dir, table, tmp_path):
     lines = read_dataset(spark, odd_dir, "flight_csv_lines").orderBy("line_no").toPandas()
     files = list(lines.groupby("file_name")["line"])
-    inbox = Path(tmp_path, "inbox")
+    inbox, rejects = Path(tmp_path, "inbox"), Table(spark, str(tmp_path / "rejects"))
     inbox.mkdir()
 
     def land(arriving):
@@ -72,9 +83,85 @@ def test_csv_files_are_loaded_once(spark, odd_dir, table, tmp_path):
         table,
         lambda: land(files[:1]),
         lambda: land(files[1:]),
-        lambda sink: jobs.ingest_lines(watch_lines(spark, str(inbox), bytes_per_batch=1), sink),
+        lambda sink: jobs.ingest_files(watch_files(spark, str(inbox), 1), sink, rejects),
     )
     assert_matches_sql(stored.drop("batch_id"), f"WITH {sql.CSV_RECORDS} FROM records", odd_dir)
+    expected = f"SELECT line, reason FROM ({CSV_REJECTED_LINES_SQL})"
+    assert_matches_sql(rejects.read().drop("file_name"), expected, odd_dir)
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    return tmp_path / "arrivals"
+
+
+@pytest.mark.parametrize("header", [f"{HEADER},Gate", HEADER.replace("Year", "Gate")])
+def test_a_file_that_does_not_fit_bronze_stops_the_stream(spark, inbox, table, tmp_path, header):
+    rejects = Table(spark, str(tmp_path / "rejects"))
+
+    def arrive(name, *lines):
+        (inbox / name).write_text("\n".join(lines))
+        files = watch_files(spark, str(inbox))
+        jobs.ingest_files(files, TableSink(table), rejects).awaitTermination()
+
+    swapped = HEADER.replace("ArrDelay", "DepDelay").replace("DepDelay", "ArrDelay", 1)
+    arrive("a b.csv", swapped, csv_line(flight()))
+    with pytest.raises(StreamingQueryException, match="SchemaMismatchError"):
+        arrive("b.csv", header, f"{csv_line(flight())},7", "2024,x")
+    assert rows_of(table.read(), "depdelayminutes", "arrdelayminutes") == [(20, 5)]
+    assert rejects.read().isEmpty()
+
+
+def test_the_lakehouse_survives_stops_between_its_layers_and_upkeep(spark, inbox, tmp_path):
+    storage, publish = Storage(str(tmp_path / "lakehouse")), Table.publish
+
+    def arrive(number):
+        """A file with its own flight, the next file's, one without a number, and a broken line."""
+        flights = (flight(number=it, arrdelayminutes=number) for it in (number, number + 1, None))
+        (inbox / f"{number}.csv").write_text("\n".join([HEADER, *map(csv_line, flights), "2024,x"]))
+
+    def run(stop_at=None):
+        def publish_or_stop(table, changed):
+            if table.path == stop_at:
+                raise ConnectionError
+            return publish(table, changed)
+
+        with patch.object(Table, "publish", publish_or_stop):
+            jobs.maintain_lakehouse(watch_files(spark, str(inbox)), storage).awaitTermination()
+
+    def assert_holds(files):
+        kept, minutes = 2 * files + 1, files * (files - 1)
+        assert list(table_sizes(spark, storage).values()) == [3 * files, kept, 1, files + 2, kept]
+        assert values_of(Table(spark, storage.quarantine).read(), "line") == ["2024,x"] * files
+        mart = Table(spark, storage.gold(ROUTE_MART)).read()
+        assert rows_of(mart, "flight_count", "avg_arr_delay") == [(kept, minutes / kept)]
+
+    arrive(0)
+    run()
+    arrive(2)
+    arrive(1)
+    for path in (storage.bronze, storage.silver, storage.gold(ROUTE_MART)):
+        with pytest.raises(StreamingQueryException):
+            run(stop_at=path)
+    run()
+    assert_holds(3)
+    upkeep.maintain(spark, storage.silver)
+    arrive(3)
+    run()
+    assert_holds(4)
+    refresh_gold(spark, storage)
+    arrive(4)
+    run()
+    assert_holds(5)
+
+
+def test_a_small_batch_of_scores_shuffles_only_its_own_flights(spark, odd_dir):
+    with patch.object(jobs, "confusion_metrics", wraps=jobs.confusion_metrics) as counting:
+        streams.stream_classifier_counts(spark, odd_dir)
+    plan = final_plan(counting.call_args.args[0])
+    above_the_scan = plan[: plan.index("arrdelayminutes#", plan.index("LeftSemi"))]
+    assert "Exchange" not in above_the_scan.rpartition("BroadcastHashJoin")[2]
 
 
 def test_streamed_deliveries_equal_merging_them_one_by_one(spark, odd_dir, streamed, tmp_path):

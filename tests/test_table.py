@@ -1,10 +1,12 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdshort.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
 from holdshort.sources.small import local_frame
-from holdshort.sources.table import Step
+from holdshort.sources.table import Step, Table
 from tests.support import rows_of, values_of
 
 
@@ -79,3 +81,14 @@ def test_an_empty_table_keeps_its_columns(spark, table):
     table.append(local_frame(spark, [], "part STRING, id INT"), partition_by=["part"])
     assert table.read().dtypes == [("part", "string"), ("id", "int")]
     assert table.read().count() == 0
+
+
+def test_the_current_version_is_found_without_listing_the_others(spark, table):
+    table.append(spark.range(1))
+    for number in range(1, 40):
+        table.publish(table.version())
+        assert Table(spark, table.path).version().number == number
+    reader = Table(spark, table.path)
+    with patch.object(reader.folder, "has", wraps=reader.folder.has) as probes:
+        reader.version()
+    assert probes.call_count <= 12

@@ -10,10 +10,12 @@ from holdshort.errors import MissingModelError
 from holdshort.models.examples import LABEL, examples_of
 from holdshort.models.linear import LinearRegressor
 from holdshort.plans import experiments
+from holdshort.plans.lakehouse import FEATURE_MART, ROW_KEY, Storage, stored_examples
 from holdshort.plans.training import REGRESSOR, train
 from holdshort.queries import lakehouse, models
 from holdshort.queries.gold import GOLD_FEATURE_MART_SQL
 from holdshort.sources.datasets import read_dataset
+from holdshort.sources.table import Table
 from tests import dense_models as dense
 from tests.support import pairwise_auc, rows_of, run_sql
 
@@ -141,3 +143,13 @@ def test_a_full_run_fills_every_table_and_learns_something(spark, data_dir):
     assert found.roc_auc > pairwise_auc(mart[LABEL], mart["dep_hour"]) - 0.01
     assert found.f1 == pytest.approx(2 / (1 / found.precision + 1 / found.recall))
     assert found.mae < found.rmse and found.r2 > 0
+
+
+def test_a_seed_repeats_the_training_under_another_file_layout(spark, examples, tmp_path):
+    def metrics(files):
+        storage = Storage(str(tmp_path / str(files)))
+        mart = examples.drop("record_id").repartition(files)
+        Table(spark, storage.gold(FEATURE_MART)).overwrite(mart)
+        return train(REGRESSOR, stored_examples(spark, storage), ROW_KEY, storage.models).metrics
+
+    assert metrics(1) == pytest.approx(metrics(5))
