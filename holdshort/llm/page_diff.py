@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from holdshort.llm.documents import join_decisions
-from holdshort.llm.page_lines import Line, read_lines
+from holdshort.llm.page_lines import IN_ARTICLE, Line, article_lines, read_lines
 from holdshort.llm.words import slices, utf8
 from holdshort.session import spread
 from holdshort.sources.scratch import Workspace, materialize, workspace
@@ -28,9 +28,6 @@ PARTNERS = 4
 STRETCH_PAGES = 128
 MAX_TABLE_BITS = 2**28
 
-# A marked article that has less of a page's remaining text is taken for a teaser.
-MIN_ARTICLE_SHARE = 0.2
-
 URL_PARTS = r"^(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 PAGE = ["page_id", "page_hash"]
 OUTLINE_TYPE = pa.struct({
@@ -136,7 +133,7 @@ def _outline(pages: pa.Array) -> pa.Array:
         {
             "hashes": [_line_hash(line.text) for line in lines],
             "chars": [len(line.text) for line in lines],
-            "in_article": [line.in_article for line in lines],
+            "in_article": [line.mark == IN_ARTICLE for line in lines],
         }
         for lines in _each_page(pages)
     ]
@@ -148,9 +145,7 @@ def _remaining_text(pages: pa.Array, deletions: pa.Array) -> pa.Array:
     for lines, positions in zip(_each_page(pages), deletions.to_pylist()):
         deleted = set(positions or ())
         left = [line for at, line in enumerate(lines) if at not in deleted]
-        everything = "\n".join(line.text for line in left)
-        article = "\n".join(line.text for line in left if line.in_article)
-        texts.append(article if len(article) >= MIN_ARTICLE_SHARE * len(everything) else everything)
+        texts.append("\n".join(line.text for line in article_lines(left)))
     return pa.array(texts, pa.string())
 
 
@@ -194,8 +189,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     its host whose paths share most with its own; ties go to the closer, then the earlier one.
     Copies, which hold all of its lines, are no partners. A line is deleted if most partners share
     it. Within a marked article it takes all four, and nothing goes if that would be most of the
-    article, since the partners are then versions of it. Of what remains, the marked article is
-    returned, or all if there is none or it is only a teaser.
+    article, since the partners are then versions of it. The text is the `article_lines` of what
+    remains.
 
     Null or empty html gives an empty text. A page without a host or partners loses no shared
     lines. Repeated rows count once and get the same text, and ids may be null.

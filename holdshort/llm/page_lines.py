@@ -1,73 +1,101 @@
-"""The visible text of a web page as lines, one per block."""
+"""The visible text of a web page as lines, one per block, and which of them form its article."""
 
+import math
 import re
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# HTML elements that flow within a line, that never have content, and that hold no article text.
+# HTML elements that flow within a line, that structure running text, that never have content,
+# and that show no article text.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+PROSE_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
 
-# Elements, ARIA roles and words in class names or ids by which pages label their furniture.
+# Elements, and words in roles, class names and ids, by which pages label their furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar "
-    "social sponsor sponsored subscribe".split()
+FURNITURE_WORD = re.compile(
+    r"ads?|ad(box|slot|unit)|alert|complementary|contentinfo|modal|nav(bar|igation)|\w*nav|share"
+    r"|sharing|social|\w*(advert|banner|breadcrumb|comment(?!ar)|consent|cookie|dialog(?!ue)|footer"
+    r"|masthead|menu|newsletter|notice|pagination|popup|promo|related|sidebar|sponsor|subscribe)\w*"
 )
 
-# The same for the article, and the words that make a class name describe a state or a topic.
-ARTICLE_TAGS = frozenset({"article", "main"})
-ARTICLE_NAME = re.compile(r"article|main|(article|entry|post|story)[-_]*(body|content|text)")
+# Words that tie a name to the article, and words that make it describe a state or a topic.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]*(body|content|text)")
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# How plainly the markup calls a line content. A marked part with less of the text is a teaser.
+UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+MIN_MARKED_SHARE = 0.2
+
+
+@dataclass(eq=False)
+class Box:
+    """A layout element and the places of its lines. Siblings that look alike are of one kind."""
+
+    kind: tuple = ()
+    start: int = 0
+    end: float = math.inf
+
 
 class Line(NamedTuple):
-    """A block's text. ``in_article`` means that the page itself marks it as its content."""
+    """A block's text, and where it stands in the page."""
 
     text: str
-    in_article: bool
+    place: int
+    box: Box
+    mark: int
+    is_headline: bool
 
 
 class _Context(NamedTuple):
     """An open element. ``furniture`` counts the labels on it and around it that disown its text."""
 
+    box: Box
     tag: str = ""
     unseen: bool = False
-    furniture: int = 0
-    in_article: bool = False
     in_link: bool = False
+    furniture: int = 0
+    mark: int = UNMARKED
+
 
+def _names_furniture(name: str, mark: int) -> bool:
+    words = {word.lower() for word in NAME_WORD.findall(name)}
+    is_page_header = "header" in words and mark == UNMARKED and not words & ARTICLE_WORDS
+    return not words & QUALIFIERS and (is_page_header or any(map(FURNITURE_WORD.fullmatch, words)))
 
-def _enter(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
-    names, words, unseen = [], set(), tag in UNSEEN_TAGS
+
+def _enter(outer: _Context, tag: str, attributes: dict[str, str | None], place: int) -> _Context:
+    box, _, unseen, in_link, furniture, mark = outer
+    names, unseen = [], unseen or tag in UNSEEN_TAGS
     if attributes and tag not in ("html", "body"):
         unseen |= "hidden" in attributes or bool(HIDDEN_STYLE.search(attributes.get("style") or ""))
         for attribute in ("class", "id", "role", "itemprop"):
             names += (attributes.get(attribute) or "").split()
     if tag in INLINE_TAGS:
-        in_link = outer.in_link or tag == "a" and "href" in attributes
-        return _Context(tag, outer.unseen or unseen, outer.furniture, outer.in_article, in_link)
-    for name in names:
-        own = {word.lower() for word in NAME_WORD.findall(name)}
-        words |= set() if own & QUALIFIERS else own
-    is_page_header = (tag == "header" or "header" in words) and not outer.in_article
-    is_furniture = tag in FURNITURE_TAGS or is_page_header or not words.isdisjoint(FURNITURE_NAMES)
-    is_article = tag in ARTICLE_TAGS or any(ARTICLE_NAME.fullmatch(it.lower()) for it in names)
-    in_article, furniture = outer.in_article or is_article, outer.furniture + is_furniture
-    return _Context(tag, outer.unseen or unseen, furniture, in_article, outer.in_link)
+        return _Context(box, tag, unseen, in_link or "href" in attributes, furniture, mark)
+    is_furniture = tag in FURNITURE_TAGS or tag == "header" and mark == UNMARKED
+    furniture += is_furniture or any(_names_furniture(name, mark) for name in names)
+    if tag == "article" or any(ARTICLE_NAME.fullmatch(name.lower()) for name in names):
+        mark = IN_ARTICLE
+    elif tag == "main" or "main" in names:
+        mark = max(mark, IN_MAIN)
+    if tag not in PROSE_TAGS:
+        box = Box((box, tag, attributes.get("class")), place)
+    return _Context(box, tag, unseen, in_link, furniture, mark)
 
 
 class _LineReader(HTMLParser):
@@ -76,16 +104,17 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: dict[int, list[Line]] = {}
-        self._open, self._open_tags = [_Context()], Counter()
-        self._pieces, self._has_own_words = [], False
+        self._open, self._open_tags = [_Context(Box())], Counter()
+        self._pieces, self._has_own_words, self._place = [], False, 0
 
     def end_line(self) -> None:
         if not self._pieces:
             return
         context, text = self._open[-1], " ".join("".join(self._pieces).split())
-        if text and (self._has_own_words or context.in_article):
-            self.lines.setdefault(context.furniture, []).append(Line(text, context.in_article))
-        self._pieces, self._has_own_words = [], False
+        if text and (self._has_own_words or context.mark == IN_ARTICLE):
+            line = Line(text, self._place, context.box, context.mark, self._open_tags["h1"] > 0)
+            self.lines.setdefault(context.furniture, []).append(line)
+        self._pieces, self._has_own_words, self._place = [], False, self._place + 1
 
     def _pass(self, tag: str) -> None:
         if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._open[-1].unseen:
@@ -96,15 +125,22 @@ class _LineReader(HTMLParser):
         if tag in ("p", "li") and self._open[-1].tag == tag:
             self.handle_endtag(tag)
         if tag not in VOID_TAGS:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            self._open.append(_enter(self._open[-1], tag, dict(attrs), self._place))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         self._pass(tag)
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(remaining, 0):
+        remaining = max(self._open_tags[tag] - 1, 0)
+        while self._open_tags[tag] > remaining:
             self._pass(self._open[-1].tag)
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.box is not self._open[-1].box:
+                closed.box.end = self._place
+
+    def parse_marked_section(self, start, report=True):
+        """Skip ``<![...>`` as browsers do; the base class fails on keywords it does not know."""
+        return self.parse_bogus_comment(start, report)
 
     def handle_data(self, data):
         context = self._open[-1]
@@ -117,13 +153,46 @@ def read_lines(html: bytes) -> list[Line]:
     """A page's lines, with references decoded and white space reduced to single spaces.
 
     Left out are scripts, styles, hidden elements, what the markup labels as furniture, and blocks
-    outside the article that are nothing but links. If all of a page lies in furniture, as when a
-    form wraps it, its least wrapped marked article is taken.
+    outside a marked article that are nothing but links. A label that wraps a marked headline or
+    the whole page, as a form may, does not count against marked content.
     """
     reader = _LineReader()
-    reader.feed(html.decode(errors="replace"))
-    reader.close()
+    # The space lets the last text out. Closing the reader would also pass a cut-off tag as text.
+    reader.feed(html.decode("utf-8-sig", errors="replace") + " ")
     reader.end_line()
-    if 0 in reader.lines or not reader.lines:
-        return reader.lines.get(0, [])
-    return [line for line in reader.lines[min(reader.lines)] if line.in_article]
+    depths = sorted(reader.lines)
+    headed = (at for at in depths if any(it.mark and it.is_headline for it in reader.lines[at]))
+    depth = next(headed, min(depths, default=0))
+    return [line for line in reader.lines.get(depth, ()) if line.mark or not depth]
+
+
+def _chars(lines: Sequence[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
+def _body(lines: Sequence[Line]) -> list[Line]:
+    for mark in (IN_ARTICLE, IN_MAIN):
+        marked = [line for line in lines if line.mark >= mark]
+        has_headline = any(line.is_headline for line in marked)
+        if has_headline or _chars(marked) >= MIN_MARKED_SHARE * _chars(lines):
+            return marked
+    sizes, headed = Counter(), {line.box for line in lines if line.is_headline}
+    for line in lines:
+        follows_headline = line.box in headed and not line.is_headline
+        sizes[line.box] += len(line.text) / (MIN_MARKED_SHARE if follows_headline else 1)
+    kind = max(sizes, key=sizes.get).kind
+    alike = [box for box in sizes if box.kind == kind]
+    return [line for line in lines if alike[0].start <= line.place < alike[-1].end]
+
+
+def article_lines(lines: Sequence[Line]) -> list[Line]:
+    """The marked content, or else all from the fullest box and its like, under its headline.
+
+    This sheds unlabelled furniture that differs from page to page, such as reader comments.
+    """
+    if not lines:
+        return []
+    body = _body(lines)
+    if any(line.is_headline for line in body):
+        return body
+    return [line for line in lines if line.is_headline and line.place < body[0].place][-1:] + body
