@@ -27,6 +27,7 @@ SEGMENT_BYTES = 1024
 
 # Zstandard stores very short input as it is. This tail makes it encode even a single word.
 COMPRESSIBLE_TAIL = bytes(32)
+BLANK = b" " * 32
 
 GUESS_SCHEMA = "lang_pred string, score double, rejected boolean"
 GUESS_TYPE = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -80,8 +81,9 @@ class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float):
         self.languages = list(dictionaries)
         self.min_margin = min_margin
-        blank = [COMPRESSIBLE_TAIL] if len(dictionaries) == 1 else []
+        blank = [BLANK] if len(dictionaries) == 1 else []
         self.compressors = [_compressor(content) for content in (*dictionaries.values(), *blank)]
+        self.framing = len(_compressor(BLANK).compress(COMPRESSIBLE_TAIL))
 
     def guess(self, text: str) -> tuple[str, float, bool]:
         if not self.languages or not any(map(str.isalpha, text)):
@@ -92,7 +94,8 @@ class _Classifier:
         sizes = [sum(map(len, map(it.compress, segments))) for it in self.compressors]
         winner = min(range(len(self.languages)), key=sizes.__getitem__)
         smallest = sizes.pop(winner)
-        margin = max(0.0, 1 - smallest / min(sizes))
+        saved, content = min(sizes) - smallest, min(sizes) - self.framing * len(segments)
+        margin = max(saved, 0) / max(content, saved, 1)
         return self.languages[winner], margin, margin < self.min_margin
 
 
