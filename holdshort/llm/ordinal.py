@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_STEPS, REMEMBERED_STEPS, TOLERANCE = 300, 10, 1e-5
+SUFFICIENT_DECREASE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Unlike ``@``, this starts no BLAS threads, which stall when executors share the machine."""
+    return np.einsum("i,i", one, other)
+
+
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
@@ -41,21 +47,24 @@ def _minimize(
     (loss, gradient), history = objective(point), deque(maxlen=REMEMBERED_STEPS)
     for _ in range(MAX_STEPS):
         direction, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
+        for moved, turned, bend in reversed(history):
+            shares.append(_dot(moved, direction) / bend)
             direction -= shares[-1] * turned
         if history:
-            moved, turned = history[-1]
-            direction *= moved @ turned / (turned @ turned)
+            _, turned, bend = history[-1]
+            direction *= bend / _dot(turned, turned)
         else:
-            direction /= max(np.linalg.norm(gradient), 1)
-        for moved, turned in history:
-            direction += (shares.pop() - turned @ direction / (moved @ turned)) * moved
+            direction /= max(_dot(gradient, gradient) ** 0.5, 1)
+        for moved, turned, bend in history:
+            direction += (shares.pop() - _dot(turned, direction) / bend) * moved
 
-        while not (trial := objective(point + direction))[0] <= loss + 1e-4 * gradient @ direction:
+        trial = objective(point + direction)
+        while not trial[0] <= loss + SUFFICIENT_DECREASE * _dot(gradient, direction):
             direction /= 2
-        if direction @ (trial[1] - gradient) > 0:
-            history.append((direction, trial[1] - gradient))
+            trial = objective(point + direction)
+        turned = trial[1] - gradient
+        if (bend := _dot(direction, turned)) > 0:
+            history.append((direction, turned, bend))
         gain, point, (loss, gradient) = loss - trial[0], point + direction, trial
         if gain <= TOLERANCE * loss:
             break
@@ -89,9 +98,10 @@ def fit_cumulative_logit(
         as_upper = np.bincount(ranks, too_high + squeeze, cuts + 1)[:-1]
         by_gap = np.cumsum((as_lower - as_upper)[::-1])[::-1] * np.append(1, gaps[1:])
         by_weight = rows.weighted_sum(too_high - too_low, width) + penalty * weights
-        return losses.sum() + penalty / 2 * weights @ weights, np.append(by_weight, by_gap)
+        return losses.sum() + penalty / 2 * _dot(weights, weights), np.append(by_weight, by_gap)
 
     at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    start = np.log(at_most / (1 - at_most))
-    best = _minimize(objective, np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))]))
+    log_odds = np.log(at_most / (1 - at_most))
+    start = np.concatenate([np.zeros(width), log_odds[:1], np.log(np.diff(log_odds))])
+    best = _minimize(objective, start)
     return best[:width], np.cumsum(gaps_of(best))

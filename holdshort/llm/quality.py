@@ -6,7 +6,7 @@ reaching a chosen grade selects them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.errors import TrainingDataError
 from holdshort.llm.ordinal import SparseRows, fit_cumulative_logit, sigmoid
 from holdshort.llm.words import LETTERS_ONLY, hash_words, run_starts, scramble, slices, tally, utf8
 from holdshort.session import spread
@@ -21,8 +22,14 @@ from holdshort.sources.scratch import workspace
 from holdshort.sources.small import fetch_summary
 
 FEATURES = 2**18
-MAX_EXAMPLES, MAX_ENTRIES = 20_000, 4_000_000
-PENALTY = 0.003
+MAX_EXAMPLES, MAX_ENTRIES, MAX_GRADES = 20_000, 4_000_000, 32
+PENALTY = 0.0015
+
+# A feature's value is its share of the text to this power, which damps the commonest words.
+SHARE_POWER = 0.75
+
+# Added to a feature's count of documents in each grade, so that a few sightings prove little.
+SMOOTHING = 2
 
 # For `bytes.translate`: capitals become A, digits 9, and all other letters a.
 SHAPES = bytes.maketrans(
@@ -51,7 +58,7 @@ def _shape(text: bytes) -> bytes:
 
 
 def hashed_features(texts: list[bytes]) -> SparseRows:
-    """Unit vectors of the square-rooted counts of each text's words and word shapes.
+    """The damped shares of each text's hashed words and word shapes.
 
     A word that repeats the one before it counts as a stutter, whichever word it is.
     """
@@ -65,7 +72,7 @@ def hashed_features(texts: list[bytes]) -> SparseRows:
     columns = np.concatenate([words, scramble(shapes)]).view(np.int64) & (FEATURES - 1)
     cells, counts = tally(rows * FEATURES + columns)
     cell_rows, cell_columns = np.divmod(cells, FEATURES)
-    values = np.sqrt(counts / np.bincount(rows)[cell_rows]).astype(np.float32)
+    values = (counts / np.bincount(rows)[cell_rows]).astype(np.float32) ** SHARE_POWER
     return SparseRows(np.bincount(cell_rows, minlength=len(texts)), cell_columns, values)
 
 
@@ -103,6 +110,18 @@ def _fetch_examples(
         return within.toArrow().sort_by("draw")
 
 
+def _relevance(rows: SparseRows, ranks: np.ndarray) -> np.ndarray:
+    """How unevenly each feature is spread over the grades, by its log-count ratios.
+
+    Scaling features by it (Wang and Manning, 2012) lets a few abusive words outweigh the hundreds
+    of rare words by which the fit could otherwise memorise a document.
+    """
+    cells = np.repeat(ranks, rows.sizes) * FEATURES + rows.columns
+    seen = np.bincount(cells, minlength=(ranks.max() + 1) * FEATURES).reshape(-1, FEATURES)
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(len(cells), 1)
+    return np.ptp(np.log((seen + SMOOTHING) / (expected + SMOOTHING)), axis=0) ** 2
+
+
 def fit_quality_model(
     documents: DataFrame,
     ratings: DataFrame,
@@ -118,11 +137,16 @@ def fit_quality_model(
     """
     examples = _fetch_examples(documents, ratings, max_examples, max_entries)
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    if len(grades) > MAX_GRADES:
+        raise TrainingDataError(f"there are more than {MAX_GRADES} grades; round the ratings")
     if not len(grades):
         return QualityModel(grades, np.zeros(FEATURES), np.zeros(0))
     columns, values = (examples[it].combine_chunks().flatten() for it in ("columns", "values"))
     rows = SparseRows(examples["size"].to_numpy(), np.asarray(columns, np.intp), values.to_numpy())
-    return QualityModel(grades, *fit_cumulative_logit(rows, ranks, FEATURES, penalty))
+    scales = _relevance(rows, ranks).astype(np.float32)
+    scaled = replace(rows, values=rows.values * scales[rows.columns])
+    weights, thresholds = fit_cumulative_logit(scaled, ranks, FEATURES, penalty)
+    return QualityModel(grades, weights * scales, thresholds)
 
 
 def grade_documents(
