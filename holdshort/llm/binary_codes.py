@@ -34,7 +34,8 @@ class Encoder:
         """The `CODE_FIELDS` of unit vectors."""
         rotated = units @ self._rotation
         step = np.abs(rotated).max(axis=1) / HALF_RANGE
-        levels = np.clip(rotated / step[:, None] + HALF_RANGE + self._offsets, 0, 15).astype(np.uint8)
+        unrounded = rotated / step[:, None] + HALF_RANGE
+        levels = np.clip(unrounded + self._offsets, 0, 15).astype(np.uint8)
         columns = {
             "signs": list(map(bytes, np.packbits(rotated > 0, axis=1))),
             "factor": np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1]),

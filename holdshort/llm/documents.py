@@ -20,9 +20,9 @@ def sample_excerpts(labelled: DataFrame, label: str, per_label: int, chars: int)
     entrants = labelled.where(F.col(label).isNotNull() & (F.col("text") != "")).select(
         F.col(label).cast("string").alias("label"),
         F.pmod(draw, F.lit(per_label)).alias("slot"),
-        F.struct(draw.alias("draw"), F.substring("text", start, chars).alias("excerpt")).alias("it"),
+        F.struct(draw, F.substring("text", start, chars).alias("excerpt")).alias("entry"),
     )
-    return entrants.groupBy("label", "slot").agg(F.min("it")["excerpt"].alias("excerpt"))
+    return entrants.groupBy("label", "slot").agg(F.min("entry")["excerpt"].alias("excerpt"))
 
 
 def splittable(totals: DataFrame) -> DataFrame:
@@ -49,15 +49,13 @@ def join_decisions(
     return documents.alias("document").join(decisions.alias("decision"), same, how)
 
 
-def keep_one_row_per_id(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each doc_id that is ``kept``, and all rows that have no id.
+def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is ``kept`` or null, and of repeated rows only one.
 
-    ``verdicts`` has a row for each row of ``documents``. Which row of a repeated id stays is
-    arbitrary; the texts are grouped to choose it only if some id does repeat.
+    ``verdicts`` has a row for each row of ``documents``. Rows repeat if id and text do, so texts
+    are compared only if some id repeats.
     """
     kept_ids = verdicts.where(F.col("kept") | F.col("doc_id").isNull()).select("doc_id")
     kept = join_decisions(documents, kept_ids, ["doc_id"], "left_semi")
-    if verdicts.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    has_id = F.col("doc_id").isNotNull()
-    return kept.where(has_id).dropDuplicates(["doc_id"]).union(kept.where(~has_id))
+    ids_are_unique = verdicts.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])

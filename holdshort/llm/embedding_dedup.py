@@ -124,7 +124,7 @@ def _is_comparable() -> Column:
 
 def _tiles(index: DataFrame, part_rows: int, work: Workspace) -> DataFrame:
     """Each code once for every tile that it takes part in. Most cells are a single tile."""
-    members = index.select("row", "ball", *CODE_FIELDS, "dimensions", F.explode("cells").alias("cell"))
+    members = index.withColumn("cell", F.explode("cells"))
     sizes = members.groupBy(*CELL, "ball").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     by_cell = sizes.groupBy(CELL).agg(F.collect_list(F.struct("ball", "parts")).alias("layout"))
     whole = F.array(F.struct(F.lit(NO_BALL).alias("ball"), F.lit(1).alias("parts")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.columns import ascii_lower, text_or_empty
-from holdshort.llm.documents import keep_one_row_per_id
+from holdshort.llm.documents import kept_documents
 from holdshort.sources.scratch import Workspace, materialize, workspace
 
 FIRST_DIGIT_BYTES = 256
@@ -87,6 +87,6 @@ def find_exact_duplicates(
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The documents, with all their columns, that `find_exact_duplicates` keeps.
 
-    One row stays for each kept id, even if the id repeats. Rows without an id all stay.
+    Every distinct text under a kept id or without an id stays, once.
     """
-    return keep_one_row_per_id(documents, find_exact_duplicates(documents))
+    return kept_documents(documents, find_exact_duplicates(documents))

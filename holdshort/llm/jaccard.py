@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.components import connected_components
-from holdshort.llm.documents import keep_one_row_per_id, splittable
-from holdshort.llm.prefixes import BLOCK_BYTES, rare_first_profiles
+from holdshort.llm.documents import kept_documents, splittable
+from holdshort.llm.prefixes import BLOCK_BYTES, PARITIES, rare_first_profiles
 from holdshort.llm.words import shingle_sets
 from holdshort.sources.scratch import Workspace, materialize, workspace
 
@@ -51,7 +51,7 @@ class _Join:
         """The distinct pairs that pass the filters, as a similar pair does where it first meets."""
         a_size, b_size = F.col("a.n_shingles"), F.col("b.n_shingles")
         by_length = self.bottom * F.least(a_size, b_size) >= self.top * F.greatest(a_size, b_size)
-        differing = F.expr("bit_count(a.parity_a ^ b.parity_a) + bit_count(a.parity_b ^ b.parity_b)")
+        differing = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in PARITIES)
         twice_shared = F.col("a.rest") + F.col("b.rest") - differing
         by_suffix = (self.top + self.bottom) * twice_shared >= 2 * self.top * (a_size + b_size)
         passed = meetings.where(by_length & _within_reach() & by_suffix)
@@ -59,7 +59,7 @@ class _Join:
         return pairs.toDF("one", "other").distinct()
 
     def pairs_with_leaders(self) -> DataFrame:
-        """Candidates of each set with the leaders of its shingles: those with most room to spare."""
+        """Each set's candidates among its shingles' leaders: the sets with most reach to spare."""
         postings = self.postings(self.sets)
         order = F.struct(F.col("n_shingles") - F.col("reach"), F.col("node"))
         able = postings.where("reach >= n_shingles").groupBy("shingle")
@@ -178,5 +178,8 @@ def jaccard_pairs(
 def drop_near_duplicates(
     documents: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """One row, with all its columns, of each group of `jaccard_components`: the smallest doc_id."""
-    return keep_one_row_per_id(documents, jaccard_components(documents, width, threshold))
+    """The documents, with all their columns, that `jaccard_components` keeps.
+
+    Every distinct text under a kept id or without an id stays, once.
+    """
+    return kept_documents(documents, jaccard_components(documents, width, threshold))

@@ -223,8 +223,8 @@ def fit_mix(
         for row in zip(names, available[own], targets[own], expected[own])
     ]
     schema = "facet string, name string, available double, target double, expected double"
-    copies = F.floor(F.col("rate") + chance)
-    return Mix(model.domains, rates.withColumn("copies", copies), local_frame(spark, totals, schema))
+    drawn = rates.withColumn("copies", F.floor(F.col("rate") + chance))
+    return Mix(model.domains, drawn, local_frame(spark, totals, schema))
 
 
 def draw_mix(documents: DataFrame, mix: Mix) -> DataFrame:

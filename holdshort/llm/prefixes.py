@@ -27,9 +27,8 @@ HALF = np.uint64(32)
 
 MESSAGE_SCHEMA = "block long, bucket long, keys binary, counts binary"
 REPLY_SCHEMA = "block long, bucket long, frequencies binary"
-PREFIX_TYPE = pa.struct(
-    {"shingle": pa.int64(), "rest": pa.int64(), "parity_a": pa.int64(), "parity_b": pa.int64()}
-)
+PARITIES = ("low_parities", "high_parities")
+PREFIX_TYPE = pa.struct(dict.fromkeys(("shingle", "rest", *PARITIES), pa.int64()))
 PROFILE_SCHEMA = pa.schema({
     "doc_id": pa.int64(),
     "n_shingles": pa.int64(),
@@ -71,11 +70,12 @@ def _prefix_entries(ordered: np.ndarray, start: int, end: int) -> pa.StructArray
     """The shingles at some positions of a rare-first set, with what the filters need to know.
 
     ``rest`` counts a shingle and all after it. Those are dealt into 128 parts by their hash, and
-    the parities tell which parts have an odd size.
+    the parities tell which parts have an odd size. For the suffix filter, each part in which two
+    suffixes differ proves one shingle that they do not share.
     """
     bits = np.uint64(1) << (ordered & np.uint64(63))
-    in_second = (ordered & np.uint64(64)).astype(bool)
-    halves = [np.bitwise_xor.accumulate((bits * own)[::-1])[::-1] for own in (~in_second, in_second)]
+    is_high = (ordered & np.uint64(64)).astype(bool)
+    halves = [np.bitwise_xor.accumulate((bits * own)[::-1])[::-1] for own in (~is_high, is_high)]
     fields = [ordered, np.arange(len(ordered), 0, -1), *halves]
     columns = [field[start:end].astype(np.int64) for field in fields]
     return pa.StructArray.from_arrays(columns, fields=list(PREFIX_TYPE))

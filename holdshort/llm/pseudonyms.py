@@ -44,7 +44,7 @@ VALUE_END = r"(?:(?![\p{L}\p{N}]|\.\d)|(?=T\d\d:))"
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of value. ``pseudonym`` maps a match and a key to text, or to null if it is invalid."""
+    """A kind of value. ``pseudonym`` maps a match and a key to text, or to null if invalid."""
 
     kind: str
     pattern: str

@@ -38,7 +38,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def balanced_mix(documents: DataFrame, budget: float, max_rate: float) -> Mix:
-    """A mix that lifts small sources and, as soft domains learned from ``lang``, small languages."""
+    """A mix that lifts small sources and small languages, the soft domains that ``lang`` labels."""
     model, weights = fit_domain_model(documents, "lang"), flattened(MIX_EXPONENT)
     return fit_mix(documents, model, weights, weights, budget, max_rate)
 
