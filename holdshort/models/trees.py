@@ -5,7 +5,7 @@ MLlib grows the trees, from every training row and with an indicator for every c
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from holdshort.errors import TrainingDataError
 from holdshort.functions.scores import predicts_delay
-from holdshort.models.encoding import Features
+from holdshort.models.encoding import Features, indicator_name
 from holdshort.models.examples import ALL_FEATURES, LABEL, MINUTES
 from holdshort.models.search import Search, Trial, best_trial
 from holdshort.operators.splits import SEED
@@ -34,6 +34,12 @@ MAX_BINS = 32
 MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 250_000
 
 
+def _with_labels(rows: DataFrame, texts: Iterable[str]) -> DataFrame:
+    """Categories go by their indicators' names, because MLlib refuses an empty label."""
+    labels = {f"{name}_label": F.concat(F.lit(indicator_name(name, "")), name) for name in texts}
+    return rows.withColumns(labels)
+
+
 @dataclass(frozen=True)
 class Vectorizer:
     """Makes sparse ``features``: the numbers as they are, then one indicator per category."""
@@ -43,15 +49,20 @@ class Vectorizer:
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> "Vectorizer":
-        """Learn all categories of the training rows. Any other has no indicator set."""
+        """Learn all categories of the training rows."""
         features, stages = Features.of(training, columns), []
         categories = {name: distinct_values(training, name) for name in features.texts}
         for name, values in categories.items():
-            stages.append(StringIndexerModel.from_labels(values, name, f"{name}_place", "keep"))
-            stages.append(OneHotEncoder(inputCol=f"{name}_place", outputCol=f"{name}_indicators"))
+            labels, place = [indicator_name(name, value) for value in values], f"{name}_place"
+            stages.append(StringIndexerModel.from_labels(labels, f"{name}_label", place, "keep"))
+            stages.append(OneHotEncoder(inputCol=place, outputCol=f"{name}_indicators"))
         inputs = [*features.numbers, *(f"{name}_indicators" for name in categories)]
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        return cls(categories, Pipeline(stages=stages).fit(training))
+        return cls(categories, Pipeline(stages=stages).fit(_with_labels(training, categories)))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``. A category that training did not have sets no indicator."""
+        return self.stages.transform(_with_labels(rows, self.categories))
 
 
 @dataclass(frozen=True)
@@ -83,7 +94,7 @@ class TreeModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``; for a classifier it is 1 or 0, beside the delay's ``probability``."""
         name = "prediction" if self.target == MINUTES else "probability"
-        vectors = self.vectorizer.stages.transform(rows)
+        vectors = self.vectorizer.transform(rows)
         scored = self.score_vectors(vectors, name).select(*rows.columns, name)
         if self.target == MINUTES:
             return scored
@@ -133,7 +144,7 @@ class TreeLearner(ABC):
         if self.balances_classes:
             weight = F.when(target == 1, 0.5 / mean).otherwise(0.5 / (1 - mean))
         vectorizer = Vectorizer.fit(examples, features)
-        vectors = vectorizer.stages.transform(_laid_out(examples, count))
+        vectors = vectorizer.transform(_laid_out(examples, count))
         rows = checkpoint(vectors.select("features", target.alias("label"), weight.alias("weight")))
         return TrainingSet(rows, vectorizer, (low, high))
 
@@ -155,7 +166,7 @@ class TreeLearner(ABC):
         if held_out.isEmpty():
             raise TrainingDataError(f"fold {fold} is empty")
         training = self._prepare(examples.where(F.col("fold") != fold), features)
-        vectors = training.vectorizer.stages.transform(held_out)
+        vectors = training.vectorizer.transform(held_out)
         label, weight = F.col(self.target).alias("label"), F.lit(1.0).alias("weight")
         return training, vectors.select("features", label, weight)
 
