@@ -48,15 +48,18 @@ class _Join:
         return entries.withColumn("reach", reach)
 
     def candidates(self, meetings: DataFrame) -> DataFrame:
-        """The distinct pairs that pass the filters, as a similar pair does where it first meets."""
+        """The distinct pairs that pass the filters, as a similar pair does where it first meets.
+
+        ``hub`` is the pair's set on side ``b``, which may have very many partners.
+        """
         a_size, b_size = F.col("a.n_shingles"), F.col("b.n_shingles")
         by_length = self.bottom * F.least(a_size, b_size) >= self.top * F.greatest(a_size, b_size)
         differing = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in PARITIES)
         twice_shared = F.col("a.rest") + F.col("b.rest") - differing
         by_suffix = (self.top + self.bottom) * twice_shared >= 2 * self.top * (a_size + b_size)
         passed = meetings.where(by_length & _within_reach() & by_suffix)
-        pairs = passed.select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
-        return pairs.toDF("one", "other").distinct()
+        pairs = passed.groupBy(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
+        return pairs.agg(F.min("b.node")).toDF("one", "other", "hub")
 
     def pairs_with_leaders(self) -> DataFrame:
         """Each set's candidates among its shingles' leaders: the sets with most reach to spare."""
@@ -70,8 +73,8 @@ class _Join:
     def pairs_across(self, components: DataFrame) -> DataFrame:
         """All candidates whose sets lie in different components.
 
-        The sets of one component meet others as a single row per shingle, and are listed only
-        where the positional filter passes for the best of them.
+        The positional filter is tried on the best of a component's sets, then on each size and
+        position among them, and sets are listed only where it has passed.
         """
         postings = self.postings(_with_component(self.sets, components), "component_id")
         parties = postings.groupBy("shingle", "component_id").agg(
@@ -85,9 +88,14 @@ class _Join:
         visits = self.work.store(
             visits.select("shingle", "a.component_id", F.col("b.component_id").alias("host"))
         )
-        guests = postings.alias("a").join(visits, ["shingle", "component_id"])
-        members = postings.withColumnRenamed("component_id", "host").alias("b")
-        return self.candidates(guests.join(members, ["shingle", "host"]))
+        venue, kind = ["shingle", "host"], ["shingle", "host", "n_shingles", "reach"]
+        members = postings.withColumnRenamed("component_id", "host").join(visits, venue, "semi")
+        members = self.work.store(members.select(*kind, F.struct("*").alias("b")))
+        guests = postings.select("shingle", "component_id", F.struct("*").alias("a"))
+        guests = guests.join(visits, ["shingle", "component_id"])
+        kinds = members.select(kind).distinct().alias("b")
+        admitted = guests.join(kinds, venue).where(_within_reach()).alias("admitted")
+        return self.candidates(admitted.join(members, kind))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """(one, other, n_shared, n_union) of the pairs that reach the threshold."""
@@ -102,9 +110,11 @@ class _Join:
                 union[row] = len(one) + len(other) - shared[row]
             return pa.StructArray.from_arrays([shared, union], ["n_shared", "n_union"])
 
-        for side in ("other", "one"):
+        # The hub's text comes last, so it is never shuffled once per partner.
+        pairs = pairs.withColumn("spoke", F.expr("if(hub = one, other, one)"))
+        for side in ("spoke", "hub"):
             pairs = pairs.join(self.sets.select("node", "text").toDF(side, f"{side}_text"), side)
-        sizes = pairs.select("one", "other", overlap("one_text", "other_text").alias("sizes"))
+        sizes = pairs.select("one", "other", overlap("spoke_text", "hub_text").alias("sizes"))
         measured = self.work.store(sizes.select("one", "other", "sizes.*"))
         return measured.where(self.bottom * F.col("n_shared") >= self.top * F.col("n_union"))
 

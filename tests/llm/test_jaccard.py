@@ -88,7 +88,7 @@ def test_a_family_of_near_copies_costs_few_pairs_and_none_twice(spark, monkeypat
     rows = list(enumerate(map(" ".join, edited)))
 
     def recording(join, pairs):
-        checked.extend(rows_of(pairs))
+        checked.extend(rows_of(pairs, "one", "other"))
         return verified(join, pairs)
 
     monkeypatch.setattr(_Join, "verified", recording)
