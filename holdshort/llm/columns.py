@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HASH = ["hash_high", "hash_low"]
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null read as the empty string."""
@@ -19,9 +21,9 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(translated)
 
 
-def wide_hash(value: Column) -> list[Column]:
-    """``hash_high`` and ``hash_low``: 128 bits, because 64 collide among billions of values."""
-    return [F.xxhash64(value).alias("hash_high"), F.xxhash64(F.lit(1), value).alias("hash_low")]
+def wide_hash(*values: Column) -> list[Column]:
+    """The two `HASH` columns: 128 bits, because 64 collide among billions of values."""
+    return [F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in enumerate(HASH)]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.binary_codes import CODE_FIELDS, Codes, Encoder
-from holdshort.llm.columns import wide_hash
+from holdshort.llm.columns import HASH, wide_hash
 from holdshort.llm.components import connected_components
 from holdshort.llm.vector_cells import (
     NO_BALL,
@@ -36,7 +36,6 @@ CELL_RECALL, DEVIATIONS = 0.999, 4.0
 CELL_ROWS = 256
 SAMPLED_FOR_BALLS = 2048
 
-HASH = ["hash_high", "hash_low"]
 CELL = ["dimensions", "cell"]
 TILE = [*CELL, "low_part", "high_part"]
 INDEX_SCHEMA = (

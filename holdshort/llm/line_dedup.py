@@ -10,12 +10,11 @@ from string import whitespace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshort.llm.columns import ascii_lower, let, text_or_empty, wide_hash
+from holdshort.llm.columns import HASH, ascii_lower, let, text_or_empty, wide_hash
 from holdshort.llm.documents import join_decisions
 from holdshort.sources.scratch import Workspace, materialize, workspace
 
 MIN_KEY_CHARS = 10
-HASH = ["hash_high", "hash_low"]
 DOCUMENT = ["doc_id", "text_hash"]
 
 # A line is hot if it fills about a tenth of a range, going by so many sampled rows per range.

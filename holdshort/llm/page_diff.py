@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from holdshort.llm.columns import HASH, wide_hash
 from holdshort.llm.documents import join_decisions
 from holdshort.llm.page_lines import IN_ARTICLE, Line, article_lines, read_lines
 from holdshort.llm.words import slices, utf8
@@ -29,15 +30,12 @@ STRETCH_PAGES = 128
 MAX_TABLE_BITS = 2**28
 
 URL_PARTS = r"^(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-PAGE = ["page_id", "page_hash"]
 OUTLINE_TYPE = pa.struct({
     "hashes": pa.list_(pa.int64()),
     "chars": pa.list_(pa.int32()),
     "in_article": pa.list_(pa.bool_()),
 })
-DELETION_SCHEMA = pa.schema(
-    {"page_id": pa.int64(), "page_hash": pa.int64(), "deleted": pa.list_(pa.int32())}
-)
+DELETION_SCHEMA = pa.schema({**dict.fromkeys(HASH, pa.int64()), "deleted": pa.list_(pa.int32())})
 
 
 def _table_rows(own: Sequence[int], other: Sequence[int]) -> Iterator[int]:
@@ -155,7 +153,7 @@ def _url_part(number: int) -> Column:
 
 def _ranked_by_url(outlines: DataFrame, work: Workspace) -> DataFrame:
     """Number the pages in the order of host and path, from the sizes of the sorted ranges."""
-    ordered = outlines.orderBy("host", "path", *PAGE)
+    ordered = outlines.orderBy("host", "path", *HASH)
     places = {"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
     placed = work.store(ordered.withColumns(places))
     sizes = placed.groupBy("range").agg(F.min("rank").alias("first"), F.count("*").alias("pages"))
@@ -168,11 +166,11 @@ def _ranked_by_url(outlines: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _deletions(pages: DataFrame, work: Workspace) -> DataFrame:
-    """(page_id, page_hash, deleted) for the pages that share lines with their partners."""
+    """The hash and the ``deleted`` positions of the pages that share lines with their partners."""
     outline = F.arrow_udf(_outline, from_arrow_type(OUTLINE_TYPE))("html").alias("outline")
-    located = pages.withColumns({"host": F.lower(_url_part(1)), "path": _url_part(2)})
-    outlines = spread(located.where("host != ''")).select(*PAGE, "host", "path", outline)
-    outlines = work.store(outlines.select(*PAGE, "host", "path", "outline.*").distinct())
+    outlines = pages.where("host != ''").select(*HASH, "host", _url_part(2).alias("path"), outline)
+    distinct = outlines.groupBy(*HASH, "host", "outline").agg(F.min("path").alias("path"))
+    outlines = work.store(distinct.select(*HASH, "host", "path", "outline.*"))
     # A page near the end of a stretch also goes to the next one, as a partner.
     reached = (F.floor((F.col("rank") + shift) / STRETCH_PAGES) for shift in (-PARTNERS, PARTNERS))
     dealt = _ranked_by_url(outlines.where("size(hashes) > 0"), work).withColumn(
@@ -193,14 +191,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     remains.
 
     Null or empty html gives an empty text. A page without a host or partners loses no shared
-    lines. Repeated rows count once and get the same text, and ids may be null.
+    lines. Pages of one host with the same html count once, at their first path, and get the same
+    text. Ids may be null or repeated.
     """
-    page_hash = F.xxhash64("url", "html").alias("page_hash")
-    pages = pages.select(F.col("page_id").cast("long"), page_hash, "url", "html")
+    hosted = pages.select("page_id", "url", "html", F.lower(_url_part(1)).alias("host"))
+    pages = spread(hosted.select("*", *wide_hash(F.col("host"), F.col("html"))))
     with workspace(pages.sparkSession, "pages") as work:
         deletions = materialize(_deletions(pages, work), "shared-lines")
-    return join_decisions(spread(pages), deletions, PAGE, "left").select(
-        "document.page_id",
+    return join_decisions(pages, deletions, HASH, "left").select(
+        "page_id",
         "url",
         F.arrow_udf(_remaining_text, "string")("html", "deleted").alias("text"),
         F.coalesce(F.array_size("deleted"), F.lit(0)).cast("long").alias("n_shared_lines"),

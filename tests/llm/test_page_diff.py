@@ -87,15 +87,15 @@ def test_unlabelled_templates_are_deleted_section_by_section_on_a_large_host(spa
 
 
 def test_copies_versions_and_other_hosts_do_not_erase_an_article(spark):
-    story = [prose(1), prose(2)]
-    rows = [(it, f"http://a.example/story?from={it}", blocks("Menu", *story)) for it in range(3)]
+    story, copies = [prose(1), prose(2)], range(-30, 3)
+    rows = [(it, f"http://a.example/story?from={it}", blocks("Menu", *story)) for it in copies]
     rows += [(3, "http://a.example/other", blocks("Menu", "own"))]
     rows += [(4, "//b.example", blocks("Menu", "b"))]
     versions = [blocks(blocks(*story, it, tag="p"), tag="article") for it in range(6)]
     rows += [(10 + it, f"http://c.example/{it}", version) for it, version in enumerate(versions)]
     whole = "\n".join(story)
     assert texts_of(spark, rows) == [
-        *((it, whole) for it in range(3)),
+        *((it, whole) for it in copies),
         *((3, "own"), (4, "Menu\nb")),
         *((10 + it, f"{whole}\n{it}") for it in range(6)),
     ]
