@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.llm.documents import splittable
+from holdshort.llm.joins import splittable
 from holdshort.sources.scratch import Workspace
 
 

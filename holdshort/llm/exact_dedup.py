@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.columns import ascii_lower, text_or_empty
-from holdshort.llm.documents import kept_documents
+from holdshort.llm.joins import kept_documents, salt_hot_keys
 from holdshort.sources.scratch import Workspace, materialize, workspace
 
 FIRST_DIGIT_BYTES = 256
 DIGIT_GROWTH = 8
 MAX_DIGIT_BYTES = 1024**2
+BUCKET = ["group", "digit"]
 
 
 def _shared_buckets(digits: DataFrame, work: Workspace) -> DataFrame:
@@ -27,7 +28,7 @@ def _shared_buckets(digits: DataFrame, work: Workspace) -> DataFrame:
     A task sends one row per bucket, however many copies it has seen. The numbers are stored, so a
     retried task cannot change them.
     """
-    buckets = digits.groupBy("group", "digit").agg(
+    buckets = digits.groupBy(BUCKET).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     shared = buckets.where("group_size > 1")
@@ -36,9 +37,9 @@ def _shared_buckets(digits: DataFrame, work: Workspace) -> DataFrame:
 
 def _split(texts: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     """Move texts into their buckets. ``rest`` is what follows the digit, or null once closed."""
-    placed = texts.withColumn("digit", F.substring("rest", 1, width)).join(
-        buckets, ["group", "digit"], "left"
-    )
+    digits = texts.withColumn("digit", F.substring("rest", 1, width))
+    digits, buckets = salt_hot_keys(digits, buckets, BUCKET, "group_size", "doc_id")
+    placed = digits.join(buckets, [*BUCKET, "salt"], "left")
     is_open = F.col("subgroup").isNotNull() & (F.length("digit") == width)
     return placed.select(
         "doc_id",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.components import connected_components
-from holdshort.llm.documents import kept_documents, splittable
+from holdshort.llm.joins import kept_documents, splittable
 from holdshort.llm.prefixes import BLOCK_BYTES, PARITIES, rare_first_profiles
 from holdshort.llm.words import shingle_sets
 from holdshort.sources.scratch import Workspace, materialize, workspace

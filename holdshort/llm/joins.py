@@ -1,28 +1,35 @@
-"""Drawing training excerpts from documents, and joining results back to their rows."""
+"""Joining results back to their rows, when rows are wide and keys may be hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.session import estimated_bytes
 
+ROWS_PER_SALT, MAX_SALTED_KEYS = 10_000, 100_000
 
-def sample_excerpts(labelled: DataFrame, label: str, per_label: int, chars: int) -> DataFrame:
-    """At most ``per_label`` rows of (label, slot, excerpt) for each label, of ``chars`` at most.
 
-    A text's hash picks its slot, its excerpt and the winner of the slot. So the sample does not
-    depend on ids or file layout, copies count once, and each task sends one row per slot however
-    common a label is. Rows without text or label are left out.
+def salt_hot_keys(
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], size: str, row_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give rows and their keys' summaries a ``salt`` to join on as well, by each key's ``size``.
+
+    Copies compress so well that adaptive execution underrates them. Only hashes of the hottest
+    keys are broadcast; any further ones keep salt 0 and are left to it.
     """
-    draw = F.xxhash64("text")
-    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - chars + 1, F.lit(1)))
-    entrants = labelled.where(F.col(label).isNotNull() & (F.col("text") != "")).select(
-        F.col(label).cast("string").alias("label"),
-        F.pmod(draw, F.lit(per_label)).alias("slot"),
-        F.struct(draw, F.substring("text", start, chars).alias("excerpt")).alias("entry"),
-    )
-    return entrants.groupBy("label", "slot").agg(F.min("entry")["excerpt"].alias("excerpt"))
+    key_hash = F.xxhash64(*keys)
+    hot = counted.where(F.col(size) > ROWS_PER_SALT).groupBy(key_hash.alias("hot_key"))
+    sized = hot.agg(F.ceil(F.max(size) / ROWS_PER_SALT).alias("salts"))
+    hottest = F.broadcast(sized.orderBy(F.desc("salts"), "hot_key").limit(MAX_SALTED_KEYS))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        joined = side.join(hottest, key_hash == F.col("hot_key"), "left")
+        return joined.select(*side.columns, salt.alias("salt"))
+
+    one_salt, all_salts = F.pmod(F.xxhash64(row_id), salts), F.sequence(F.lit(0), salts - 1)
+    return salted(rows, one_salt), salted(counted, F.explode(all_salts))
 
 
 def splittable(totals: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.llm.documents import sample_excerpts
+from holdshort.llm.excerpts import sample_excerpts
 from holdshort.llm.words import LETTERS_ONLY, slices, utf8
 from holdshort.session import spread
 from holdshort.sources.small import fetch_summary

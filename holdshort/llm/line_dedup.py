@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.llm.columns import HASH, ascii_lower, let, text_or_empty, wide_hash
-from holdshort.llm.documents import join_decisions
+from holdshort.llm.joins import join_decisions
 from holdshort.sources.scratch import Workspace, materialize, workspace
 
 MIN_KEY_CHARS = 10

@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.columns import let
-from holdshort.llm.documents import join_decisions, sample_excerpts
+from holdshort.llm.excerpts import sample_excerpts
+from holdshort.llm.joins import join_decisions
 from holdshort.session import spread
 from holdshort.sources.scratch import cached, materialize
 from holdshort.sources.small import fetch_summary, local_frame
 
 # The broadcast classifier has at most WORD_BUCKETS * MAX_DOMAINS numbers, or 32 MiB.
 WORD_BUCKETS, MAX_DOMAINS = 2**16, 64
-MAX_SOURCES = 10_000
+MAX_SOURCES = 100_000
 EXCERPTS_PER_DOMAIN, EXCERPT_CHARS = 512, 1000
 SMOOTHING = 0.1
 ONLY_DOMAIN = "all"
@@ -131,7 +132,8 @@ class _RateProblem:
     max_rate: float
 
     def rate(self, offsets: np.ndarray) -> Column:
-        table = F.lit(offsets)
+        # One text crosses to the JVM far faster than many numbers, and is folded to a constant.
+        table = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<double>")
         own = sum(F.col("posterior")[domain] * table[domain] for domain in range(self.domains))
         unprojected = self.base_rate + own + table[F.col("source_index") + self.domains]
         return F.least(F.greatest(unprojected, F.lit(0.0)), F.lit(self.max_rate))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from holdshort.llm.documents import join_decisions
+from holdshort.llm.joins import join_decisions
 from holdshort.llm.tokens import ID_BYTES, encode_by_word, encode_texts, encodes_words_alone
 from holdshort.llm.words import slices, utf8
 from holdshort.session import spread

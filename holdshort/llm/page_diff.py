@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from holdshort.llm.columns import HASH, wide_hash
-from holdshort.llm.documents import join_decisions
+from holdshort.llm.joins import join_decisions, salt_hot_keys
 from holdshort.llm.page_lines import IN_ARTICLE, Line, article_lines, read_lines
 from holdshort.llm.words import slices, utf8
 from holdshort.session import spread
@@ -35,7 +35,9 @@ OUTLINE_TYPE = pa.struct({
     "chars": pa.list_(pa.int32()),
     "in_article": pa.list_(pa.bool_()),
 })
-DELETION_SCHEMA = pa.schema({**dict.fromkeys(HASH, pa.int64()), "deleted": pa.list_(pa.int32())})
+DELETION_SCHEMA = pa.schema(
+    {**dict.fromkeys([*HASH, "copies"], pa.int64()), "deleted": pa.list_(pa.int32())}
+)
 
 
 def _table_rows(own: Sequence[int], other: Sequence[int]) -> Iterator[int]:
@@ -166,11 +168,13 @@ def _ranked_by_url(outlines: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _deletions(pages: DataFrame, work: Workspace) -> DataFrame:
-    """The hash and the ``deleted`` positions of the pages that share lines with their partners."""
+    """The hash, ``copies`` and ``deleted`` positions of each page that shares template lines."""
     outline = F.arrow_udf(_outline, from_arrow_type(OUTLINE_TYPE))("html").alias("outline")
     outlines = pages.where("host != ''").select(*HASH, "host", _url_part(2).alias("path"), outline)
-    distinct = outlines.groupBy(*HASH, "host", "outline").agg(F.min("path").alias("path"))
-    outlines = work.store(distinct.select(*HASH, "host", "path", "outline.*"))
+    distinct = outlines.groupBy(*HASH, "host", "outline").agg(
+        F.min("path").alias("path"), F.count("*").alias("copies")
+    )
+    outlines = work.store(distinct.select(*HASH, "host", "path", "copies", "outline.*"))
     # A page near the end of a stretch also goes to the next one, as a partner.
     reached = (F.floor((F.col("rank") + shift) / STRETCH_PAGES) for shift in (-PARTNERS, PARTNERS))
     dealt = _ranked_by_url(outlines.where("size(hashes) > 0"), work).withColumn(
@@ -198,7 +202,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = spread(hosted.select("*", *wide_hash(F.col("host"), F.col("html"))))
     with workspace(pages.sparkSession, "pages") as work:
         deletions = materialize(_deletions(pages, work), "shared-lines")
-    return join_decisions(pages, deletions, HASH, "left").select(
+    pages, deletions = salt_hot_keys(pages, deletions, HASH, "copies", "page_id")
+    return join_decisions(pages, deletions, [*HASH, "salt"], "left").select(
         "page_id",
         "url",
         F.arrow_udf(_remaining_text, "string")("html", "deleted").alias("text"),

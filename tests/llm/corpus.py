@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of
 CLASHING = (
     "block bucket carried component_id copies count decision deleted digit document grade group "
     "group_size guess hash_high host keep_id kept key label length line n_shingles name node "
-    "page_hash position posterior rank rate rest row score slot text_hash verdict word"
+    "page_hash position posterior rank rate rest row salt score slot text_hash verdict word"
 ).split()
 
 # Made-up languages that differ in their syllables.

@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import pytest
 
-from holdshort.llm import queries
+from holdshort.llm import joins, queries
 from holdshort.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from tests.llm.corpus import assert_matches_sql, documents, lowered, prose
 from tests.support import assert_same_rows, rows_of
@@ -32,6 +32,16 @@ def test_groups_are_those_of_whole_texts_wherever_digits_end(spark, first_digit)
     assert_same_rows(rows_of(found), list(by_brute_force(ROWS)))
 
 
+def test_a_large_group_of_copies_is_salted_and_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    rows = [(it, prose(max(it, 999))) for it in range(3000)]
+    given = documents(spark, rows).select("doc_id", "text")
+    counted = given.groupBy("text").count()
+    salted, _ = joins.salt_hot_keys(given, counted, ["text"], "count", "doc_id")
+    assert salted.groupBy("text", "salt").count().where("count > 75").isEmpty()
+    assert_same_rows(rows_of(find_exact_duplicates(given)), list(by_brute_force(rows)))
+
+
 def test_dropping_leaves_one_row_of_each_group_with_all_its_columns(spark):
     rows = [(1, "a"), (2, "A"), (2, "A"), (3, None), (4, ""), (5, "b"), (None, "b")]
     given = documents(spark, rows)
