@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.columns import let
+from holdshort.sources.small import local_frame
 
 FEISTEL_STEPS = 10
 
@@ -222,7 +223,7 @@ FORMATS = (
 )
 
 
-def _pseudonym(value: Column, key: str, formats: Sequence[Format]) -> Column:
+def _pseudonym(value: Column, key: Column, formats: Sequence[Format]) -> Column:
     """(kind, pseudonym) by the first format under which the value is valid, else null."""
 
     def attempt(form: Format) -> Column:
@@ -230,7 +231,7 @@ def _pseudonym(value: Column, key: str, formats: Sequence[Format]) -> Column:
             found = F.struct(F.lit(form.kind).alias("kind"), new.alias("pseudonym"))
             return F.when(new.isNotNull(), found)
 
-        own_key = F.lit(hashlib.sha256(f"{form.kind}:{key}".encode()).hexdigest())
+        own_key = F.concat(key, F.lit(form.kind))
         fits = value.rlike(f"^(?:{form.pattern})$")
         return F.when(fits, let(form.pseudonym(value, own_key), labelled))
 
@@ -244,7 +245,7 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     else stays as it is, also look-alikes that fail their check, such as 31 February. A null text
     stays null. Rows are treated one by one and whole, so ids may be null or repeated.
 
-    Whoever has the key can undo the pseudonyms, and so can whoever sees the query's plan.
+    Whoever has the key can undo the pseudonyms. It travels as data, so no logged plan shows it.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
@@ -263,9 +264,12 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
         )
 
     def outcome(values: Column) -> Column:
-        found = F.transform(values, lambda value: _pseudonym(value, key, formats))
+        found = F.transform(values, lambda value: _pseudonym(value, F.col("key"), formats))
         return let(found, lambda it: rewritten(values, it))
 
     # Every format needs a digit or an at sign, and looking for those is many times cheaper.
     values = F.when(text.rlike("[0-9@]"), _matches(text, pattern)).otherwise(F.array())
-    return documents.select("doc_id", F.inline(F.transform(F.array(values), outcome)))
+    digest = hashlib.sha256(key.encode()).hexdigest()
+    secret = local_frame(documents.sparkSession, [(digest,)], "key string").scalar()
+    keyed = documents.select("doc_id", "text", secret.alias("key"))
+    return keyed.select("doc_id", F.inline(F.transform(F.array(values), outcome)))

@@ -113,6 +113,13 @@ def test_an_empty_table_gives_no_rows_and_a_key_is_needed(spark):
         replaced(spark, [], key="")
 
 
+def test_no_plan_shows_the_key_or_its_digest(spark, capsys):
+    found = pseudonymize(documents(spark, [(1, "192.0.2.17")]), "a made-up secret")
+    found.collect()
+    found.explain(extended=True)
+    assert not re.search("made-up secret|[0-9a-f]{64}", capsys.readouterr().out)
+
+
 def test_the_query_leaves_no_address_or_valid_number_in_place(spark, data_dir):
     found = queries.pseudonymized_documents(spark, data_dir)
     assert_runs_no_python(found)
