@@ -5,6 +5,9 @@ Its result is written as Parquet to the shared folder and read back, so a lost e
 part of one stage. All stages but the last return the documents' own columns.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.llm.exact_dedup import drop_exact_duplicates
@@ -12,6 +15,7 @@ from holdshort.llm.jaccard import drop_near_duplicates
 from holdshort.llm.language import drop_unidentified, fit_language_model
 from holdshort.llm.mixing import draw_mix
 from holdshort.llm.queries import balanced_mix, read_corpus, training_sequences
+from holdshort.session import build_session
 from holdshort.sources.scratch import materialize, workspace
 
 # The mix repeats nothing that dedup has just made unique, so it balances by leaving tokens out.
@@ -60,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its sequences with one folder per length."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args(argv)
+    run(build_session(), args.data_dir).write.partitionBy("length").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

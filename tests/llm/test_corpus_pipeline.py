@@ -28,8 +28,10 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark):
     assert sum(languages[it] == "south" for it in ids["mixing"]) > 0.27 * len(ids["mixing"])
 
 
-def test_a_run_returns_sequences_of_token_ids(spark, small_dir):
-    sequences = corpus_pipeline.run(spark, small_dir).toPandas()
+def test_a_run_writes_sequences_of_token_ids_by_length(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).toPandas()
+    assert (tmp_path / "sequences" / "length=256").is_dir()
     assert sorted(sequences.sequence_id) == list(range(len(sequences)))
     assert (sequences.ids.map(len) == 4 * sequences.length).all()
     assert 0.4 < sequences.doc_id.nunique() / read_corpus(spark, small_dir).count() < 0.75
