@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
-SMALL_INPUT_BYTES_PER_CORE = 512 * 1024
+SMALL_INPUT_BYTES_PER_CORE = 1024**2
 
 # Joins and partitioned writes count on adaptive execution to split hot keys and hot days.
 SETTINGS = {
