@@ -6,6 +6,7 @@ drawn. No sequence holds padding or more than one document. Tokens are written o
 that made them; only the counts that number the sequences are shuffled.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -48,6 +49,8 @@ def _cut_pieces(
     vocabulary: Broadcast, end: bytes, max_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize and cut a task's documents, numbering its pieces of each length from 0."""
+    # A task has one core; the tokenizer's own threads would only spin.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, known = vocabulary.value
     encode = encode_texts if known is None else partial(encode_by_word, known=known)
     task, counts = TaskContext.get().partitionId(), {}
