@@ -86,8 +86,9 @@ class _Classifier:
         self.framing = len(_compressor(BLANK).compress(COMPRESSIBLE_TAIL))
 
     def guess(self, text: str) -> tuple[str, float, bool]:
-        if not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, True
+        has_letter = any(map(str.isalpha, text))
+        if not (has_letter and self.languages):
+            return UNDETERMINED, 0.0, not has_letter
         words = _plain_words(text)
         starts = range(0, len(words), SEGMENT_BYTES)
         segments = [words[at : at + SEGMENT_BYTES] + COMPRESSIBLE_TAIL for at in starts]
@@ -120,8 +121,8 @@ def identify_languages(
 
     ``score`` is the margin: the share of the runner-up's bytes that the winner saves. Below
     ``min_margin``, as in a tie, the winner is still named but ``rejected``. A text that is null or
-    has no letter is ``und``, scores 0 and is rejected; so is every text if no language was
-    learned. Only the text is looked at, so ids may be null or repeated.
+    has no letter is ``und``, scores 0 and is rejected. If no language was learned, all other
+    texts are ``und`` too, but stay. Only the text is looked at, so ids may be null or repeated.
     """
     guess = _guess(documents, model, min_margin).alias("guess")
     guessed = spread(documents.select("doc_id", "text")).select("doc_id", guess)

@@ -60,7 +60,7 @@ def test_one_language_or_none(spark):
     lone = fit_language_model(documents(spark, labelled(range(0, 150, 3)), SCHEMA))
     assert rows_of(identify_languages(given, lone), "doc_id", "rejected") == [(1, False), (2, True)]
     blank = fit_language_model(documents(spark, [], SCHEMA))
-    assert values_of(identify_languages(given, blank), "lang_pred") == ["und", "und"]
+    assert rows_of(identify_languages(given, blank)) == [(it, "und", 0.0, False) for it in (1, 2)]
     assert identify_languages(documents(spark, []), lone).isEmpty()
 
 
