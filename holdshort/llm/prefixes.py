@@ -14,19 +14,18 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdshort.llm.words import run_starts, shingle_sets, tally
-from holdshort.session import cores
 
 BLOCK_BYTES = 8 * 1024**2
 ROW_OVERHEAD_BYTES = 64
 HALF = np.uint64(32)
 
-MESSAGE_SCHEMA = "block long, bucket long, keys binary, counts binary"
-REPLY_SCHEMA = "block long, bucket long, frequencies binary"
+MESSAGE_SCHEMA = "block int, bucket int, keys binary, counts binary"
+REPLY_SCHEMA = "block int, bucket int, frequencies binary"
 PARITIES = ("low_parities", "high_parities")
 PREFIX_TYPE = pa.struct(dict.fromkeys(("shingle", "rest", *PARITIES), pa.int64()))
 PROFILE_SCHEMA = pa.schema({
@@ -97,7 +96,7 @@ class _BlockSteps:
 
     def messages(self, block: pa.Table) -> pa.Table:
         keys, counts = tally(self._counter_keys(list(shingle_sets(block["text"], self.width))))
-        bucket = (keys >> HALF).astype(np.int64)
+        bucket = (keys >> HALF).astype(np.int32)
         starts = np.flatnonzero(run_starts(bucket))
         bounds = np.append(starts, len(keys))
         return pa.table({
@@ -140,16 +139,22 @@ def rare_first_profiles(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES
     total_bytes = texts.agg(F.sum(weight)).first()[0] or 0
-    blocks = max(math.ceil(total_bytes / block_bytes), 2 * cores(documents.sparkSession))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = tasks * max(math.ceil(total_bytes / block_bytes / tasks), 1)
     steps = _BlockSteps(width, threshold, buckets=blocks)
 
-    def by_block():
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Give every task as many groups; hashing so few keys would pile some up."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    def by_block() -> GroupedData:
         """Both calls give the same plan, so Spark shuffles the texts once."""
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-        return texts.withColumn("block", block).repartition("block").groupBy("block")
+        block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks))
+        return dealt(texts.withColumn("block", block), "block")
 
     messages = by_block().applyInArrow(lambda block: steps.messages(block), MESSAGE_SCHEMA)
-    replies = messages.groupBy("bucket").applyInArrow(_total_bucket, REPLY_SCHEMA)
-    return by_block().cogroup(replies.groupBy("block")).applyInArrow(
+    replies = dealt(messages, "bucket").applyInArrow(_total_bucket, REPLY_SCHEMA)
+    answered = by_block().cogroup(dealt(replies, "block"))
+    return answered.applyInArrow(
         lambda block, answers: steps.profiles(block, answers), from_arrow_schema(PROFILE_SCHEMA)
     )
