@@ -93,25 +93,27 @@ class Export:
         lines = text.selectExpr("_metadata.file_path AS file_name", "value AS line")
         return lines.where(~F.col("line").isin(list(self.names_in)))
 
+    def _places(self, header: str) -> str:
+        """SQL for where each of `names` stands under a header."""
+        places = {name: str(place) for place, name in enumerate(self.names_in[header])}
+        return f"array({', '.join(places.get(name, 'NULL') for name in self.names)})"
+
     def _split_files_of_width(self, width: int) -> DataFrame:
-        """Each line looks up its file's places, so one scan serves any number of orders."""
-        places = {
-            header: [own.index(name) if name in own else None for name in self.names]
-            for header, own in self.names_in.items()
-            if len(own) == width
-        }
-        urls = [url for url, header in self.headers.items() if header in places]
-        layouts = [(urlsplit(url).path, places[self.headers[url]]) for url in urls]
-        placed = self._lines(urls).join(
-            local_frame(self.spark, layouts, "path STRING, places ARRAY<INT>"),
-            F.regexp_replace("file_name", "^[^/]*(//[^/]*)?", "") == F.col("path"),
-            "left",
-        )
+        """Each line looks up its file's layout, so one scan serves any number of orders."""
+        headers = [header for header, own in self.names_in.items() if len(own) == width]
+        layouts = {url: headers.index(it) for url, it in self.headers.items() if it in headers}
+        by_path = [(urlsplit(url).path, layout) for url, layout in layouts.items()]
+        # The lookup is no larger than the listing of the files, which Spark holds anyway.
+        lookup = F.broadcast(local_frame(self.spark, by_path, "path STRING, layout INT"))
+        path = F.regexp_replace("file_name", "^[^/]*(//[^/]*)?", "")
+        lines = self._lines(list(layouts)).join(lookup, path == F.col("path"), "left")
+        places = F.expr(f"array({', '.join(map(self._places, headers))})[layout]")
+
         by_place = [f"field_{place}" for place in range(width)]
         listed = ", ".join(f"it.{name}" for name in by_place)
         named = (f"texts[places[{at}]] AS {quoted(name)}" for at, name in enumerate(self.names))
         arranged = f"transform(array(array({listed})), texts -> struct({', '.join(named)}))[0]"
-        return _split(placed, by_place, arranged)
+        return _split(lines.withColumn("places", places), by_place, arranged)
 
     def split(self) -> DataFrame:
         """``file_name``, ``line`` and ``fields`` of every line that is neither blank nor a header.

@@ -114,3 +114,10 @@ def test_a_strict_load_refuses_malformed_lines(spark, csv_export, table):
     with pytest.raises(StrictLoadError):
         bronze.ingest_csv(spark, csv_export, table.path, strict=True)
     assert not table.exists()
+
+
+@pytest.mark.parametrize("content", ["", HEADER])
+def test_an_export_without_lines_gives_an_empty_table(spark, table, tmp_path, content):
+    (tmp_path / "export.csv").write_text(content)
+    assert bronze.ingest_csv(spark, str(tmp_path / "export.csv"), table.path).loaded_rows == 0
+    assert table.read().isEmpty()
