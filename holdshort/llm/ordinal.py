@@ -18,6 +18,12 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
+    def restricted(self, is_kept: np.ndarray) -> "SparseRows":
+        """The same rows with only some columns, numbered anew."""
+        stays, owners = is_kept[self.columns], np.repeat(np.arange(len(self.sizes)), self.sizes)
+        sizes = np.bincount(owners[stays], minlength=len(self.sizes))
+        return SparseRows(sizes, (np.cumsum(is_kept) - 1)[self.columns[stays]], self.values[stays])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's dot product with the weights."""
         products, filled = np.zeros(len(self.sizes)), self.sizes > 0

@@ -23,13 +23,11 @@ from holdshort.sources.small import fetch_summary
 
 FEATURES = 2**18
 MAX_EXAMPLES, MAX_ENTRIES, MAX_GRADES = 20_000, 4_000_000, 32
-PENALTY = 0.0015
+PENALTY = 0.01
 
-# A feature's value is its share of the text to this power, which damps the commonest words.
-SHARE_POWER = 0.75
-
-# Added to a feature's count of documents in each grade, so that a few sightings prove little.
+# So many average sightings are added to a feature in each grade, so that a few prove little.
 SMOOTHING = 2
+MIN_RELEVANCE = 1.0
 
 # For `bytes.translate`: capitals become A, digits 9, and all other letters a.
 SHAPES = bytes.maketrans(
@@ -58,7 +56,7 @@ def _shape(text: bytes) -> bytes:
 
 
 def hashed_features(texts: list[bytes]) -> SparseRows:
-    """The damped shares of each text's hashed words and word shapes.
+    """Unit vectors of the square-rooted counts of each text's hashed words and word shapes.
 
     A word that repeats the one before it counts as a stutter, whichever word it is.
     """
@@ -72,7 +70,7 @@ def hashed_features(texts: list[bytes]) -> SparseRows:
     columns = np.concatenate([words, scramble(shapes)]).view(np.int64) & (FEATURES - 1)
     cells, counts = tally(rows * FEATURES + columns)
     cell_rows, cell_columns = np.divmod(cells, FEATURES)
-    values = (counts / np.bincount(rows)[cell_rows]).astype(np.float32) ** SHARE_POWER
+    values = np.sqrt(counts / np.bincount(rows)[cell_rows]).astype(np.float32)
     return SparseRows(np.bincount(cell_rows, minlength=len(texts)), cell_columns, values)
 
 
@@ -114,10 +112,12 @@ def _relevance(rows: SparseRows, ranks: np.ndarray) -> np.ndarray:
     """How unevenly each feature is spread over the grades, by its log-count ratios.
 
     Scaling features by it (Wang and Manning, 2012) lets a few abusive words outweigh the hundreds
-    of rare words by which the fit could otherwise memorise a document.
+    of rare words by which the fit could otherwise memorise a document. Features that are
+    spread about evenly are left out of the model.
     """
     cells = np.repeat(ranks, rows.sizes) * FEATURES + rows.columns
-    seen = np.bincount(cells, minlength=(ranks.max() + 1) * FEATURES).reshape(-1, FEATURES)
+    masses = np.bincount(cells, rows.values, (ranks.max() + 1) * FEATURES).reshape(-1, FEATURES)
+    seen = masses * len(cells) / (masses.sum() or 1)
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(len(cells), 1)
     return np.ptp(np.log((seen + SMOOTHING) / (expected + SMOOTHING)), axis=0) ** 2
 
@@ -143,10 +143,11 @@ def fit_quality_model(
         return QualityModel(grades, np.zeros(FEATURES), np.zeros(0))
     columns, values = (examples[it].combine_chunks().flatten() for it in ("columns", "values"))
     rows = SparseRows(examples["size"].to_numpy(), np.asarray(columns, np.intp), values.to_numpy())
-    scales = _relevance(rows, ranks).astype(np.float32)
-    scaled = replace(rows, values=rows.values * scales[rows.columns])
-    weights, thresholds = fit_cumulative_logit(scaled, ranks, FEATURES, penalty)
-    return QualityModel(grades, weights * scales, thresholds)
+    relevance, weights = _relevance(rows, ranks), np.zeros(FEATURES)
+    telling = relevance >= MIN_RELEVANCE
+    scaled = replace(rows, values=rows.values * relevance[rows.columns]).restricted(telling)
+    weights[telling], thresholds = fit_cumulative_logit(scaled, ranks, telling.sum(), penalty)
+    return QualityModel(grades, weights * relevance, thresholds)
 
 
 def grade_documents(
