@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from holdshort.session import estimated_bytes
+from pyspark.sql.types import ArrayType, StringType
 
 ROWS_PER_SALT, MAX_SALTED_KEYS = 10_000, 100_000
 
@@ -41,17 +40,34 @@ def splittable(totals: DataFrame) -> DataFrame:
     return totals.hint("rebalance")
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size in memory of rows of numbers, texts and arrays of numbers."""
+    size = F.lit(8 * (len(rows.columns) + 1))
+    for column in rows.schema:
+        if isinstance(column.dataType, ArrayType):
+            size += 8 * F.zeroifnull(F.array_size(column.name))
+        elif isinstance(column.dataType, StringType):
+            size += F.zeroifnull(F.octet_length(column.name))
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
 def join_decisions(
-    documents: DataFrame, decisions: DataFrame, keys: Sequence[str], how: str
+    documents: DataFrame,
+    decisions: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join wide rows, aliased ``document``, to narrow ones, aliased ``decision``; nulls match.
 
-    Decisions that Spark does not find small enough to broadcast are hashed per partition, so the
-    texts are shuffled once and never sorted.
+    Decisions are broadcast only if they measure no more than the bound, by default the session's.
+    Spark would go by their files, in which ids shrink twentyfold. Otherwise they are hashed per
+    partition, so the texts are shuffled once and never sorted.
     """
     settings = documents.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(decisions) > settings.autoBroadcastJoinThreshold():
-        decisions = decisions.hint("shuffle_hash")
+    bound = max_broadcast_bytes or settings.autoBroadcastJoinThreshold()
+    is_small = _measured_bytes(decisions) <= bound
+    decisions = decisions.hint("broadcast" if is_small else "shuffle_hash")
     same = [F.col(f"document.{key}").eqNullSafe(F.col(f"decision.{key}")) for key in keys]
     return documents.alias("document").join(decisions.alias("decision"), same, how)
 

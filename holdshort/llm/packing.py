@@ -27,6 +27,9 @@ from holdshort.sources.small import fetch_summary
 MAX_LENGTH = 4096
 ENCODED_AT_ONCE_BYTES = 4 * 1024**2
 
+# The first numbers of up to a million tasks are broadcast; beyond that the pieces are shuffled.
+MAX_NUMBER_BYTES = 512 * 1024**2
+
 PIECE_SCHEMA = pa.schema({
     "doc_id": pa.int64(),
     "start": pa.int64(),
@@ -115,7 +118,7 @@ def pack_sequences(
     with workspace(spark, "packing"):
         pieces = materialize(texts.mapInArrow(cut, from_arrow_schema(PIECE_SCHEMA)), "pieces")
         numbers = materialize(_first_numbers(pieces, max_length), "piece-numbers")
-    return join_decisions(pieces, numbers, ["task", "length"], "inner").select(
+    return join_decisions(pieces, numbers, ["task", "length"], "inner", MAX_NUMBER_BYTES).select(
         (F.col("first_id") + F.col("rank_in_task")).alias("sequence_id"),
         "document.length",
         (F.col("first_index") + F.col("rank_in_task")).alias("bucket_index"),
