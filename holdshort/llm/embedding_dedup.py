@@ -11,6 +11,7 @@ are known to be linked, so their tiles with each other are not made at all.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from holdshort.llm.columns import HASH, wide_hash
 from holdshort.llm.components import connected_components
 from holdshort.llm.vector_cells import (
     NO_BALL,
-    CellGrid,
+    CellGrids,
     ball_numbers,
+    cell_numbers,
     crowded_centres,
     scaled_matrix,
     units_by_length,
@@ -34,7 +36,7 @@ from holdshort.sources.scratch import Workspace, materialize, workspace
 COSINE = 0.9
 CELL_RECALL, DEVIATIONS = 0.999, 4.0
 CELL_ROWS = 256
-SAMPLED_FOR_BALLS = 2048
+SAMPLED_FOR_BALLS = ENCODED_AT_ONCE = 2048
 
 CELL = ["dimensions", "cell"]
 TILE = [*CELL, "low_part", "high_part"]
@@ -50,22 +52,22 @@ class _Search:
 
     cosine: float
     deviations: float
-    grid: CellGrid
+    grids: CellGrids
     centres: Sequence[np.ndarray]
     seed: int
 
     def index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders: dict[int, Encoder] = {}
+        encoder_for, directions_for = lru_cache(4)(Encoder), lru_cache(4)(self.grids.directions)
         for batch in batches:
-            for rows, units in units_by_length(batch):
-                if (length := units.shape[1]) not in encoders:
-                    encoders[length] = Encoder(length, self.seed)
-                yield pa.record_batch({
-                    **dict(zip(rows.column_names, rows.columns)),
-                    "ball": ball_numbers(units, self.centres, self.cosine),
-                    "cells": pa.array(list(self.grid.cells(units, self.seed))),
-                    **encoders[length].encode(units),
-                })
+            for start in range(0, len(batch), ENCODED_AT_ONCE):
+                for rows, units in units_by_length(batch.slice(start, ENCODED_AT_ONCE)):
+                    cells = cell_numbers(units, directions_for(units.shape[1], self.seed))
+                    yield pa.record_batch({
+                        **dict(zip(rows.column_names, rows.columns)),
+                        "ball": ball_numbers(units, self.centres, self.cosine),
+                        "cells": pa.array(list(cells)),
+                        **encoder_for(units.shape[1], self.seed).encode(units),
+                    })
 
     def _doubts(self, tile: pa.Table) -> np.ndarray:
         """Which pairs belong to a tile and cannot be ruled out from either one's code."""
@@ -136,15 +138,14 @@ def _tiles(index: DataFrame, part_rows: int, work: Workspace) -> DataFrame:
         first = part_number(group["ball"], F.lit(0))
         return F.sequence(first, first + group["parts"] - 1)
 
-    layout, ball = F.coalesce("layout", whole), F.col("ball")
+    layout, ball = F.col("layout"), F.col("ball")
     own_part = part_number(ball, F.pmod(F.xxhash64("row"), F.map_from_entries(layout)[ball]))
     strangers = F.filter(layout, lambda group: (ball == NO_BALL) | (group["ball"] != ball))
+    partners = F.flatten(F.transform(strangers, parts_of))
     paired = members.join(layouts, CELL, "left").select(
-        *CELL,
-        "row",
-        *CODE_FIELDS,
-        own_part.alias("part"),
-        F.explode(F.flatten(F.transform(strangers, parts_of))).alias("partner"),
+        *(*CELL, "row", *CODE_FIELDS),
+        F.coalesce(own_part, F.lit(0)).alias("part"),
+        F.explode(F.coalesce(partners, F.lit([0]))).alias("partner"),
     )
     ends = {"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")}
     return paired.withColumns(ends).drop("partner")
@@ -200,8 +201,8 @@ def find_near_duplicate_vectors(
     and neither do rows without an id or vectors of different lengths. Repeated rows are linked
     to each other, and rows that share an id share a component.
     """
-    if not (0 < cosine < 1 and 0 < cell_recall <= 1):
-        raise ValueError("the cosine must lie in (0, 1) and the recall in (0, 1]")
+    if not (0 < cosine < 1 and 0 < cell_recall < 1):
+        raise ValueError("the cosine and the recall must lie between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     comparable, hashes = rows.where(_is_comparable()), wide_hash(F.col("embedding"))
     copies = comparable.groupBy("embedding").agg(
@@ -212,8 +213,8 @@ def find_near_duplicate_vectors(
         count = distinct.count()
         drawn = distinct.where(F.pmod("hash_low", F.lit(max(count, 1))) < SAMPLED_FOR_BALLS)
         sample = drawn.orderBy(HASH).limit(SAMPLED_FOR_BALLS).select("embedding").toArrow()
-        grid = CellGrid.sized(count, cell_rows, cosine, cell_recall)
-        search = _Search(cosine, deviations, grid, crowded_centres(sample, cosine), seed)
+        grids = CellGrids.sized(count, cell_rows, cosine, cell_recall)
+        search = _Search(cosine, deviations, grids, crowded_centres(sample, cosine), seed)
 
         encoded = distinct.mapInArrow(search.index, INDEX_SCHEMA.format(rows.dtypes[1][1]))
         places = {"row": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}

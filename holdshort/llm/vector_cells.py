@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MIN_CELLS, MAX_DIRECTIONS, TYPICAL_PROBES = 16, 256, 12
+MIN_CELLS, MAX_DIRECTIONS, CELLS_PER_GRID = 16, 1024, 2
 CALIBRATION_PAIRS = 4000
 MIN_BALL_SAMPLES = 8
 NO_BALL = -1
@@ -29,56 +29,59 @@ def units_by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table,
         yield own, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places and values of each row's highest scores."""
-    count = min(count, scores.shape[1])
-    places = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+    places = np.argpartition(scores, -CELLS_PER_GRID, axis=1)[:, -CELLS_PER_GRID:]
     return places, np.take_along_axis(scores, places, axis=1)
 
 
+def _top_cells(scores_by_level: np.ndarray) -> np.ndarray:
+    """The numbers of the choices of one direction per level whose scores add up to most."""
+    cells, totals = _best(scores_by_level[0])
+    for scores in scores_by_level[1:]:
+        turns, gains = _best(scores)
+        longer = (cells[:, :, None] * scores.shape[1] + turns[:, None]).reshape(len(cells), -1)
+        places, totals = _best((totals[:, :, None] + gains[:, None]).reshape(len(cells), -1))
+        cells = np.take_along_axis(longer, places, axis=1)
+    return cells
+
+
 @dataclass(frozen=True)
-class CellGrid:
-    """Cells that are each a sum of one random direction per level (Becker et al., 2016).
+class CellGrids:
+    """Independent grids whose cells are sums of one random direction per level.
 
-    A vector lies in the ``probes`` cells that it points at most. Nothing is learned from data,
-    and finding them costs ``levels * directions`` inner products however many cells there are.
+    In each, a vector lies in the two cells that it points at most (Becker et al., 2016). Nothing
+    is learned from data, and a grid costs ``levels * width`` inner products for all its cells.
     """
 
+    count: int
     levels: int
-    directions: int
-    probes: int
+    width: int
 
     @classmethod
-    def sized(cls, vectors: int, cell_rows: int, cosine: float, recall: float) -> "CellGrid":
-        """A grid in which simulated pairs at exactly ``cosine`` share a cell often enough."""
-        cells = max(MIN_CELLS, vectors * TYPICAL_PROBES / cell_rows)
+    def sized(cls, vectors: int, cell_rows: int, cosine: float, recall: float) -> "CellGrids":
+        """Enough grids for simulated pairs at exactly ``cosine`` to share a cell that often."""
+        cells = max(MIN_CELLS, vectors * CELLS_PER_GRID / cell_rows)
         levels = math.ceil(math.log(cells, MAX_DIRECTIONS))
-        grid = cls(levels, math.ceil(cells ** (1 / levels)), probes=2)
-        shape = (2, levels, CALIBRATION_PAIRS, grid.directions)
-        ones, noise = np.random.default_rng(0).standard_normal(shape)
+        width = math.ceil(cells ** (1 / levels))
+        shape = (2, levels, CALIBRATION_PAIRS, width)
+        ones, noise = np.random.default_rng(0).standard_normal(shape, np.float32)
         others = cosine * ones + math.sqrt(1 - cosine**2) * noise
-        while True:
-            both = np.sort(np.hstack([grid._top_cells(ones), grid._top_cells(others)]))
-            if (both[:, 1:] == both[:, :-1]).any(axis=1).mean() >= recall:
-                return grid
-            grid = cls(levels, grid.directions, math.ceil(grid.probes * 1.2))
-
-    def _top_cells(self, scores_by_level: np.ndarray) -> np.ndarray:
-        cells, totals = _best(scores_by_level[0], self.probes)
-        for scores in scores_by_level[1:]:
-            turns, gains = _best(scores, self.probes)
-            longer = (cells[:, :, None] * self.directions + turns[:, None]).reshape(len(cells), -1)
-            sums = (totals[:, :, None] + gains[:, None]).reshape(len(cells), -1)
-            places, totals = _best(sums, self.probes)
-            cells = np.take_along_axis(longer, places, axis=1)
-        return cells
-
-    def cells(self, units: np.ndarray, seed: int) -> np.ndarray:
-        """The numbers of each unit vector's cells."""
-        shape = (self.levels, units.shape[1], self.directions)
-        directions = np.random.default_rng([seed, *shape]).standard_normal(shape)
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        return self._top_cells(units @ directions)
+        met = (_top_cells(ones)[:, :, None] == _top_cells(others)[:, None]).any(axis=(1, 2))
+        missed = (np.sum(~met) + 1) / (CALIBRATION_PAIRS + 2)
+        return cls(math.ceil(math.log(1 - recall, missed)), levels, width)
+
+    def directions(self, dimensions: int, seed: int) -> np.ndarray:
+        """The grids' unit directions for vectors of one length."""
+        shape = (self.count, self.levels, dimensions, self.width)
+        drawn = np.random.default_rng([seed, *shape]).standard_normal(shape, np.float32)
+        return drawn / np.linalg.norm(drawn, axis=2, keepdims=True)
+
+
+def cell_numbers(units: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Each unit vector's cells in all grids, numbered apart."""
+    by_grid = [_top_cells(units.astype(np.float32) @ grid) for grid in directions]
+    return np.hstack([cells * len(by_grid) + grid for grid, cells in enumerate(by_grid)])
 
 
 def crowded_centres(sample: pa.Table, cosine: float) -> list[np.ndarray]:

@@ -5,7 +5,7 @@ import pytest
 from holdshort.llm import embedding_dedup, queries
 from holdshort.llm.binary_codes import Codes, Encoder
 from holdshort.llm.embedding_dedup import find_near_duplicate_vectors
-from holdshort.llm.vector_cells import CellGrid
+from holdshort.llm.vector_cells import CellGrids, cell_numbers
 from tests.llm.corpus import documents
 from tests.llm.graphs import smallest_reachable
 from tests.support import rows_of
@@ -54,10 +54,11 @@ def test_bounds_keep_pairs_at_the_threshold_and_rule_out_strangers(dimensions):
 
 
 def test_cells_keep_their_recall_when_sized_for_a_hundred_million_vectors():
-    random, grid = np.random.default_rng(0), CellGrid.sized(10**8, 256, 0.9, recall=0.95)
+    random, grids = np.random.default_rng(0), CellGrids.sized(10**8, 256, 0.9, recall=0.999)
     ones = unit(random.standard_normal((1000, 64)))
-    cells = zip(grid.cells(ones, 0), grid.cells(at_cosines(random, ones, 0.9), 0))
-    assert np.mean([bool(set(a) & set(b)) for a, b in cells]) >= 0.92 and grid.probes < 100
+    both = (ones, at_cosines(random, ones, 0.9))
+    cells = zip(*(cell_numbers(it, grids.directions(64, seed=0)) for it in both))
+    assert np.mean([bool(set(a) & set(b)) for a, b in cells]) >= 0.995 and grids.count < 20
 
 
 def test_pairs_around_the_threshold_are_found_and_none_below_it(spark):
