@@ -151,7 +151,8 @@ class TreeLearner(ABC):
     def _grow(self, training: TrainingSet, trees: int, depth: int, block: int = 0) -> TreeModel:
         settings = {"maxDepth": depth, "maxBins": self.max_bins, "seed": self.seed + block}
         grown = self._estimator(trees, weightCol="weight", **settings).fit(training.rows)
-        return TreeModel(grown, self.target, training.vectorizer, training.target_range)
+        # The copy lacks the training summary, whose session could not be sent to scoring tasks.
+        return TreeModel(grown.copy(), self.target, training.vectorizer, training.target_range)
 
     def fit(
         self, examples: DataFrame, trees: int, depth: int, features: Sequence[str] = ALL_FEATURES

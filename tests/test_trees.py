@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from holdshort.errors import TrainingDataError
@@ -38,6 +39,12 @@ def test_trees_learn_an_interaction(examples, learner):
     assert unseen.where("prediction IS NOT NULL").count() == 4_000
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_a_query(examples):
+    examples.observe(Observation(), F.count("*")).count()
+    model = ForestClassifier().fit(examples, trees=2, depth=2, features=FEATURES)
+    assert len(model.predict(examples).collect()) == 4_000
+
+
 def test_a_seed_gives_the_same_forest_whatever_the_layout(examples):
     def scores(rows, seed):
         model = ForestClassifier(seed).fit(rows, trees=5, depth=3, features=FEATURES)
