@@ -23,10 +23,12 @@ UNSEEN_TAGS = frozenset(
 
 # Elements, and words in roles, class names and ids, by which pages label their furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+ADVERT_WORD = re.compile(r"ads?|ad(box|slot|unit)|\w*(advert|promo|sponsor)\w*")
 FURNITURE_WORD = re.compile(
-    r"ads?|ad(box|slot|unit)|alert|complementary|contentinfo|modal|nav(bar|igation)|\w*nav|share"
-    r"|sharing|social|\w*(advert|banner|breadcrumb|comment(?!ar)|consent|cookie|dialog(?!ue)|footer"
-    r"|masthead|menu|newsletter|notice|pagination|popup|promo|related|sidebar|sponsor|subscribe)\w*"
+    rf"{ADVERT_WORD.pattern}|alert|aside|complementary|contentinfo|copyright|gdpr|modal|\w*nav"
+    r"|nav(bar|igation)|replies|reply|share|sharing|social|toolbar|topbar|\w*(banner|breadcrumb"
+    r"|comment(?!ar)|consent|cookie|dialog(?!ue)|footer|masthead|menu|newsletter|notice|pagination"
+    r"|popup|related|sidebar|subscribe)\w*"
 )
 
 # Words that tie a name to the article, and words that make it describe a state or a topic.
@@ -36,6 +38,7 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+OVERLONG_CODE = re.compile(r"&#\d{100,};?")
 
 # How plainly the markup calls a line content. A marked part with less of the text is a teaser.
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
@@ -72,8 +75,12 @@ class _Context(NamedTuple):
     mark: int = UNMARKED
 
 
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(name)}
+
+
 def _names_furniture(name: str, mark: int) -> bool:
-    words = {word.lower() for word in NAME_WORD.findall(name)}
+    words = _words(name)
     is_page_header = "header" in words and mark == UNMARKED and not words & ARTICLE_WORDS
     return not words & QUALIFIERS and (is_page_header or any(map(FURNITURE_WORD.fullmatch, words)))
 
@@ -86,6 +93,7 @@ def _enter(outer: _Context, tag: str, attributes: dict[str, str | None], place:
         for attribute in ("class", "id", "role", "itemprop"):
             names += (attributes.get(attribute) or "").split()
     if tag in INLINE_TAGS:
+        unseen |= any(ADVERT_WORD.fullmatch(word) for name in names for word in _words(name))
         return _Context(box, tag, unseen, in_link or "href" in attributes, furniture, mark)
     is_furniture = tag in FURNITURE_TAGS or tag == "header" and mark == UNMARKED
     furniture += is_furniture or any(_names_furniture(name, mark) for name in names)
@@ -105,16 +113,20 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.lines: dict[int, list[Line]] = {}
         self._open, self._open_tags = [_Context(Box())], Counter()
-        self._pieces, self._has_own_words, self._place = [], False, 0
+        self._pieces, self._place = [], 0
+        self._has_link = self._has_own_words = False
 
     def end_line(self) -> None:
         if not self._pieces:
             return
         context, text = self._open[-1], " ".join("".join(self._pieces).split())
-        if text and (self._has_own_words or context.mark == IN_ARTICLE):
-            line = Line(text, self._place, context.box, context.mark, self._open_tags["h1"] > 0)
+        is_headline = self._open_tags["h1"] > 0
+        may_be_link = is_headline or context.mark == IN_ARTICLE and not self._open_tags["li"]
+        if text and (self._has_own_words or not self._has_link or may_be_link):
+            line = Line(text, self._place, context.box, context.mark, is_headline)
             self.lines.setdefault(context.furniture, []).append(line)
-        self._pieces, self._has_own_words, self._place = [], False, self._place + 1
+        self._pieces, self._place = [], self._place + 1
+        self._has_link = self._has_own_words = False
 
     def _pass(self, tag: str) -> None:
         if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._open[-1].unseen:
@@ -146,19 +158,20 @@ class _LineReader(HTMLParser):
         context = self._open[-1]
         if not context.unseen:
             self._pieces.append(data)
+            self._has_link |= context.in_link
             self._has_own_words |= not context.in_link and any(map(str.isalnum, data))
 
 
 def read_lines(html: bytes) -> list[Line]:
     """A page's lines, with references decoded and white space reduced to single spaces.
 
-    Left out are scripts, styles, hidden elements, what the markup labels as furniture, and blocks
-    outside a marked article that are nothing but links. A label that wraps a marked headline or
-    the whole page, as a form may, does not count against marked content.
+    Left out are scripts, styles, hidden elements, what the markup labels as furniture, and mere
+    links in lists or outside a marked article. A label that wraps a marked headline or the whole
+    page, as a form may, does not count against marked content.
     """
-    reader = _LineReader()
+    reader, decoded = _LineReader(), html.decode("utf-8-sig", errors="replace")
     # The space lets the last text out. Closing the reader would also pass a cut-off tag as text.
-    reader.feed(html.decode("utf-8-sig", errors="replace") + " ")
+    reader.feed(OVERLONG_CODE.sub("\ufffd", decoded) + " ")
     reader.end_line()
     depths = sorted(reader.lines)
     headed = (at for at in depths if any(it.mark and it.is_headline for it in reader.lines[at]))

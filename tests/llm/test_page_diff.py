@@ -51,6 +51,9 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other, table_bits):
         ("<article><header><h1>a</h1></header><form>x</form><p>b</article>c", ["a", "b", "c"]),
         ("<form><p>x</p><main>a<nav>x</nav></main></form>", ["a"]),
         ("<nav><ul><li>x</nav></div></b><p>a<div", ["a"]),
+        pytest.param(f"<p>a&#{'9' * 5000};", ["a\ufffd"], id="overlong code"),
+        ('<p>a<span class="ad">x</span> <span class="comment">b</span><p>* * *', ["a b", "* * *"]),
+        ('<article><p><a href="/">a</a><ul><li><a href="/">x</a><li>b</ul>', ["a", "b"]),
         ("<![if IE]><![odd[ x ]]><p>a &amp", ["a &"]),
         ('x<div class="sidebar-wrap"><main><h1>a</h1></main><div id="sidebar">x</div>', ["a"]),
     ],
