@@ -1,10 +1,4 @@
-"""Each document's rarest shingles, by document frequencies counted over the whole corpus.
-
-A row per shingle would be many times the size of the text. Instead, documents are dealt into
-blocks and shingles into buckets. A block sends each bucket one packed message with its own counts,
-and gets back one byte per shingle that says how rare it is. A shingle that is in every document
-thus costs one entry per block, and no task holds more than a block's or a bucket's share.
-"""
+"""Each document's rarest shingles, by document frequencies counted over the whole corpus."""
 
 import hashlib
 import math
@@ -18,14 +12,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from holdshort.llm.words import run_starts, shingle_sets, tally
+from holdshort.llm.counting import MESSAGE_SCHEMA, Census
+from holdshort.llm.words import shingle_sets
 
 BLOCK_BYTES = 8 * 1024**2
 ROW_OVERHEAD_BYTES = 64
-HALF = np.uint64(32)
 
-MESSAGE_SCHEMA = "block int, bucket int, keys binary, counts binary"
-REPLY_SCHEMA = "block int, bucket int, frequencies binary"
 PARITIES = ("low_parities", "high_parities")
 PREFIX_TYPE = pa.struct(dict.fromkeys(("shingle", "rest", *PARITIES), pa.int64()))
 PROFILE_SCHEMA = pa.schema({
@@ -37,34 +29,6 @@ PROFILE_SCHEMA = pa.schema({
 })
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The runs of an array between ``bounds``, as binary values."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpacked(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy()), dtype)
-
-
-def _ranks(values: np.ndarray) -> np.ndarray:
-    """Each value's place among the distinct values."""
-    order, ranks = np.argsort(values), np.empty(len(values), np.int64)
-    ranks[order] = np.cumsum(run_starts(values[order])) - 1
-    return ranks
-
-
-def _total_bucket(messages: pa.Table) -> pa.Table:
-    """Answer each message with its shingles' frequencies, on a log scale where 0 means once."""
-    ranks = _ranks(_unpacked(messages["keys"], np.uint32))
-    totals = np.bincount(ranks, _unpacked(messages["counts"], np.uint16))
-    frequencies = np.minimum(np.ceil(8 * np.log2(totals)), 255).astype(np.uint8)
-    bounds = np.append(0, np.cumsum(pc.binary_length(messages["keys"]).to_numpy() // 4))
-    replies = _packed(frequencies[ranks], bounds)
-    return messages.select(["block", "bucket"]).append_column("frequencies", replies)
-
-
 def _prefix_entries(ordered: np.ndarray, start: int, end: int) -> pa.StructArray:
     """The shingles at some positions of a rare-first set, with what the filters need to know.
 
@@ -82,35 +46,21 @@ def _prefix_entries(ordered: np.ndarray, start: int, end: int) -> pa.StructArray
 
 @dataclass(frozen=True)
 class _BlockSteps:
-    """What a block of documents does before and after the buckets have answered."""
+    """What a block of documents does before and after its shingles are counted."""
 
     width: int
     threshold: Fraction
-    buckets: int
-
-    def _counter_keys(self, sets: list[np.ndarray]) -> np.ndarray:
-        """A shingle's bucket and 32 more bits. Shingles that collide only look less rare."""
-        shingles = np.concatenate(sets)
-        bucket = ((shingles >> HALF) * np.uint64(self.buckets)) >> HALF
-        return bucket << HALF | shingles.astype(np.uint32)
+    census: Census
 
     def messages(self, block: pa.Table) -> pa.Table:
-        keys, counts = tally(self._counter_keys(list(shingle_sets(block["text"], self.width))))
-        bucket = (keys >> HALF).astype(np.int32)
-        starts = np.flatnonzero(run_starts(bucket))
-        bounds = np.append(starts, len(keys))
-        return pa.table({
-            "block": pa.repeat(block["block"][0], len(starts)),
-            "bucket": bucket[starts],
-            "keys": _packed(keys.astype(np.uint32), bounds),
-            "counts": _packed(np.minimum(counts, 2**16 - 1).astype(np.uint16), bounds),
-        })
+        shingles = np.concatenate(list(shingle_sets(block["text"], self.width)))
+        return self.census.messages(block["block"][0].as_py(), shingles)
 
     def profiles(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         sets = list(shingle_sets(block["text"], self.width))
-        answers = _unpacked(replies.sort_by("bucket")["frequencies"], np.uint8)
         sizes = [len(shingles) for shingles in sets]
-        by_document = np.split(answers[_ranks(self._counter_keys(sets))], np.cumsum(sizes)[:-1])
+        answers = self.census.frequencies(np.concatenate(sets), replies)
+        by_document = np.split(answers, np.cumsum(sizes)[:-1])
         nothing = pa.array([], PREFIX_TYPE)
         fingerprints, prefixes = [None] * len(sets), [nothing] * len(sets)
         for row in np.flatnonzero(block["doc_id"].is_valid()).tolist():
@@ -141,20 +91,15 @@ def rare_first_profiles(
     total_bytes = texts.agg(F.sum(weight)).first()[0] or 0
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = tasks * max(math.ceil(total_bytes / block_bytes / tasks), 1)
-    steps = _BlockSteps(width, threshold, buckets=blocks)
-
-    def dealt(rows: DataFrame, number: str) -> GroupedData:
-        """Give every task as many groups; hashing so few keys would pile some up."""
-        return rows.repartitionById(tasks, number).groupBy(number)
+    census = Census(blocks, tasks)
+    steps = _BlockSteps(width, threshold, census)
 
     def by_block() -> GroupedData:
         """Both calls give the same plan, so Spark shuffles the texts once."""
         block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks))
-        return dealt(texts.withColumn("block", block), "block")
+        return census.grouped(texts.withColumn("block", block), "block")
 
     messages = by_block().applyInArrow(lambda block: steps.messages(block), MESSAGE_SCHEMA)
-    replies = dealt(messages, "bucket").applyInArrow(_total_bucket, REPLY_SCHEMA)
-    answered = by_block().cogroup(dealt(replies, "block"))
-    return answered.applyInArrow(
-        lambda block, answers: steps.profiles(block, answers), from_arrow_schema(PROFILE_SCHEMA)
+    return by_block().cogroup(census.replies(messages)).applyInArrow(
+        lambda block, replies: steps.profiles(block, replies), from_arrow_schema(PROFILE_SCHEMA)
     )

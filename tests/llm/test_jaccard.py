@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from holdshort.llm import queries
+from holdshort.llm import counting, queries
 from holdshort.llm.jaccard import _Join, drop_near_duplicates, jaccard_components, jaccard_pairs
 from holdshort.llm.prefixes import rare_first_profiles
 from holdshort.llm.words import shingle_sets
@@ -47,13 +47,13 @@ def drifting_copies(seed, count):
     return list(zip(draw.sample(range(100, 9999), count), map(" ".join, texts)))
 
 
-def counting(words):
+def numbered(words):
     return " ".join(f"w{it}" for it in range(words))
 
 
 ODD_ROWS = list(enumerate([
     *(None, None, "", " \t\n", "one", "ONE ", "one two", "one\vtwo", "two one", "É", "é"),
-    *("a a a a a a a", "a a a a a", "one two", counting(12), counting(11), counting(10)),
+    *("a a a a a a a", "a a a a a", "one two", numbered(12), numbered(11), numbered(10)),
     *(prose(50, 150_000), prose(50, 149_000)),
 ]))
 
@@ -109,9 +109,17 @@ def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
 
 
-def test_texts_are_shuffled_once_for_both_passes(spark, small_dir):
-    profiles = rare_first_profiles(queries.read_corpus(spark, small_dir), 5, Fraction(4, 5))
-    assert "ReusedExchange" in final_plan(profiles)
+def test_relays_change_no_prefix_and_nothing_is_shuffled_twice(spark, small_dir, monkeypatch):
+    corpus = queries.read_corpus(spark, small_dir).join(spark.range(999).toDF("doc_id"), "doc_id")
+
+    def profiles(hops):
+        found = rare_first_profiles(corpus, 1, Fraction(1, 2), block_bytes=25_000)
+        assert final_plan(found).count("ReusedExchange") >= hops
+        return rows_of(found)
+
+    direct = profiles(hops=1)
+    monkeypatch.setattr(counting, "MAX_FAN_OUT", 3)
+    assert profiles(hops=3) == direct and sum(len(row[3]) for row in direct) > 1000
 
 
 def test_the_query_matches_brute_force(spark, data_dir):
