@@ -2,8 +2,8 @@
 
 All texts start in one group. Each pass splits every open group by its next bytes, and a group
 closes when it holds one text or its texts have ended. Texts that end in the same group are equal
-byte for byte, so no digest is trusted. Most texts close in the first pass; the digit then widens,
-so that long copies need few passes.
+byte for byte, so no digest is trusted. Most texts close in the first pass, which needs only their
+first digit. The others are then fetched whole, and the digit widens so that they need few passes.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.columns import ascii_lower, text_or_empty
-from holdshort.llm.joins import kept_documents, salt_hot_keys
+from holdshort.llm.joins import join_by_id, kept_documents, salt_hot_keys
 from holdshort.sources.scratch import Workspace, materialize, workspace
 
 FIRST_DIGIT_BYTES = 256
@@ -22,12 +22,13 @@ MAX_DIGIT_BYTES = 1024**2
 BUCKET = ["group", "digit"]
 
 
-def _shared_buckets(digits: DataFrame, work: Workspace) -> DataFrame:
+def _shared_buckets(texts: DataFrame, width: int, work: Workspace) -> DataFrame:
     """The (group, digit) buckets that hold several texts, numbered as the next pass's groups.
 
     A task sends one row per bucket, however many copies it has seen. The numbers are stored, so a
     retried task cannot change them.
     """
+    digits = texts.withColumn("digit", F.substring("rest", 1, width))
     buckets = digits.groupBy(BUCKET).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -51,6 +52,10 @@ def _split(texts: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _open(placed: DataFrame) -> DataFrame:
+    return placed.where("rest IS NOT NULL").drop("keep_id", "group_size")
+
+
 def find_exact_duplicates(
     documents: DataFrame, carry: Sequence[str] = (), first_digit: int = FIRST_DIGIT_BYTES
 ) -> DataFrame:
@@ -62,21 +67,23 @@ def find_exact_duplicates(
     """
     carried = (F.struct(*carry) if carry else F.lit(0)).alias("carried")
 
-    def ungrouped(text: Column) -> DataFrame:
+    def ungrouped(rows: DataFrame, text: Column) -> DataFrame:
         rest = ascii_lower(text).cast("binary").alias("rest")
-        return documents.select("doc_id", carried, F.lit(0).cast("long").alias("group"), rest)
+        return rows.select("doc_id", carried, F.lit(0).cast("long").alias("group"), rest)
 
-    width, closed = first_digit, []
-    texts = ungrouped(text_or_empty())
-    # Counting the first digits does not need the rest of each text lower-cased.
-    heads = ungrouped(F.substring(text_or_empty(), 1, width))
+    width = first_digit
+    heads = ungrouped(documents, F.substring(text_or_empty(), 1, width))
     with workspace(documents.sparkSession, "radix") as work:
-        while not closed or not texts.isEmpty():
-            digits = heads.withColumn("digit", F.substring("rest", 1, width))
-            placed = work.store(_split(texts, _shared_buckets(digits, work), width))
-            closed.append(placed.where("rest IS NULL"))
-            heads = texts = placed.where("rest IS NOT NULL").drop("keep_id", "group_size")
+        buckets = _shared_buckets(heads, width, work)
+        placed = work.store(_split(heads, buckets, width))
+        closed = [placed.where("rest IS NULL")]
+        undecided = join_by_id(documents, _open(placed).select("doc_id")).select("document.*")
+        texts = work.store(_open(_split(ungrouped(undecided, text_or_empty()), buckets, width)))
+        while not texts.isEmpty():
             width = min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
+            placed = work.store(_split(texts, _shared_buckets(texts, width, work), width))
+            closed.append(placed.where("rest IS NULL"))
+            texts = _open(placed)
         groups = reduce(DataFrame.union, closed).select(
             *("doc_id", "keep_id", "group_size"),
             F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 ROWS_PER_SALT, MAX_SALTED_KEYS = 10_000, 100_000
 
@@ -51,6 +51,22 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def _placed(decisions: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
+    """Broadcast decisions only if they measure no more than the bound, by default the session's.
+
+    Spark would go by their files, in which ids shrink twentyfold. Otherwise they are hashed per
+    partition, so the texts are shuffled once and never sorted.
+    """
+    settings = decisions.sparkSession._jsparkSession.sessionState().conf()
+    bound = max_broadcast_bytes or settings.autoBroadcastJoinThreshold()
+    is_small = _measured_bytes(decisions) <= bound
+    return decisions.hint("broadcast" if is_small else "shuffle_hash").alias("decision")
+
+
+def _same(keys: Sequence[str]) -> list[Column]:
+    return [F.col(f"document.{key}").eqNullSafe(F.col(f"decision.{key}")) for key in keys]
+
+
 def join_decisions(
     documents: DataFrame,
     decisions: DataFrame,
@@ -58,18 +74,35 @@ def join_decisions(
     how: str,
     max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Join wide rows, aliased ``document``, to narrow ones, aliased ``decision``; nulls match.
+    """Join wide rows, aliased ``document``, to narrow ones, aliased ``decision``; nulls match."""
+    placed = _placed(decisions, max_broadcast_bytes)
+    return documents.alias("document").join(placed, _same(keys), how)
 
-    Decisions are broadcast only if they measure no more than the bound, by default the session's.
-    Spark would go by their files, in which ids shrink twentyfold. Otherwise they are hashed per
-    partition, so the texts are shuffled once and never sorted.
+
+def join_by_id(documents: DataFrame, decisions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """An inner `join_decisions` on doc_id and ``keys``, in which equal decisions count once.
+
+    Up to 64 neighbouring integer ids with the same decision share one bitmap. Where ids are dense,
+    a corpus some forty times larger is thus decided by broadcast, without moving its texts.
     """
-    settings = documents.sparkSession._jsparkSession.sessionState().conf()
-    bound = max_broadcast_bytes or settings.autoBroadcastJoinThreshold()
-    is_small = _measured_bytes(decisions) <= bound
-    decisions = decisions.hint("broadcast" if is_small else "shuffle_hash")
-    same = [F.col(f"document.{key}").eqNullSafe(F.col(f"decision.{key}")) for key in keys]
-    return documents.alias("document").join(decisions.alias("decision"), same, how)
+
+    def block_and_bit(doc_id: str) -> tuple[Column, Column]:
+        if not isinstance(documents.schema["doc_id"].dataType, IntegralType):
+            return F.col(doc_id), F.lit(1)
+        return F.expr(f"bigint({doc_id}) >> 6"), F.expr(f"1L << int(zeroifnull({doc_id} & 63))")
+
+    block, bit = block_and_bit("doc_id")
+    alike = decisions.groupBy(block.alias("id_block"), *decisions.drop("doc_id").columns)
+    bitmaps = _placed(alike.agg(F.bit_or(bit).alias("id_bits")))
+    block, bit = block_and_bit("document.doc_id")
+    in_block = block.eqNullSafe(F.col("decision.id_block"))
+    is_set = bit.bitwiseAND(F.col("decision.id_bits")) != 0
+    return documents.alias("document").join(bitmaps, [in_block, is_set, *_same(keys)])
+
+
+def has_unique_ids(rows: DataFrame) -> bool:
+    """Whether no doc_id, null included, occurs twice."""
+    return rows.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
 def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -80,5 +113,4 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     kept_ids = verdicts.where(F.col("kept") | F.col("doc_id").isNull()).select("doc_id")
     kept = join_decisions(documents, kept_ids, ["doc_id"], "left_semi")
-    ids_are_unique = verdicts.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
+    return kept if has_unique_ids(verdicts) else kept.dropDuplicates(["doc_id", "text"])
