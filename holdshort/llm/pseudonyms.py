@@ -38,6 +38,32 @@ DATE_LAYOUTS = {
     "d MMMM yyyy": rf"\d\d? {MONTH} {YEAR}",
 }
 
+# The lengths of international bank account numbers, and the countries that use each.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# A card number in groups may stand among other groups of four digits, but these start no date.
+DIGIT_GROUPS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![/-]\d\d[/-])){0,60}"
+GROUP_CHARS, GROUPED_CARD_CHARS = 4, 19
+
 # A value is no part of a longer word or dotted number, but a time may follow a date.
 VALUE_START = r"(?<![\p{L}\p{N}])(?<!\d\.)"
 VALUE_END = r"(?:(?![\p{L}\p{N}]|\.\d)|(?=T\d\d:))"
@@ -45,11 +71,15 @@ VALUE_END = r"(?:(?![\p{L}\p{N}]|\.\d)|(?=T\d\d:))"
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of value. ``pseudonym`` maps a match and a key to text, or to null if invalid."""
+    """A kind of value. ``pseudonym`` maps a match and a key to text, or to null if invalid.
+
+    Where only the check can tell a value from its neighbours, ``cut`` splits a match into parts.
+    """
 
     kind: str
     pattern: str
     pseudonym: Callable[[Column, Column], Column]
+    cut: Callable[[Column], Column] | None = None
 
 
 def permute(symbols: Column, radices: Column, key: Column) -> Column:
@@ -125,6 +155,39 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(_luhn_remainder(value) == 0, let(F.concat(network, account), completed))
 
 
+def _cut_out_cards(groups: Column) -> Column:
+    """Split digit groups, from the left, into valid cards, other groups and separators."""
+
+    def next_part(window: Column) -> Column:
+        is_card = (F.length(window) == GROUPED_CARD_CHARS) & (_luhn_remainder(window) == 0)
+        lists_years = window.rlike(f"^{YEAR}(?:.{YEAR}){{3}}")
+        return F.when(is_card & ~lists_years, window).otherwise(F.substring(window, 1, GROUP_CHARS))
+
+    def step(parts: Column, start: Column) -> Column:
+        def appended(part: Column) -> Column:
+            return F.concat(parts, F.array(part, F.substring(groups, start + F.length(part), 1)))
+
+        part = let(F.substring(groups, start, GROUPED_CARD_CHARS), next_part)
+        is_taken = F.length(F.concat_ws("", parts)) >= start
+        return F.when(is_taken, parts).otherwise(let(part, appended))
+
+    starts = F.sequence(F.lit(1), F.length(groups), F.lit(GROUP_CHARS + 1))
+    return F.aggregate(starts, F.array().cast("array<string>"), step)
+
+
+def _iban_pattern() -> str:
+    """A number in groups ends at its country's length, so an amount after it is not taken in."""
+
+    def grouped(length: int, countries: str) -> str:
+        full, rest = divmod(length - GROUP_CHARS, GROUP_CHARS)
+        last = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{full}}}{last}"
+
+    known = "|".join(grouped(*entry) for entry in IBAN_COUNTRIES.items())
+    other = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{known}|{other})"
+
+
 def _iban_remainder(account: Column, head: Column) -> Column:
     def shifted_in(remainder: Column, char: Column) -> Column:
         number = F.conv(char, 36, 10).cast("int")
@@ -209,8 +272,9 @@ FORMATS = (
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
         _email,
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("iban", _iban_pattern(), _iban),
+    Format("card", r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("card", DIGIT_GROUPS, _card, _cut_out_cards),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     *(Format("date", pattern, partial(_date, layout)) for layout, pattern in DATE_LAYOUTS.items()),
@@ -223,6 +287,15 @@ FORMATS = (
 )
 
 
+def _fits(value: Column, form: Format) -> Column:
+    return value.rlike(f"^(?:{form.pattern})$")
+
+
+def _parts(match: Column, formats: Sequence[Format]) -> Column:
+    cuts = (F.when(_fits(match, form), form.cut(match)) for form in formats if form.cut)
+    return F.coalesce(*cuts, F.array(match))
+
+
 def _pseudonym(value: Column, key: Column, formats: Sequence[Format]) -> Column:
     """(kind, pseudonym) by the first format under which the value is valid, else null."""
 
@@ -232,8 +305,7 @@ def _pseudonym(value: Column, key: Column, formats: Sequence[Format]) -> Column:
             return F.when(new.isNotNull(), found)
 
         own_key = F.concat(key, F.lit(form.kind))
-        fits = value.rlike(f"^(?:{form.pattern})$")
-        return F.when(fits, let(form.pseudonym(value, own_key), labelled))
+        return F.when(_fits(value, form), let(form.pseudonym(value, own_key), labelled))
 
     return F.coalesce(*map(attempt, formats))
 
@@ -253,22 +325,29 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     pattern = f"{VALUE_START}(?:{any_format}){VALUE_END}"
     text = F.col("text")
 
+    def rejoined(parts: Column, found: Column) -> Column:
+        new_parts = F.zip_with(parts, found, lambda old, new: F.coalesce(new["pseudonym"], old))
+        return F.concat_ws("", new_parts)
+
     def rewritten(values: Column, found: Column) -> Column:
-        new_values = F.zip_with(values, found, lambda old, new: F.coalesce(new["pseudonym"], old))
+        new_values = F.zip_with(values, found, rejoined)
         new_text = F.when(F.size(values) > 0, _splice(text, pattern, new_values)).otherwise(text)
-        replaced = F.array_compact(found)
+        replaced = F.array_compact(F.flatten(found))
         return F.struct(
             new_text.alias("text"),
             F.size(replaced).cast("long").alias("n_replaced"),
             replaced.alias("pseudonyms"),
         )
 
+    def attempts(parts: Column) -> Column:
+        return F.transform(parts, lambda part: _pseudonym(part, F.col("key"), formats))
+
     def outcome(values: Column) -> Column:
-        found = F.transform(values, lambda value: _pseudonym(value, F.col("key"), formats))
-        return let(found, lambda it: rewritten(values, it))
+        return let(F.transform(values, attempts), lambda found: rewritten(values, found))
 
     # Every format needs a digit or an at sign, and looking for those is many times cheaper.
-    values = F.when(text.rlike("[0-9@]"), _matches(text, pattern)).otherwise(F.array())
+    matches = F.when(text.rlike("[0-9@]"), _matches(text, pattern)).otherwise(F.array())
+    values = F.transform(matches, lambda match: _parts(match, formats))
     digest = hashlib.sha256(key.encode()).hexdigest()
     secret = local_frame(documents.sparkSession, [(digest,)], "key string").scalar()
     keyed = documents.select("doc_id", "text", secret.alias("key"))

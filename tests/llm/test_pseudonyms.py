@@ -107,6 +107,29 @@ def test_values_are_found_side_by_side_and_at_the_end_of_a_long_text(spark, pseu
     assert rows_of(found, "doc_id", "text", "n_replaced") == [(None, text(pseudonyms), 6)] * 2
 
 
+def test_numbers_around_a_value_do_not_hide_it(spark, pseudonyms):
+    frames = ["2024 {0}", "{0} 0927", "7001 7003 {0} {0} 1225", "{0} {1}", "{1} {0}"]
+    found = replaced(spark, [it.format(VALUES["card"][1], VALUES["date"][0]) for it in frames])
+    expected = [it.format(pseudonyms["card"][1], pseudonyms["date"][0]) for it in frames]
+    assert [row.text for row in found] == expected
+    assert [row.n_replaced for row in found] == [1, 1, 2, 2, 2]
+
+
+def test_an_account_number_ends_at_the_length_of_its_country(spark):
+    accounts = ["BE68 5390 0754 7034", "NO93 8601 1117 947"]
+    accounts.append("MT84 MALT 0110 0001 2345 MTLC AST0 01S")
+    for account, row in zip(accounts, replaced(spark, [f"{it} 250 EUR" for it in accounts])):
+        ((kind, new),) = row.pseudonyms
+        assert (kind, row.text) == ("iban", f"{new} 250 EUR")
+        assert new != account and passes_mod_97(new)
+
+
+def test_a_list_of_years_is_no_card(spark):
+    years = [str(it) for it in range(1900, 2100)]
+    assert any(passes_luhn("".join(years[at : at + 4])) for at in range(0, len(years), 4))
+    assert replaced(spark, [" ".join(years)])[0][1:] == (" ".join(years), 0, [])
+
+
 def test_an_empty_table_gives_no_rows_and_a_key_is_needed(spark):
     assert replaced(spark, []) == []
     with pytest.raises(ValueError, match="key"):
