@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from holdshort.llm.binary_codes import CODE_FIELDS, Codes, Encoder
 from holdshort.llm.columns import HASH, wide_hash
 from holdshort.llm.components import connected_components
+from holdshort.llm.joins import salt_hot_keys
 from holdshort.llm.vector_cells import (
     NO_BALL,
     CellGrids,
@@ -177,6 +178,7 @@ def _by_distinct_vector(index: DataFrame, links: DataFrame, work: Workspace) ->
     joined = index.join(counts, "row", "left").join(components, F.expr("vec_id = node"), "left")
     return joined.select(
         *HASH,
+        "copies",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
     )
@@ -222,7 +224,9 @@ def find_near_duplicate_vectors(
         links = _tile_links(index, search, 2 * cell_rows, work).union(_ball_links(index))
         outcomes = work.store(_by_distinct_vector(index, work.store(links), work))
 
-        compared = comparable.select("vec_id", *hashes).join(outcomes, HASH).drop(*HASH)
+        hashed = comparable.select("vec_id", *hashes)
+        hashed, outcomes = salt_hot_keys(hashed, outcomes, HASH, "copies", "vec_id")
+        compared = hashed.join(outcomes, [*HASH, "salt"]).drop(*HASH, "salt", "copies")
         apart = rows.where(~_is_comparable()).select("vec_id", F.lit(0), "vec_id")
         kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
         return materialize(compared.union(apart).withColumn("kept", kept), "near-vectors")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.components import connected_components
-from holdshort.llm.joins import kept_documents, splittable
+from holdshort.llm.joins import kept_documents, salt_hot_keys
 from holdshort.llm.prefixes import BLOCK_BYTES, PARITIES, rare_first_profiles
 from holdshort.llm.words import shingle_sets
 from holdshort.sources.scratch import Workspace, materialize, workspace
@@ -39,7 +39,9 @@ class _Join:
         self.profiles = work.store(rare_first_profiles(documents, width, ratio, block_bytes))
         of_any_copy = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "text")]
         copies = self.profiles.where("fingerprint IS NOT NULL").groupBy("fingerprint")
-        self.sets = work.store(copies.agg(F.min("doc_id").alias("node"), *of_any_copy))
+        self.sets = work.store(
+            copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *of_any_copy)
+        )
 
     def postings(self, sets: DataFrame, *more: str) -> DataFrame:
         """A row per prefix shingle. ``reach`` is the largest partner that its rest can match."""
@@ -65,9 +67,12 @@ class _Join:
         """Each set's candidates among its shingles' leaders: the sets with most reach to spare."""
         postings = self.postings(self.sets)
         order = F.struct(F.col("n_shingles") - F.col("reach"), F.col("node"))
-        able = postings.where("reach >= n_shingles").groupBy("shingle")
-        leaders = able.agg(F.min_by(F.struct(*postings.drop("shingle").columns), order).alias("b"))
-        meetings = postings.alias("a").join(splittable(leaders), "shingle")
+        able = F.when(F.col("reach") >= F.col("n_shingles"), order)
+        leader = F.min_by(F.struct(*postings.drop("shingle").columns), able).alias("b")
+        leaders = postings.groupBy("shingle").agg(leader, F.count("*").alias("holders"))
+        leaders = self.work.store(leaders.where("holders > 1 AND b IS NOT NULL"))
+        postings, leaders = salt_hot_keys(postings, leaders, ["shingle"], "holders", "node")
+        meetings = postings.alias("a").join(leaders, ["shingle", "salt"])
         return self.candidates(meetings.where("a.node != b.node"))
 
     def pairs_across(self, components: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ class _Join:
         return self.candidates(admitted.join(members, kind))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """(one, other, n_shared, n_union) of the pairs that reach the threshold."""
+        """(one, other, n_shared, n_union) of the stored pairs that reach the threshold."""
         width = self.width
 
         @F.arrow_udf("n_shared long, n_union long")
@@ -110,11 +115,14 @@ class _Join:
                 union[row] = len(one) + len(other) - shared[row]
             return pa.StructArray.from_arrays([shared, union], ["n_shared", "n_union"])
 
-        # The hub's text comes last, so it is never shuffled once per partner.
-        pairs = pairs.withColumn("spoke", F.expr("if(hub = one, other, one)"))
-        for side in ("spoke", "hub"):
-            pairs = pairs.join(self.sets.select("node", "text").toDF(side, f"{side}_text"), side)
-        sizes = pairs.select("one", "other", overlap("spoke_text", "hub_text").alias("sizes"))
+        # The hub's text comes last, so it is shuffled once per salt rather than per partner.
+        texts, partners = self.sets.select("node", "text"), pairs.groupBy("hub").count()
+        spokes = pairs.withColumn("spoke", F.expr("if(hub = one, other, one)"))
+        spokes = spokes.join(texts.toDF("spoke", "spoke_text"), "spoke")
+        hubs = texts.toDF("hub", "hub_text")
+        spokes, hubs = salt_hot_keys(spokes, partners, ["hub"], "count", "spoke", hubs)
+        met = spokes.join(hubs, ["hub", "salt"])
+        sizes = met.select("one", "other", overlap("spoke_text", "hub_text").alias("sizes"))
         measured = self.work.store(sizes.select("one", "other", "sizes.*"))
         return measured.where(self.bottom * F.col("n_shared") >= self.top * F.col("n_union"))
 
@@ -122,7 +130,9 @@ class _Join:
         """Give each row its set's label, or its own id if it could have no partner."""
         rows = self.profiles.select("doc_id", "n_shingles", "fingerprint")
         alone = rows.where("fingerprint IS NULL").withColumn(label, F.col("doc_id"))
-        labelled = rows.join(sets.select("fingerprint", label), "fingerprint")
+        labels = sets.select("fingerprint", label)
+        rows, labels = salt_hot_keys(rows, self.sets, ["fingerprint"], "copies", "doc_id", labels)
+        labelled = rows.join(labels, ["fingerprint", "salt"]).drop("salt")
         return labelled.unionByName(alone).select("doc_id", "n_shingles", label)
 
 
@@ -180,7 +190,7 @@ def jaccard_pairs(
     with workspace(documents.sparkSession, "jaccard") as work:
         join = _Join(documents, width, threshold, block_bytes, work)
         apart = join.sets.select("node", F.col("node").alias("component_id"))
-        links = materialize(join.verified(join.pairs_across(apart)), "links")
+        links = materialize(join.verified(work.store(join.pairs_across(apart))), "links")
         sets = join.sets.withColumnRenamed("node", "representative")
         return links, materialize(join.by_document(sets, "representative"), "members")
 

@@ -10,12 +10,18 @@ ROWS_PER_SALT, MAX_SALTED_KEYS = 10_000, 100_000
 
 
 def salt_hot_keys(
-    rows: DataFrame, counted: DataFrame, keys: Sequence[str], size: str, row_id: str
+    rows: DataFrame,
+    counted: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    row_id: str,
+    summaries: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Give rows and their keys' summaries a ``salt`` to join on as well, by each key's ``size``.
 
-    Copies compress so well that adaptive execution underrates them. Only hashes of the hottest
-    keys are broadcast; any further ones keep salt 0 and are left to it.
+    The summaries are the ``counted`` rows unless given apart. Copies compress so well that
+    adaptive execution underrates them. Only hashes of the hottest keys are broadcast; any further
+    ones keep salt 0 and are left to it.
     """
     key_hash = F.xxhash64(*keys)
     hot = counted.where(F.col(size) > ROWS_PER_SALT).groupBy(key_hash.alias("hot_key"))
@@ -28,7 +34,8 @@ def salt_hot_keys(
         return joined.select(*side.columns, salt.alias("salt"))
 
     one_salt, all_salts = F.pmod(F.xxhash64(row_id), salts), F.sequence(F.lit(0), salts - 1)
-    return salted(rows, one_salt), salted(counted, F.explode(all_salts))
+    summaries = counted if summaries is None else summaries
+    return salted(rows, one_salt), salted(summaries, F.explode(all_salts))
 
 
 def splittable(totals: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdshort.llm import embedding_dedup, queries
+from holdshort.llm import embedding_dedup, joins, queries
 from holdshort.llm.binary_codes import Codes, Encoder
 from holdshort.llm.embedding_dedup import find_near_duplicate_vectors
 from holdshort.llm.vector_cells import CellGrids, cell_numbers
@@ -110,3 +110,11 @@ def test_the_query_matches_brute_force(spark, data_dir):
     rows = rows_of(queries.read_corpus(spark, data_dir, "embeddings"), "vec_id", "embedding")
     vectors = np.array([embedding for _, embedding in rows])
     assert rows_of(queries.embedding_duplicates(spark, data_dir)) == by_brute_force(vectors)
+
+
+def test_a_vector_that_fills_a_third_of_the_table_keeps_its_links_when_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 7)
+    vectors = np.random.default_rng(0).standard_normal((300, 64))
+    vectors[1::3] = vectors[1]
+    vectors[0] = 2 * vectors[1]
+    assert found_in(spark, vectors) == by_brute_force(vectors)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from holdshort.llm import counting, queries
+from holdshort.llm import counting, joins, queries
 from holdshort.llm.jaccard import _Join, drop_near_duplicates, jaccard_components, jaccard_pairs
 from holdshort.llm.prefixes import rare_first_profiles
 from holdshort.llm.words import shingle_sets
@@ -125,3 +125,11 @@ def test_relays_change_no_prefix_and_nothing_is_shuffled_twice(spark, small_dir,
 def test_the_query_matches_brute_force(spark, data_dir):
     rows = rows_of(queries.read_corpus(spark, data_dir), "doc_id", "text")
     assert rows_of(queries.similar_documents(spark, data_dir)) == by_brute_force(rows, 3, 0.9)
+
+
+def test_large_families_of_copies_and_near_copies_stay_whole_when_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 7)
+    near_copies = [f"{prose(1, 80)} w{it}" for it in range(100)]
+    rows = list(enumerate([*near_copies, *[prose(2)] * 100, *map(prose, range(3, 103))]))
+    found = jaccard_components(documents(spark, rows))
+    assert_same_rows(rows_of(found), by_brute_force(rows, 5, 0.8))
