@@ -119,5 +119,5 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     are compared only if some id repeats.
     """
     kept_ids = verdicts.where(F.col("kept") | F.col("doc_id").isNull()).select("doc_id")
-    kept = join_decisions(documents, kept_ids, ["doc_id"], "left_semi")
+    kept = join_by_id(documents, kept_ids).select("document.*")
     return kept if has_unique_ids(verdicts) else kept.dropDuplicates(["doc_id", "text"])

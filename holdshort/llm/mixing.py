@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdshort.llm.columns import let
 from holdshort.llm.excerpts import sample_excerpts
-from holdshort.llm.joins import join_decisions
+from holdshort.llm.joins import has_unique_ids, join_by_id
 from holdshort.session import spread
 from holdshort.sources.scratch import cached, materialize
 from holdshort.sources.small import fetch_summary, local_frame
@@ -230,9 +230,9 @@ def fit_mix(
 
 
 def draw_mix(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of the documents, with all its columns, as many times as the mix has drawn it."""
-    drawn = mix.rates.where("copies > 0").select("doc_id", "source", "copies")
-    joined = join_decisions(documents, materialize(drawn, "drawn"), ["doc_id", "source"], "inner")
-    return joined.select(
+    """Each row that the mix was fitted on, with all its columns, as often as it was drawn."""
+    keys = [] if has_unique_ids(mix.rates) else ["source"]
+    drawn = mix.rates.where("copies > 0").select("doc_id", *keys, "copies")
+    return join_by_id(documents, materialize(drawn, "drawn"), keys).select(
         F.inline(F.array_repeat(F.struct("document.*"), F.col("decision.copies").cast("int")))
     )

@@ -81,6 +81,12 @@ def test_odd_rows_have_defined_rates(spark, model):
     assert draw_mix(documents(spark, rows, SCHEMA), mix).count() == 2 * len(rows)
 
 
+def test_an_id_in_two_sources_is_drawn_for_each_by_itself(spark, model):
+    given = documents(spark, [(1, prose(1), "a"), (1, prose(1), None)], SCHEMA)
+    mix = fit_mix(given, model, flattened(1), {"a": 3, None: 1}, budget=2.0)
+    assert rows_of(draw_mix(given, mix), "source") == [("a",)] * 3 + [(None,)]
+
+
 def test_empty_tables_and_unusable_weights(spark, model):
     nothing, some = documents(spark, [], SCHEMA), documents(spark, ROWS[:9], SCHEMA)
     assert draw_mix(nothing, fit_mix(nothing, model, flattened(0.5), flattened(0.5))).isEmpty()
