@@ -18,7 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from holdshort.llm.joins import join_decisions
-from holdshort.llm.tokens import ID_BYTES, encode_by_word, encode_texts, encodes_words_alone
+from holdshort.llm.tokens import (
+    ID_BYTES,
+    KnownWords,
+    encode_by_word,
+    encode_texts,
+    encodes_words_alone,
+)
 from holdshort.llm.words import slices, utf8
 from holdshort.session import spread
 from holdshort.sources.scratch import materialize, workspace
@@ -69,6 +75,8 @@ def _cut_pieces(
                     pieces.append((doc_id, start, length, tokens, own_ids, task, rank))
                     counts[length], start = rank + 1, start + length
             yield pa.record_batch(list(map(list, zip(*pieces))), PIECE_SCHEMA)
+    # The worker may now idle beside others, so it hands its free memory back.
+    pa.default_memory_pool().release_unused()
 
 
 def _first_numbers(pieces: DataFrame, max_length: int) -> DataFrame:
@@ -112,7 +120,7 @@ def pack_sequences(
     if by_word and not encodes_words_alone(tokenizer):
         raise ValueError(f"{tokenizer_path} does not encode words independently")
     # A Python worker keeps its copy of a broadcast, so the words it has learned outlast a task.
-    vocabulary = spark.sparkContext.broadcast((tokenizer, {} if by_word else None))
+    vocabulary = spark.sparkContext.broadcast((tokenizer, KnownWords() if by_word else None))
     cut = partial(_cut_pieces, vocabulary, end_id.to_bytes(ID_BYTES, "little"), max_length)
     texts = spread(documents.select(F.col("doc_id").cast("long"), "text"))
     with workspace(spark, "packing"):

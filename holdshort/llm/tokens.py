@@ -1,7 +1,6 @@
 """Turning batches of texts into token ids with a `tokenizers` vocabulary, inside tasks."""
 
 from collections.abc import Sequence
-from itertools import islice
 from struct import pack
 
 import numpy as np
@@ -43,24 +42,44 @@ def _split_words(texts: Sequence[bytes]) -> pa.ListArray:
     return pc.ascii_split_whitespace(spaced)
 
 
-def encode_by_word(
-    tokenizer: Tokenizer, texts: Sequence[bytes], known: dict[bytes, bytes]
-) -> list[bytes]:
+class KnownWords:
+    """The ids of the words met so far, packed in arrays at a third of a dictionary's size."""
+
+    def __init__(self):
+        self.words = self.ids = pa.array([], pa.large_binary())
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= MAX_KNOWN_WORD_BYTES)
+        fitting = short[: MAX_KNOWN_WORDS - len(self)]
+        if len(fitting):
+            self.words, self.ids = (
+                pa.concat_arrays([self.words, words.take(fitting)]),
+                pa.concat_arrays([self.ids, ids.take(fitting)]),
+            )
+
+    def encode(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. New ones are remembered while there is room."""
+        places = pc.index_in(self.words, words)
+        old_places, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[old_places] = False
+        new_words = words.filter(is_new)
+        new_ids = pa.array(encode_texts(tokenizer, utf8(new_words)), pa.large_binary())
+        ids = pa.concat_arrays([self.ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.argsort(np.append(old_places, np.flatnonzero(is_new))))
+
+
+def encode_by_word(tokenizer: Tokenizer, texts: Sequence[bytes], known: KnownWords) -> list[bytes]:
     """Like `encode_texts`, but the tokenizer sees only distinct words that are not ``known`` yet.
 
-    New words are added to ``known`` while there is room. See `encodes_words_alone`.
+    See `encodes_words_alone`.
     """
     split = _split_words(texts)
     coded = split.values.view(pa.large_binary()).dictionary_encode()
-    words = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(known.get, words), object, len(words))
-    is_new = np.equal(ids, None)
-    new_words = words[is_new].tolist()
-    new_ids = encode_texts(tokenizer, new_words)
-    ids[is_new] = np.fromiter(new_ids, object, len(new_ids))
-    short = (entry for entry in zip(new_words, new_ids) if len(entry[0]) <= MAX_KNOWN_WORD_BYTES)
-    known.update(islice(short, MAX_KNOWN_WORDS - len(known)))
-    in_order = pa.array(ids, pa.large_binary()).take(coded.indices)
+    in_order = known.encode(tokenizer, coded.dictionary).take(coded.indices)
     by_text = pa.ListArray.from_arrays(split.offsets, in_order)
     return utf8(pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())))
 
@@ -68,4 +87,4 @@ def encode_by_word(
 def encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether, on a probe, a word's ids depend neither on white space nor on its neighbours."""
     probe = [PROBE.encode()]
-    return encode_by_word(tokenizer, probe, {}) == encode_texts(tokenizer, probe)
+    return encode_by_word(tokenizer, probe, KnownWords()) == encode_texts(tokenizer, probe)

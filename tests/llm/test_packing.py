@@ -8,9 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from holdshort.llm import queries
+from holdshort.llm import queries, tokens
 from holdshort.llm.packing import pack_sequences, piece_lengths
-from holdshort.llm.tokens import encode_by_word
+from holdshort.llm.tokens import KnownWords, encode_by_word
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -40,11 +40,19 @@ def test_piece_lengths_are_full_sequences_and_then_binary_digits():
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS + SPACES)).map("".join) | st.text(), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, texts):
-    known, expected = {}, [ids_of(tokenizer, text) for text in texts]
+    known, expected = KnownWords(), [ids_of(tokenizer, text) for text in texts]
     for _ in range(2):
         assert encode_by_word(tokenizer, [text.encode() for text in texts], known) == expected
 
 
+def test_known_and_new_words_mix_also_when_no_more_fit(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 100)
+    known = KnownWords()
+    for text in (f"{'long' * 20} {prose(it)}" for it in range(10)):
+        assert encode_by_word(tokenizer, [text.encode()], known) == [ids_of(tokenizer, text)]
+    assert len(known) == 100 and b"long" * 20 not in known.words.to_pylist()
+
+
 @pytest.mark.parametrize(
     ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
