@@ -3,16 +3,18 @@
 Pages of one site that lie close in URL order share a template. Their text lines are aligned by
 longest common subsequence, and the shared ones are deleted. Only line hashes are sorted and
 compared, in short stretches of the URL order, so a host of any size spreads over all tasks.
+A page whose partners may lie beyond its stretch is sent further along its host until it has them.
 """
 
 import hashlib
+import heapq
 from collections import Counter, deque
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, compress
+from itertools import accumulate, compress, takewhile
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -24,9 +26,9 @@ from holdshort.session import spread
 from holdshort.sources.scratch import Workspace, materialize, workspace
 from holdshort.sources.small import fetch_summary, local_frame
 
-# A page is compared with so many others, chosen from as many on either side of it in URL order.
+# A page is compared with so many others, the nearest of its host that are not copies of it.
 PARTNERS = 4
-STRETCH_PAGES = 128
+STRETCH_PAGES, REACH_GROWTH = 128, 8
 MAX_TABLE_BITS = 2**28
 
 URL_PARTS = r"^(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
@@ -35,8 +37,12 @@ OUTLINE_TYPE = pa.struct({
     "chars": pa.list_(pa.int32()),
     "in_article": pa.list_(pa.bool_()),
 })
+OUTLINE_HASH = ["outline_high", "outline_low"]
+PARTNER_SCHEMA = pa.schema(
+    {"rank": pa.int64(), "distance": pa.list_(pa.int64()), "shared": pa.list_(pa.int32())}
+)
 DELETION_SCHEMA = pa.schema(
-    {**dict.fromkeys([*HASH, "copies"], pa.int64()), "deleted": pa.list_(pa.int32())}
+    {**dict.fromkeys([*OUTLINE_HASH, "members"], pa.int64()), "deleted": pa.list_(pa.int32())}
 )
 
 
@@ -87,38 +93,69 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return [places[at] for at in aligned]
 
 
-def _template_lines(page: dict, nearby: list[dict]) -> list[int]:
-    """The positions of the lines that a page shares with its nearest partners."""
-
-    def distance(other: dict) -> tuple:
-        shared_path = len(commonprefix([page["path"], other["path"]]))
-        return -shared_path, abs(other["rank"] - page["rank"]), other["rank"]
+def _partners(page: dict, stretch: list[dict], compared: range) -> list[dict]:
+    """A page's nearest partners among pages of consecutive ranks, and its lines that each shares.
 
-    lines, votes, partners = page["hashes"], Counter(), 0
-    for other in sorted((it for it in nearby if it["host"] == page["host"]), key=distance):
-        shared = common_subsequence(lines, other["hashes"])
-        if len(shared) < len(lines):
-            votes.update(shared)
-            partners += 1
-        if partners == PARTNERS:
+    A page outside the ``compared`` ranks stands for all that lie behind it; its ``shared`` is None.
+    """
+    rank, lines = page["rank"], page["hashes"]
+
+    # In URL order, the shared part of the path can only shrink on the way outwards.
+    def outwards(side: list[dict]) -> Iterator[tuple]:
+        for other in takewhile(lambda it: it["host"] == page["host"], side):
+            shared_path = len(commonprefix([page["path"], other["path"]]))
+            yield (-shared_path, abs(other["rank"] - rank), other["rank"]), other
+
+    at, partners = rank - stretch[0]["rank"], []
+    sides = stretch[: max(at, 0)][::-1], stretch[max(at + 1, 0) :]
+    for distance, other in heapq.merge(*map(outwards, sides)):
+        shared = common_subsequence(lines, other["hashes"]) if other["rank"] in compared else None
+        if shared is None or len(shared) < len(lines):
+            partners.append({"rank": rank, "distance": distance, "shared": shared})
+        if len(partners) == PARTNERS:
             break
+    return partners
+
+
+def _template_lines(page: dict, partners: list[dict]) -> list[int] | None:
+    """The positions of the lines that a page shares with its partners; None if one is unknown."""
+    if any(it["shared"] is None for it in partners):
+        return None
+    votes = Counter(at for it in partners for at in it["shared"])
     marked, chars = page["in_article"], page["chars"]
-    outside = [at for at, count in votes.items() if not marked[at] and 2 * count > partners]
+    outside = [at for at, count in votes.items() if not marked[at] and 2 * count > len(partners)]
     inside = [at for at, count in votes.items() if marked[at] and count == PARTNERS]
     is_a_version = 2 * sum(chars[at] for at in inside) > sum(compress(chars, marked))
     return sorted(outside if is_a_version else outside + inside)
 
 
 def _difference_stretch(stretch: pa.Table) -> pa.Table:
-    pages, deletions = stretch.sort_by("rank").to_pylist(), []
-    for at, page in enumerate(pages):
-        if page["rank"] // STRETCH_PAGES == page["stretch"]:
-            nearby = pages[max(at - PARTNERS, 0) : at] + pages[at + 1 : at + 1 + PARTNERS]
-            if deleted := _template_lines(page, nearby):
-                deletions.append(page | {"deleted": deleted})
+    pages = stretch.sort_by("rank").to_pylist()
+    start = pages[0]["stretch"] * STRETCH_PAGES
+    compared = range(start - PARTNERS, start + STRETCH_PAGES + PARTNERS)
+    deletions = [
+        page | {"deleted": _template_lines(page, _partners(page, pages, compared))}
+        for page in pages
+        if page["rank"] // STRETCH_PAGES == page["stretch"]
+    ]
     return pa.Table.from_pylist(deletions, DELETION_SCHEMA)
 
 
+def _search_stretch(visitors: pa.Table, stretch: pa.Table) -> pa.Table:
+    pages, partners = stretch.sort_by("rank").to_pylist(), []
+    for batch in visitors.to_batches(STRETCH_PAGES) if pages else ():
+        for page in batch.to_pylist():
+            compared = range(page["rank"] - page["reach"], page["rank"] + page["reach"] + 1)
+            partners += _partners(page, pages, compared)
+    return pa.Table.from_pylist(partners, PARTNER_SCHEMA)
+
+
+def _difference_paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = [it | {"deleted": _template_lines(it, it["partners"])} for it in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(pages, DELETION_SCHEMA)
+
+
 def _line_hash(text: str) -> int:
     digest = hashlib.blake2b(text.encode(), digest_size=8).digest()
     return int.from_bytes(digest, "little", signed=True)
@@ -155,7 +192,7 @@ def _url_part(number: int) -> Column:
 
 def _ranked_by_url(outlines: DataFrame, work: Workspace) -> DataFrame:
     """Number the pages in the order of host and path, from the sizes of the sorted ranges."""
-    ordered = outlines.orderBy("host", "path", *HASH)
+    ordered = outlines.orderBy("host", "path", *OUTLINE_HASH)
     places = {"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
     placed = work.store(ordered.withColumns(places))
     sizes = placed.groupBy("range").agg(F.min("rank").alias("first"), F.count("*").alias("pages"))
@@ -167,36 +204,72 @@ def _ranked_by_url(outlines: DataFrame, work: Workspace) -> DataFrame:
     return ranked.drop("range", "shift")
 
 
+def _dealt(pages: DataFrame, margin: int) -> DataFrame:
+    """Each page once for every ``stretch`` that comes within so many ranks of it."""
+    reached = (F.floor((F.col("rank") + shift) / STRETCH_PAGES) for shift in (-margin, margin))
+    return pages.withColumn("stretch", F.explode(F.sequence(*reached)))
+
+
+def _difference_further(pages: DataFrame, ranked: DataFrame, reach: int) -> DataFrame:
+    """Difference some of the ranked pages against their partners within ``reach`` ranks."""
+    visitors = _dealt(pages, reach + 1).withColumn("reach", F.lit(reach))
+    visited = _dealt(ranked, 0).join(visitors.select("stretch").distinct(), "stretch", "semi")
+    meetings = visitors.groupBy("stretch").cogroup(visited.groupBy("stretch"))
+    found = meetings.applyInArrow(_search_stretch, from_arrow_schema(PARTNER_SCHEMA))
+    place = F.row_number().over(Window.partitionBy("rank").orderBy("distance"))
+    nearest = found.withColumn("place", place).where(F.col("place") <= PARTNERS)
+    partners = nearest.groupBy("rank").agg(F.collect_list(F.struct("shared")).alias("partners"))
+    paired = pages.join(partners, "rank")
+    return paired.mapInArrow(_difference_paired, from_arrow_schema(DELETION_SCHEMA))
+
+
+def _difference(ranked: DataFrame, work: Workspace) -> DataFrame:
+    """The ``deleted`` positions of each outline that shares template lines.
+
+    The search widens until each page has its nearest partners or has seen its whole host.
+    """
+    # A page near the end of a stretch also goes to the next one, as a partner.
+    stretches = _dealt(ranked, PARTNERS + 1).groupBy("stretch")
+    schema, reach = from_arrow_schema(DELETION_SCHEMA), STRETCH_PAGES
+    deletions = latest = work.store(stretches.applyInArrow(_difference_stretch, schema))
+    while not (unsettled := latest.where("deleted IS NULL")).isEmpty():
+        pages = work.store(ranked.join(unsettled, OUTLINE_HASH, "semi"))
+        latest = work.store(_difference_further(pages, ranked, reach))
+        deletions, reach = deletions.union(latest), reach * REACH_GROWTH
+    return deletions.where("size(deleted) > 0")
+
+
 def _deletions(pages: DataFrame, work: Workspace) -> DataFrame:
     """The hash, ``copies`` and ``deleted`` positions of each page that shares template lines."""
     outline = F.arrow_udf(_outline, from_arrow_type(OUTLINE_TYPE))("html").alias("outline")
     outlines = pages.where("host != ''").select(*HASH, "host", _url_part(2).alias("path"), outline)
-    distinct = outlines.groupBy(*HASH, "host", "outline").agg(
-        F.min("path").alias("path"), F.count("*").alias("copies")
-    )
-    outlines = work.store(distinct.select(*HASH, "host", "path", "copies", "outline.*"))
-    # A page near the end of a stretch also goes to the next one, as a partner.
-    reached = (F.floor((F.col("rank") + shift) / STRETCH_PAGES) for shift in (-PARTNERS, PARTNERS))
-    dealt = _ranked_by_url(outlines.where("size(hashes) > 0"), work).withColumn(
-        "stretch", F.explode(F.sequence(*reached))
+    hashes = dict(zip(OUTLINE_HASH, wide_hash(F.col("host"), F.col("outline"))))
+    outlines = work.store(outlines.withColumns(hashes)).where("size(outline.hashes) > 0")
+    distinct = outlines.groupBy(*OUTLINE_HASH, "host", "outline").agg(
+        F.min("path").alias("path"), F.count("*").alias("members")
     )
-    schema = from_arrow_schema(DELETION_SCHEMA)
-    return dealt.groupBy("stretch").applyInArrow(_difference_stretch, schema)
+    distinct = work.store(distinct.select(*OUTLINE_HASH, "host", "path", "members", "outline.*"))
+    deletions = _difference(_ranked_by_url(distinct, work), work)
+    members = outlines.groupBy(*HASH, *OUTLINE_HASH).agg(F.count("*").alias("copies"))
+    members, deletions = salt_hot_keys(members, deletions, OUTLINE_HASH, "members", HASH[0])
+    # Positions shrink so much in their files that Spark would broadcast far too many.
+    joined = members.join(deletions.hint("shuffle_hash"), [*OUTLINE_HASH, "salt"])
+    return joined.select(*HASH, "copies", "deleted")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_shared_lines) for each row of (page_id, url, html).
 
-    `read_lines` turns the whole html into lines. A page's partners are the four nearby pages of
-    its host whose paths share most with its own; ties go to the closer, then the earlier one.
-    Copies, which hold all of its lines, are no partners. A line is deleted if most partners share
-    it. Within a marked article it takes all four, and nothing goes if that would be most of the
-    article, since the partners are then versions of it. The text is the `article_lines` of what
-    remains.
+    `read_lines` turns the whole html into lines. A page's partners are the four pages of its host
+    whose paths share most with its own; ties go to the closer in URL order, then the earlier one.
+    Copies, which hold all of its lines, are passed over, however many there are. A line is deleted
+    if most partners share it. Within a marked article it takes all four, and nothing goes if that
+    would be most of the article, since the partners are then versions of it. The text is the
+    `article_lines` of what remains.
 
     Null or empty html gives an empty text. A page without a host or partners loses no shared
-    lines. Pages of one host with the same html count once, at their first path, and get the same
-    text. Ids may be null or repeated.
+    lines. Pages of one host with the same lines, marked alike, count once, at their first path,
+    and lose the same lines, whatever else differs in their html. Ids may be null or repeated.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(_url_part(1)).alias("host"))
     pages = spread(hosted.select("*", *wide_hash(F.col("host"), F.col("html"))))

@@ -116,6 +116,40 @@ def test_a_marked_article_loses_only_what_all_partners_share(spark):
     assert texts_of(spark, list(map(page, range(6)))) == expected
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_copies_that_differ_only_in_a_script_count_once_and_all_lose_the_template(spark, tag):
+    def page(number, story):
+        body = blocks(blocks("Menu", prose(story), "Tell a friend", tag="p"), tag=tag)
+        script = f"<script>track({number})</script>"
+        return number, f"http://a.example/{story}?utm={number}", script + body
+
+    stories = list(enumerate([0, 1, *[2] * 12, 3, 4]))
+    expected = [(number, prose(story)) for number, story in stories]
+    assert texts_of(spark, [page(*it) for it in stories]) == expected
+
+
+@pytest.mark.parametrize("versions", [6, 300])
+def test_the_nearest_partners_are_found_behind_any_number_of_fuller_versions(spark, versions):
+    def article(*lines):
+        return blocks(blocks(*lines, tag="p"), tag="article")
+
+    story = prose(0), "Tell a friend"
+    pages = {"news/m": article(*story)}
+    pages |= {f"news/m?reply={it}": article(*story, it) for it in range(versions)}
+    pages |= {f"news/z{it}": article(prose(it), "Tell a friend") for it in range(1, 5)}
+    pages |= {f"blog/{it}": article(prose(it)) for it in range(5, 9)}
+    rows = [(at, f"http://a.example/{path}", it) for at, (path, it) in enumerate(pages.items())]
+    assert texts_of(spark, rows)[0] == (0, prose(0))
+
+
+def test_the_search_for_partners_covers_the_host_and_ends_there(spark):
+    rows = [(0, "//a.example/z", blocks("Menu", "story")), (1, "//a.example/", blocks("Menu", "x"))]
+    rows += [(2, "//b.example/z", blocks("Menu", "story"))]
+    for host in "ab":
+        rows += [(3, f"//{host}.example/{it}", blocks("Menu", "story", it)) for it in range(200)]
+    assert texts_of(spark, rows)[:3] == [(0, "story"), (1, "x"), (2, "Menu\nstory")]
+
+
 def test_odd_rows_have_defined_texts(spark):
     template = [f"row {it}" for it in range(20_000)]
     rows = [(1, "//a.example/1", None), (2, "//a.example/2", ""), (3, None, "<p>same<p>3")]
