@@ -18,9 +18,6 @@ from holdshort.llm.queries import balanced_mix, read_corpus, training_sequences
 from holdshort.session import build_session
 from holdshort.sources.scratch import materialize, workspace
 
-# The mix repeats nothing that dedup has just made unique, so it balances by leaving tokens out.
-MIX_BUDGET = 2 / 3
-
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that no language's dictionary compresses clearly best."""
@@ -38,8 +35,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, each once at most, so that sources and languages meet their weights."""
-    return draw_mix(docs, balanced_mix(docs, MIX_BUDGET, max_rate=1.0))
+    """Keep as many tokens as the weights of sources and languages allow without repeats."""
+    return draw_mix(docs, balanced_mix(docs, budget=None, max_rate=1.0))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

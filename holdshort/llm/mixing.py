@@ -11,7 +11,7 @@ of its memberships, so a step is one aggregation and no per-document state is re
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ EXCERPTS_PER_DOMAIN, EXCERPT_CHARS = 512, 1000
 SMOOTHING = 0.1
 ONLY_DOMAIN = "all"
 MAX_STEPS, TOLERANCE = 200, 1e-3
+# Targets contradict each other if together they allow less than this share of what each does alone.
+MIN_JOINT_SHARE = 0.5
 
 Weights = Mapping[str | None, float] | Callable[[float], float]
 
@@ -128,14 +130,17 @@ class _RateProblem:
     members: DataFrame
     domains: int
     sources: int
-    base_rate: float
     max_rate: float
+    base_rate: float = 1.0
 
-    def rate(self, offsets: np.ndarray) -> Column:
+    def _shifted(self, base: float, offsets: np.ndarray) -> Column:
         # One text crosses to the JVM far faster than many numbers, and is folded to a constant.
         table = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<double>")
         own = sum(F.col("posterior")[domain] * table[domain] for domain in range(self.domains))
-        unprojected = self.base_rate + own + table[F.col("source_index") + self.domains]
+        return base + own + table[F.col("source_index") + self.domains]
+
+    def rate(self, offsets: np.ndarray) -> Column:
+        unprojected = self._shifted(self.base_rate, offsets)
         return F.least(F.greatest(unprojected, F.lit(0.0)), F.lit(self.max_rate))
 
     def totals(self, rate: Column) -> np.ndarray:
@@ -164,6 +169,32 @@ class _RateProblem:
                 break
         return offsets, totals
 
+    def ceiling(self, wanted: np.ndarray, prices: np.ndarray) -> float:
+        """A bound on the budget: at any prices, no targets are worth more than the best draw."""
+        best = F.when(self._shifted(0.0, prices) > 0, self.max_rate).otherwise(0.0)
+        worth = prices @ wanted
+        return float(prices @ self.totals(best) / worth) if worth > 0 else np.inf
+
+    def solve_largest(
+        self, available: np.ndarray, wanted: np.ndarray, step_sizes: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The largest multiple of ``wanted`` that can be drawn, with its offsets and totals.
+
+        The scarcest domain or source bounds it. Gaps left by a fit at one bound give the next.
+        """
+        scarcest = min(available[wanted > 0] / wanted[wanted > 0], default=1)
+        budget = bound = self.max_rate * float(scarcest)
+        fits = []
+        while budget >= MIN_JOINT_SHARE * bound:
+            offsets, totals = replace(self, base_rate=budget).solve(budget * wanted, step_sizes)
+            fits.append((budget, offsets, totals))
+            gaps = step_sizes * (budget * wanted - totals)
+            is_met = np.abs(gaps).max() <= TOLERANCE * budget
+            if is_met or (lower := self.ceiling(wanted, gaps)) > (1 - TOLERANCE) * budget:
+                return fits[-1]
+            budget = lower
+        return fits[0]
+
 
 def _shares(weights: Weights, names: Sequence[str | None], available: np.ndarray) -> np.ndarray:
     """Weights scaled to sum to 1 over the names that have tokens."""
@@ -180,7 +211,7 @@ def fit_mix(
     model: DomainModel,
     domain_weights: Weights,
     source_weights: Weights | None = None,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     seed: int = 0,
 ) -> Mix:
@@ -191,11 +222,15 @@ def fit_mix(
     share, names without tokens are ignored, and without ``source_weights`` the sources are free.
     Targets out of reach are approached in the least-squares sense; see `Mix.totals`.
 
+    A budget of None is the largest at which all targets can be met. If those of domains and sources
+    contradict each other, the corpus is not given up for them: the budget is then the largest that
+    each target allows by itself.
+
     ``copies`` is the rate rounded up or down by a hash of the id. Documents that tie in posterior
     and source get the same rate. A null source is a source of its own, and a null or empty text
     has no tokens. Rows that share id and source, null or not, count as one document.
     """
-    if budget <= 0 or max_rate <= 0:
+    if (budget is not None and budget <= 0) or max_rate <= 0:
         raise ValueError("the budget and the greatest rate must be positive")
     spark, domains = documents.sparkSession, len(model.domains)
     posteriors = materialize(domain_posteriors(documents, model), "posteriors")
@@ -203,26 +238,31 @@ def fit_mix(
     sources = found.sort_by("source")["source"].to_pylist()
     numbered = local_frame(spark, enumerate(sources), "source_index int, name string")
     members = posteriors.join(F.broadcast(numbered), F.col("source").eqNullSafe(F.col("name")))
-    problem = _RateProblem(members, domains, len(sources), min(budget, max_rate), float(max_rate))
+    problem = _RateProblem(members, domains, len(sources), float(max_rate))
 
     facets = [("domain", model.domains, domain_weights, slice(0, domains))]
     if source_weights is not None:
         facets.append(("source", sources, source_weights, slice(domains, None)))
     with cached(members):
         available = problem.totals(F.lit(1.0))
-        targets, step_sizes = np.zeros((2, len(available)))
+        wanted, step_sizes = np.zeros((2, len(available)))
         for _, names, weights, own in facets:
-            targets[own] = budget * available[own].sum() * _shares(weights, names, available[own])
+            wanted[own] = available[own].sum() * _shares(weights, names, available[own])
             # Memberships sum to 1 in each facet, so the number of facets bounds the curvature.
             step_sizes[own] = 1 / (len(facets) * np.maximum(available[own], 1))
-        offsets, expected = problem.solve(targets, step_sizes)
+        if budget is None:
+            budget, offsets, expected = problem.solve_largest(available, wanted, step_sizes)
+            problem = replace(problem, base_rate=budget)
+        else:
+            problem = replace(problem, base_rate=min(budget, max_rate))
+            offsets, expected = problem.solve(budget * wanted, step_sizes)
 
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source"), F.lit(2**40)) / 2**40
     rates = members.select(*posteriors.columns, problem.rate(offsets).alias("rate"))
     totals = [
         (facet, *row)
         for facet, names, _, own in facets
-        for row in zip(names, available[own], targets[own], expected[own])
+        for row in zip(names, available[own], budget * wanted[own], expected[own])
     ]
     schema = "facet string, name string, available double, target double, expected double"
     drawn = rates.withColumn("copies", F.floor(F.col("rate") + chance))

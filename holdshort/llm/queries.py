@@ -37,7 +37,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
-def balanced_mix(documents: DataFrame, budget: float, max_rate: float) -> Mix:
+def balanced_mix(documents: DataFrame, budget: float | None, max_rate: float) -> Mix:
     """A mix that lifts small sources and small languages, the soft domains that ``lang`` labels."""
     model, weights = fit_domain_model(documents, "lang"), flattened(MIX_EXPONENT)
     return fit_mix(documents, model, weights, weights, budget, max_rate)

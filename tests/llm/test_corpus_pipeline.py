@@ -24,10 +24,17 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark):
     assert ids["language_id"] == sorted([-1, 2, *range(200), 303])
     assert ids["exact_dedup"] == [*range(200), 303]
     assert ids["near_dedup"] == list(range(200))
-    assert ids["mixing"] == sorted(set(ids["packing"])) and 110 < len(ids["mixing"]) < 155
+    # All 50 southern texts are kept, and they are to be 31.7% of the mix: 158 texts.
+    assert ids["mixing"] == sorted(set(ids["packing"])) and 146 < len(ids["mixing"]) < 170
     assert sum(languages[it] == "south" for it in ids["mixing"]) > 0.27 * len(ids["mixing"])
 
 
+def test_a_corpus_that_meets_its_weights_is_kept_whole(spark):
+    rows = [(it, prose(it), "north", "ab"[it % 2]) for it in range(200)]
+    mixed = corpus_pipeline.mixed(spark, documents(spark, rows, SCHEMA), "")
+    assert values_of(mixed, "doc_id") == list(range(200))
+
+
 def test_a_run_writes_sequences_of_token_ids_by_length(spark, small_dir, tmp_path):
     corpus_pipeline.main([small_dir, str(tmp_path / "sequences")])
     sequences = spark.read.parquet(str(tmp_path / "sequences")).toPandas()

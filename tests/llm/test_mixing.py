@@ -61,6 +61,19 @@ def test_targets_out_of_reach_get_the_least_squares_rates(spark, model):
     assert (rates.rate.min(), rates.rate.max()) == (0, 2)
 
 
+@pytest.mark.parametrize(("crossing", "texts"), [(10, 40), (3, 30), (0, 20 / 0.6)])
+def test_an_open_budget_is_the_largest_that_the_targets_allow(spark, model, crossing, texts):
+    # A tenth of the mix must be southern texts of source a; without any, the targets contradict.
+    kinds = [("north", "a"), ("south", "b")] * 20 + [("south", "a")] * crossing
+    rows = [(at, prose(at, 400, language), source) for at, (language, source) in enumerate(kinds)]
+    weights = {"north": 1, "south": 1}, {"a": 6, "b": 4}
+    mix = fit_mix(documents(spark, rows, SCHEMA), model, *weights, budget=None, max_rate=1)
+    totals, (_, _, drawn) = mix.totals.toPandas(), arrays(mix)
+    assert totals.target[totals.facet == "source"].sum() == pytest.approx(400 * texts, rel=0.01)
+    assert drawn.sum() == pytest.approx(400 * texts, rel=0.01)
+    assert np.allclose(totals.expected, totals.target, rtol=0.01, atol=1) == bool(crossing)
+
+
 def test_posteriors_are_sure_of_pure_texts_and_soft_on_mixed_ones(spark, model):
     found = domain_posteriors(documents(spark, ROWS, SCHEMA), model)
     assert_runs_no_python(found)
