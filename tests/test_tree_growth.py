@@ -1,11 +1,18 @@
 from unittest.mock import patch
 
+import numpy as np
+import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdshort.models import levels
 from holdshort.models.bins import thresholds_of
+from holdshort.models.boosting import BoostedClassifier
 from holdshort.models.examples import LABEL, MINUTES
-from holdshort.models.forests import ForestRegressor
+from holdshort.models.forests import ForestClassifier, ForestRegressor, bootstrap
+from holdshort.sources.files import Folder
+from holdshort.sources.scratch import STATES_PER_CHECKPOINT, evolving
 from tests.support import rows_of
 
 FEATURES = ("dep_hour", "distance", "origin")
@@ -56,3 +63,24 @@ def test_a_deep_tree_fits_every_example_that_it_draws(spark):
     model = ForestRegressor().fit(flights, trees=1, depth=10, features=FEATURES)
     assert model.trees.totalNumNodes == 2 * 24 * 20 - 1
     assert model.predict(flights).where(f"prediction != {MINUTES}").isEmpty()
+
+
+def test_boosting_matches_mllib_without_its_dense_rows(spark):
+    flights = _flights(spark, 8_000, 9)
+    with patch.object(GBTClassifier, "fit", side_effect=AssertionError):
+        model = BoostedClassifier().fit(flights, trees=12, depth=3, features=FEATURES)
+    vectors = model.score_vectors(model.vectorizer.transform(flights), "found")
+    dense = GBTClassifier(labelCol=LABEL, maxIter=12, maxDepth=3, stepSize=0.1).fit(vectors)
+    gap = F.abs(vector_to_array("probability")[1] - F.col("found"))
+    assert dense.transform(vectors).agg(F.max(gap)).first()[0] < 1e-7
+
+
+def test_a_loop_cuts_its_lineage_and_leaves_no_state_behind(spark):
+    state = spark.sparkContext.parallelize([0], 1)
+    with evolving(spark) as keep:
+        for step in range(STATES_PER_CHECKPOINT):
+            state = keep(state.map(lambda value: value + 1))
+            assert state.collect() == [step + 1]
+        parent, name = state.getCheckpointFile().rsplit("/", 1)
+        assert Folder(spark, parent).has(name)
+    assert not Folder(spark, parent).has(name) and not state.is_cached
