@@ -1,4 +1,5 @@
 from unittest.mock import patch
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -84,3 +85,19 @@ def test_a_loop_cuts_its_lineage_and_leaves_no_state_behind(spark):
         parent, name = state.getCheckpointFile().rsplit("/", 1)
         assert Folder(spark, parent).has(name)
     assert not Folder(spark, parent).has(name) and not state.is_cached
+
+
+def test_the_boosted_fits_of_a_search_share_their_passes(spark):
+    def jobs(trees):
+        context, group = spark.sparkContext, uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            flights = _flights(spark, 2_000, 9)
+            BoostedClassifier().tune(flights, 2, FEATURES, sizes=(trees,), depths=(2, 3))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Eight more trees take 8 * 3 passes in the refit. In the search they take as many if the
+    # passes are shared, and 8 * (2 + 3) * 2 if not.
+    assert jobs(9) - jobs(1) == pytest.approx(2 * 8 * 3, abs=4)
