@@ -66,6 +66,21 @@ def test_a_deep_tree_fits_every_example_that_it_draws(spark):
     assert model.predict(flights).where(f"prediction != {MINUTES}").isEmpty()
 
 
+def test_a_forest_reads_alike_examples_once_but_draws_each_of_them(spark):
+    flights = _flights(spark, 500, 500).crossJoin(spark.range(300).toDF("copy"))
+    training = ForestClassifier()._prepare(flights, FEATURES)
+    ((_, _, draws),) = bootstrap(training.blocks(), trees=100, seed=42).collect()
+    assert np.shape(draws) == (100, 500)
+    assert np.mean(draws) == pytest.approx(300, rel=0.002)
+    assert np.var(draws) == pytest.approx(300, rel=0.03)
+
+
+def test_a_node_of_the_classifier_tries_the_root_of_the_feature_count(spark):
+    flights = _flights(spark, 4_000, 98).withColumn(LABEL, (F.col("dep_hour") >= 20).cast("int"))
+    model = ForestClassifier().fit(flights, trees=400, depth=1, features=FEATURES)
+    assert 25 <= model.trees.toDebugString.count("If (feature 0 <= 19.5)") <= 55
+
+
 def test_boosting_matches_mllib_without_its_dense_rows(spark):
     flights = _flights(spark, 8_000, 9)
     with patch.object(GBTClassifier, "fit", side_effect=AssertionError):
